@@ -1,0 +1,80 @@
+"""The star schema, and how its tables derive from clean records."""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airtally.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, LOCATION_COLUMNS, SUBSTANCE_COLUMNS
+
+
+class Star(NamedTuple):
+    """The facts and their three dimensions.
+
+    No key is unique: a code may have several descriptions, a substance several names, and a
+    territory several sets of place names.
+    """
+
+    facts: DataFrame
+    indicators: DataFrame
+    substances: DataFrame
+    locations: DataFrame
+
+
+class StarNames(NamedTuple):
+    """The names under which the tables of a `Star` are stored and reported."""
+
+    facts: str
+    indicators: str
+    substances: str
+    locations: str
+
+
+def fact_table(clean: DataFrame) -> DataFrame:
+    """The measurement and its keys for every record, repeats included."""
+    return clean.select(*FACT_COLUMNS)
+
+
+def indicator_dimension(clean: DataFrame) -> DataFrame:
+    """Every distinct pair of code and description."""
+    return clean.select(*INDICATOR_COLUMNS).distinct()
+
+
+def location_dimension(clean: DataFrame) -> DataFrame:
+    """Every distinct combination of territory code and place names."""
+    return clean.select(*LOCATION_COLUMNS).distinct()
+
+
+def substance_dimension(clean: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Each substance with the name on its first record by `order`, even if that name is null.
+
+    The last column of `order` must be a number. Reducing on it first is a hash aggregate, whereas
+    picking a text straight from the records would make Spark sort them all.
+    """
+    *coarse, fine = order
+    spellings = clean.groupBy(*SUBSTANCE_COLUMNS, *coarse).agg(F.min(fine).alias(fine))
+    first_name = F.min_by("source_type", F.struct(*order))
+    return spellings.groupBy("substance").agg(first_name.alias("source_type"))
+
+
+def territory_regions(locations: DataFrame) -> DataFrame:
+    """One region per territory: the smallest that its location rows name."""
+    located = locations.where(F.isnotnull("oktmo_code") & F.isnotnull("region"))
+    return located.groupBy("oktmo_code").agg(F.min("region").alias("region"))
+
+
+def without_fanout(star: Star) -> Star:
+    """Reduce indicators and locations to one row per key, so that reports count each fact once.
+
+    The row kept is the first by text, from the region downwards, and a name beats a null.
+    """
+    indicators = star.indicators.groupBy("code").agg(F.min("indicator").alias("indicator"))
+    _, *places = LOCATION_COLUMNS
+    preference = F.struct(*(part for name in places[::-1] for part in (F.isnull(name), name)))
+    locations = (
+        star.locations.groupBy("oktmo_code")
+        .agg(F.min(preference).alias("place"))
+        .select("oktmo_code", *(f"place.{name}" for name in places))
+    )
+    return star._replace(indicators=indicators, locations=locations)
