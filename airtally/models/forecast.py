@@ -109,8 +109,8 @@ def series_signals(facts: DataFrame, target_years: list[int]) -> DataFrame:
     histories = materialize(histories, "histories")
     peers = ["substance", "target_year"]
     mean_slope = exact_sum(F.col("slope")).cast("double") / F.count("*")
-    peer_slopes = materialize(histories.groupBy(*peers).agg(mean_slope.alias("peer_slope")), "peers")
-    return join_lookup(histories, peer_slopes, peers).withColumns(
+    peer_slopes = histories.groupBy(*peers).agg(mean_slope.alias("peer_slope"))
+    return join_lookup(histories, materialize(peer_slopes, "peers"), peers).withColumns(
         {
             "own_trend": F.col("slope") * F.col("level_age"),
             "peer_trend": F.col("peer_slope") * F.col("level_age"),

@@ -8,6 +8,7 @@ fixed distance of the series' median.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.operators.ranking import window_by
 from airtally.schemas import SERIES_KEY
 
 TARGET_KEY = (*SERIES_KEY, "target_year")
@@ -27,7 +28,7 @@ def with_evidence(observations: DataFrame, is_evidence: Column) -> DataFrame:
     in year order, so sums over them are the same on every run.
     """
     history = (
-        Window.partitionBy(*TARGET_KEY)
+        window_by(*TARGET_KEY)
         .orderBy("year")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )

@@ -1,5 +1,6 @@
 """Labels, pick lists and defaults: everything a user chooses a selection from."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -13,6 +14,8 @@ from airtally.operators.selection import REGION, Selection
 from airtally.operators.star import Star
 from airtally.operators.view import reportable
 
+log = logging.getLogger(__name__)
+
 DEFAULT_CHOICES = 3
 
 _FACT_FACETS = ("section", "year", "substance", "code")
@@ -112,8 +115,12 @@ def label_lookup(star: Star) -> DataFrame:
 
 def resolve_labels(star: Star, kind: str, labels: Sequence[str]) -> list[str]:
     """The keys that chosen 'substance' or 'code' labels select. Unknown labels are ignored."""
+    if not labels:
+        return []
     chosen = label_lookup(star).where((F.col("kind") == kind) & F.col("label").isin(list(labels)))
     key_of = dict(chosen.select("label", "selected_key").collect())
+    if unknown := [label for label in labels if label not in key_of]:
+        log.warning("Ignoring unknown %s labels: %s", kind, unknown)
     return [key_of[label] for label in labels if label in key_of]
 
 

@@ -2,11 +2,13 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.predicates import present
 from airtally.operators.joins import join_lookup
+from airtally.operators.series import dated_facts
+from airtally.operators.star import Star
 from airtally.schemas import PLACE_COLUMNS
 from airtally.sources.scratch import materialize
 
@@ -35,8 +37,26 @@ def territory_lineage(locations: DataFrame) -> DataFrame:
     )
 
 
+def lineage_annual_totals(star: Star) -> DataFrame:
+    """Yearly tonnes per lineage, so that a recoded territory's series runs on unbroken.
+
+    `reporting_codes` above 1 marks a year in which several of the lineage's codes filed.
+    """
+    keys = ["section", "substance", "year"]
+    lineage = F.coalesce("lineage_code", "oktmo_code").alias("lineage_code")
+    linked = territory_lineage(star.locations).where(F.col("code_count") > 1)
+    return (
+        dated_facts(star.facts)
+        .groupBy("oktmo_code", *keys)
+        .agg(F.sum("value").alias("tonnes"))
+        .join(materialize(linked, "lineages"), "oktmo_code", "left")
+        .groupBy(lineage, *keys)
+        .agg(F.count("*").alias("reporting_codes"), F.sum("tonnes").alias("tonnes"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every `node` of the edges (`a`, `b`) with a `component` that only connected nodes share.
+    """Give every `node` of the edges (`a`, `b`) a `component` that only connected nodes share.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges
     into whichever of itself and its neighbours has the smallest hash. The graph shrinks by a
@@ -75,7 +95,7 @@ def _links(locations: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, step: int) -> DataFrame:
-    def ranked(end: str):
+    def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node"))
 
     offers = edges.select(

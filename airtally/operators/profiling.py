@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import exact_sum, sum_where
 from airtally.functions.parsing import count_fields
 from airtally.functions.predicates import is_finite, present
+from airtally.operators.view import reportable
 from airtally.schemas import FACT_COLUMNS, MEASUREMENT_KEY, RECORD_FIELDS
 
+# The spellings of the two units in use, in lower case.
+TONNE_UNITS = ("т", "тонн", "t")
+KILOGRAM_UNITS = ("кг", "kg")
+KILOGRAMS_PER_TONNE = 1000
+
 
 def malformed_lines(lines: DataFrame, separator: str) -> DataFrame:
     """The lines below each file's header that do not have exactly fourteen fields.
@@ -36,14 +42,14 @@ def column_profile(raw: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> Da
 
     One scan counts the distinct values of all columns, and each value is then inspected once.
     """
-    cells = raw.unpivot([], list(columns), "column_name", "text").withColumn("rows", F.lit(1))
+    cells = raw.select(F.posexplode(F.array(*columns)).alias("at", "text"), F.lit(1).alias("rows"))
     # A weightless cell per column keeps every column in the profile of an empty release.
-    placeholders = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None), F.lit(0)
+    placeholders = raw.sparkSession.range(len(columns), numPartitions=1).select(
+        F.col("id").cast("int"), F.lit(None), F.lit(0)
     )
     text, rows = F.col("text"), F.col("rows")
-    values = cells.union(placeholders).groupBy("column_name", text).agg(F.sum(rows).alias("rows"))
-    return values.groupBy("column_name").agg(
+    values = cells.union(placeholders).groupBy("at", text).agg(F.sum(rows).alias("rows"))
+    return values.groupBy(F.get(F.lit(list(columns)), "at").alias("column_name")).agg(
         sum_where(text.isNull(), rows).alias("null_count"),
         sum_where(text == "", rows).alias("empty_count"),
         sum_where(text.startswith(" ") | text.endswith(" "), rows).alias("padded_count"),
@@ -91,6 +97,26 @@ def unit_and_level_mix(clean: DataFrame) -> DataFrame:
     )
 
 
+def unit_corrected_totals(clean: DataFrame) -> DataFrame:
+    """Yearly totals as a load stores them, and with the rows filed in kilograms converted.
+
+    Rows with a missing or unknown unit are counted, and taken as tonnes in both figures.
+    """
+    unit, value = F.lower(F.trim(F.coalesce("unit", F.lit("")))), F.col("value")
+    in_kilograms = unit.isin(*KILOGRAM_UNITS)
+    converted = F.when(in_kilograms, value / KILOGRAMS_PER_TONNE).otherwise(value)
+    return (
+        reportable(clean)
+        .groupBy("section", "substance", "year")
+        .agg(
+            F.count_if(in_kilograms).alias("kilogram_rows"),
+            F.count_if(~unit.isin(*TONNE_UNITS, *KILOGRAM_UNITS)).alias("unknown_unit_rows"),
+            F.sum(value).alias("loaded_t"),
+            F.sum(converted).alias("corrected_t"),
+        )
+    )
+
+
 def release_diff(stored: DataFrame, clean: DataFrame) -> DataFrame:
     """The measurement keys whose row count or exact sum a new release would change.
 

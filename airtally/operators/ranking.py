@@ -5,12 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from airtally.operators.joins import join_lookup
+from airtally.sources.scratch import materialize
+
 # Values are bucketed by their logarithm. At this resolution a bucket spans 0.4% of its values,
 # and a group has at most 23,000 buckets whatever its size.
 _BUCKETS_PER_E_FOLD = 256
 _SMALLEST_STEP = 1e-6
 
 
+def window_by(*keys: str) -> WindowSpec:
+    """A window for a table of many groups, such as one per series.
+
+    Spark's sort looks at its first key alone until two rows tie on it. A leading hash makes those
+    ties rare, where a leading section would make them the rule.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:
@@ -18,8 +30,8 @@ def top_per_group(
 
     Spark applies the limit in each task before the shuffle, so a group may be of any size.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    ordering = window_by(*group).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(ordering)).where(F.col(rank) <= count)
 
 
 def with_position(
@@ -39,40 +51,41 @@ def crossing_values(
 ) -> DataFrame:
     """Find the values at which a running total over each sorted group crosses a threshold.
 
-    `crosses` says whether a stretch of the sorted, non-negative values contains a threshold. It may
-    use `rows_before`, `rows_through`, `sum_before`, `sum_through`, `group_rows` and `group_sum`.
-    The result has these columns for each distinct value that meets it.
+    `crosses` says whether a stretch of the sorted values contains a threshold. It may use
+    `rows_before`, `rows_through`, `sum_before`, `sum_through`, `group_rows` and `group_sum`. The
+    result has these columns for each distinct value that meets it. Values must not be negative, and
+    neither they nor the group keys may be null.
 
-    No group is ever sorted whole. The condition is tested on a histogram first, and then on the
-    distinct values of just the buckets that meet it.
+    No group is ever sorted, or even shuffled, whole. The condition is tested on a histogram first,
+    and then on the distinct values of just the buckets that meet it.
     """
     direction = F.desc if descending else F.asc
     bucket = F.floor(F.log1p(F.col(value).cast("double") / _SMALLEST_STEP) * _BUCKETS_PER_E_FOLD)
-    bucketed = rows.select(F.struct(*group).alias("group"), value, bucket.alias("bucket"))
+    bucketed = materialize(rows.select(*group, value, bucket.alias("bucket")), "values")
     sizes = [F.count("*").alias("rows"), F.sum(value).alias("sum")]
+    bucket_key = [*group, "bucket"]
+    context = ["rows_before", "sum_before", "group_rows", "group_sum"]
 
-    whole_group = Window.partitionBy("group")
-    buckets = (
-        bucketed.groupBy("group", "bucket")
+    whole_group = Window.partitionBy(*group)
+    wanted = (
+        bucketed.groupBy(*bucket_key)
         .agg(*sizes)
         .select(
-            F.col("group").alias("wanted_group"),
-            F.col("bucket").alias("wanted_bucket"),
+            *bucket_key,
             *_running_totals(whole_group.orderBy(direction("bucket")), F.lit(0), F.lit(0)),
             F.sum("rows").over(whole_group).alias("group_rows"),
             F.sum("sum").over(whole_group).alias("group_sum"),
         )
         .where(crosses)
+        .select(*bucket_key, *context)
     )
-    # Null-safe keys make Spark infer no filters, so both sides go on sharing the input's shuffle.
-    is_wanted = F.expr("`group` <=> wanted_group AND bucket <=> wanted_bucket")
-    in_bucket = Window.partitionBy("group", "bucket").orderBy(direction(value))
+    in_bucket = Window.partitionBy(*bucket_key).orderBy(direction(value))
     return (
-        bucketed.join(buckets, is_wanted)
-        .groupBy("group", "bucket", value, "rows_before", "sum_before", "group_rows", "group_sum")
+        join_lookup(bucketed, materialize(wanted, "buckets"), bucket_key, "inner")
+        .groupBy(*bucket_key, value, *context)
         .agg(*sizes)
         .select(
-            "group.*",
+            *group,
             value,
             *_running_totals(in_bucket, F.col("rows_before"), F.col("sum_before")),
             "group_rows",
@@ -87,5 +100,6 @@ def _running_totals(ordering: WindowSpec, rows_start: Column, sum_start: Column)
     columns = []
     for size, start in (("rows", rows_start), ("sum", sum_start)):
         through = start + F.sum(size).over(so_far)
-        columns += [(through - F.col(size)).alias(f"{size}_before"), through.alias(f"{size}_through")]
+        before = through - F.col(size)
+        columns += [before.alias(f"{size}_before"), through.alias(f"{size}_through")]
     return columns

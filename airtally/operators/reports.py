@@ -44,18 +44,16 @@ _RANK_COLUMN = {REGION: "region_rank", DISTRICT: "district_rank"}
 _DETAIL_PLACES = {REGION: (REGION,), DISTRICT: (REGION, DISTRICT)}
 
 
-def headline_figures(matched: DataFrame) -> DataFrame:
-    """Per selection: the total, the mean per location, and the numbers of locations and years.
+def headline_figures(scope: Scope) -> DataFrame:
+    """The total, the mean per location, and the numbers of locations and years.
 
-    `matched` holds totals from `match_selections`. Districts go by name alone, and rows without a
-    location count toward the total only.
+    The scope must be `per_selection`, since a selection's level says what a location is. Districts
+    go by name alone, and rows without a location count toward the total only.
     """
     location = F.when(F.col("by_region"), F.col(REGION)).otherwise(F.col(DISTRICT))
-    cells = matched.groupBy("selection_id", location.alias("location"), "year").agg(
-        F.sum("tonnes").alias("tonnes")
-    )
+    cells = scope.sums("by_region", REGION, DISTRICT, "year").withColumn("location", location)
     located = F.sum(F.when(F.isnotnull("location"), F.col("tonnes")))
-    figures = cells.groupBy("selection_id").agg(
+    figures = cells.groupBy(scope.by).agg(
         kilotonnes(F.sum("tonnes")).alias("total_kt"),
         kilotonnes(F.try_divide(located, F.count_distinct("location"))).alias("mean_kt"),
         F.count_distinct("location").alias("location_count"),
@@ -225,5 +223,14 @@ def detail_statistics(scopes: Mapping[str, Scope], key: str) -> DataFrame:
     )
 
 
+def with_headers(table: DataFrame) -> DataFrame:
+    """Give a detail, change or statistics table its published headers. Others stay as they are."""
+    by_mark = {"kilotonnes": DETAIL_HEADERS, "trend": CHANGE_HEADERS, "sum_t": STATISTICS_HEADERS}
+    for mark, headers in by_mark.items():
+        if mark in table.columns:
+            return table.withColumnsRenamed(headers)
+    return table
+
+
 def _exact_as_tonnes() -> Column:
     return F.col("exact_tonnes").cast("double").alias("tonnes")

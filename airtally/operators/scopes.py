@@ -10,14 +10,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.measures import join_tonnes
 from airtally.functions.predicates import present
-from airtally.operators.selection import EVERYTHING, Selection
+from airtally.operators.selection import EVERYTHING, Selection, report_rows
 from airtally.operators.star import Star
-from airtally.operators.view import MEASURES, view_totals
+from airtally.operators.view import add_up, view_totals
 
-# The finest grain that any report filters or groups by.
+# Within one report, the finest grain that any table is filtered or grouped by.
 SUMMARY_KEYS = (
-    "section",
     "year",
     "region",
     "municipal_district",
@@ -34,11 +34,20 @@ class Scope(ABC):
     by: str
 
     @abstractmethod
+    def sums(self, *keys: str) -> DataFrame:
+        """The view's `MEASURES` per report and `keys`, with null as a value of its own."""
+
+    @abstractmethod
+    def per_selection(self, saved: DataFrame) -> "Scope":
+        """One report for each saved selection, in place of one for each section."""
+
     def totals(self, *keys: str) -> DataFrame:
-        """The view's measures per report and `keys`, with null as a value of its own."""
+        """The `sums`, with the exact one as the decimal `exact_tonnes`."""
+        exact = join_tonnes(F.col("whole_tonnes"), F.col("grams"))
+        return self.sums(*keys).withColumn("exact_tonnes", exact)
 
     def breakdown(self, *keys: str) -> DataFrame:
-        """Like `totals`, but without the rows that lack a key, which report tables leave out."""
+        """The `totals` without the rows that lack a key, which report tables leave out."""
         return self.totals(*keys).where(present(*keys))
 
 
@@ -49,27 +58,33 @@ class StarScope(Scope):
     star: Star
     selection: Selection = EVERYTHING
     by: str = "section"
+    saved: DataFrame | None = None
 
-    def totals(self, *keys: str) -> DataFrame:
-        return view_totals(self.star, [self.by, *keys], self.selection)
+    def sums(self, *keys: str) -> DataFrame:
+        return view_totals(self.star, [self.by, *keys], self.selection, self.saved)
+
+    def per_selection(self, saved: DataFrame) -> "StarScope":
+        return replace(self, by="selection_id", saved=saved)
 
 
 @dataclass(frozen=True)
 class SummaryScope(Scope):
-    """Reports computed from rows that are already totals, without reading the facts."""
+    """Reports computed from stored sums, such as a `report_summary`, without reading the facts."""
 
     summary: DataFrame
     by: str = "section"
 
-    def totals(self, *keys: str) -> DataFrame:
-        sums = [F.sum(measure).alias(measure) for measure in MEASURES]
-        return self.summary.groupBy(self.by, *keys).agg(*sums)
+    def sums(self, *keys: str) -> DataFrame:
+        return add_up(self.summary, [self.by, *keys])
+
+    def per_selection(self, saved: DataFrame) -> "SummaryScope":
+        return SummaryScope(report_rows(self.summary, saved), "selection_id")
 
-    def where(self, condition: Column | str) -> "SummaryScope":
+    def where(self, condition: Column) -> "SummaryScope":
         """The same scope over fewer rows."""
         return replace(self, summary=self.summary.where(condition))
 
 
-def report_summary(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
-    """The view condensed to `SUMMARY_KEYS`, from which every report can be answered."""
-    return view_totals(star, SUMMARY_KEYS, selection)
+def report_summary(star: Star) -> DataFrame:
+    """The view condensed to section and `SUMMARY_KEYS`, from which any report can be answered."""
+    return StarScope(star).sums(*SUMMARY_KEYS)

@@ -16,6 +16,10 @@ LEVELS = (REGION, DISTRICT)
 
 # Each list of a selection, and the column that it filters.
 LIST_FILTERS = {"years": "year", "regions": "region", "substances": "substance", "codes": "code"}
+FILTERED_COLUMNS = ("section", *LIST_FILTERS.values())
+
+# What a selection says about the shape of its report, as opposed to the rows in it.
+SHAPE_FLAGS = ("by_region", "several_years", "with_codes")
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,8 @@ class Selection:
 
     def fact_filter(self) -> Column:
         """The filters that apply to the fact table, and so can reach its scan."""
-        sections = [self.section] if self.section else []
-        return _listed(section=sections, year=self.years, substance=self.substances, code=self.codes)
+        section = [self.section] if self.section else []
+        return _listed(section=section, year=self.years, substance=self.substances, code=self.codes)
 
     def place_filter(self) -> Column:
         """The filter that applies to the location dimension."""
@@ -71,9 +75,8 @@ def lists_several_years() -> Column:
 def match_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
     """Apply a whole table of saved selections in one pass: a row per selection that keeps it.
 
-    Adds `selection_id` and the three flags that shape a report: `by_region`, `several_years` and
-    `with_codes`. Each row looks up the selections of its own section, and those of no section
-    under the empty key, so this is a hash join rather than a test of all pairs.
+    Adds `selection_id` and the `SHAPE_FLAGS`. Each row looks up the selections of its own section,
+    and those of no section under the empty key, so this is a hash join and not a test of all pairs.
     """
     filters = selections.select(
         F.coalesce("section", F.lit("")).alias("section_filter"),
@@ -93,6 +96,13 @@ def match_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
     return matched.drop("section_filter", *LIST_FILTERS)
 
 
+def report_rows(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """`match_selections`, without the district wherever a selection reports by region."""
+    district = F.when(~F.col("by_region"), F.col(DISTRICT))
+    matched = match_selections(rows, selections)
+    return matched.withColumn(DISTRICT, district) if DISTRICT in rows.columns else matched
+
+
 def _listed(**choices: Sequence) -> Column:
     return all_of(F.col(column).isin(list(values)) for column, values in choices.items() if values)
 

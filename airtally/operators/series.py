@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import exact_sum, percent_change, sum_where, trend_label
 from airtally.functions.predicates import present
-from airtally.operators.ranking import top_per_group
+from airtally.operators.ranking import top_per_group, window_by
 from airtally.operators.scopes import Scope
 from airtally.operators.view import reportable
 from airtally.schemas import SERIES_KEY
@@ -35,7 +35,7 @@ def yearly_totals(facts: DataFrame, series: Sequence[str]) -> DataFrame:
 def territory_year_over_year(facts: DataFrame) -> DataFrame:
     """Each territory's yearly total of a substance against its previous available year."""
     series = ["section", "oktmo_code", "substance"]
-    timeline = Window.partitionBy(*series).orderBy("year")
+    timeline = window_by(*series).orderBy("year")
     change = percent_change(F.col("tonnes"), F.col("previous_tonnes"))
     return (
         yearly_totals(facts, series)
@@ -59,7 +59,7 @@ def like_for_like_change(facts: DataFrame) -> DataFrame:
     needed: a territory is matched if its own previous year is the substance's previous year.
     """
     group = ["section", "substance"]
-    own_timeline = Window.partitionBy(*group, "oktmo_code").orderBy("year")
+    own_timeline = window_by(*group, "oktmo_code").orderBy("year")
     cohorts = (
         yearly_totals(facts, [*group, "oktmo_code"])
         .withColumn("since", F.lag("year").over(own_timeline))
@@ -153,7 +153,7 @@ def regional_trend_fit(scope: Scope, min_years: int = TREND_MIN_YEARS) -> DataFr
 def reporting_gaps(facts: DataFrame) -> DataFrame:
     """The runs of years that a territory skipped for a substance. Any value counts as a report."""
     series = ["section", "substance", "oktmo_code"]
-    following = F.lead("year").over(Window.partitionBy(*series).orderBy("year"))
+    following = F.lead("year").over(window_by(*series).orderBy("year"))
     year, last_missing = F.col("year"), F.col("following") - 1
     return (
         facts.where(present("oktmo_code", "year"))
@@ -174,7 +174,7 @@ def series_outliers(
     facts: DataFrame, factor: int = OUTLIER_FACTOR, min_years: int = OUTLIER_MIN_YEARS
 ) -> DataFrame:
     """The yearly totals more than `factor` times above or below their series' exact median."""
-    by_size = Window.partitionBy(*SERIES_KEY).orderBy("total")
+    by_size = window_by(*SERIES_KEY).orderBy("total")
     whole_series = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total, year_count = F.col("total"), F.col("year_count")
     # 2 for the middle row of an odd count, 1 for the two middle rows of an even one.

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.predicates import all_of
 from airtally.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, LOCATION_COLUMNS, SUBSTANCE_COLUMNS
 
 
@@ -21,6 +22,11 @@ class Star(NamedTuple):
     substances: DataFrame
     locations: DataFrame
 
+    def with_facts_of(self, **values: object) -> "Star":
+        """The same star with only the facts that have these values. A null matches nothing."""
+        matches = all_of(F.col(column) == F.lit(value) for column, value in values.items())
+        return self._replace(facts=self.facts.where(matches))
+
 
 class StarNames(NamedTuple):
     """The names under which the tables of a `Star` are stored and reported."""

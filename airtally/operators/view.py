@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import substance_label_full
-from airtally.functions.measures import join_tonnes, split_tonnes
+from airtally.functions.measures import split_tonnes
 from airtally.functions.predicates import is_filled, is_reportable
 from airtally.operators.joins import fits_broadcast, join_lookup
-from airtally.operators.selection import EVERYTHING, Selection
+from airtally.operators.selection import EVERYTHING, FILTERED_COLUMNS, Selection, report_rows
 from airtally.operators.star import Star
 from airtally.schemas import FACT_COLUMNS, MEASUREMENT_KEY, PLACE_COLUMNS
 
-# What `view_totals` gives for each group: the number of view rows, their sum in doubles, and their
-# sum as an exact decimal. Spark computes only those that a query goes on to use.
-MEASURES = ("row_count", "tonnes", "exact_tonnes")
+# The columns that can be added up from any grain to any coarser one: the number of view rows, their
+# sum in doubles, and the two parts of their exact sum. Spark computes only those that a query uses.
+MEASURES = ("row_count", "tonnes", "whole_tonnes", "grams")
 
 
 def reportable(facts: DataFrame) -> DataFrame:
@@ -50,18 +50,31 @@ def enriched_view(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     return named.select(*rows.columns, first_name.alias("substance_name"), _substance_display())
 
 
-def view_totals(star: Star, keys: Sequence[str], selection: Selection = EVERYTHING) -> DataFrame:
-    """The `MEASURES` of the view per `keys`, nulls included, without building the view.
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum the `MEASURES` per `keys`, with null as a value of its own."""
+    return rows.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
 
-    Where the view would repeat a fact, the fact is weighted instead. Descriptions and labels, which
-    are long, are attached after the shuffle wherever the codes they belong to are among the keys.
+
+def view_totals(
+    star: Star,
+    keys: Sequence[str],
+    selection: Selection = EVERYTHING,
+    saved: DataFrame | None = None,
+) -> DataFrame:
+    """The `MEASURES` of the view per `keys`, without building the view.
+
+    A table of `saved` selections is applied before the shuffle, and `keys` may then name the
+    columns that `report_rows` adds. Descriptions and labels, which are long, are attached after the
+    shuffle wherever the codes that they belong to are among the keys.
     """
     by_description = "indicator" in keys and "code" in keys
     by_label = "substance_display" in keys and "substance" in keys
     attached = {"indicator": by_description, "substance_display": by_label}
     grouped_by = [key for key in keys if not attached.get(key)]
 
-    totals = _weighted_totals(star, grouped_by, selection, count_descriptions=not by_description)
+    columns = grouped_by if saved is None else [*grouped_by, *FILTERED_COLUMNS]
+    rows = _weighted_facts(star, columns, selection, count_descriptions=not by_description)
+    totals = add_up(rows if saved is None else report_rows(rows, saved), grouped_by)
     if by_description:
         totals = totals.join(star.indicators, "code", "left")
     if by_label:
@@ -70,45 +83,38 @@ def view_totals(star: Star, keys: Sequence[str], selection: Selection = EVERYTHI
     return totals.select(*keys, *MEASURES)
 
 
-def _weighted_totals(
-    star: Star, keys: Sequence[str], selection: Selection, count_descriptions: bool
+def _weighted_facts(
+    star: Star, columns: Sequence[str], selection: Selection, count_descriptions: bool
 ) -> DataFrame:
-    place_keys = [column for column in PLACE_COLUMNS if column in keys]
-    places = _copies(_places(star, selection), ["oktmo_code", *place_keys], "place_copies")
-    if not place_keys and not selection.regions:
+    """The view's `columns` and `MEASURES`. Facts are weighted rather than repeated."""
+    place_columns = [column for column in PLACE_COLUMNS if column in columns]
+    places = _copies(_places(star, selection), ["oktmo_code", *place_columns], "place_copies")
+    if not place_columns and not selection.regions:
         places = places.where(F.col("place_copies") > 1)
     lookups = [(places, "oktmo_code", _place_join(selection))]
     copies = F.coalesce("place_copies", F.lit(1))
     if count_descriptions:
-        described_by = ["code", "indicator"] if "indicator" in keys else ["code"]
+        described_by = ["code", "indicator"] if "indicator" in columns else ["code"]
         lookups.append((_copies(star.indicators, described_by, "code_copies"), "code", "left"))
         copies *= F.coalesce("code_copies", F.lit(1))
-    if "substance_display" in keys:
+    if "substance_display" in columns:
         labels = substance_name_lists(star.substances).select("substance", _substance_display())
         lookups.append((labels, "substance", "left"))
 
-    whole, grams = split_tonnes(F.col("value"))
-    parts = {"facts": F.lit(1), "value": F.col("value"), "whole": whole, "grams": grams}
-    rows = reportable(star.facts).where(selection.fact_filter()).withColumns(parts)
+    value = F.col("value")
+    measures = dict(zip(MEASURES, (F.lit(1), value, *split_tonnes(value))))
+    rows = reportable(star.facts).where(selection.fact_filter()).withColumns(measures)
     is_small = [fits_broadcast(lookup) for lookup, _, _ in lookups]
     if not all(is_small):
         # The facts must be shuffled for a join. Adding them up first leaves a busy territory with
         # no more rows than a quiet one.
-        needed = {*keys, *(key for _, key, _ in lookups)}
-        rows = rows.groupBy(*(column for column in MEASUREMENT_KEY if column in needed)).agg(
-            *(F.sum(part).alias(part) for part in parts)
-        )
+        needed = {*columns, *(key for _, key, _ in lookups)}
+        rows = add_up(rows, [column for column in MEASUREMENT_KEY if column in needed])
     for (lookup, key, how), small in zip(lookups, is_small):
         rows = rows.join(F.broadcast(lookup) if small else lookup, key, how)
-    if "substance_display" in keys:
+    if "substance_display" in columns:
         rows = rows.withColumn("substance_display", F.coalesce("substance_display", "substance"))
-
-    total = {part: F.sum(F.col(part) * copies) for part in parts}
-    return rows.groupBy(*keys).agg(
-        total["facts"].alias("row_count"),
-        total["value"].alias("tonnes"),
-        join_tonnes(total["whole"], total["grams"]).alias("exact_tonnes"),
-    )
+    return rows.withColumns({measure: F.col(measure) * copies for measure in MEASURES})
 
 
 def _places(star: Star, selection: Selection) -> DataFrame:

@@ -19,7 +19,7 @@ from airtally.plans.validate import Validation, validate_star
 from airtally.schemas import RELEASE_SCHEMA
 from airtally.session import run_each
 from airtally.sources import star_store
-from airtally.sources.exports import FILE_ORDER, read_exports
+from airtally.sources.exports import FILE_ORDER, STANDARD_FORMAT, ExportFormat, read_exports
 from airtally.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,9 +42,11 @@ class Release:
     order: Sequence[str]
 
     @classmethod
-    def from_exports(cls, spark: SparkSession, path: str, **options) -> "Release":
-        """Delimited export files. `options` are those of `read_exports`."""
-        return cls(path, lambda: read_exports(spark, path, **options), FILE_ORDER)
+    def from_exports(
+        cls, spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT
+    ) -> "Release":
+        """Delimited export files, in the order of their paths and lines."""
+        return cls(path, lambda: read_exports(spark, path, form), FILE_ORDER)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> "Release":

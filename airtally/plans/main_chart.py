@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.reports import top_locations_by_substance
 from airtally.operators.scopes import StarScope
-from airtally.operators.selection import REGION, Selection
+from airtally.operators.selection import REGION
 from airtally.operators.star import Star
 from airtally.operators.view import reportable
 from airtally.plans.load import load_exports
@@ -18,8 +18,7 @@ def main_chart(star: Star) -> DataFrame:
     It is empty if no reportable fact has a year.
     """
     section, year = reportable(star.facts).agg(F.min("section"), F.max("year")).first()
-    facts = star.facts.where(F.col("section") == F.lit(section))
-    scope = StarScope(star._replace(facts=facts), Selection(years=[year]))
+    scope = StarScope(star.with_facts_of(section=section, year=year))
     chart = top_locations_by_substance(scope, REGION)
     return chart.select("section", F.lit(year).cast("int").alias("year"), *chart.columns[1:])
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from airtally.functions.predicates import all_of
 from airtally.operators import reports
 from airtally.operators.catalogs import default_selection, substance_labels
-from airtally.operators.scopes import SUMMARY_KEYS, SummaryScope, report_summary
-from airtally.operators.selection import DISTRICT, REGION, Selection, match_selections
+from airtally.operators.scopes import SUMMARY_KEYS, Scope, StarScope, SummaryScope
+from airtally.operators.selection import DISTRICT, REGION, SHAPE_FLAGS, Selection
 from airtally.operators.star import Star
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
@@ -26,12 +26,10 @@ log = logging.getLogger(__name__)
 
 STATUS_TABLE = "selection_status"
 
-_SHAPE = ("by_region", "several_years", "with_codes")
-
 
 @dataclass(frozen=True)
 class ReportTable:
-    """One kind of table, and the flags from `match_selections` that call for it.
+    """One kind of table, and the `SHAPE_FLAGS` that call for it.
 
     A table is delivered even when it is empty, unless it `needs_rows`.
     """
@@ -57,7 +55,7 @@ def report_tables(labels: DataFrame) -> list[ReportTable]:
     codes = {"with_codes": True}
     top_by_substance = reports.top_locations_by_substance
     return [
-        ReportTable("selection_kpis", lambda scope: reports.headline_figures(scope.summary)),
+        ReportTable("selection_kpis", reports.headline_figures),
         ReportTable(
             "stats_by_substance", partial(_statistics, key="substance_display"), needs_rows=True
         ),
@@ -127,16 +125,16 @@ class ReportRun:
 
 
 def write_reports(
-    star: Star, selections: DataFrame, output: Warehouse, *, summary: DataFrame | None = None
+    star: Star, selections: DataFrame, output: Warehouse, *, source: Scope | None = None
 ) -> ReportRun:
     """Answer a table of saved selections, replacing whatever `output` held.
 
-    Pass a stored `report_summary` as `summary` to answer without reading the facts.
+    Pass the `SummaryScope` of a stored summary as `source` to answer without reading the facts.
     """
-    summary = report_summary(star) if summary is None else summary
-    scope = SummaryScope(materialize(_report_cells(summary, selections), "cells"), "selection_id")
-    shapes = scope.summary.select("selection_id", *_SHAPE).distinct()
-    wanted = shapes.groupBy(*_SHAPE).count().collect()
+    cells = (source or StarScope(star)).per_selection(selections).sums(*SHAPE_FLAGS, *SUMMARY_KEYS)
+    scope = SummaryScope(materialize(cells, "cells"), "selection_id")
+    shapes = scope.summary.select("selection_id", *SHAPE_FLAGS).distinct()
+    wanted = shapes.groupBy(*SHAPE_FLAGS).count().collect()
     tables = [
         table
         for table in report_tables(substance_labels(star.substances))
@@ -156,22 +154,16 @@ def write_reports(
 
 def write_report(star: Star, selection: Selection, output: Warehouse) -> ReportRun:
     """Answer one selection. Its filters reach the scan, so only the facts it keeps are read."""
-    summary = report_summary(star, selection)
-    return write_reports(star, selection.as_table(output.spark), output, summary=summary)
+    source = StarScope(star, selection)
+    return write_reports(star, selection.as_table(output.spark), output, source=source)
 
 
 def write_default_report(star: Star, output: Warehouse) -> tuple[Selection, ReportRun]:
     """Derive the default filters from the data and write the opening report."""
     selection = default_selection(star)
-    return selection, write_report(star, selection, output)
-
-
-def _report_cells(summary: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each selection's part of the summary, without districts where it reports by region."""
-    district = F.when(~F.col("by_region"), F.col(DISTRICT))
-    matched = match_selections(summary, selections).withColumn(DISTRICT, district)
-    keys = [key for key in SUMMARY_KEYS if key != "section"]
-    return SummaryScope(matched, "selection_id").totals(*_SHAPE, *keys)
+    # A selection reads an empty section as no filter, but here it is a section's real name.
+    first_section = star.with_facts_of(section=selection.section)
+    return selection, write_report(first_section, selection, output)
 
 
 def _statistics(scope: SummaryScope, key: str) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import geography, integrity
+from airtally.operators import geography, integrity, place_names
 from airtally.operators.scopes import StarScope
 from airtally.plans.validate import validate_star
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, TERRITORY_REGIONS
 from airtally.sources.star_store import SOURCE_NAMES, read_source_star
+from airtally.sources.tables import read_table
 
 _DIMENSION_KEYS = {
     "stored_indicators": "code",
@@ -133,3 +134,8 @@ GROUP BY section, municipal_district, region
 WINDOW name AS (PARTITION BY section, municipal_district)
 QUALIFY region_count > 1
 """
+
+
+def place_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The places that reports split in two because their name is spelled in several ways."""
+    return place_names.spelling_variants(read_table(spark, sf_dir, "stored_locations"))

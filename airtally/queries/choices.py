@@ -130,7 +130,8 @@ FROM (
     SELECT 'section' AS parameter, min(section) AS choice FROM report_view
     UNION ALL SELECT 'year', max(year)::VARCHAR FROM report_view
     UNION ALL SELECT 'level', 'region'
-    UNION ALL (SELECT DISTINCT 'regions', region FROM report_view ORDER BY region NULLS LAST LIMIT 3)
+    UNION ALL
+    (SELECT DISTINCT 'regions', region FROM report_view ORDER BY region NULLS LAST LIMIT 3)
     UNION ALL
     SELECT 'substances', max(substance)
     FROM substance_options

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators import geography, star
+from airtally.operators import place_names, star
 from airtally.plans.load import Release, load_release
 from airtally.plans.stored_view import StoredView
 from airtally.queries.releases import CLEAN_RELEASE, clean_release
@@ -57,7 +57,7 @@ DIM_LOCATIONS_SQL = f"WITH {_LOADED} SELECT * FROM location_codes"
 
 def territory_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store a dated location dimension, with one set of place names per territory and year."""
-    history = geography.territory_name_history(clean_release(spark, sf_dir))
+    history = place_names.territory_name_history(clean_release(spark, sf_dir))
     return Warehouse.in_scratch(spark, "dimension").store("location_history", history)
 
 
@@ -80,6 +80,29 @@ FROM starts
 """
 
 
+def dated_district_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The release's yearly district totals through the dated dimension, which inflates nothing."""
+    return place_names.dated_district_totals(clean_release(spark, sf_dir))
+
+
+DATED_DISTRICT_TOTALS_SQL = f"""
+WITH {CLEAN_RELEASE},
+named AS (
+    SELECT section, year, oktmo_code, value,
+           first(region) OVER filed AS region,
+           first(municipal_district) OVER filed AS municipal_district
+    FROM clean
+    WHERE oktmo_code IS NOT NULL AND year IS NOT NULL
+    WINDOW filed AS (PARTITION BY oktmo_code, year ORDER BY record_no)
+)
+SELECT section, year, region, municipal_district,
+       count(DISTINCT oktmo_code) AS territory_count, sum(value) AS tonnes
+FROM named
+WHERE value > 0
+GROUP BY ALL
+"""
+
+
 def write_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the release as one fact and three dimension tables, and return the stored facts."""
     warehouse = Warehouse.in_scratch(spark, "star")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from airtally.operators import catalogs, cleaning, profiling
+from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS
 from airtally.queries.sql_parts import EXPORT_RECORDS, cleaned
 from airtally.schemas import MEASUREMENT_KEY, RECORD_FIELDS
 from airtally.sources.exports import SEPARATOR
@@ -38,7 +39,7 @@ CLEAN_RECORDS_SQL = f"WITH {CLEAN_RELEASE} SELECT * FROM clean"
 def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine every record that cleaning drops, and list it with the first rule it breaks."""
     rejected = cleaning.rejected_records(read_table(spark, sf_dir, "emission_records"))
-    stored = Warehouse.in_scratch(spark, "quarantine").store("rejected_records", rejected)
+    stored = Warehouse.in_scratch(spark, "quarantine").store(REJECTED_RECORDS, rejected)
     return stored.select("record_no", "reason", *MEASUREMENT_KEY, "value")
 
 
@@ -53,7 +54,7 @@ WHERE outcome <> 'clean'
 def malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the export lines that reading skips or pads, for their sender to repair."""
     faulty = profiling.malformed_lines(read_table(spark, sf_dir, "emission_lines"), SEPARATOR)
-    return Warehouse.in_scratch(spark, "quarantine").store("malformed_lines", faulty)
+    return Warehouse.in_scratch(spark, "quarantine").store(MALFORMED_LINES, faulty)
 
 
 MALFORMED_LINES_SQL = f"""
@@ -73,7 +74,8 @@ WHERE field_count <> 14
 
 def cleaning_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records survive each cleaning stage, and the years and substances that remain."""
-    return cleaning.cleaning_profile(read_table(spark, sf_dir, "emission_records").drop("record_no"))
+    fields = read_table(spark, sf_dir, "emission_records").drop("record_no")
+    return cleaning.cleaning_profile(fields)
 
 
 CLEANING_PROFILE_SQL = f"""
@@ -144,6 +146,17 @@ GROUP BY substance, source_type
 """
 
 
+def code_indicator_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often the release uses each wording of each code, for choosing the one to keep."""
+    return catalogs.code_indicator_counts(clean_release(spark, sf_dir))
+
+
+CODE_INDICATOR_COUNTS_SQL = f"""
+WITH {CLEAN_RELEASE}
+SELECT code, indicator, count(*) AS row_count FROM clean WHERE code <> '' GROUP BY ALL
+"""
+
+
 def repeated_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements that the release holds more than once, which a load keeps and reports add up."""
     return profiling.repeated_measurements(clean_release(spark, sf_dir))
@@ -182,6 +195,23 @@ GROUP BY ALL
 """
 
 
+def unit_corrected_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """By how much each substance's yearly total is overstated because kilograms count as tonnes."""
+    return profiling.unit_corrected_totals(clean_release(spark, sf_dir))
+
+
+UNIT_CORRECTED_TOTALS_SQL = f"""
+WITH {CLEAN_RELEASE}
+SELECT section, substance, year,
+       count(*) FILTER (spelled IN ('кг', 'kg')) AS kilogram_rows,
+       count(*) - count(*) FILTER (spelled IN ('кг', 'kg', 'т', 'тонн', 't')) AS unknown_unit_rows,
+       sum(value) AS loaded_t,
+       sum(if(spelled IN ('кг', 'kg'), value / 1000, value)) AS corrected_t
+FROM (SELECT *, lower(trim(unit, ' ')) AS spelled FROM clean WHERE value > 0)
+GROUP BY ALL
+"""
+
+
 def release_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What loading the release would add, remove or change in the stored facts."""
     stored = read_table(spark, sf_dir, "stored_emissions")

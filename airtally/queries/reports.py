@@ -9,7 +9,8 @@ from airtally.operators import reports, view
 from airtally.operators.catalogs import substance_labels
 from airtally.operators.scopes import StarScope, report_summary
 from airtally.operators.selection import DISTRICT, EVERYTHING, LEVELS, REGION, Selection
-from airtally.queries.sql_parts import REPORT_VIEW, SUBSTANCE_LABELS, rounded
+from airtally.operators.star import without_fanout
+from airtally.queries.sql_parts import REPORT_VIEW, SUBSTANCE_LABELS, rounded, view_of
 from airtally.sources.star_store import read_source_star
 from airtally.sources.warehouse import Warehouse
 
@@ -27,11 +28,31 @@ def enriched_view(spark: SparkSession, sf_dir: str, selection: Selection = EVERY
 ENRICHED_VIEW_SQL = f"WITH {REPORT_VIEW} SELECT * EXCLUDE (exact) FROM report_view"
 
 
+def enriched_view_without_fanout(
+    spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The view with each fact exactly once, under its first description and place names."""
+    return view.enriched_view(without_fanout(read_source_star(spark, sf_dir)), selection)
+
+
+ENRICHED_VIEW_WITHOUT_FANOUT_SQL = f"""
+WITH first_indicators AS (
+    SELECT DISTINCT ON (code) * FROM stored_indicators ORDER BY indicator NULLS LAST
+),
+first_locations AS (
+    SELECT DISTINCT ON (oktmo_code) * FROM stored_locations
+    ORDER BY region NULLS LAST, municipal_district NULLS LAST, municipal_formation NULLS LAST
+),
+{view_of("once", "stored_emissions", "first_indicators", "stored_substances", "first_locations")}
+SELECT * EXCLUDE (exact) FROM once
+"""
+
+
 def report_summary_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the summary from which any selection can be answered without reading the facts."""
     summary = report_summary(read_source_star(spark, sf_dir))
     stored = Warehouse.in_scratch(spark, "summary").store("report_summary", summary)
-    return stored.drop("exact_tonnes")
+    return stored.drop("whole_tonnes", "grams")
 
 
 REPORT_SUMMARY_TABLE_SQL = f"""
@@ -108,6 +129,47 @@ GROUP BY section, region
 """
 
 
+def sum_by_district(
+    spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """The total of every district, not only of the highest-emitting ones."""
+    return reports.tonnes_by(section_scope(spark, sf_dir, selection), REGION, DISTRICT)
+
+
+def _tonnes_by_sql(first: str, second: str) -> str:
+    return f"""
+WITH {REPORT_VIEW}
+SELECT section, {first}, {second}, sum(value) AS tonnes
+FROM report_view
+WHERE {first} IS NOT NULL AND {second} IS NOT NULL
+GROUP BY ALL
+"""
+
+
+SUM_BY_DISTRICT_SQL = _tonnes_by_sql(REGION, DISTRICT)
+
+
+def sum_by_location_substance(
+    spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Every location at the selection's level, broken down by substance label."""
+    scope = section_scope(spark, sf_dir, selection)
+    return reports.tonnes_by(scope, selection.level, "substance_display")
+
+
+SUM_BY_LOCATION_SUBSTANCE_SQL = _tonnes_by_sql(REGION, "substance_display")
+
+
+def annual_substance_totals(
+    spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
+) -> DataFrame:
+    """Yearly emissions per substance code, keeping substances that share a label apart."""
+    return reports.tonnes_by(section_scope(spark, sf_dir, selection), "substance", "year")
+
+
+ANNUAL_SUBSTANCE_TOTALS_SQL = _tonnes_by_sql("substance", "year")
+
+
 def top_districts(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The 20 highest-emitting districts, keeping namesakes in different regions apart."""
     return reports.top_districts(section_scope(spark, sf_dir, selection))
@@ -221,7 +283,7 @@ def detail_by_region(
 ) -> DataFrame:
     """Tonnes per region, indicator, substance and year; with `headers`, named as published."""
     detail = reports.detail_table(section_scope(spark, sf_dir, selection), REGION)
-    return detail.withColumnsRenamed(reports.DETAIL_HEADERS) if headers else detail
+    return reports.with_headers(detail) if headers else detail
 
 
 def detail_by_district(
@@ -229,7 +291,7 @@ def detail_by_district(
 ) -> DataFrame:
     """Tonnes per district, indicator, substance and year; with `headers`, named as published."""
     detail = reports.detail_table(section_scope(spark, sf_dir, selection), DISTRICT)
-    return detail.withColumnsRenamed(reports.DETAIL_HEADERS) if headers else detail
+    return reports.with_headers(detail) if headers else detail
 
 
 def detail_sql(rows: str, by: str, *places: str) -> str:

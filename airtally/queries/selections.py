@@ -5,19 +5,16 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import kilotonnes
 from airtally.operators import reports
-from airtally.operators.scopes import SummaryScope
 from airtally.operators.selection import DISTRICT, lists_several_years, match_selections
-from airtally.operators.view import joined_facts, view_totals
+from airtally.operators.view import joined_facts
 from airtally.plans.report import write_default_report, write_reports
 from airtally.queries.choices import DEFAULT_SELECTION_SQL
-from airtally.queries.reports import changes_sql, detail_sql
+from airtally.queries.reports import changes_sql, detail_sql, section_scope
 from airtally.queries.sql_parts import REPORT_VIEW, SELECTED, rounded
 from airtally.sources.star_store import read_source_star
 from airtally.sources.tables import read_table
 from airtally.sources.warehouse import Warehouse
 
-_FILTERED_COLUMNS = ("section", "year", "region", "substance", "code")
-
 
 def selected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The view rows that each saved selection keeps."""
@@ -36,9 +33,8 @@ FROM selected
 
 def selection_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each selection's headline figures: total, mean per location, locations and years."""
-    totals = view_totals(read_source_star(spark, sf_dir), [*_FILTERED_COLUMNS, DISTRICT])
     selections = read_table(spark, sf_dir, "report_selections")
-    return reports.headline_figures(match_selections(totals, selections))
+    return reports.headline_figures(section_scope(spark, sf_dir).per_selection(selections))
 
 
 SELECTION_KPIS_SQL = f"""
@@ -65,9 +61,8 @@ LEFT JOIN (
 
 def trend_tally(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each selection of several years, how many yearly changes rise, fall or stay level."""
-    totals = view_totals(read_source_star(spark, sf_dir), _FILTERED_COLUMNS)
     selections = read_table(spark, sf_dir, "report_selections").where(lists_several_years())
-    return reports.trend_tally(SummaryScope(match_selections(totals, selections), "selection_id"))
+    return reports.trend_tally(section_scope(spark, sf_dir).per_selection(selections))
 
 
 _CHANGES = changes_sql("(SELECT * FROM selected WHERE several_years)", "selection_id")

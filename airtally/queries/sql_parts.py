@@ -51,7 +51,7 @@ split_lines AS (
 extracted AS (
     SELECT row_number() OVER (ORDER BY file_name, line_no) AS record_no, {_FIELDS}
     FROM (
-        SELECT *, [CASE WHEN field NOT IN ({_TOKENS}) THEN field END FOR field IN unquoted] AS fields
+        SELECT *, [if(t IN ({_TOKENS}), NULL, t) FOR t IN unquoted] AS fields
         FROM (
             SELECT *, [if(t LIKE '"%', replace(t[2:-2], '""', '"'), t) FOR t IN tokens] AS unquoted
             FROM split_lines
@@ -74,7 +74,8 @@ location_codes AS (
 )"""
 
 
-def _view(name: str, facts: str, indicators: str, substances: str, locations: str) -> str:
+def view_of(name: str, facts: str, indicators: str, substances: str, locations: str) -> str:
+    """The report view of four star tables, with `exact`, the value as a decimal."""
     return f"""
 {name} AS (
     SELECT f.*, i.indicator, l.region, l.municipal_district, l.municipal_formation,
@@ -96,11 +97,10 @@ def _view(name: str, facts: str, indicators: str, substances: str, locations: st
 )"""
 
 
-# The report view of the stored tables and of `LOADED_STAR`, with `exact`, the value as a decimal.
-REPORT_VIEW = _view(
+REPORT_VIEW = view_of(
     "report_view", "stored_emissions", "stored_indicators", "stored_substances", "stored_locations"
 )
-LOADED_VIEW = _view(
+LOADED_VIEW = view_of(
     "loaded_view", "air_emissions", "indicator_codes", "substance_types", "location_codes"
 )
 

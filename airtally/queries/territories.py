@@ -10,7 +10,7 @@ from airtally.sources.tables import read_table
 
 
 def geography_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Yearly totals from a whole section down to the municipality, each as a share of its parent."""
+    """Yearly totals from the section down to the municipality, each as a share of its parent."""
     return geography.geography_rollup(section_scope(spark, sf_dir))
 
 
@@ -99,3 +99,17 @@ reach AS (
 )
 SELECT oktmo_code, min(reached) AS lineage_code, count(*) AS code_count FROM reach GROUP BY ALL
 """
+
+
+def lineage_annual_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each place's yearly emissions per substance, joined across the codes that it has had."""
+    return lineage.lineage_annual_totals(read_source_star(spark, sf_dir))
+
+
+LINEAGE_ANNUAL_TOTALS_SQL = f"""
+WITH {POSITIVE_FACTS}
+SELECT coalesce(lineage_code, oktmo_code) AS lineage_code, section, substance, year,
+       count(DISTINCT oktmo_code) AS reporting_codes, sum(value) AS tonnes
+FROM dated LEFT JOIN ({TERRITORY_LINEAGE_SQL}) USING (oktmo_code)
+GROUP BY ALL
+"""

@@ -114,11 +114,8 @@ def reload_recent_years(spark: SparkSession, sf_dir: str, since: int | None = No
     with warehouse.revise() as revision:
         reloaded = update.replace_years(revision, recent)
     origin = F.when(F.col("year").isin(reloaded), "reloaded").otherwise("kept")
-    return (
-        warehouse.read(FACTS)
-        .groupBy("section", "year")
-        .agg(origin.alias("origin"), F.count("*").alias("row_count"), F.sum("value").alias("tonnes"))
-    )
+    sizes = [F.count("*").alias("row_count"), F.sum("value").alias("tonnes")]
+    return warehouse.read(FACTS).groupBy("section", "year").agg(origin.alias("origin"), *sizes)
 
 
 RELOAD_RECENT_YEARS_SQL = f"""

@@ -42,15 +42,15 @@ SERIES_KEY = ("section", "code", "substance", "oktmo_code")
 MEASUREMENT_KEY = (*SERIES_KEY, "year")
 
 
-def _schema(*names: str, **types: DataType) -> StructType:
+def text_schema(*names: str, **types: DataType) -> StructType:
     """Build a schema whose columns are text unless `types` says otherwise."""
     return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
-EXPORT_SCHEMA = _schema(*RECORD_FIELDS)
-LINE_SCHEMA = _schema("line_no", "file_name", "line_text", line_no=LongType())
-RELEASE_SCHEMA = _schema("record_no", *RECORD_FIELDS, record_no=LongType())
-LATE_SCHEMA = _schema(
+EXPORT_SCHEMA = text_schema(*RECORD_FIELDS)
+LINE_SCHEMA = text_schema("line_no", "file_name", "line_text", line_no=LongType())
+RELEASE_SCHEMA = text_schema("record_no", *RECORD_FIELDS, record_no=LongType())
+LATE_SCHEMA = text_schema(
     "record_id",
     "delivery_id",
     "filed_at",
@@ -60,12 +60,12 @@ LATE_SCHEMA = _schema(
     filed_at=TimestampType(),
 )
 
-FACT_SCHEMA = _schema(*FACT_COLUMNS, value=DoubleType(), year=IntegerType())
-INDICATOR_SCHEMA = _schema(*INDICATOR_COLUMNS)
-SUBSTANCE_SCHEMA = _schema(*SUBSTANCE_COLUMNS)
-LOCATION_SCHEMA = _schema(*LOCATION_COLUMNS)
+FACT_SCHEMA = text_schema(*FACT_COLUMNS, value=DoubleType(), year=IntegerType())
+INDICATOR_SCHEMA = text_schema(*INDICATOR_COLUMNS)
+SUBSTANCE_SCHEMA = text_schema(*SUBSTANCE_COLUMNS)
+LOCATION_SCHEMA = text_schema(*LOCATION_COLUMNS)
 
-SELECTION_SCHEMA = _schema(
+SELECTION_SCHEMA = text_schema(
     "selection_id",
     "section",
     "years",

@@ -1,11 +1,13 @@
 """Export files: UTF-8 text with a header line and fourteen semicolon-separated fields."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.parsing import count_fields
-from airtally.schemas import EXPORT_SCHEMA, RECORD_FIELDS
+from airtally.schemas import RECORD_FIELDS, text_schema
 
 SEPARATOR = ";"
 
@@ -36,30 +38,59 @@ MISSING_TOKENS = (
 FILE_ORDER = ("file_name", "split_start", "row_id")
 
 _MISFIT = "misfit_line"
-_READ_SCHEMA = StructType([*EXPORT_SCHEMA, StructField(_MISFIT, StringType())])
 
 
-def read_exports(
-    spark: SparkSession, path: str, *, separator: str = SEPARATOR, multi_line: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a sender's files are written.
+
+    Fields after the fourteenth, up to `field_count`, are expected and ignored. `multi_line` allows
+    line breaks inside quotes, at the price of one task per file.
+    """
+
+    separator: str = SEPARATOR
+    field_count: int = len(RECORD_FIELDS)
+    multi_line: bool = False
+
+    def read(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """Parse all but the over-long lines. Spark flags both those and the short ones."""
+        extras = [f"extra_{at}" for at in range(len(RECORD_FIELDS), self.field_count)]
+        fields = [*RECORD_FIELDS, *extras]
+        # With pruning on, which lines are flagged would depend on the columns that a query uses.
+        parsed = reader.options(columnPruning=False, recursiveFileLookup=True).csv(
+            path,
+            schema=text_schema(*fields, _MISFIT),
+            sep=self.separator,
+            header=True,
+            encoding="UTF-8",
+            escape='"',
+            multiLine=self.multi_line,
+            mode="PERMISSIVE",
+            columnNameOfCorruptRecord=_MISFIT,
+        )
+        found = count_fields(F.col(_MISFIT), self.separator)
+        is_short = F.isnull(fields[-1]) & (found < len(fields))
+        return parsed.where(F.isnull(_MISFIT) | is_short)
+
+
+STANDARD_FORMAT = ExportFormat()
+
+
+def read_exports(spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
     """Read a file or a folder tree into the fourteen text fields and the `FILE_ORDER` columns.
 
     Fields are named by position, whatever the header says. Blank and over-long lines are skipped,
-    short ones are padded with nulls, and `MISSING_TOKENS` become null. `multi_line` allows line
-    breaks inside quotes, at the price of one task per file.
+    short ones are padded with nulls, and `MISSING_TOKENS` become null.
     """
-    options = _csv_options(separator) | {"multiLine": multi_line}
-    parsed = spark.read.schema(_READ_SCHEMA).options(**options).csv(path)
-    return _without_long_lines(parsed, separator).select(*_fields(), *_file_order())
+    return form.read(spark.read, path).select(*_fields(), *_file_order())
 
 
 def watch_exports(
-    spark: SparkSession, folder: str, files_per_batch: int, *, separator: str = SEPARATOR
+    spark: SparkSession, folder: str, files_per_batch: int, form: ExportFormat = STANDARD_FORMAT
 ) -> DataFrame:
     """Stream the records of files as they arrive in a folder, by the rules of `read_exports`."""
-    options = _csv_options(separator) | arrival_options(files_per_batch)
-    parsed = spark.readStream.schema(_READ_SCHEMA).options(**options).csv(folder)
-    return _without_long_lines(parsed, separator).select(*_fields())
+    reader = spark.readStream.options(**arrival_options(files_per_batch))
+    return form.read(reader, folder).select(*_fields())
 
 
 def arrival_options(files_per_batch: int) -> dict:
@@ -99,27 +130,6 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _csv_options(separator: str) -> dict:
-    return {
-        "sep": separator,
-        "header": True,
-        "encoding": "UTF-8",
-        "escape": '"',
-        "recursiveFileLookup": True,
-        "mode": "PERMISSIVE",
-        "columnNameOfCorruptRecord": _MISFIT,
-        # With pruning on, which lines count as misfits would depend on the columns a query uses.
-        "columnPruning": False,
-    }
-
-
-def _without_long_lines(parsed: DataFrame, separator: str) -> DataFrame:
-    """Of the lines that the reader flags for their field count, keep only the short ones."""
-    field_count = count_fields(F.col(_MISFIT), separator)
-    is_short = F.isnull(RECORD_FIELDS[-1]) & (field_count < len(RECORD_FIELDS))
-    return parsed.where(F.isnull(_MISFIT) | is_short)
-
-
 def _fields() -> list[Column]:
     tokens = [F.lit(token) for token in MISSING_TOKENS]
     return [F.when(~F.col(name).isin(tokens), F.col(name)).alias(name) for name in RECORD_FIELDS]

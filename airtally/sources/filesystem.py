@@ -44,8 +44,12 @@ class StoragePath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(draft._path, self._path):
-            raise FileExistsError(str(self))
+        draft.rename_to(self)
+
+    def rename_to(self, target: "StoragePath") -> None:
+        """Give this file or folder a new name, which must be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(str(target))
 
     def new_temporary_folder(self, name: str) -> "StoragePath":
         """Make a new subfolder, which is removed again when the application ends."""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from airtally.operators.star import Star, StarNames
 from airtally.schemas import FACT_COLUMNS, SERIES_KEY
+from airtally.sources.filesystem import StoragePath
 from airtally.sources.tables import SOURCE_SCHEMAS, read_table, table_path
-from airtally.sources.warehouse import Revision, Snapshot, Warehouse
+from airtally.sources.warehouse import MissingTableError, Revision, Snapshot, Warehouse
 
 # What a warehouse and a flat source folder call the four tables.
 WAREHOUSE_NAMES = StarNames("air_emissions", "indicator_codes", "substance_types", "location_codes")
@@ -38,7 +39,11 @@ def read_star(snapshot: Snapshot) -> Star:
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star tables of a folder, whether it is a warehouse or a flat source folder."""
     snapshot = Warehouse(spark, folder).snapshot()
-    return read_star(snapshot) if snapshot.tables else read_source_star(spark, folder)
+    if snapshot.tables:
+        return read_star(snapshot)
+    if not StoragePath(spark, table_path(folder, SOURCE_NAMES.facts)).exists():
+        raise MissingTableError(f"{folder} is neither a warehouse nor a folder of stored tables")
+    return read_source_star(spark, folder)
 
 
 def adopt_source_star(

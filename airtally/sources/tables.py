@@ -1,6 +1,8 @@
 """A source folder: a flat folder that holds each input table as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally import schemas
 
@@ -24,3 +26,9 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a source folder with its declared schema."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """Stands in for a table that has no files yet. The planner knows that it has no rows."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(1).select(*columns).limit(0)

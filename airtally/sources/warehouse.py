@@ -18,20 +18,30 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airtally.sources.filesystem import StoragePath
 from airtally.sources.scratch import scratch_folder
+from airtally.sources.tables import empty_table
 
+_DATA = "data/"
 _YEAR_FOLDER = "year="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTableError(LookupError):
+    """A folder does not hold a table that a job needs."""
+
+
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder of a table. `years` is known only if it is partitioned by year."""
+    """One Parquet folder of a table.
+
+    `path` is relative to the warehouse, unless the folder was adopted from elsewhere. `years` is
+    known only if it is partitioned by year.
+    """
 
     path: str
     years: list[int | None] | None = None
@@ -42,13 +52,6 @@ class Part:
         """Whether later revisions have replaced every year that this folder holds."""
         return self.years is not None and set(self.years) <= set(self.replaced_years)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The rows of this folder that still belong to the table."""
-        rows = spark.read.schema(schema).parquet(self.path)
-        if self.replaced_years:
-            rows = rows.where(F.isnull("year") | ~F.col("year").isin(self.replaced_years))
-        return rows.select(*schema.names)
-
 
 @dataclass(frozen=True)
 class Table:
@@ -63,6 +66,7 @@ class Snapshot:
     """The tables as one manifest lists them. Later revisions do not change what it reads."""
 
     spark: SparkSession
+    root: str
     version: int = 0
     published_at: float | None = None
     tables: Mapping[str, Table] = field(default_factory=dict)
@@ -71,25 +75,34 @@ class Snapshot:
     def read(self, name: str) -> DataFrame:
         """Read a table with the schema it was written with."""
         if name not in self.tables:
-            raise LookupError(f"No table {name!r} among {sorted(self.tables)}")
+            raise MissingTableError(f"No table {name!r} among {sorted(self.tables)}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        return reduce(DataFrame.union, [part.read(self.spark, schema) for part in table.parts])
-
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table, in name order."""
-        return {name: self.read(name) for name in sorted(self.tables)}
+        if not table.parts:
+            return empty_table(self.spark, schema)
+        return reduce(DataFrame.union, [self._read_part(part, schema) for part in table.parts])
+
+    def register_views(self) -> None:
+        """Make every table available to `spark.sql` under its name."""
+        for name in self.tables:
+            self.read(name).createOrReplaceTempView(name)
+
+    def _read_part(self, part: Part, schema: StructType) -> DataFrame:
+        path = f"{self.root}/{part.path}" if part.path.startswith(_DATA) else part.path
+        rows = self.spark.read.schema(schema).parquet(path)
+        if part.replaced_years:
+            rows = rows.where(F.isnull("year") | ~F.col("year").isin(part.replaced_years))
+        return rows.select(*schema.names)
 
 
 class Revision:
     """Changes on top of a snapshot, which no reader sees until they are published."""
 
-    def __init__(self, root: StoragePath, base: Snapshot, keep_tables: bool):
+    def __init__(self, base: Snapshot, keep_tables: bool):
         self.base = base
         self.name = f"{base.version + 1:08d}-{uuid.uuid4().hex}"
         self.tables = dict(base.tables) if keep_tables else {}
         self.notes = dict(base.notes) if keep_tables else {}
-        self._folder = root / f"data/{self.name}"
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data a table without copying it. Its files are only ever read."""
@@ -98,9 +111,7 @@ class Revision:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table, or create it."""
-        path = str(self._folder / name)
-        rows.write.parquet(path)
-        self.tables[name] = Table(rows.schema.jsonValue(), [Part(path)])
+        self.tables[name] = Table(rows.schema.jsonValue(), [Part(self._save(name, rows.write))])
 
     def write_by_year(
         self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None
@@ -117,17 +128,22 @@ class Revision:
             raise ValueError("Rows without a year cannot replace a year")
         earlier = [
             replace(part, replaced_years=sorted({*part.replaced_years, *written.years}))
-            for part in (self.tables[name].parts if name in self.tables else [])
+            for part in self.tables[name].parts
         ]
-        parts = [part for part in earlier if not part.is_spent]
-        self.tables[name] = Table(rows.schema.jsonValue(), [*parts, written])
+        parts = [part for part in (*earlier, written) if not part.is_spent]
+        self.tables[name] = Table(rows.schema.jsonValue(), parts)
         return sorted(written.years)
 
     def _by_year(self, name: str, rows: DataFrame, options: Mapping[str, str] | None) -> Part:
-        folder = self._folder / name
-        rows.write.options(**(options or {})).partitionBy("year").parquet(str(folder))
-        found = [n.removeprefix(_YEAR_FOLDER) for n in folder.names() if n.startswith(_YEAR_FOLDER)]
-        return Part(str(folder), [None if year == _NULL_PARTITION else int(year) for year in found])
+        path = self._save(name, rows.write.options(**(options or {})).partitionBy("year"))
+        entries = StoragePath(self.base.spark, f"{self.base.root}/{path}").names()
+        found = [e.removeprefix(_YEAR_FOLDER) for e in entries if e.startswith(_YEAR_FOLDER)]
+        return Part(path, [None if year == _NULL_PARTITION else int(year) for year in found])
+
+    def _save(self, name: str, writer: DataFrameWriter) -> str:
+        path = f"{_DATA}{self.name}/{name}"
+        writer.parquet(f"{self.base.root}/{path}")
+        return path
 
 
 class Warehouse:
@@ -147,13 +163,13 @@ class Warehouse:
         """The tables as last published, or as of an earlier version."""
         version = self._latest_version() if version is None else version
         if version == 0:
-            return Snapshot(self.spark)
+            return Snapshot(self.spark, str(self.root))
         manifest = json.loads(self._manifest(version).read_text())
-        tables = {
+        manifest["tables"] = {
             name: Table(table["schema"], [Part(**part) for part in table["parts"]])
             for name, table in manifest["tables"].items()
         }
-        return Snapshot(self.spark, version, manifest["published_at"], tables, manifest["notes"])
+        return Snapshot(self.spark, str(self.root), version, **manifest)
 
     def read(self, name: str) -> DataFrame:
         """Read one table as last published."""
@@ -165,7 +181,7 @@ class Warehouse:
 
         Tables that the block does not write stay as they are, or go if `keep_tables` is off.
         """
-        revision = Revision(self.root, self.snapshot(), keep_tables)
+        revision = Revision(self.snapshot(), keep_tables)
         yield revision
         manifest = {
             "published_at": time.time(),
@@ -176,6 +192,12 @@ class Warehouse:
             json.dumps(manifest, indent=1), draft_name=f"{revision.name}.draft"
         )
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Create an empty table, unless the table exists."""
+        if name not in self.snapshot().tables:
+            with self.revise() as revision:
+                revision.tables[name] = Table(schema.jsonValue(), [])
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""
         with self.revise() as revision:
@@ -185,9 +207,9 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Table folders that the latest version does not need, for the owner's retention policy."""
         used = {part.path for table in self.snapshot().tables.values() for part in table.parts}
-        data = self.root / "data"
-        folders = [f"{data}/{run}/{name}" for run in data.names() for name in (data / run).names()]
-        return [folder for folder in folders if folder not in used]
+        data = self.root / _DATA
+        paths = [f"{_DATA}{run}/{name}" for run in data.names() for name in (data / run).names()]
+        return [f"{self.root}/{path}" for path in paths if path not in used]
 
     def _manifest(self, version: int) -> StoragePath:
         return self.root / f"manifests/{version:08d}.json"

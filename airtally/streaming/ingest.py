@@ -13,6 +13,8 @@ from airtally.functions.parsing import parse_year
 from airtally.operators.cleaning import BAD_VALUE, CLEAN, has_outcome, judge_records
 from airtally.schemas import EXPORT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RECORD_FIELDS
 from airtally.sources.exports import watch_exports
+from airtally.sources.filesystem import StoragePath
+from airtally.sources.tables import empty_table
 from airtally.streaming.runner import FILES_PER_BATCH, start
 
 TABLE = "ingested"
@@ -59,5 +61,7 @@ def quarantined_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, target: str, outcome: str) -> DataFrame:
-    stored = spark.read.schema(_STORED_SCHEMA).parquet(f"{target}/{TABLE}")
-    return stored.where(has_outcome(outcome))
+    path = f"{target}/{TABLE}"
+    if not StoragePath(spark, f"{path}/outcome={outcome}").exists():
+        return empty_table(spark, _STORED_SCHEMA)
+    return spark.read.schema(_STORED_SCHEMA).parquet(path).where(has_outcome(outcome))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.cleaning import judge_records
 from airtally.sources.warehouse import Warehouse
-from airtally.streaming.runner import start
+from airtally.streaming.runner import start, state_on_disk
 
 TABLE = "daily_intake"
 
@@ -32,6 +32,9 @@ def start_daily_intake(
 
     A repeat may come at any time, so there is no watermark and the state keeps every id seen.
     """
-    writer = daily_intake(late).writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda counts, _batch_id: target.store(TABLE, counts))
-    return start(writer, str(target.root), TABLE, interval)
+    counts = daily_intake(late)
+    target.declare(TABLE, counts.schema)
+    writer = counts.writeStream.outputMode("complete")
+    writer = writer.foreachBatch(lambda current, _batch_id: target.store(TABLE, current))
+    with state_on_disk(late.sparkSession):
+        return start(writer, str(target.root), TABLE, interval)

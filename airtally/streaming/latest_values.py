@@ -23,17 +23,18 @@ def start_latest_values(
     late: DataFrame, target: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the winners of a stream of late records into the target."""
-    writer = usable_filings(late).writeStream.foreachBatch(partial(upsert_batch, target))
+    filings = usable_filings(late)
+    target.declare(TABLE, filings.schema)
+    writer = filings.writeStream.foreachBatch(partial(upsert_batch, target))
     return start(writer, str(target.root), TABLE, interval)
 
 
 def upsert_batch(target: Warehouse, filings: DataFrame, _batch_id: int) -> None:
     """Let a batch compete with the stored winners, rewriting only the years that it touches."""
+    is_touched = F.col("year").isin(years_of(filings))
     with target.revise() as revision:
-        if TABLE in revision.tables:
-            touched = F.col("year").isin(years_of(filings))
-            filings = filings.unionByName(revision.base.read(TABLE).where(touched))
-        replace_fact_years(revision, latest_filings(filings), TABLE)
+        contenders = filings.unionByName(revision.base.read(TABLE).where(is_touched))
+        replace_fact_years(revision, latest_filings(contenders), TABLE)
 
 
 def latest_values(target: Warehouse) -> DataFrame:

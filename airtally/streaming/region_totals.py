@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from airtally.functions.predicates import present
 from airtally.operators.cleaning import clean_records
 from airtally.operators.joins import fits_broadcast
 from airtally.operators.star import territory_regions
 from airtally.operators.view import reportable
+from airtally.schemas import text_schema
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start
@@ -23,6 +25,9 @@ from airtally.streaming.runner import start
 TABLE = "region_totals"
 
 _KEYS = ("section", "year", "region", "substance")
+_SCHEMA = text_schema(
+    *_KEYS, "row_count", "tonnes", year=IntegerType(), row_count=LongType(), tonnes=DoubleType()
+)
 _TERRITORY_KEYS = ("section", "year", "oktmo_code", "substance")
 _LAST_BATCH = f"{TABLE}_last_batch"
 
@@ -37,6 +42,7 @@ def start_region_totals(
         .where(present("year"))
         .select(*_TERRITORY_KEYS, F.lit(1).alias("row_count"), F.col("value").alias("tonnes"))
     )
+    target.declare(TABLE, _SCHEMA)
     writer = measurements.writeStream.foreachBatch(partial(add_batch, target, regions))
     return start(writer, str(target.root), TABLE, interval)
 
@@ -49,10 +55,8 @@ def add_batch(target: Warehouse, regions: DataFrame, batch: DataFrame, batch_id:
         located = batch.join(F.broadcast(regions), "oktmo_code", "left")
     else:
         located = _added_up(batch, _TERRITORY_KEYS).join(regions, "oktmo_code", "left")
-    rows = located.drop("oktmo_code")
     with target.revise() as revision:
-        if TABLE in revision.tables:
-            rows = rows.unionByName(revision.base.read(TABLE))
+        rows = located.drop("oktmo_code").unionByName(revision.base.read(TABLE))
         revision.write(TABLE, _added_up(rows, _KEYS))
         revision.notes[_LAST_BATCH] = batch_id
 

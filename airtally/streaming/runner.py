@@ -1,5 +1,8 @@
 """What the streaming jobs share: their input, their checkpoint and how they are triggered."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -8,6 +11,13 @@ from airtally.sources.exports import arrival_options
 
 FILES_PER_BATCH = 1000
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def watch_records(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
@@ -26,3 +36,19 @@ def start(writer: DataStreamWriter, target: str, job: str, interval: str | None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{target}/checkpoints/{job}"
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let jobs started in the block keep their state in RocksDB, where it may outgrow the heap.
+
+    Settings that the session has made itself are left alone.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

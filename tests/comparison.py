@@ -1,10 +1,11 @@
 """Comparing a DataFrame with expected rows or with SQL, whatever the row order."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airtally.sources.tables import SOURCE_SCHEMAS, table_path
 
@@ -50,6 +51,21 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
     return len(expected)
 
 
+def compare_all(
+    spark: SparkSession, folder: str, cases: Mapping[str, tuple[Callable, str]]
+) -> dict[str, Future]:
+    """Compare many queries with their SQL side by side, since one alone leaves most cores idle.
+
+    Each finished future gives the row count, or raises what the comparison raised.
+    """
+
+    def compare(query: Callable, sql: str) -> int:
+        return assert_matches_sql(query(spark, folder), sql, folder)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, *case) for name, case in cases.items()}
+
+
 def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact columns first, so that noise in a double cannot reorder rows."""
     rows = [tuple(row) for row in rows]
