@@ -17,11 +17,11 @@ from airtally.plans.load import READ_RETRIES, Release, UnparseableValueError, lo
 from airtally.plans.quarantine import quarantine_exports
 from airtally.plans.report import write_default_report, write_report, write_reports
 from airtally.plans.stored_view import StoredView
-from airtally.plans.validate import validate_star
+from airtally.plans.validate import validate_folder
 from airtally.schemas import LATE_SCHEMA, RECORD_FIELDS, RELEASE_SCHEMA, SELECTION_SCHEMA
 from airtally.session import build_session
 from airtally.sources.exports import SEPARATOR, ExportFormat
-from airtally.sources.star_store import WAREHOUSE_NAMES, adopt_source_star, open_star
+from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import MissingTableError, Warehouse
 from airtally.streaming import ingest, intake, latest_values, region_totals
 from airtally.streaming.runner import watch_records
@@ -82,7 +82,7 @@ def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
 
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
     """Check the sizes, columns and keys of the star tables."""
-    _print_json(validate_star(open_star(spark, arguments.tables), WAREHOUSE_NAMES).as_dict())
+    _print_json(validate_folder(spark, arguments.tables).as_dict())
 
 
 def _options(spark: SparkSession, arguments: Arguments) -> None:

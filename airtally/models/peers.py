@@ -2,8 +2,9 @@
 
 import math
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,9 @@ from airtally.sources.scratch import materialize
 GROUP_COUNT = 8
 
 _MAX_ITERATIONS = 100
-_CENTRE_TOLERANCE = 1e-3
+# The centres have settled when none moves by more than this share of the profiles' spread.
+_SETTLED_SHARE = 0.002
+_MIN_TASKS = 4
 _PROFILES_PER_TASK = 100_000
 
 
@@ -59,26 +62,14 @@ def profile_clusters(facts: DataFrame, group_count: int = GROUP_COUNT) -> DataFr
     facts alone, not on how they are stored or on the size of the cluster.
     """
     territories = materialize(territory_profiles(facts), "profiles")
-    profiles = territories.groupBy("profile").agg(F.count("*").alias("territories"))
+    profiles = _with_features(territories.groupBy("profile").agg(F.count("*").alias("territories")))
     profile_count = profiles.count()
     group_count = min(group_count, profile_count)
     if group_count < 2:
         grouped = territories.withColumn("cluster_id", F.lit(0))
     else:
-        # The seeded start samples per partition, so the layout must follow from the data alone.
-        training = profiles.repartition(
-            math.ceil(profile_count / _PROFILES_PER_TASK), "profile"
-        ).sortWithinPartitions("profile")
-        features = array_to_vector(F.col("profile"))
-        model = KMeans(
-            k=group_count,
-            seed=0,
-            maxIter=_MAX_ITERATIONS,
-            tol=_CENTRE_TOLERANCE,
-            weightCol="territories",
-            predictionCol="cluster_id",
-        ).fit(training.withColumn("features", features))
-        grouped = model.transform(territories.withColumn("features", features))
+        model = _fit(profiles, profile_count, group_count)
+        grouped = model.transform(_with_features(territories))
         sizes = dict(enumerate(model.summary.clusterSizes))
         for cluster_id in range(group_count):
             if not sizes.get(cluster_id):
@@ -94,3 +85,21 @@ def fill_empty_group(grouped: DataFrame, cluster_id: int) -> DataFrame:
     (outermost,) = spans.where("lowest != highest").agg(F.max("highest")).first()
     moved = F.when(F.col("profile") == F.lit(outermost), cluster_id)
     return grouped.withColumn("cluster_id", moved.otherwise(F.col("cluster_id")))
+
+
+def _fit(profiles: DataFrame, profile_count: int, group_count: int) -> KMeansModel:
+    (variances,) = profiles.agg(Summarizer.variance(F.col("features"))).first()
+    # The seeded start samples each partition, so the layout must follow from the data alone.
+    tasks = max(_MIN_TASKS, math.ceil(profile_count / _PROFILES_PER_TASK))
+    return KMeans(
+        k=group_count,
+        seed=0,
+        maxIter=_MAX_ITERATIONS,
+        tol=_SETTLED_SHARE * math.sqrt(sum(variances)),
+        weightCol="territories",
+        predictionCol="cluster_id",
+    ).fit(profiles.repartition(tasks, "profile").sortWithinPartitions("profile"))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.col("profile")))

@@ -195,6 +195,7 @@ def _facets(star: Star) -> DataFrame:
         .withColumn("year", F.col("year").cast("string"))
         .unpivot([], list(_FACT_FACETS), "facet", "facet_value")
     )
-    reporting = star.locations.join(facts.select("oktmo_code").distinct(), "oktmo_code", "semi")
+    places = star.locations.select("oktmo_code", "region").distinct()
+    reporting = places.join(facts.select("oktmo_code").distinct(), "oktmo_code", "semi")
     regions = reporting.select(F.lit("region"), "region")
     return of_facts.union(regions).where(F.isnotnull("facet_value")).distinct()

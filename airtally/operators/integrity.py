@@ -114,6 +114,16 @@ def table_profile(star: Star, names: StarNames) -> DataFrame:
     )
 
 
+def size_profile(name: str, table: DataFrame) -> DataFrame:
+    """The part of the `table_profile` that applies to any table."""
+    return table.agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.lit(",".join(table.columns)).alias("column_names"),
+        (F.count("*") == 0).alias("is_empty"),
+    )
+
+
 def table_samples(star: Star, names: StarNames, count: int = SAMPLE_ROWS) -> DataFrame:
     """The first rows of each table in the order of its columns, as JSON. The same on every run."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample")

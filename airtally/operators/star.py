@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.predicates import all_of
-from airtally.schemas import FACT_COLUMNS, INDICATOR_COLUMNS, LOCATION_COLUMNS, SUBSTANCE_COLUMNS
+from airtally.schemas import FACT_SCHEMA, INDICATOR_SCHEMA, LOCATION_SCHEMA, SUBSTANCE_COLUMNS
 
 
 class Star(NamedTuple):
@@ -39,17 +39,17 @@ class StarNames(NamedTuple):
 
 def fact_table(clean: DataFrame) -> DataFrame:
     """The measurement and its keys for every record, repeats included."""
-    return clean.select(*FACT_COLUMNS)
+    return clean.to(FACT_SCHEMA)
 
 
 def indicator_dimension(clean: DataFrame) -> DataFrame:
     """Every distinct pair of code and description."""
-    return clean.select(*INDICATOR_COLUMNS).distinct()
+    return clean.to(INDICATOR_SCHEMA).distinct()
 
 
 def location_dimension(clean: DataFrame) -> DataFrame:
     """Every distinct combination of territory code and place names."""
-    return clean.select(*LOCATION_COLUMNS).distinct()
+    return clean.to(LOCATION_SCHEMA).distinct()
 
 
 def substance_dimension(clean: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -76,7 +76,7 @@ def without_fanout(star: Star) -> Star:
     The row kept is the first by text, from the region downwards, and a name beats a null.
     """
     indicators = star.indicators.groupBy("code").agg(F.min("indicator").alias("indicator"))
-    _, *places = LOCATION_COLUMNS
+    _, *places = LOCATION_SCHEMA.names
     preference = F.struct(*(part for name in places[::-1] for part in (F.isnull(name), name)))
     locations = (
         star.locations.groupBy("oktmo_code")

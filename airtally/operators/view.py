@@ -16,12 +16,14 @@ from airtally.functions.predicates import is_filled, is_reportable
 from airtally.operators.joins import fits_broadcast, join_lookup
 from airtally.operators.selection import EVERYTHING, FILTERED_COLUMNS, Selection, report_rows
 from airtally.operators.star import Star
-from airtally.schemas import FACT_COLUMNS, MEASUREMENT_KEY, PLACE_COLUMNS
+from airtally.schemas import FACT_COLUMNS, PLACE_COLUMNS
 
 # The columns that can be added up from any grain to any coarser one: the number of view rows, their
 # sum in doubles, and the two parts of their exact sum. Spark computes only those that a query uses.
 MEASURES = ("row_count", "tonnes", "whole_tonnes", "grams")
 
+_CODE_OF = {"indicator": "code", "substance_display": "substance"}
+
 
 def reportable(facts: DataFrame) -> DataFrame:
     """The facts that reports count. Zero and negative values are stored but never reported."""
@@ -64,57 +66,58 @@ def view_totals(
     """The `MEASURES` of the view per `keys`, without building the view.
 
     A table of `saved` selections is applied before the shuffle, and `keys` may then name the
-    columns that `report_rows` adds. Descriptions and labels, which are long, are attached after the
-    shuffle wherever the codes that they belong to are among the keys.
+    columns that `report_rows` adds. Descriptions and labels are long, so rows are shuffled under
+    the codes that these belong to, and get the text afterwards.
     """
-    by_description = "indicator" in keys and "code" in keys
-    by_label = "substance_display" in keys and "substance" in keys
-    attached = {"indicator": by_description, "substance_display": by_label}
-    grouped_by = [key for key in keys if not attached.get(key)]
-
+    grouped_by = list(dict.fromkeys(_CODE_OF.get(key, key) for key in keys))
     columns = grouped_by if saved is None else [*grouped_by, *FILTERED_COLUMNS]
-    rows = _weighted_facts(star, columns, selection, count_descriptions=not by_description)
+    rows = _weighted_facts(star, columns, selection, count_descriptions="indicator" not in keys)
     totals = add_up(rows if saved is None else report_rows(rows, saved), grouped_by)
-    if by_description:
+    if "indicator" in keys:
         totals = totals.join(star.indicators, "code", "left")
-    if by_label:
+    if "substance_display" in keys:
         totals = totals.join(substance_name_lists(star.substances), "substance", "left")
         totals = totals.select("*", _substance_display())
-    return totals.select(*keys, *MEASURES)
+    # Codes that share a text merge, unless the code is a key as well.
+    return totals.select(*keys, *MEASURES) if set(grouped_by) <= set(keys) else add_up(totals, keys)
 
 
 def _weighted_facts(
     star: Star, columns: Sequence[str], selection: Selection, count_descriptions: bool
 ) -> DataFrame:
     """The view's `columns` and `MEASURES`. Facts are weighted rather than repeated."""
-    place_columns = [column for column in PLACE_COLUMNS if column in columns]
-    places = _copies(_places(star, selection), ["oktmo_code", *place_columns], "place_copies")
-    if not place_columns and not selection.regions:
-        places = places.where(F.col("place_copies") > 1)
-    lookups = [(places, "oktmo_code", _place_join(selection))]
-    copies = F.coalesce("place_copies", F.lit(1))
+    places = _copies(_places(star, selection), "oktmo_code", columns)
+    if not selection.regions and set(PLACE_COLUMNS).isdisjoint(columns):
+        places = places.where(F.col("copies") > 1)
+    weights = {"oktmo_code": (places, _place_join(selection))}
     if count_descriptions:
-        described_by = ["code", "indicator"] if "indicator" in columns else ["code"]
-        lookups.append((_copies(star.indicators, described_by, "code_copies"), "code", "left"))
-        copies *= F.coalesce("code_copies", F.lit(1))
-    if "substance_display" in columns:
-        labels = substance_name_lists(star.substances).select("substance", _substance_display())
-        lookups.append((labels, "substance", "left"))
+        weights["code"] = (_copies(star.indicators, "code", columns), "left")
 
     value = F.col("value")
     measures = dict(zip(MEASURES, (F.lit(1), value, *split_tonnes(value))))
     rows = reportable(star.facts).where(selection.fact_filter()).withColumns(measures)
-    is_small = [fits_broadcast(lookup) for lookup, _, _ in lookups]
-    if not all(is_small):
-        # The facts must be shuffled for a join. Adding them up first leaves a busy territory with
-        # no more rows than a quiet one.
-        needed = {*columns, *(key for _, key, _ in lookups)}
-        rows = add_up(rows, [column for column in MEASUREMENT_KEY if column in needed])
-    for (lookup, key, how), small in zip(lookups, is_small):
-        rows = rows.join(F.broadcast(lookup) if small else lookup, key, how)
-    if "substance_display" in columns:
-        rows = rows.withColumn("substance_display", F.coalesce("substance_display", "substance"))
-    return rows.withColumns({measure: F.col(measure) * copies for measure in MEASURES})
+    shuffled = [key for key, (lookup, _) in weights.items() if not fits_broadcast(lookup)]
+    for key, (lookup, how) in weights.items():
+        if key not in shuffled:
+            rows = _weighted(rows.join(F.broadcast(lookup), key, how))
+    for at, key in enumerate(shuffled):
+        # Adding up before a shuffled join leaves a busy territory no more rows than a quiet one.
+        needed = {*columns, *shuffled[at:]}
+        lookup, how = weights[key]
+        rows = add_up(rows, [column for column in rows.columns if column in needed])
+        rows = _weighted(rows.join(lookup, key, how))
+    return rows
+
+
+def _copies(dimension: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Reduce a dimension to its key and those of `columns` that it has, counting equal rows."""
+    kept = [column for column in dimension.columns if column == key or column in columns]
+    return dimension.groupBy(*kept).agg(F.count("*").alias("copies"))
+
+
+def _weighted(rows: DataFrame) -> DataFrame:
+    copies = F.coalesce("copies", F.lit(1))
+    return rows.withColumns({name: F.col(name) * copies for name in MEASURES}).drop("copies")
 
 
 def _places(star: Star, selection: Selection) -> DataFrame:
@@ -125,9 +128,5 @@ def _place_join(selection: Selection) -> str:
     return "inner" if selection.regions else "left"
 
 
-def _copies(dimension: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    return dimension.groupBy(*columns).agg(F.count("*").alias(name))
-
-
 def _substance_display() -> Column:
     return substance_label_full(F.col("substance"), F.col("names")).alias("substance_display")

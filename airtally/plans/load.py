@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.census import Census
-from airtally.operators.cleaning import BAD_VALUE, CLEAN, clean_records, rejected_records
+from airtally.operators.cleaning import BAD_VALUE, clean_records, rejected_records
 from airtally.operators.star import fact_table
-from airtally.plans.validate import Validation, validate_star
+from airtally.plans.validate import Validation, validate_folder
 from airtally.schemas import RELEASE_SCHEMA
 from airtally.session import run_each
 from airtally.sources import star_store
@@ -120,13 +120,12 @@ def load_release(
             log.warning("Loading %s failed; retrying in %s s: %s", release.path, retry_delay, error)
             time.sleep(retry_delay)
 
-    star, names = star_store.read_star(warehouse.snapshot()), star_store.WAREHOUSE_NAMES
-    if validate:
-        validation = validate_star(star, names)
+    names = star_store.WAREHOUSE_NAMES
+    validation = validate_folder(warehouse.spark, str(warehouse.root)) if validate else None
+    if validation:
         counts = [validation.tables[name]["row_count"] for name in names]
     else:
-        validation = None
-        counts = [outcomes[CLEAN], *run_each(warehouse.spark, lambda t: t.count(), star[1:])]
+        counts = run_each(warehouse.spark, lambda name: warehouse.read(name).count(), names)
     summary = LoadSummary(
         finished_at=datetime.now(timezone.utc),
         input_path=release.path,

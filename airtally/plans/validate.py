@@ -1,14 +1,18 @@
 """Validation of a stored star schema. Findings are logged and returned, and never fail a job."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators.integrity import SAMPLE_ROWS, table_profile
+from airtally.operators.integrity import SAMPLE_ROWS, size_profile, table_profile
 from airtally.operators.star import Star, StarNames
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
+from airtally.sources.star_store import SOURCE_NAMES, WAREHOUSE_NAMES, locate_star
+from airtally.sources.tables import read_as_stored
 
 log = logging.getLogger(__name__)
 
@@ -36,15 +40,27 @@ class Validation:
         return {"tables": self.tables, "warnings": self.warnings}
 
 
-def validate_star(star: Star, names: StarNames) -> Validation:
-    """Profile the four tables in one scan of the facts, preview them, and warn of any findings."""
-    profile = materialize(table_profile(star, names), "validation").orderBy("table_name")
-    samples = dict(zip(names, run_each(profile.sparkSession, _preview, star)))
-    tables = {
+def validate_folder(spark: SparkSession, folder: str) -> Validation:
+    """Validate every table of a warehouse, or the star tables of a flat source folder."""
+    snapshot = locate_star(spark, folder)
+    if snapshot:
+        return validate_tables({n: snapshot.read(n) for n in snapshot.tables}, WAREHOUSE_NAMES)
+    stored = run_each(spark, partial(read_as_stored, spark, folder), SOURCE_NAMES)
+    return validate_tables(dict(zip(SOURCE_NAMES, stored)), SOURCE_NAMES)
+
+
+def validate_tables(tables: Mapping[str, DataFrame], names: StarNames) -> Validation:
+    """Profile and preview tables, check the keys of the four that form a star, and warn."""
+    profile = table_profile(Star(*(tables[name] for name in names)), names)
+    for name in tables.keys() - set(names):
+        profile = profile.unionByName(size_profile(name, tables[name]), allowMissingColumns=True)
+    profile = materialize(profile, "validation").orderBy("table_name")
+    samples = dict(zip(tables, run_each(profile.sparkSession, _preview, tables.values())))
+    findings = {
         row.table_name: row.asDict() | {"sample": samples[row.table_name]}
-        for row in profile.take(len(names))
+        for row in profile.take(len(tables))
     }
-    validation = Validation(profile, tables)
+    validation = Validation(profile, findings)
     for message in validation.warnings:
         log.warning(message)
     return validation

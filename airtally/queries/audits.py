@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import geography, integrity, place_names
 from airtally.operators.scopes import StarScope
-from airtally.plans.validate import validate_star
+from airtally.plans.validate import validate_folder
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, TERRITORY_REGIONS
 from airtally.sources.star_store import SOURCE_NAMES, read_source_star
 from airtally.sources.tables import read_table
@@ -18,8 +18,7 @@ _DIMENSION_KEYS = {
 
 def validate_stored_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each stored table's size and columns, and the number of fact keys that it lacks."""
-    validation = validate_star(read_source_star(spark, sf_dir), SOURCE_NAMES)
-    return validation.profile.drop("key_count", "tonnes")
+    return validate_folder(spark, sf_dir).profile.drop("key_count", "tonnes")
 
 
 VALIDATE_STORED_TABLES_SQL = """

@@ -1,5 +1,7 @@
 """Queries on a raw release: cleaning it, and examining it before it is loaded."""
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from airtally.operators import catalogs, cleaning, profiling
@@ -7,7 +9,7 @@ from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS
 from airtally.queries.sql_parts import EXPORT_RECORDS, cleaned
 from airtally.schemas import MEASUREMENT_KEY, RECORD_FIELDS
 from airtally.sources.exports import SEPARATOR
-from airtally.sources.tables import read_table
+from airtally.sources.tables import read_as_stored, read_table
 from airtally.sources.warehouse import Warehouse
 
 CLEAN_RELEASE = cleaned("emission_records")
@@ -19,18 +21,15 @@ def clean_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def clean_records(
-    spark: SparkSession,
-    sf_dir: str,
-    *,
-    strict: bool = False,
-    report: Observation | str = "cleaning",
+    spark: SparkSession, sf_dir: str, *, strict: bool = False, report: Observation | None = None
 ) -> DataFrame:
     """Typed rows for the records that are complete, numeric, disclosed and of a valid substance.
 
-    `report` receives the row counts before and after the filters when the result is read.
+    Reading the result sends the row counts before and after the filters to `report`, or else to
+    Spark's query listeners.
     """
     raw = read_table(spark, sf_dir, "emission_records")
-    return cleaning.clean_records(raw, strict=strict, report=report)
+    return cleaning.clean_records(raw, strict=strict, report=report or f"cleaning-{uuid.uuid4()}")
 
 
 CLEAN_RECORDS_SQL = f"WITH {CLEAN_RELEASE} SELECT * FROM clean"
@@ -74,7 +73,7 @@ WHERE field_count <> 14
 
 def cleaning_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records survive each cleaning stage, and the years and substances that remain."""
-    fields = read_table(spark, sf_dir, "emission_records").drop("record_no")
+    fields = read_as_stored(spark, sf_dir, "emission_records").drop("record_no")
     return cleaning.cleaning_profile(fields)
 
 

@@ -1,4 +1,4 @@
-"""Column groups and declared schemas. No table is ever read with an inferred schema."""
+"""Column groups and the declared schema of every input table."""
 
 from pyspark.sql.types import (
     ArrayType,

@@ -36,14 +36,20 @@ def read_star(snapshot: Snapshot) -> Star:
     return Star(facts.select(*FACT_COLUMNS), *dimensions)
 
 
-def open_star(spark: SparkSession, folder: str) -> Star:
-    """The star tables of a folder, whether it is a warehouse or a flat source folder."""
+def locate_star(spark: SparkSession, folder: str) -> Snapshot | None:
+    """The latest version if the folder is a warehouse, or None if it is a flat source folder."""
     snapshot = Warehouse(spark, folder).snapshot()
     if snapshot.tables:
-        return read_star(snapshot)
+        return snapshot
     if not StoragePath(spark, table_path(folder, SOURCE_NAMES.facts)).exists():
         raise MissingTableError(f"{folder} is neither a warehouse nor a folder of stored tables")
-    return read_source_star(spark, folder)
+    return None
+
+
+def open_star(spark: SparkSession, folder: str) -> Star:
+    """The star tables of a folder, whether it is a warehouse or a flat source folder."""
+    snapshot = locate_star(spark, folder)
+    return read_star(snapshot) if snapshot else read_source_star(spark, folder)
 
 
 def adopt_source_star(

@@ -28,6 +28,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table with the columns that its files really have, for checks that report on them."""
+    return spark.read.parquet(table_path(folder, name))
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """Stands in for a table that has no files yet. The planner knows that it has no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -205,10 +205,14 @@ class Warehouse:
         return self.read(name)
 
     def unused_folders(self) -> list[str]:
-        """Table folders that the latest version does not need, for the owner's retention policy."""
-        used = {part.path for table in self.snapshot().tables.values() for part in table.parts}
-        data = self.root / _DATA
-        paths = [f"{_DATA}{run}/{name}" for run in data.names() for name in (data / run).names()]
+        """Table folders that the latest version does not need, for the owner's retention policy.
+
+        Those of a revision that may still be under way are not listed.
+        """
+        latest, data = self.snapshot(), self.root / _DATA
+        used = {part.path for table in latest.tables.values() for part in table.parts}
+        runs = [run for run in data.names() if int(run.partition("-")[0]) <= latest.version]
+        paths = [f"{_DATA}{run}/{name}" for run in runs for name in (data / run).names()]
         return [f"{self.root}/{path}" for path in paths if path not in used]
 
     def _manifest(self, version: int) -> StoragePath:

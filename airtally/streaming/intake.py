@@ -7,34 +7,42 @@ from pyspark.sql.streaming import StreamingQuery
 from airtally.operators.cleaning import judge_records
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start, state_on_disk
+from airtally.streaming.running_totals import RunningTotals
 
 TABLE = "daily_intake"
 
+_KEYS = ("filed_on", "outcome")
 _SECONDS_PER_DAY = 86400
 
 
-def daily_intake(late: DataFrame) -> DataFrame:
-    """Count each `record_id` once, by the UTC date of `filed_at` and outcome. Streams or tables."""
-    day_number = F.floor(F.unix_seconds("filed_at") / _SECONDS_PER_DAY).cast("int")
-    return (
-        judge_records(late)
-        .select("record_id", F.date_from_unix_date(day_number).alias("filed_on"), "outcome")
-        .dropDuplicates(["record_id"])
-        .groupBy("filed_on", "outcome")
-        .agg(F.count("*").alias("record_count"))
-    )
-
-
 def start_daily_intake(
     late: DataFrame, target: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish the complete counts, a few rows per day, after every batch.
+    """Count each `record_id` once, by the UTC date of `filed_at` and by outcome.
 
     A repeat may come at any time, so there is no watermark and the state keeps every id seen.
     """
-    counts = daily_intake(late)
+    day_number = F.floor(F.unix_seconds("filed_at") / _SECONDS_PER_DAY).cast("int")
+    records = judge_records(late).withColumn("filed_on", F.date_from_unix_date(day_number))
+    first_arrivals = _never_seen_before(records.select("record_id", *_KEYS))
+    counts = first_arrivals.select(*_KEYS, F.lit(1).cast("long").alias("record_count"))
+
     target.declare(TABLE, counts.schema)
-    writer = counts.writeStream.outputMode("complete")
-    writer = writer.foreachBatch(lambda current, _batch_id: target.store(TABLE, current))
+    totals = RunningTotals(target, TABLE, _KEYS)
+    writer = counts.writeStream.outputMode("update").foreachBatch(totals.add)
     with state_on_disk(late.sparkSession):
         return start(writer, str(target.root), TABLE, interval)
+
+
+def _never_seen_before(stream: DataFrame) -> DataFrame:
+    """The distinct rows of each batch that no earlier batch held, for a stream in update mode.
+
+    `dropDuplicates` would send all copies of a row to one task, where an aggregate combines them
+    before the shuffle. In a stream, the current time is one fixed value per batch.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where("first_seen = last_seen")
+    )

@@ -5,8 +5,6 @@ stateful query would have to shuffle raw records by territory whenever the locat
 to broadcast. Within a batch, a busy territory is added up before any shuffle.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +19,7 @@ from airtally.schemas import text_schema
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start
+from airtally.streaming.running_totals import RunningTotals, sum_by
 
 TABLE = "region_totals"
 
@@ -29,7 +28,6 @@ _SCHEMA = text_schema(
     *_KEYS, "row_count", "tonnes", year=IntegerType(), row_count=LongType(), tonnes=DoubleType()
 )
 _TERRITORY_KEYS = ("section", "year", "oktmo_code", "substance")
-_LAST_BATCH = f"{TABLE}_last_batch"
 
 
 def start_region_totals(
@@ -43,23 +41,16 @@ def start_region_totals(
         .select(*_TERRITORY_KEYS, F.lit(1).alias("row_count"), F.col("value").alias("tonnes"))
     )
     target.declare(TABLE, _SCHEMA)
-    writer = measurements.writeStream.foreachBatch(partial(add_batch, target, regions))
+    totals = RunningTotals(target, TABLE, _KEYS)
+    writer = measurements.writeStream.foreachBatch(
+        lambda batch, batch_id: totals.add(_by_region(batch, regions), batch_id)
+    )
     return start(writer, str(target.root), TABLE, interval)
 
 
-def add_batch(target: Warehouse, regions: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Publish the new totals together with the batch's number, so that a replay is skipped."""
-    if batch_id <= target.snapshot().notes.get(_LAST_BATCH, -1):
-        return
+def _by_region(batch: DataFrame, regions: DataFrame) -> DataFrame:
     if fits_broadcast(regions):
-        located = batch.join(F.broadcast(regions), "oktmo_code", "left")
+        regions = F.broadcast(regions)
     else:
-        located = _added_up(batch, _TERRITORY_KEYS).join(regions, "oktmo_code", "left")
-    with target.revise() as revision:
-        rows = located.drop("oktmo_code").unionByName(revision.base.read(TABLE))
-        revision.write(TABLE, _added_up(rows, _KEYS))
-        revision.notes[_LAST_BATCH] = batch_id
-
-
-def _added_up(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("row_count", "tonnes")))
+        batch = sum_by(batch, _TERRITORY_KEYS)
+    return batch.join(regions, "oktmo_code", "left").drop("oktmo_code")

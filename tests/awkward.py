@@ -113,7 +113,7 @@ def _lines(rng: random.Random) -> list[dict]:
         damaged = [fields[:5], fields[:13], [*fields, ""], [*fields, "x"], [""], ["  "]]
         return ";".join(rng.choice(damaged) if rng.random() < 0.1 else fields)
 
-    headers = {"b.csv": HEADER, "a.csv.1": "﻿short;header", "a.csv": "", "Я + 1%.csv": HEADER}
+    headers = {"b.csv": HEADER, "a.csv.1": "\ufeffshort;header", "a.csv": "", "Я + 1%.csv": HEADER}
     rows = [
         (name, text)
         for name, header in headers.items()

@@ -5,9 +5,19 @@ import unicodedata
 
 from airtally.operators import integrity, place_names
 from airtally.operators.cleaning import clean_records
-from airtally.plans.validate import validate_star
-from airtally.sources.star_store import WAREHOUSE_NAMES
-from tests.builders import fact, facts_of, record, release, star_of
+from airtally.plans.validate import validate_folder, validate_tables
+from airtally.schemas import text_schema
+from airtally.sources.star_store import WAREHOUSE_NAMES, adopt_source_star
+from airtally.sources.tables import table_path
+from tests.builders import (
+    fact,
+    facts_of,
+    record,
+    release,
+    star_of,
+    write_parquet,
+    write_source_folder,
+)
 from tests.comparison import rows_of
 
 
@@ -18,7 +28,7 @@ def test_a_null_dimension_key_hides_orphans_only_from_the_legacy_figure(spark):
         indicators=[("101", None)],
         locations=[("a", None, None, None), (None, None, None, None)],
     )
-    validation = validate_star(star, WAREHOUSE_NAMES)
+    validation = validate_tables(dict(zip(WAREHOUSE_NAMES, star)), WAREHOUSE_NAMES)
     locations = validation.tables["location_codes"]
     assert (locations["missing_keys"], locations["missing_keys_not_in"]) == (1, 0)
     assert validation.warnings == [
@@ -28,6 +38,19 @@ def test_a_null_dimension_key_hides_orphans_only_from_the_legacy_figure(spark):
     ]
 
 
+def test_validation_reports_the_columns_that_are_really_stored(spark, tmp_path):
+    folder = write_source_folder(tmp_path)
+    write_parquet(table_path(folder, "stored_indicators"), [], text_schema("note", "code"))
+    assert validate_folder(spark, folder).tables["stored_indicators"]["column_names"] == "note,code"
+
+
+def test_validation_covers_every_table_of_a_warehouse(spark, small_folder, warehouse):
+    adopt_source_star(warehouse, small_folder).store("extra", spark.range(3))
+    tables = validate_folder(spark, str(warehouse.root)).tables
+    assert list(tables) == sorted([*WAREHOUSE_NAMES, "extra"])
+    assert (tables["extra"]["row_count"], tables["extra"]["missing_keys"]) == (3, None)
+
+
 def test_samples_are_the_first_rows_in_column_order(golden_star):
     samples = rows_of(integrity.table_samples(golden_star, WAREHOUSE_NAMES))
     for name, table in zip(WAREHOUSE_NAMES, golden_star):

@@ -23,7 +23,7 @@ def in_file_order(records, column):
 
 
 def test_fields_are_named_by_position_whatever_the_header(spark, tmp_path):
-    path = write_export(tmp_path / "a.csv", line(), header="﻿value;year")
+    path = write_export(tmp_path / "a.csv", line(), header="\ufeffvalue;year")
     assert rows_of(read_exports(spark, path), *RECORD_FIELDS) == [tuple(line().split(";"))]
 
 

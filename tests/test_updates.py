@@ -6,9 +6,9 @@ import pytest
 
 from airtally.plans.load import Release, load_release
 from airtally.plans.update import apply_late_records, reload_recent_years
-from airtally.plans.validate import validate_star
+from airtally.plans.validate import validate_folder
 from airtally.schemas import LATE_SCHEMA
-from airtally.sources.star_store import FACTS, WAREHOUSE_NAMES, read_star
+from airtally.sources.star_store import FACTS, read_star
 from tests.builders import frame, line, record, write_export
 from tests.comparison import rows_of
 
@@ -68,7 +68,7 @@ def test_late_returns_bring_their_new_names_but_rename_nothing(spark, loaded):
     star = read_star(loaded.snapshot())
     assert rows_of(star.substances) == [("0330", "SO2"), ("7", "New")]
     assert (star.indicators.count(), star.locations.count()) == (2, 2)
-    assert validate_star(star, WAREHOUSE_NAMES).warnings == []
+    assert validate_folder(spark, str(loaded.root)).warnings == []
 
 
 def test_a_reload_replaces_only_recent_years_that_have_clean_records(spark, loaded, tmp_path):

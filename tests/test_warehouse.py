@@ -49,6 +49,8 @@ def test_a_revision_that_fails_changes_nothing(spark, warehouse):
         raise ZeroDivisionError
     with pytest.raises(MissingTableError):
         warehouse.read("a")
+    assert warehouse.unused_folders() == []
+    warehouse.store("a", by_year(spark, 1.0, 2020))
     assert len(warehouse.unused_folders()) == 1
 
 
