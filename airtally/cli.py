@@ -10,19 +10,21 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import catalogs, reports
+from airtally.operators.dimensions import without_fanout
 from airtally.operators.selection import LEVELS, REGION, Selection
-from airtally.operators.star import Star, without_fanout
 from airtally.plans import update
 from airtally.plans.load import READ_RETRIES, Release, UnparseableValueError, load_release
 from airtally.plans.quarantine import quarantine_exports
 from airtally.plans.report import write_default_report, write_report, write_reports
 from airtally.plans.stored_view import StoredView
 from airtally.plans.validate import validate_folder
+from airtally.queries.directory import READY_MADE
 from airtally.schemas import LATE_SCHEMA, RECORD_FIELDS, RELEASE_SCHEMA, SELECTION_SCHEMA
 from airtally.session import build_session
 from airtally.sources.exports import SEPARATOR, ExportFormat
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import MissingTableError, Warehouse
+from airtally.star import Star
 from airtally.streaming import ingest, intake, latest_values, region_totals
 from airtally.streaming.runner import watch_records
 
@@ -77,7 +79,8 @@ def _adopt(spark: SparkSession, arguments: Arguments) -> None:
 
 def _quarantine(spark: SparkSession, arguments: Arguments) -> None:
     """Store the lines and records of export files that a load would lose."""
-    _print_json(quarantine_exports(arguments.input, Warehouse(spark, arguments.output)))
+    form = ExportFormat(arguments.separator, arguments.field_count)
+    _print_json(quarantine_exports(arguments.input, Warehouse(spark, arguments.output), form))
 
 
 def _validate(spark: SparkSession, arguments: Arguments) -> None:
@@ -115,6 +118,14 @@ def _refresh_view(spark: SparkSession, arguments: Arguments) -> None:
     StoredView(arguments.tables, Warehouse(spark, arguments.output)).refresh()
 
 
+def _query(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a ready-made query and print its first rows."""
+    result = READY_MADE[arguments.name](spark, arguments.tables)
+    if arguments.output:
+        result = Warehouse(spark, arguments.output).store(arguments.name, result)
+    _print_table(result, arguments.rows)
+
+
 def _show(spark: SparkSession, arguments: Arguments) -> None:
     """Print the first rows of a table, or list the tables."""
     snapshot = Warehouse(spark, arguments.warehouse).snapshot()
@@ -211,18 +222,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load, reload = command(_load, "input", "warehouse"), command(_reload, "input", "warehouse")
+    for reading in (load, reload, command(_quarantine, "input", "output")):
+        reading.add_argument("--separator", default=SEPARATOR)
+        reading.add_argument("--field-count", type=int, default=len(RECORD_FIELDS))
     for loading in (load, reload):
-        loading.add_argument("--parquet", action="store_true", help="input is Parquet, not text")
-        loading.add_argument("--separator", default=SEPARATOR)
-        loading.add_argument("--field-count", type=int, default=len(RECORD_FIELDS))
         loading.add_argument("--multi-line", action="store_true", help="allow quoted line breaks")
+        loading.add_argument("--parquet", action="store_true", help="input is Parquet, not text")
     load.add_argument("--lenient", action="store_true", help="drop unparseable values, not fail")
     load.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True)
     load.add_argument("--retries", type=int, default=READ_RETRIES)
     reload.add_argument("--since", type=int, required=True, help="the first year to replace")
     command(_merge, "input", "warehouse")
     command(_adopt, "input", "warehouse")
-    command(_quarantine, "input", "output")
     command(_validate, "tables")
     command(_options, "tables")
 
@@ -239,7 +250,10 @@ def _parser() -> argparse.ArgumentParser:
     show, sql = command(_show, "warehouse"), command(_sql, "warehouse", "statement")
     show.add_argument("table", nargs="?")
     show.add_argument("--headers", action="store_true", help="use the Russian column headers")
-    for printing in (show, sql):
+    query = command(_query, "tables")
+    query.add_argument("name", choices=sorted(READY_MADE), metavar="name", help="%(choices)s")
+    query.add_argument("--output", help="a warehouse to store the whole result in")
+    for printing in (show, sql, query):
         printing.add_argument("--rows", type=int, default=20)
     command(_unused, "warehouse")
 

@@ -22,7 +22,7 @@ from airtally.models.history import (
     years_to_target,
 )
 from airtally.operators.joins import join_lookup
-from airtally.operators.series import dated_facts
+from airtally.operators.view import dated_facts
 from airtally.schemas import SERIES_KEY
 from airtally.sources.scratch import materialize
 

@@ -11,8 +11,8 @@ from airtally.functions.labels import code_label, section_key, substance_label_s
 from airtally.functions.predicates import is_filled
 from airtally.operators.ranking import with_position
 from airtally.operators.selection import REGION, Selection
-from airtally.operators.star import Star
 from airtally.operators.view import reportable
+from airtally.star import Star
 
 log = logging.getLogger(__name__)
 

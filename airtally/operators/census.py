@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators import star
+from airtally.operators import dimensions
 from airtally.operators.cleaning import CLEAN, has_outcome, judge_records
 from airtally.schemas import INDICATOR_COLUMNS, LOCATION_COLUMNS, SUBSTANCE_COLUMNS
 from airtally.sources.scratch import materialize
@@ -49,7 +49,7 @@ class Census:
     def substances(self) -> DataFrame:
         """The substance dimension of the clean records."""
         spellings = self._about("substance").where(has_outcome(CLEAN))
-        return star.substance_dimension(spellings, self.order)
+        return dimensions.substance_dimension(spellings, self.order)
 
     def locations(self) -> DataFrame:
         """The location dimension of the clean records."""

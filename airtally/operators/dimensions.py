@@ -1,40 +1,13 @@
-"""The star schema, and how its tables derive from clean records."""
+"""How the tables of the star schema derive from clean records."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.functions.predicates import all_of
 from airtally.schemas import FACT_SCHEMA, INDICATOR_SCHEMA, LOCATION_SCHEMA, SUBSTANCE_COLUMNS
-
-
-class Star(NamedTuple):
-    """The facts and their three dimensions.
-
-    No key is unique: a code may have several descriptions, a substance several names, and a
-    territory several sets of place names.
-    """
-
-    facts: DataFrame
-    indicators: DataFrame
-    substances: DataFrame
-    locations: DataFrame
-
-    def with_facts_of(self, **values: object) -> "Star":
-        """The same star with only the facts that have these values. A null matches nothing."""
-        matches = all_of(F.col(column) == F.lit(value) for column, value in values.items())
-        return self._replace(facts=self.facts.where(matches))
-
-
-class StarNames(NamedTuple):
-    """The names under which the tables of a `Star` are stored and reported."""
-
-    facts: str
-    indicators: str
-    substances: str
-    locations: str
+from airtally.star import Star
 
 
 def fact_table(clean: DataFrame) -> DataFrame:
@@ -83,4 +56,4 @@ def without_fanout(star: Star) -> Star:
         .agg(F.min(preference).alias("place"))
         .select("oktmo_code", *(f"place.{name}" for name in places))
     )
-    return star._replace(indicators=indicators, locations=locations)
+    return replace(star, indicators=indicators, locations=locations)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import GRAM, exact_sum, sum_where
 from airtally.functions.predicates import all_of, present
+from airtally.operators.dimensions import territory_regions
 from airtally.operators.ranking import crossing_values, top_per_group
 from airtally.operators.scopes import Scope
-from airtally.operators.series import dated_facts
-from airtally.operators.star import Star, territory_regions
-from airtally.operators.view import reportable
+from airtally.operators.view import dated_facts, reportable
 from airtally.schemas import PLACE_COLUMNS
+from airtally.star import Star
 
 TOP_TERRITORIES = 15
 CONCENTRATION_PERCENTS = {"territories_for_half": 50, "territories_for_90": 90}

@@ -7,20 +7,22 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import sum_where
 from airtally.functions.predicates import is_reportable
-from airtally.operators.star import Star, StarNames
+from airtally.star import Star
 
 SAMPLE_ROWS = 2
 
-_DIMENSION_KEYS = ("code", "substance", "oktmo_code")
 
-
-def key_usage(star: Star, names: StarNames) -> DataFrame:
+def key_usage(star: Star) -> DataFrame:
     """Per `dimension` and `key`, null included: its dimension rows, and the facts that carry it.
 
     The facts are scanned once for all three keys and meet the dimensions in an aggregate, not in a
     join, so a key on a third of the facts costs each task a single row.
     """
-    dimensions = list(zip(names[1:], star[1:], _DIMENSION_KEYS))
+    dimensions = [
+        (star.names.indicators, star.indicators, "code"),
+        (star.names.substances, star.substances, "substance"),
+        (star.names.locations, star.locations, "oktmo_code"),
+    ]
     fact_keys = [F.col(key).alias(name) for name, _, key in dimensions]
     uses = star.facts.unpivot("value", fact_keys, "dimension", "key").select(
         "dimension", "key", F.lit(True).alias("is_fact"), "value"
@@ -42,17 +44,17 @@ def key_usage(star: Star, names: StarNames) -> DataFrame:
     )
 
 
-def orphan_keys(star: Star, names: StarNames) -> DataFrame:
+def orphan_keys(star: Star) -> DataFrame:
     """The non-null fact keys that a dimension lacks, with the rows and tonnes that carry them."""
-    orphans = key_usage(star, names).where(_is_orphan())
+    orphans = key_usage(star).where(_is_orphan())
     return orphans.select("dimension", F.col("key").alias("missing_key"), "fact_rows", "tonnes")
 
 
-def fanout_audit(star: Star, names: StarNames) -> DataFrame:
+def fanout_audit(star: Star) -> DataFrame:
     """The indicator and location keys with several rows, and the tonnes each adds to the view."""
-    multiplies = (F.col("dimension") != names.substances) & (F.col("dimension_rows") > 1)
+    multiplies = (F.col("dimension") != star.names.substances) & (F.col("dimension_rows") > 1)
     return (
-        key_usage(star, names)
+        key_usage(star)
         .where(F.isnotnull("key") & multiplies)
         .select(
             "dimension",
@@ -65,15 +67,16 @@ def fanout_audit(star: Star, names: StarNames) -> DataFrame:
     )
 
 
-def table_profile(star: Star, names: StarNames) -> DataFrame:
+def table_profile(star: Star) -> DataFrame:
     """One row per table, even an empty one: its size, columns, keys and missing keys.
 
     `key_count` counts a dimension's keys, or the territories of the facts. `missing_keys_not_in` is
     what a SQL `NOT IN` check reports: 0 as soon as the dimension holds a null key.
     """
+    names = star.names
     has_key, is_listed = F.isnotnull("key"), F.col("dimension_rows") > 0
     per_dimension = (
-        key_usage(star, names)
+        key_usage(star)
         .groupBy("dimension")
         .agg(
             F.sum("dimension_rows").alias("dimension_rows"),
@@ -92,7 +95,7 @@ def table_profile(star: Star, names: StarNames) -> DataFrame:
             F.lit(names.locations if name == names.facts else name).alias("dimension"),
             F.lit(",".join(table.columns)).alias("column_names"),
         )
-        for name, table in zip(names, star)
+        for name, table in star.tables().items()
     ]
     tables = star.facts.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
 
@@ -124,14 +127,14 @@ def size_profile(name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def table_samples(star: Star, names: StarNames, count: int = SAMPLE_ROWS) -> DataFrame:
+def table_samples(star: Star, count: int = SAMPLE_ROWS) -> DataFrame:
     """The first rows of each table in the order of its columns, as JSON. The same on every run."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("sample")
     previews = [
         table.orderBy(*map(F.asc_nulls_last, table.columns))
         .limit(count)
         .select(F.lit(name).alias("table_name"), as_json)
-        for name, table in zip(names, star)
+        for name, table in star.tables().items()
     ]
     return reduce(DataFrame.union, previews)
 

@@ -47,7 +47,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random salt, this one is the same when a lost task is run again. The partition
     # number spreads even identical rows.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), F.lit(salts))
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from airtally.functions.predicates import present
 from airtally.operators.joins import join_lookup
-from airtally.operators.series import dated_facts
-from airtally.operators.star import Star
+from airtally.operators.view import dated_facts
 from airtally.schemas import PLACE_COLUMNS
 from airtally.sources.scratch import materialize
+from airtally.star import Star
 
 
 def territory_lineage(locations: DataFrame) -> DataFrame:

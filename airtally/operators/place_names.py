@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.predicates import present
 from airtally.operators.ranking import window_by
-from airtally.operators.series import dated_facts
+from airtally.operators.view import dated_facts
 from airtally.schemas import LOCATION_COLUMNS, PLACE_COLUMNS
 
 

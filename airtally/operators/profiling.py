@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import exact_sum, sum_where
-from airtally.functions.parsing import count_fields
 from airtally.functions.predicates import is_finite, present
 from airtally.operators.view import reportable
 from airtally.schemas import FACT_COLUMNS, MEASUREMENT_KEY, RECORD_FIELDS
+from airtally.sources.exports import STANDARD_FORMAT, ExportFormat
 
 # The spellings of the two units in use, in lower case.
 TONNE_UNITS = ("т", "тонн", "t")
@@ -17,26 +17,30 @@ KILOGRAM_UNITS = ("кг", "kg")
 KILOGRAMS_PER_TONNE = 1000
 
 
-def malformed_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """The lines below each file's header that do not have exactly fourteen fields.
-
-    Headers come from an aggregate and meet only the faulty lines, so no file is sorted or shuffled.
-    """
-    field_count, expected = F.col("field_count"), len(RECORD_FIELDS)
+def line_problems(lines: DataFrame, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
+    """The lines that have the wrong number of fields, each with its `problem`."""
+    field_count = F.col("field_count")
     problem = (
         F.when(field_count == 0, "blank")
-        .when(field_count < expected, "too_few_fields")
+        .when(field_count < form.field_count, "too_few_fields")
         .otherwise("too_many_fields")
     )
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     return (
-        lines.withColumn("field_count", count_fields(F.col("line_text"), separator))
-        .where(field_count != expected)
-        .join(headers, ["file_name", "line_no"], "anti")
+        lines.withColumn("field_count", form.fields_in("line_text"))
+        .where(field_count != form.field_count)
         .select("line_no", "file_name", problem.alias("problem"), "field_count", "line_text")
     )
 
 
+def malformed_lines(lines: DataFrame, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
+    """The `line_problems` of a table that holds whole files, apart from each file's header.
+
+    Headers come from an aggregate and meet only the faulty lines, so no file is sorted or shuffled.
+    """
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return line_problems(lines, form).join(headers, ["line_no", "file_name"], "anti")
+
+
 def column_profile(raw: DataFrame, columns: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """For each text column: its missing, empty, padded and distinct values, and the longest.
 

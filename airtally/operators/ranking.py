@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from airtally.operators.joins import join_lookup
 from airtally.sources.scratch import materialize
 
-# Values are bucketed by their logarithm. At this resolution a bucket spans 0.4% of its values,
-# and a group has at most 23,000 buckets whatever its size.
-_BUCKETS_PER_E_FOLD = 256
+# Values are bucketed by their logarithm. At this resolution a bucket spans 1.6% of its values,
+# and a group has at most 4,000 buckets whatever its size.
+_BUCKETS_PER_E_FOLD = 64
 _SMALLEST_STEP = 1e-6
 
 

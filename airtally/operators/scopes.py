@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import join_tonnes
 from airtally.functions.predicates import present
 from airtally.operators.selection import EVERYTHING, Selection, report_rows
-from airtally.operators.star import Star
 from airtally.operators.view import add_up, view_totals
+from airtally.star import Star
 
 # Within one report, the finest grain that any table is filtered or grouped by.
 SUMMARY_KEYS = (

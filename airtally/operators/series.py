@@ -13,7 +13,7 @@ from airtally.functions.measures import exact_sum, percent_change, sum_where, tr
 from airtally.functions.predicates import present
 from airtally.operators.ranking import top_per_group, window_by
 from airtally.operators.scopes import Scope
-from airtally.operators.view import reportable
+from airtally.operators.view import dated_facts
 from airtally.schemas import SERIES_KEY
 
 OUTLIER_FACTOR = 10
@@ -22,11 +22,6 @@ TREND_MIN_YEARS = 3
 TOP_CONTRIBUTORS = 3
 
 
-def dated_facts(facts: DataFrame) -> DataFrame:
-    """The reportable facts that can be placed in a series: those with a territory and a year."""
-    return reportable(facts).where(present("oktmo_code", "year"))
-
-
 def yearly_totals(facts: DataFrame, series: Sequence[str]) -> DataFrame:
     """The exact `total` of the `dated_facts` per series and year."""
     return dated_facts(facts).groupBy(*series, "year").agg(exact_sum(F.col("value")).alias("total"))

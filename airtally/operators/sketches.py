@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.series import dated_facts
-from airtally.operators.view import reportable
+from airtally.operators.view import dated_facts, reportable
 
 COUNT_ERROR = 0.02
 QUANTILE_ACCURACY = 1000

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from airtally.functions.labels import substance_label_full
 from airtally.functions.measures import split_tonnes
-from airtally.functions.predicates import is_filled, is_reportable
+from airtally.functions.predicates import is_filled, is_reportable, present
 from airtally.operators.joins import fits_broadcast, join_lookup
 from airtally.operators.selection import EVERYTHING, FILTERED_COLUMNS, Selection, report_rows
-from airtally.operators.star import Star
 from airtally.schemas import FACT_COLUMNS, PLACE_COLUMNS
+from airtally.star import Star
 
 # The columns that can be added up from any grain to any coarser one: the number of view rows, their
 # sum in doubles, and the two parts of their exact sum. Spark computes only those that a query uses.
@@ -30,6 +30,11 @@ def reportable(facts: DataFrame) -> DataFrame:
     return facts.where(is_reportable(F.col("value")))
 
 
+def dated_facts(facts: DataFrame) -> DataFrame:
+    """The reportable facts that can be placed in a series: those with a territory and a year."""
+    return reportable(facts).where(present("oktmo_code", "year"))
+
+
 def substance_name_lists(substances: DataFrame) -> DataFrame:
     """The distinct non-empty `names` of each named substance, sorted."""
     named = substances.where(is_filled("source_type"))

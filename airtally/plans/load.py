@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from airtally.operators.census import Census
 from airtally.operators.cleaning import BAD_VALUE, clean_records, rejected_records
-from airtally.operators.star import fact_table
+from airtally.operators.dimensions import fact_table
 from airtally.plans.validate import Validation, validate_folder
 from airtally.schemas import RELEASE_SCHEMA
 from airtally.session import run_each
 from airtally.sources import star_store
 from airtally.sources.exports import FILE_ORDER, STANDARD_FORMAT, ExportFormat, read_exports
 from airtally.sources.warehouse import Warehouse
+from airtally.star import FACTS, INDICATORS, LOCATIONS, SUBSTANCES, WAREHOUSE_NAMES
 
 log = logging.getLogger(__name__)
 
@@ -120,7 +121,7 @@ def load_release(
             log.warning("Loading %s failed; retrying in %s s: %s", release.path, retry_delay, error)
             time.sleep(retry_delay)
 
-    names = star_store.WAREHOUSE_NAMES
+    names = WAREHOUSE_NAMES
     validation = validate_folder(warehouse.spark, str(warehouse.root)) if validate else None
     if validation:
         counts = [validation.tables[name]["row_count"] for name in names]
@@ -168,9 +169,9 @@ def _replace_tables(
         )
 
     dimensions = {
-        star_store.INDICATORS: census.indicators(),
-        star_store.SUBSTANCES: census.substances(),
-        star_store.LOCATIONS: census.locations(),
+        INDICATORS: census.indicators(),
+        SUBSTANCES: census.substances(),
+        LOCATIONS: census.locations(),
     }
     with warehouse.revise() as revision:
 
@@ -179,6 +180,6 @@ def _replace_tables(
             on_written(name)
 
         star_store.write_facts(revision, fact_table(clean_records(raw)))
-        on_written(star_store.FACTS)
+        on_written(FACTS)
         run_each(warehouse.spark, write_dimension, dimensions)
     return outcomes

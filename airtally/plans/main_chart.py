@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from airtally.operators.reports import top_locations_by_substance
 from airtally.operators.scopes import StarScope
 from airtally.operators.selection import REGION
-from airtally.operators.star import Star
 from airtally.operators.view import reportable
 from airtally.plans.load import load_exports
 from airtally.sources.star_store import open_star
+from airtally.star import Star
 
 
 def main_chart(star: Star) -> DataFrame:

@@ -3,21 +3,24 @@
 from pyspark.sql import functions as F
 
 from airtally.operators.cleaning import rejected_records
-from airtally.operators.profiling import malformed_lines
+from airtally.operators.profiling import line_problems
 from airtally.schemas import RECORD_FIELDS
-from airtally.sources.exports import SEPARATOR, read_export_lines, read_exports
+from airtally.sources.exports import STANDARD_FORMAT, ExportFormat, find_export_lines, read_exports
 from airtally.sources.warehouse import Warehouse
 
 MALFORMED_LINES = "malformed_lines"
 REJECTED_RECORDS = "rejected_records"
 
 
-def quarantine_exports(input_path: str, target: Warehouse) -> dict[str, int]:
+def quarantine_exports(
+    input_path: str, target: Warehouse, form: ExportFormat = STANDARD_FORMAT
+) -> dict[str, int]:
     """Store the malformed lines and the rejected records, and return the count of each problem."""
-    lines = read_export_lines(target.spark, input_path)
-    records = read_exports(target.spark, input_path).select("file_name", *RECORD_FIELDS)
+    is_misfit = form.fields_in("line_text") != form.field_count
+    misfits = find_export_lines(target.spark, input_path, is_misfit).where(F.col("line_no") > 1)
+    records = read_exports(target.spark, input_path, form).select("file_name", *RECORD_FIELDS)
     with target.revise() as revision:
-        revision.write(MALFORMED_LINES, malformed_lines(lines, SEPARATOR))
+        revision.write(MALFORMED_LINES, line_problems(misfits, form))
         revision.write(REJECTED_RECORDS, rejected_records(records))
     problems = target.read(MALFORMED_LINES).select("problem")
     reasons = target.read(REJECTED_RECORDS).select("reason")

@@ -17,10 +17,10 @@ from airtally.operators import reports
 from airtally.operators.catalogs import default_selection, substance_labels
 from airtally.operators.scopes import SUMMARY_KEYS, Scope, StarScope, SummaryScope
 from airtally.operators.selection import DISTRICT, REGION, SHAPE_FLAGS, Selection
-from airtally.operators.star import Star
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Snapshot, Warehouse
+from airtally.star import Star
 
 log = logging.getLogger(__name__)
 

@@ -11,19 +11,13 @@ from airtally.functions.parsing import parse_year
 from airtally.operators.census import Census
 from airtally.operators.cleaning import clean_records
 from airtally.operators.corrections import apply_filings, latest_filings, usable_filings, years_of
-from airtally.operators.star import fact_table
+from airtally.operators.dimensions import fact_table
 from airtally.plans.load import Release
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
-from airtally.sources.star_store import (
-    FACTS,
-    INDICATORS,
-    LOCATIONS,
-    SUBSTANCES,
-    replace_fact_years,
-    write_dimension,
-)
+from airtally.sources.star_store import replace_fact_years, write_dimension
 from airtally.sources.warehouse import Revision, Warehouse
+from airtally.star import FACTS, INDICATORS, LOCATIONS, SUBSTANCES
 
 LATE_ORDER = ("record_id",)
 

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.integrity import SAMPLE_ROWS, size_profile, table_profile
-from airtally.operators.star import Star, StarNames
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
-from airtally.sources.star_store import SOURCE_NAMES, WAREHOUSE_NAMES, locate_star
+from airtally.sources.star_store import locate_star
 from airtally.sources.tables import read_as_stored
+from airtally.star import SOURCE_NAMES, WAREHOUSE_NAMES, Star, StarNames
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +51,7 @@ def validate_folder(spark: SparkSession, folder: str) -> Validation:
 
 def validate_tables(tables: Mapping[str, DataFrame], names: StarNames) -> Validation:
     """Profile and preview tables, check the keys of the four that form a star, and warn."""
-    profile = table_profile(Star(*(tables[name] for name in names)), names)
+    profile = table_profile(Star(*(tables[name] for name in names), names))
     for name in tables.keys() - set(names):
         profile = profile.unionByName(size_profile(name, tables[name]), allowMissingColumns=True)
     profile = materialize(profile, "validation").orderBy("table_name")

@@ -1,7 +1,8 @@
 """Ready-made queries. Each takes a session and `sf_dir`, a source folder, and returns a DataFrame.
 
-`airtally.sources.tables` lists what a source folder holds. Queries never change it: those that
-write do so in a scratch warehouse, and return what they read back from there.
+`airtally.sources.tables` lists what a source folder holds. A query that needs only the star tables
+takes a warehouse as well. No query changes its folder: those that write do so in a scratch
+warehouse, and return what they read back from there.
 
 Beside most queries stands a `..._SQL` constant that states the same result as plainly as possible,
 in DuckDB's dialect. The tests compare each query with it.

@@ -6,8 +6,8 @@ from airtally.operators import geography, integrity, place_names
 from airtally.operators.scopes import StarScope
 from airtally.plans.validate import validate_folder
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, TERRITORY_REGIONS
-from airtally.sources.star_store import SOURCE_NAMES, read_source_star
-from airtally.sources.tables import read_table
+from airtally.sources.star_store import open_star, open_table
+from airtally.star import LOCATIONS
 
 _DIMENSION_KEYS = {
     "stored_indicators": "code",
@@ -42,12 +42,12 @@ FROM {table}
 
 def table_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable preview of the stored tables: the first two rows of each, as JSON."""
-    return integrity.table_samples(read_source_star(spark, sf_dir), SOURCE_NAMES)
+    return integrity.table_samples(open_star(spark, sf_dir))
 
 
 def orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact keys that a dimension lacks, with the rows and tonnes that each affects."""
-    return integrity.orphan_keys(read_source_star(spark, sf_dir), SOURCE_NAMES)
+    return integrity.orphan_keys(open_star(spark, sf_dir))
 
 
 ORPHAN_KEYS_SQL = "UNION ALL".join(
@@ -63,7 +63,7 @@ GROUP BY {key}
 
 def join_fanout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dimension keys that multiply facts in the report view, and the tonnes that each adds."""
-    return integrity.fanout_audit(read_source_star(spark, sf_dir), SOURCE_NAMES)
+    return integrity.fanout_audit(open_star(spark, sf_dir))
 
 
 JOIN_FANOUT_AUDIT_SQL = f"WITH {POSITIVE_FACTS}" + "UNION ALL".join(
@@ -82,7 +82,7 @@ GROUP BY {key}, n
 
 def region_totals_without_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Region totals with each fact counted once, beside the inflated figure that reports show."""
-    return geography.region_totals_without_fanout(read_source_star(spark, sf_dir))
+    return geography.region_totals_without_fanout(open_star(spark, sf_dir))
 
 
 REGION_TOTALS_WITHOUT_FANOUT_SQL = f"""
@@ -100,7 +100,7 @@ GROUP BY ALL
 
 def unattributed_tonnes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tonnes that lack a region, district, description or year, and so miss a breakdown."""
-    return geography.unattributed_tonnes(StarScope(read_source_star(spark, sf_dir)))
+    return geography.unattributed_tonnes(StarScope(open_star(spark, sf_dir)))
 
 
 UNATTRIBUTED_TONNES_SQL = f"""
@@ -120,7 +120,7 @@ GROUP BY section
 
 def namesake_districts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The district names that district figures merge across regions, and each region's part."""
-    return geography.namesake_districts(StarScope(read_source_star(spark, sf_dir)))
+    return geography.namesake_districts(StarScope(open_star(spark, sf_dir)))
 
 
 NAMESAKE_DISTRICTS_SQL = f"""
@@ -137,4 +137,4 @@ QUALIFY region_count > 1
 
 def place_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The places that reports split in two because their name is spelled in several ways."""
-    return place_names.spelling_variants(read_table(spark, sf_dir, "stored_locations"))
+    return place_names.spelling_variants(open_table(spark, sf_dir, LOCATIONS))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import catalogs
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, SUBSTANCE_LABELS
-from airtally.sources.star_store import read_source_star
-from airtally.sources.tables import read_table
+from airtally.sources.star_store import open_star, open_table
+from airtally.star import INDICATORS
 
 _CODE_LABELS = """
 code_labels AS (
@@ -36,7 +36,7 @@ code_options AS (
 
 def substance_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every known substance with its display label, which is its code if it has no name."""
-    return catalogs.substance_catalog(read_source_star(spark, sf_dir))
+    return catalogs.substance_catalog(open_star(spark, sf_dir))
 
 
 SUBSTANCE_CATALOG_SQL = f"""
@@ -50,7 +50,7 @@ LEFT JOIN substance_labels USING (substance)
 
 def code_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every stored indicator code with its descriptions and its display label."""
-    return catalogs.code_catalog(read_table(spark, sf_dir, "stored_indicators"))
+    return catalogs.code_catalog(open_table(spark, sf_dir, INDICATORS))
 
 
 CODE_CATALOG_SQL = f"""
@@ -64,7 +64,7 @@ FROM code_labels
 
 def facet_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sections, years, regions, substances and codes to filter by, in display order."""
-    return catalogs.facet_values(read_source_star(spark, sf_dir))
+    return catalogs.facet_values(open_star(spark, sf_dir))
 
 
 FACET_VALUES_SQL = f"WITH {REPORT_VIEW}" + "UNION ALL".join(
@@ -81,7 +81,7 @@ FROM (SELECT DISTINCT {facet} FROM report_view WHERE {facet} IS NOT NULL)
 
 def substance_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The substances with reportable emissions, with their labels, in the order on offer."""
-    return catalogs.substance_options(read_source_star(spark, sf_dir))
+    return catalogs.substance_options(open_star(spark, sf_dir))
 
 
 SUBSTANCE_OPTIONS_SQL = f"""
@@ -92,7 +92,7 @@ SELECT *, row_number() OVER (ORDER BY label, substance)::INTEGER AS position FRO
 
 def code_options(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The indicator codes with reportable emissions, with their labels, in the order on offer."""
-    return catalogs.code_options(read_source_star(spark, sf_dir))
+    return catalogs.code_options(open_star(spark, sf_dir))
 
 
 CODE_OPTIONS_SQL = f"""
@@ -105,7 +105,7 @@ WHERE EXISTS (SELECT * FROM code_labels)
 
 def label_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every label on offer, with the one substance or code that choosing it selects."""
-    return catalogs.label_lookup(read_source_star(spark, sf_dir))
+    return catalogs.label_lookup(open_star(spark, sf_dir))
 
 
 LABEL_LOOKUP_SQL = f"""
@@ -120,7 +120,7 @@ SELECT 'code', label, max(code), count(*)::INTEGER FROM code_options GROUP BY la
 
 def default_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The filters a report opens with: first section, latest year, first regions and substances."""
-    return catalogs.default_choices(read_source_star(spark, sf_dir))
+    return catalogs.default_choices(open_star(spark, sf_dir))
 
 
 DEFAULT_SELECTION_SQL = f"""

@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models import forecast, peers, withheld
 from airtally.operators import sketches
+from airtally.sources.star_store import open_table
 from airtally.sources.tables import read_table
+from airtally.star import FACTS
 
 
 def approx_territory_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many territories emit each substance, per year and over all years."""
-    return sketches.approx_territory_counts(read_table(spark, sf_dir, "stored_emissions"))
+    return sketches.approx_territory_counts(open_table(spark, sf_dir, FACTS))
 
 
 def approx_value_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The approximate median and upper quantiles of single measurements of each substance."""
-    return sketches.approx_value_quantiles(read_table(spark, sf_dir, "stored_emissions"))
+    return sketches.approx_value_quantiles(open_table(spark, sf_dir, FACTS))
 
 
 def forecast_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Forecast each series' latest year from its history, beside the figure it really reported."""
-    return forecast.backtest(read_table(spark, sf_dir, "stored_emissions"))
+    return forecast.backtest(open_table(spark, sf_dir, FACTS))
 
 
 def forecast_next_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The figure to expect from each active series in the year that has not been filed yet."""
-    return forecast.forecast_next_year(read_table(spark, sf_dir, "stored_emissions"))
+    return forecast.forecast_next_year(open_table(spark, sf_dir, FACTS))
 
 
 def territory_profile_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Eight groups of territories with a similar mix of substances, as peers for comparison."""
-    return peers.profile_clusters(read_table(spark, sf_dir, "stored_emissions"))
+    return peers.profile_clusters(open_table(spark, sf_dir, FACTS))
 
 
 def estimate_withheld_values(spark: SparkSession, sf_dir: str) -> DataFrame:

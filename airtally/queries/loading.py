@@ -6,15 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators import place_names, star
-from airtally.plans.load import Release, load_release
+from airtally.operators import dimensions, place_names
+from airtally.plans.load import load_release
 from airtally.plans.stored_view import StoredView
-from airtally.queries.releases import CLEAN_RELEASE, clean_release
+from airtally.queries.inputs import clean_release, source_release
+from airtally.queries.releases import CLEAN_RELEASE
 from airtally.queries.sql_parts import LOADED_STAR, LOADED_VIEW, REPORT_VIEW
 from airtally.schemas import MEASUREMENT_KEY
 from airtally.sources import star_store
-from airtally.sources.tables import read_table, table_path
 from airtally.sources.warehouse import Warehouse
+from airtally.star import FACTS, INDICATORS, LOCATIONS, SUBSTANCES
 
 _LOADED = f"{CLEAN_RELEASE}, {LOADED_STAR}"
 
@@ -23,15 +24,10 @@ class LoadStopped(Exception):
     """Ends a load on purpose, between two of its table writes."""
 
 
-def source_release(spark: SparkSession, sf_dir: str) -> Release:
-    """The source folder's release, ready to be loaded."""
-    return Release.from_parquet(spark, table_path(sf_dir, "emission_records"))
-
-
 def dim_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the indicator dimension: every distinct pair of code and description."""
-    indicators = star.indicator_dimension(clean_release(spark, sf_dir))
-    return _stored_dimension(star_store.INDICATORS, indicators)
+    indicators = dimensions.indicator_dimension(clean_release(spark, sf_dir))
+    return _stored_dimension(INDICATORS, indicators)
 
 
 DIM_INDICATORS_SQL = f"WITH {_LOADED} SELECT * FROM indicator_codes"
@@ -39,8 +35,8 @@ DIM_INDICATORS_SQL = f"WITH {_LOADED} SELECT * FROM indicator_codes"
 
 def dim_substances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the substance dimension: each substance with the name on its first clean record."""
-    substances = star.substance_dimension(clean_release(spark, sf_dir), ["record_no"])
-    return _stored_dimension(star_store.SUBSTANCES, substances)
+    substances = dimensions.substance_dimension(clean_release(spark, sf_dir), ["record_no"])
+    return _stored_dimension(SUBSTANCES, substances)
 
 
 DIM_SUBSTANCES_SQL = f"WITH {_LOADED} SELECT * FROM substance_types"
@@ -48,8 +44,8 @@ DIM_SUBSTANCES_SQL = f"WITH {_LOADED} SELECT * FROM substance_types"
 
 def dim_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the location dimension: every distinct territory code with its place names."""
-    locations = star.location_dimension(clean_release(spark, sf_dir))
-    return _stored_dimension(star_store.LOCATIONS, locations)
+    locations = dimensions.location_dimension(clean_release(spark, sf_dir))
+    return _stored_dimension(LOCATIONS, locations)
 
 
 DIM_LOCATIONS_SQL = f"WITH {_LOADED} SELECT * FROM location_codes"
@@ -107,7 +103,7 @@ def write_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the release as one fact and three dimension tables, and return the stored facts."""
     warehouse = Warehouse.in_scratch(spark, "star")
     load_release(source_release(spark, sf_dir), warehouse, strict=False, validate=False)
-    return warehouse.read(star_store.FACTS)
+    return warehouse.read(FACTS)
 
 
 WRITE_STAR_SCHEMA_SQL = f"WITH {_LOADED} SELECT * FROM air_emissions"
@@ -181,8 +177,8 @@ def fact_lookups(spark: SparkSession, sf_dir: str, sought: dict | None = None) -
     """
     warehouse = Warehouse.in_scratch(spark, "lookups")
     with warehouse.revise() as revision:
-        star_store.write_facts(revision, read_table(spark, sf_dir, "stored_emissions"))
-    facts = warehouse.read(star_store.FACTS)
+        star_store.write_facts(revision, star_store.open_table(spark, sf_dir, FACTS))
+    facts = warehouse.read(FACTS)
     sought = sought or facts.agg(*(F.max(c).alias(c) for c in MEASUREMENT_KEY)).first().asDict()
     answers = [
         facts.where(F.col(column) == F.lit(value)).select(F.lit(column).alias("lookup"), "*")

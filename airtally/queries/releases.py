@@ -6,20 +6,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from airtally.operators import catalogs, cleaning, profiling
 from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS
+from airtally.queries.inputs import clean_release
 from airtally.queries.sql_parts import EXPORT_RECORDS, cleaned
 from airtally.schemas import MEASUREMENT_KEY, RECORD_FIELDS
-from airtally.sources.exports import SEPARATOR
 from airtally.sources.tables import read_as_stored, read_table
 from airtally.sources.warehouse import Warehouse
 
 CLEAN_RELEASE = cleaned("emission_records")
 
 
-def clean_release(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The clean records of the source folder's release, as input to other queries."""
-    return cleaning.clean_records(read_table(spark, sf_dir, "emission_records"))
-
-
 def clean_records(
     spark: SparkSession, sf_dir: str, *, strict: bool = False, report: Observation | None = None
 ) -> DataFrame:
@@ -52,7 +47,7 @@ WHERE outcome <> 'clean'
 
 def malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the export lines that reading skips or pads, for their sender to repair."""
-    faulty = profiling.malformed_lines(read_table(spark, sf_dir, "emission_lines"), SEPARATOR)
+    faulty = profiling.malformed_lines(read_table(spark, sf_dir, "emission_lines"))
     return Warehouse.in_scratch(spark, "quarantine").store(MALFORMED_LINES, faulty)
 
 

@@ -7,22 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import reports, view
 from airtally.operators.catalogs import substance_labels
-from airtally.operators.scopes import StarScope, report_summary
+from airtally.operators.dimensions import without_fanout
+from airtally.operators.scopes import report_summary
 from airtally.operators.selection import DISTRICT, EVERYTHING, LEVELS, REGION, Selection
-from airtally.operators.star import without_fanout
+from airtally.queries.inputs import section_scope
 from airtally.queries.sql_parts import REPORT_VIEW, SUBSTANCE_LABELS, rounded, view_of
-from airtally.sources.star_store import read_source_star
+from airtally.sources.star_store import open_star
 from airtally.sources.warehouse import Warehouse
 
 
-def section_scope(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> StarScope:
-    """One report per section of the source folder's stored tables."""
-    return StarScope(read_source_star(spark, sf_dir), selection)
-
-
 def enriched_view(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The view behind every report: positive facts with description, place names and labels."""
-    return view.enriched_view(read_source_star(spark, sf_dir), selection)
+    return view.enriched_view(open_star(spark, sf_dir), selection)
 
 
 ENRICHED_VIEW_SQL = f"WITH {REPORT_VIEW} SELECT * EXCLUDE (exact) FROM report_view"
@@ -32,7 +28,7 @@ def enriched_view_without_fanout(
     spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """The view with each fact exactly once, under its first description and place names."""
-    return view.enriched_view(without_fanout(read_source_star(spark, sf_dir)), selection)
+    return view.enriched_view(without_fanout(open_star(spark, sf_dir)), selection)
 
 
 ENRICHED_VIEW_WITHOUT_FANOUT_SQL = f"""
@@ -50,7 +46,7 @@ SELECT * EXCLUDE (exact) FROM once
 
 def report_summary_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the summary from which any selection can be answered without reading the facts."""
-    summary = report_summary(read_source_star(spark, sf_dir))
+    summary = report_summary(open_star(spark, sf_dir))
     stored = Warehouse.in_scratch(spark, "summary").store("report_summary", summary)
     return stored.drop("whole_tonnes", "grams")
 

@@ -9,16 +9,17 @@ from airtally.operators.selection import DISTRICT, lists_several_years, match_se
 from airtally.operators.view import joined_facts
 from airtally.plans.report import write_default_report, write_reports
 from airtally.queries.choices import DEFAULT_SELECTION_SQL
-from airtally.queries.reports import changes_sql, detail_sql, section_scope
+from airtally.queries.inputs import section_scope
+from airtally.queries.reports import changes_sql, detail_sql
 from airtally.queries.sql_parts import REPORT_VIEW, SELECTED, rounded
-from airtally.sources.star_store import read_source_star
+from airtally.sources.star_store import open_star
 from airtally.sources.tables import read_table
 from airtally.sources.warehouse import Warehouse
 
 
 def selected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The view rows that each saved selection keeps."""
-    rows = joined_facts(read_source_star(spark, sf_dir))
+    rows = joined_facts(open_star(spark, sf_dir))
     matched = match_selections(rows, read_table(spark, sf_dir, "report_selections"))
     return matched.select("selection_id", *rows.columns)
 
@@ -80,7 +81,7 @@ GROUP BY selection_id
 
 def selection_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the whole report for every saved selection, and list the tables delivered."""
-    star = read_source_star(spark, sf_dir)
+    star = open_star(spark, sf_dir)
     selections = read_table(spark, sf_dir, "report_selections")
     return write_reports(star, selections, Warehouse.in_scratch(spark, "reports")).contents()
 
@@ -166,7 +167,7 @@ details AS (
 
 def default_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the opening report under the default filters, and return its main chart."""
-    star = read_source_star(spark, sf_dir)
+    star = open_star(spark, sf_dir)
     selection, run = write_default_report(star, Warehouse.in_scratch(spark, "report"))
     report = Window.partitionBy("selection_id")
     return run.scope.totals("region", "substance_display").select(

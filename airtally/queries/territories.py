@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import geography, lineage
-from airtally.queries.reports import section_scope
+from airtally.queries.inputs import section_scope
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, TERRITORY_REGIONS
-from airtally.sources.star_store import read_source_star
-from airtally.sources.tables import read_table
+from airtally.sources.star_store import open_star, open_table
+from airtally.star import FACTS, LOCATIONS
 
 
 def geography_rollup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ FROM levels
 
 def top_territories_per_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 15 highest-emitting territories of every region, in every section and year."""
-    return geography.top_territories_per_region(read_source_star(spark, sf_dir))
+    return geography.top_territories_per_region(open_star(spark, sf_dir))
 
 
 TOP_TERRITORIES_PER_REGION_SQL = f"""
@@ -55,7 +55,7 @@ QUALIFY territory_rank <= 15
 
 def emission_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How few territories produce half and 90% of each substance's emissions in each year."""
-    return geography.emission_concentration(read_table(spark, sf_dir, "stored_emissions"))
+    return geography.emission_concentration(open_table(spark, sf_dir, FACTS))
 
 
 EMISSION_CONCENTRATION_SQL = f"""
@@ -82,7 +82,7 @@ GROUP BY ALL
 
 def territory_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link the territory codes that are one place, so that their series can be joined."""
-    return lineage.territory_lineage(read_table(spark, sf_dir, "stored_locations"))
+    return lineage.territory_lineage(open_table(spark, sf_dir, LOCATIONS))
 
 
 TERRITORY_LINEAGE_SQL = """
@@ -103,7 +103,7 @@ SELECT oktmo_code, min(reached) AS lineage_code, count(*) AS code_count FROM rea
 
 def lineage_annual_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each place's yearly emissions per substance, joined across the codes that it has had."""
-    return lineage.lineage_annual_totals(read_source_star(spark, sf_dir))
+    return lineage.lineage_annual_totals(open_star(spark, sf_dir))
 
 
 LINEAGE_ANNUAL_TOTALS_SQL = f"""

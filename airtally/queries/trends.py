@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import series
-from airtally.queries.reports import section_scope
+from airtally.queries.inputs import section_scope
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW
-from airtally.sources.tables import read_table
+from airtally.sources.star_store import open_table
+from airtally.star import FACTS
 
 # Each substance's years in `totals`, with the nearest earlier one.
 _STEPS = """
@@ -18,7 +19,7 @@ steps AS (
 
 def territory_year_over_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The yearly comparison for every territory and substance."""
-    return series.territory_year_over_year(read_table(spark, sf_dir, "stored_emissions"))
+    return series.territory_year_over_year(open_table(spark, sf_dir, FACTS))
 
 
 TERRITORY_YEAR_OVER_YEAR_SQL = f"""
@@ -41,7 +42,7 @@ WHERE previous_year IS NOT NULL
 
 def like_for_like_change(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Real yearly change, among territories that report in both years, apart from coverage."""
-    return series.like_for_like_change(read_table(spark, sf_dir, "stored_emissions"))
+    return series.like_for_like_change(open_table(spark, sf_dir, FACTS))
 
 
 LIKE_FOR_LIKE_CHANGE_SQL = f"""
@@ -121,7 +122,7 @@ HAVING count(*) >= 3
 
 def reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of years that a territory skipped, which yearly comparisons silently bridge."""
-    return series.reporting_gaps(read_table(spark, sf_dir, "stored_emissions"))
+    return series.reporting_gaps(open_table(spark, sf_dir, FACTS))
 
 
 REPORTING_GAPS_SQL = """
@@ -138,7 +139,7 @@ WHERE year - earlier > 1
 
 def series_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly figures far from their series' usual level, such as kilograms filed as tonnes."""
-    return series.series_outliers(read_table(spark, sf_dir, "stored_emissions"))
+    return series.series_outliers(open_table(spark, sf_dir, FACTS))
 
 
 SERIES_OUTLIERS_SQL = f"""

@@ -11,9 +11,10 @@ from airtally.plans import update
 from airtally.queries.sql_parts import LATE_WINNERS, cleaned
 from airtally.schemas import FACT_COLUMNS
 from airtally.sources.scratch import materialize
-from airtally.sources.star_store import FACTS, SOURCE_NAMES, WAREHOUSE_NAMES, adopt_source_star
+from airtally.sources.star_store import adopt_source_star
 from airtally.sources.tables import read_table
 from airtally.sources.warehouse import Warehouse
+from airtally.star import FACTS, SOURCE_NAMES, WAREHOUSE_NAMES
 
 
 def merge_late_records(spark: SparkSession, sf_dir: str) -> DataFrame:

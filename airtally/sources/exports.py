@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airtally.functions.parsing import count_fields
 from airtally.schemas import RECORD_FIELDS, text_schema
+from airtally.sources.scratch import materialize
 
 SEPARATOR = ";"
 
@@ -68,10 +69,13 @@ class ExportFormat:
             mode="PERMISSIVE",
             columnNameOfCorruptRecord=_MISFIT,
         )
-        found = count_fields(F.col(_MISFIT), self.separator)
-        is_short = F.isnull(fields[-1]) & (found < len(fields))
+        is_short = F.isnull(fields[-1]) & (self.fields_in(_MISFIT) < len(fields))
         return parsed.where(F.isnull(_MISFIT) | is_short)
 
+    def fields_in(self, line: str) -> Column:
+        """The number of fields in a column of unparsed lines."""
+        return count_fields(F.col(line), self.separator)
+
 
 STANDARD_FORMAT = ExportFormat()
 
@@ -112,22 +116,27 @@ def with_size_report(records: DataFrame, report: Observation | str) -> DataFrame
     )
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read export files unparsed, as `line_no` (from 1 in each file), `file_name` and `line_text`.
+def find_export_lines(spark: SparkSession, path: str, is_wanted: Column) -> DataFrame:
+    """The unparsed lines whose `line_text` meets a condition, with `line_no` and `file_name`.
 
-    Lines are numbered within their split and then offset by the sizes of the splits before it, so
-    no file has to pass through a single task.
+    One scan keeps the wanted lines and only counts the others. A line's number is its place in its
+    split plus the sizes of the splits before it, so no file passes through a single task.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    lines = text.select(F.col("value").alias("line_text"), *_file_order())
-    splits = lines.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("line_count"), F.max("row_id").alias("last_row_id")
-    )
-    last_line_no = F.sum("line_count").over(Window.partitionBy("file_name").orderBy("split_start"))
-    offsets = splits.withColumn("offset", last_line_no - F.col("last_row_id"))
-    return lines.join(offsets, ["file_name", "split_start"]).select(
-        (F.col("row_id") + F.col("offset")).alias("line_no"), "file_name", "line_text"
+    split = ["file_name", "split_start"]
+    found = F.when(is_wanted, F.struct("row_id", "line_text")).alias("found")
+    tallies = materialize(
+        spark.read.text(path, recursiveFileLookup=True)
+        .select(F.col("value").alias("line_text"), *_file_order())
+        .groupBy(*split, found)
+        .agg(F.count("*").alias("lines"), F.max("row_id").alias("row_id")),
+        "lines",
     )
+    file_so_far = Window.partitionBy("file_name").orderBy("split_start")
+    last_line_no = F.sum(F.sum("lines")).over(file_so_far)
+    offsets = tallies.groupBy(*split).agg((last_line_no - F.max("row_id")).alias("offset"))
+    line_no = (F.col("found.row_id") + F.col("offset")).alias("line_no")
+    wanted = tallies.where(F.isnotnull("found")).join(offsets, split)
+    return wanted.select(line_no, "file_name", "found.line_text")
 
 
 def _fields() -> list[Column]:

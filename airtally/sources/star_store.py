@@ -5,18 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.star import Star, StarNames
 from airtally.schemas import FACT_COLUMNS, SERIES_KEY
 from airtally.sources.filesystem import StoragePath
 from airtally.sources.tables import SOURCE_SCHEMAS, read_table, table_path
 from airtally.sources.warehouse import MissingTableError, Revision, Snapshot, Warehouse
+from airtally.star import FACTS, SOURCE_NAMES, WAREHOUSE_NAMES, Star
 
-# What a warehouse and a flat source folder call the four tables.
-WAREHOUSE_NAMES = StarNames("air_emissions", "indicator_codes", "substance_types", "location_codes")
-SOURCE_NAMES = StarNames(
-    "stored_emissions", "stored_indicators", "stored_substances", "stored_locations"
-)
-FACTS, INDICATORS, SUBSTANCES, LOCATIONS = WAREHOUSE_NAMES
+_SOURCE_NAME = dict(zip(WAREHOUSE_NAMES, SOURCE_NAMES))
 
 # The territory comes last in the sort order, so its lookups rely on a Bloom filter instead.
 _TERRITORY_FILTER = {
@@ -25,17 +20,6 @@ _TERRITORY_FILTER = {
 }
 
 
-def read_source_star(spark: SparkSession, folder: str) -> Star:
-    """The star tables of a flat source folder."""
-    return Star(*(read_table(spark, folder, name) for name in SOURCE_NAMES))
-
-
-def read_star(snapshot: Snapshot) -> Star:
-    """The star tables of one warehouse version."""
-    facts, *dimensions = (snapshot.read(name) for name in WAREHOUSE_NAMES)
-    return Star(facts.select(*FACT_COLUMNS), *dimensions)
-
-
 def locate_star(spark: SparkSession, folder: str) -> Snapshot | None:
     """The latest version if the folder is a warehouse, or None if it is a flat source folder."""
     snapshot = Warehouse(spark, folder).snapshot()
@@ -49,17 +33,25 @@ def locate_star(spark: SparkSession, folder: str) -> Snapshot | None:
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The star tables of a folder, whether it is a warehouse or a flat source folder."""
     snapshot = locate_star(spark, folder)
-    return read_star(snapshot) if snapshot else read_source_star(spark, folder)
+    if not snapshot:
+        return Star(*(read_table(spark, folder, name) for name in SOURCE_NAMES), SOURCE_NAMES)
+    facts, *dimensions = (snapshot.read(name) for name in WAREHOUSE_NAMES)
+    return Star(facts.select(*FACT_COLUMNS), *dimensions)
+
+
+def open_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the star tables, by its warehouse name, from either kind of folder."""
+    snapshot = Warehouse(spark, folder).snapshot()
+    return snapshot.read(name) if snapshot.tables else read_table(spark, folder, _SOURCE_NAME[name])
 
 
 def adopt_source_star(
     warehouse: Warehouse, folder: str, tables: Iterable[str] = WAREHOUSE_NAMES
 ) -> Warehouse:
     """Start a warehouse as a shallow copy of a source folder's star tables, which never change."""
-    source_of = dict(zip(WAREHOUSE_NAMES, SOURCE_NAMES))
     with warehouse.revise() as revision:
         for name in tables:
-            source = source_of[name]
+            source = _SOURCE_NAME[name]
             revision.adopt(name, table_path(folder, source), SOURCE_SCHEMAS[source])
     return warehouse
 

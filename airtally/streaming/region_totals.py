@@ -12,8 +12,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from airtally.functions.predicates import present
 from airtally.operators.cleaning import clean_records
+from airtally.operators.dimensions import territory_regions
 from airtally.operators.joins import fits_broadcast
-from airtally.operators.star import territory_regions
 from airtally.operators.view import reportable
 from airtally.schemas import text_schema
 from airtally.sources.scratch import materialize

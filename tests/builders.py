@@ -10,8 +10,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airtally import schemas
-from airtally.operators.star import Star
 from airtally.sources.tables import SOURCE_SCHEMAS, table_path
+from airtally.star import Star
 
 HEADER = ";".join(f"c{number}" for number in range(1, 15))
 

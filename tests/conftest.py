@@ -6,11 +6,11 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from airtally.operators.star import Star
 from airtally.plans.load import LoadSummary, load_exports
 from airtally.session import build_session
 from airtally.sources.star_store import open_star
 from airtally.sources.warehouse import Warehouse
+from airtally.star import Star
 from tests import awkward, golden
 from tests.builders import write_export, write_source_folder
 

@@ -7,8 +7,9 @@ from airtally.operators import integrity, place_names
 from airtally.operators.cleaning import clean_records
 from airtally.plans.validate import validate_folder, validate_tables
 from airtally.schemas import text_schema
-from airtally.sources.star_store import WAREHOUSE_NAMES, adopt_source_star
+from airtally.sources.star_store import adopt_source_star
 from airtally.sources.tables import table_path
+from airtally.star import WAREHOUSE_NAMES
 from tests.builders import (
     fact,
     facts_of,
@@ -28,7 +29,7 @@ def test_a_null_dimension_key_hides_orphans_only_from_the_legacy_figure(spark):
         indicators=[("101", None)],
         locations=[("a", None, None, None), (None, None, None, None)],
     )
-    validation = validate_tables(dict(zip(WAREHOUSE_NAMES, star)), WAREHOUSE_NAMES)
+    validation = validate_tables(star.tables(), star.names)
     locations = validation.tables["location_codes"]
     assert (locations["missing_keys"], locations["missing_keys_not_in"]) == (1, 0)
     assert validation.warnings == [
@@ -52,8 +53,8 @@ def test_validation_covers_every_table_of_a_warehouse(spark, small_folder, wareh
 
 
 def test_samples_are_the_first_rows_in_column_order(golden_star):
-    samples = rows_of(integrity.table_samples(golden_star, WAREHOUSE_NAMES))
-    for name, table in zip(WAREHOUSE_NAMES, golden_star):
+    samples = rows_of(integrity.table_samples(golden_star))
+    for name, table in golden_star.tables().items():
         rows = sorted(table.collect(), key=lambda row: [(cell is None, cell) for cell in row])
         shown = [json.loads(sample) for table_name, sample in samples if table_name == name]
         assert shown == [row.asDict() for row in rows[:2]]

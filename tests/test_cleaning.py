@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Observation
 
-from airtally.operators import star
+from airtally.operators import dimensions
 from airtally.operators.census import Census
 from airtally.operators.cleaning import clean_records, rejected_records
 from airtally.sources.tables import read_table
@@ -72,13 +72,14 @@ def test_the_first_clean_record_names_a_substance_even_with_null(spark, partitio
         record(record_no=1, source_type="Dropped", value=None),
     )
     clean = clean_records(raw.repartition(partitions))
-    assert rows_of(star.substance_dimension(clean, ["record_no"])) == [("0330", None)]
+    assert rows_of(dimensions.substance_dimension(clean, ["record_no"])) == [("0330", None)]
 
 
 def test_one_census_gives_the_same_dimensions_as_three_passes(spark, awkward_folder):
     raw = read_table(spark, awkward_folder, "emission_records")
-    census, clean = Census.take(raw, ["record_no"]), clean_records(raw)
-    assert rows_of(census.indicators()) == rows_of(star.indicator_dimension(clean))
-    assert rows_of(census.substances()) == rows_of(star.substance_dimension(clean, ["record_no"]))
-    assert rows_of(census.locations()) == rows_of(star.location_dimension(clean))
+    order = ["record_no"]
+    census, clean = Census.take(raw, order), clean_records(raw)
+    assert rows_of(census.indicators()) == rows_of(dimensions.indicator_dimension(clean))
+    assert rows_of(census.substances()) == rows_of(dimensions.substance_dimension(clean, order))
+    assert rows_of(census.locations()) == rows_of(dimensions.location_dimension(clean))
     assert census.outcomes().total() == raw.count()

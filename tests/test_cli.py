@@ -42,6 +42,12 @@ def test_a_report_for_chosen_labels(run, golden_load, tmp_path):
     assert "Сумма, т" in shown and "30.0" in shown
 
 
+def test_ready_made_queries_run_on_a_loaded_warehouse(run, golden_load, tmp_path):
+    assert "location_codes" in run("query", golden_load.target_path, "join_fanout_audit")
+    run("query", golden_load.target_path, "reporting_gaps", "--output", tmp_path)
+    assert "02001" in run("show", tmp_path, "reporting_gaps")
+
+
 def test_a_flat_folder_is_adopted_and_reported(run, small_folder, tmp_path):
     run("adopt", small_folder, tmp_path / "star")
     run("refresh-view", tmp_path / "star", tmp_path / "view")

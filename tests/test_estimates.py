@@ -13,21 +13,14 @@ from airtally.models import forecast, peers, withheld
 from airtally.operators.cleaning import clean_records
 from airtally.operators.sketches import QUANTILES, approx_territory_counts, approx_value_quantiles
 from airtally.queries import estimates
+from airtally.queries.directory import READY_MADE
 from airtally.schemas import SERIES_KEY
 from airtally.sources.tables import read_table, table_path
 from tests.builders import fact, facts_of, frame, record, release
 from tests.comparison import assert_rows, rows_of
 
 WITHHELD = "9999999999"
-QUERIES = [
-    estimates.approx_territory_counts,
-    estimates.approx_value_quantiles,
-    estimates.estimate_withheld_values,
-    estimates.forecast_next_year,
-    estimates.forecast_series,
-    estimates.territory_profile_clusters,
-    estimates.withheld_share,
-]
+QUERIES = [query for query in READY_MADE.values() if query.__module__ == estimates.__name__]
 
 
 @pytest.fixture(scope="module")

@@ -3,6 +3,7 @@
 import gzip
 
 from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS, quarantine_exports
 from airtally.schemas import RECORD_FIELDS
@@ -10,7 +11,7 @@ from airtally.sources.exports import (
     FILE_ORDER,
     MISSING_TOKENS,
     ExportFormat,
-    read_export_lines,
+    find_export_lines,
     read_exports,
     with_size_report,
 )
@@ -63,8 +64,9 @@ def test_lines_are_numbered_across_splits(spark, setting, tmp_path):
     setting("spark.sql.files.maxPartitionBytes", 100)
     for name in ("a.csv", "b.csv"):
         write_export(tmp_path / name, *map(str, range(2, 300)), header="1")
-    numbered = rows_of(read_export_lines(spark, str(tmp_path)), "line_no", "line_text")
-    assert numbered == sorted([(number, str(number)) for number in range(1, 300)] * 2)
+    found = find_export_lines(spark, str(tmp_path), F.col("line_text").endswith("1"))
+    expected = [(number, str(number)) for number in range(1, 300, 10)]
+    assert rows_of(found, "line_no", "line_text") == sorted(expected * 2)
 
 
 def test_another_separator_and_extra_fields(spark, tmp_path):

@@ -11,14 +11,15 @@ from pyspark.errors import AnalysisException
 from airtally.plans.load import Release, UnparseableValueError, load_exports, load_release
 from airtally.plans.main_chart import main_chart_from_exports
 from airtally.plans.stored_view import CODE_LABELS, SUBSTANCE_LABELS, StoredView
-from airtally.sources.star_store import FACTS, read_star
+from airtally.sources.star_store import open_star
 from airtally.sources.warehouse import Warehouse
+from airtally.star import FACTS
 from tests.builders import line, write_export
 from tests.comparison import rows_of
 
 
 def contents(star):
-    return [rows_of(table) for table in star]
+    return [rows_of(table) for table in star.tables().values()]
 
 
 def load_lines(warehouse, path, *lines, **options):
@@ -63,7 +64,7 @@ def test_a_load_replaces_everything_and_can_be_repeated(
     for _ in range(2):
         summary = load_exports(spark, golden_file, str(warehouse.root), validate=False)
         assert (summary.total_records, summary.validation) == (27, None)
-        assert contents(read_star(warehouse.snapshot())) == contents(golden_star)
+        assert contents(open_star(spark, str(warehouse.root))) == contents(golden_star)
 
 
 def test_an_unparseable_value_fails_a_strict_load_before_anything_is_written(warehouse, tmp_path):
@@ -92,7 +93,7 @@ def test_a_stopped_load_leaves_the_old_tables_and_can_be_restarted(
     assert warehouse.snapshot() == before
 
     load_release(release, warehouse, validate=False)
-    assert contents(read_star(warehouse.snapshot())) == contents(golden_star)
+    assert contents(open_star(spark, str(warehouse.root))) == contents(golden_star)
 
 
 def test_a_failed_read_is_retried_twice(spark, warehouse, tmp_path, golden_file):

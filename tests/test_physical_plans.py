@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.scopes import StarScope
 from airtally.operators.selection import Selection
-from airtally.queries import audits, releases, reports, selections, territories, trends
+from airtally.queries import audits, inputs, releases, reports, selections, territories, trends
 
 ONE_SCAN_OF_THE_FACTS = [
     audits.orphan_keys,
@@ -56,7 +56,7 @@ def test_one_scan_no_python_and_no_join_of_all_pairs(
 
 
 def test_cleaning_needs_no_shuffle_and_checks_each_field_once(spark, small_folder, plan_of):
-    plan = plan_of(releases.clean_release(spark, small_folder))
+    plan = plan_of(inputs.clean_release(spark, small_folder))
     assert not matching(plan, "Exchange")
     assert "".join(plan).count("RLIKE") == 2
 

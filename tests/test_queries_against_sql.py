@@ -1,26 +1,16 @@
 """Every query that has a SQL statement returns what that statement returns."""
 
+import inspect
+
 import pytest
 
-from airtally.queries import (
-    audits,
-    choices,
-    loading,
-    releases,
-    reports,
-    selections,
-    territories,
-    trends,
-    updates,
-)
+from airtally.queries.directory import READY_MADE
 from tests.comparison import compare_all
 
-MODULES = (audits, choices, loading, releases, reports, selections, territories, trends, updates)
 CASES = {
-    name: (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in MODULES
-    for name, query in vars(module).items()
-    if callable(query) and hasattr(module, f"{name.upper()}_SQL")
+    name: (query, sql)
+    for name, query in READY_MADE.items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
 

@@ -6,11 +6,11 @@ import pytest
 
 from airtally.operators import reports
 from airtally.operators.catalogs import substance_labels
+from airtally.operators.dimensions import without_fanout
 from airtally.operators.scopes import StarScope, SummaryScope, report_summary
 from airtally.operators.selection import DISTRICT, REGION, Selection, apply_selection
-from airtally.operators.star import without_fanout
 from airtally.operators.view import enriched_view
-from airtally.sources.star_store import read_source_star
+from airtally.sources.star_store import open_star
 from tests.builders import fact, star_of
 from tests.comparison import assert_rows, rows_of
 
@@ -107,7 +107,7 @@ def test_the_detail_table_under_its_published_headers(first_section):
 
 @pytest.mark.parametrize("selection", SELECTIONS)
 def test_filtering_early_equals_filtering_the_view(spark, awkward_folder, either_join, selection):
-    star = read_source_star(spark, awkward_folder)
+    star = open_star(spark, awkward_folder)
     kept = apply_selection(enriched_view(star), selection)
     assert rows_of(enriched_view(star, selection)) == rows_of(kept) != []
     for keys in (["year"], ["indicator", "substance_display", DISTRICT]):
@@ -121,7 +121,7 @@ def test_filtering_early_equals_filtering_the_view(spark, awkward_folder, either
     [reports.region_totals, reports.yearly_changes, partial(reports.detail_table, level=DISTRICT)],
 )
 def test_a_stored_summary_answers_like_the_facts(spark, awkward_folder, warehouse, report):
-    star, selection = read_source_star(spark, awkward_folder), SELECTIONS[2]
+    star, selection = open_star(spark, awkward_folder), SELECTIONS[2]
     summary = warehouse.store("summary", report_summary(star))
     from_summary = report(SummaryScope(apply_selection(summary, selection)))
     assert rows_of(from_summary) == rows_of(report(StarScope(star, selection))) != []

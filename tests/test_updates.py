@@ -8,7 +8,8 @@ from airtally.plans.load import Release, load_release
 from airtally.plans.update import apply_late_records, reload_recent_years
 from airtally.plans.validate import validate_folder
 from airtally.schemas import LATE_SCHEMA
-from airtally.sources.star_store import FACTS, read_star
+from airtally.sources.star_store import open_star
+from airtally.star import FACTS
 from tests.builders import frame, line, record, write_export
 from tests.comparison import rows_of
 
@@ -65,7 +66,7 @@ def test_late_returns_bring_their_new_names_but_rename_nothing(spark, loaded):
     late = delivery(spark, (1, 1, {"source_type": "Renamed"}), (2, 1, new))
     for _ in range(2):
         apply_late_records(loaded, late)
-    star = read_star(loaded.snapshot())
+    star = open_star(spark, str(loaded.root))
     assert rows_of(star.substances) == [("0330", "SO2"), ("7", "New")]
     assert (star.indicators.count(), star.locations.count()) == (2, 2)
     assert validate_folder(spark, str(loaded.root)).warnings == []
@@ -83,4 +84,4 @@ def test_a_reload_replaces_only_recent_years_that_have_clean_records(spark, load
         assert reload_recent_years(loaded, release, since=2020) == [2020]
         assert yearly_values(loaded) == [(None, 1.0), (2019, 1.0), (2020, 5.0), (2021, 1.0)]
     assert files_of(loaded, 2019) == untouched != []
-    assert rows_of(read_star(loaded.snapshot()).indicators, "code") == [("101",), ("new",)]
+    assert rows_of(open_star(spark, str(loaded.root)).indicators, "code") == [("101",), ("new",)]
