@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import catalogs, reports
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("airtally").setLevel(logging.INFO)
     try:
         arguments.run(build_session(arguments.master), arguments)
-    except (MissingTableError, UnparseableValueError) as error:
+    except (AnalysisException, MissingTableError, UnparseableValueError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,6 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from airtally.functions.measures import exact_sum
 from airtally.functions.predicates import all_of
 from airtally.operators import reports
 from airtally.operators.catalogs import default_selection, substance_labels
@@ -112,10 +113,11 @@ class ReportRun:
             F.lit(None).cast("double").alias("tonnes"),
         )
         rows = [self._rows_of(table.name) for table in self.tables]
+        tonnes = exact_sum(F.col("tonnes")).cast("double")
         return (
             reduce(DataFrame.union, rows, placeholders)
             .groupBy("selection_id", "result")
-            .agg(F.sum("rows").alias("row_count"), F.sum("tonnes").alias("tonnes"))
+            .agg(F.sum("rows").alias("row_count"), tonnes.alias("tonnes"))
         )
 
     def _rows_of(self, name: str) -> DataFrame:
