@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import exact_sum
 from airtally.functions.predicates import present
-from airtally.models.history import (
-    MAX_LOG_DEVIATION,
-    TARGET_KEY,
-    nearby_mean,
-    with_evidence,
-    years_to_target,
-)
+from airtally.models.history import TARGET_KEY, damped, nearby_mean, with_evidence, years_to_target
 from airtally.operators.joins import join_lookup
 from airtally.operators.view import dated_facts
 from airtally.schemas import SERIES_KEY
@@ -47,7 +41,7 @@ class Correction:
         """Fit to series whose target year is known, unless there are too few to learn from."""
         miss = F.log("actual_t") - F.col("level")
         training = examples.select(
-            array_to_vector(F.array(*SIGNALS)).alias("features"), _bounded(miss).alias("label")
+            array_to_vector(F.array(*SIGNALS)).alias("features"), damped(miss).alias("label")
         )
         size, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
         if size < MIN_TRAINING_SERIES or spread < 10**-_WEIGHT_DIGITS:
@@ -59,7 +53,7 @@ class Correction:
     def forecast(self) -> Column:
         """The forecast in tonnes for a row of `series_signals`."""
         terms = [F.col(signal) * weight for signal, weight in zip(SIGNALS, self.weights)]
-        return F.exp(F.col("level") + _bounded(sum(terms, F.lit(self.intercept))))
+        return F.exp(F.col("level") + damped(sum(terms, F.lit(self.intercept))))
 
 
 def backtest(facts: DataFrame) -> DataFrame:
@@ -135,7 +129,3 @@ def _latest_years(facts: DataFrame) -> tuple[int, int]:
     rows = dated_facts(facts).select("year").distinct().orderBy(F.desc("year")).take(2)
     latest = rows[0].year if rows else 0
     return latest, rows[1].year if len(rows) > 1 else latest - 1
-
-
-def _bounded(log_change: Column) -> Column:
-    return F.least(F.greatest(log_change, F.lit(-MAX_LOG_DEVIATION)), F.lit(MAX_LOG_DEVIATION))

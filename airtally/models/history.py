@@ -5,6 +5,8 @@ slip or a doubled return must not carry into an estimate, so each year is first
 fixed distance of the series' median.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,8 +23,13 @@ MAX_LOG_DEVIATION = 1.0
 _MAX_DISTANCE = 50
 
 
-def with_evidence(observations: DataFrame, is_evidence: Column) -> DataFrame:
-    """Add `evidence`: the damped `log_tonnes` of the years that may be used, null for the others.
+def years_to_target() -> Column:
+    """How many years an observation lies before its target year; negative if after it."""
+    return F.col("target_year").cast("double") - F.col("year")
+
+
+def with_evidence(observations: DataFrame, is_usable: Column) -> DataFrame:
+    """Add `evidence`, the damped `log_tonnes`, and its `weight`. Both are null if not usable.
 
     `observations` has one row per series, `target_year` and `year`. The rows of a series come out
     in year order, so sums over them are the same on every run.
@@ -32,20 +39,21 @@ def with_evidence(observations: DataFrame, is_evidence: Column) -> DataFrame:
         .orderBy("year")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    usable, median = F.when(is_evidence, F.col("log_tonnes")), F.col("median")
-    damped = F.least(F.greatest(usable, median - MAX_LOG_DEVIATION), median + MAX_LOG_DEVIATION)
-    return observations.withColumn("median", F.percentile(usable, 0.5).over(history)).withColumn(
-        "evidence", F.when(is_evidence, damped)
+    figure, median = F.when(is_usable, F.col("log_tonnes")), F.col("median")
+    distance = F.least(F.abs(years_to_target()), F.lit(_MAX_DISTANCE))
+    return observations.withColumn("median", F.percentile(figure, 0.5).over(history)).withColumns(
+        {
+            "evidence": F.when(is_usable, median + damped(figure - median)),
+            "weight": F.when(is_usable, F.exp(distance * math.log(YEARLY_DECAY))),
+        }
     )
 
 
-def years_to_target() -> Column:
-    """How many years an observation lies before its target year; negative if after it."""
-    return F.col("target_year").cast("double") - F.col("year")
+def damped(log_ratio: Column) -> Column:
+    """Limit a deviation to `MAX_LOG_DEVIATION` either way."""
+    return F.least(F.greatest(log_ratio, F.lit(-MAX_LOG_DEVIATION)), F.lit(MAX_LOG_DEVIATION))
 
 
 def nearby_mean(quantity: Column) -> Column:
     """Aggregate a quantity over the years with evidence, favouring those near the target year."""
-    distance = F.least(F.abs(years_to_target()), F.lit(_MAX_DISTANCE))
-    weight = F.when(F.isnotnull("evidence"), F.pow(YEARLY_DECAY, distance))
-    return F.sum(weight * quantity) / F.sum(weight)
+    return F.sum(F.col("weight") * quantity) / F.sum("weight")

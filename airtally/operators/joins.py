@@ -34,16 +34,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     A sample picks the keys to spread, so it affects the balance of the join but never its result.
     """
-    key_hash = F.xxhash64(*keys)
-    frequent = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(HOT_KEY_SAMPLE, seed=0)
-        .groupBy("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(HOT_KEY_COUNT)
-    )
-    is_hot = key_hash.isin([row.key_hash for row in frequent])
+    rows, lookup = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    sampled = rows.select("key_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
+    frequent = sampled.orderBy(F.desc("count")).take(HOT_KEY_COUNT)
+    is_hot = F.col("key_hash").isin([row.key_hash for row in frequent])
+
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Unlike a random salt, this one is the same when a lost task is run again. The partition
     # number spreads even identical rows.
@@ -51,6 +46,6 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
-        .join(lookup.withColumn("salt", every_salt), [*keys, "salt"], how)
-        .drop("salt")
+        .join(lookup.withColumn("salt", every_salt), ["key_hash", "salt", *keys], how)
+        .drop("key_hash", "salt")
     )

@@ -1,8 +1,8 @@
 """The report view: reportable facts with their description, place names and substance labels.
 
 A fact appears once per combination of matching indicator and location rows, each time with its
-full value, which is how the published figures are defined. `star.without_fanout` gives a star
-whose view has each fact once.
+full value, which is how the published figures are defined. `dimensions.without_fanout` gives a
+star whose view has each fact once.
 """
 
 from collections.abc import Sequence

@@ -54,7 +54,6 @@ def report_tables(labels: DataFrame) -> list[ReportTable]:
     regions, districts = {"by_region": True}, {"by_region": False}
     one_year, years = {"several_years": False}, {"several_years": True}
     codes = {"with_codes": True}
-    top_by_substance = reports.top_locations_by_substance
     return [
         ReportTable("selection_kpis", reports.headline_figures),
         ReportTable(
@@ -70,7 +69,7 @@ def report_tables(labels: DataFrame) -> list[ReportTable]:
         ),
         ReportTable(
             "top_district_names_by_substance",
-            partial(top_by_substance, level=DISTRICT),
+            partial(reports.top_locations_by_substance, level=DISTRICT),
             districts | one_year,
         ),
         ReportTable("annual_series_by_substance", reports.annual_series_by_substance, years),
@@ -129,7 +128,7 @@ class ReportRun:
 def write_reports(
     star: Star, selections: DataFrame, output: Warehouse, *, source: Scope | None = None
 ) -> ReportRun:
-    """Answer a table of saved selections, replacing whatever `output` held.
+    """Answer a table of saved selections, replacing any earlier report in `output`.
 
     Pass the `SummaryScope` of a stored summary as `source` to answer without reading the facts.
     """
@@ -137,15 +136,13 @@ def write_reports(
     scope = SummaryScope(materialize(cells, "cells"), "selection_id")
     shapes = scope.summary.select("selection_id", *SHAPE_FLAGS).distinct()
     wanted = shapes.groupBy(*SHAPE_FLAGS).count().collect()
-    tables = [
-        table
-        for table in report_tables(substance_labels(star.substances))
-        if any(table.suits(shape) for shape in wanted)
-    ]
+    all_tables = report_tables(substance_labels(star.substances))
+    tables = [table for table in all_tables if any(table.suits(shape) for shape in wanted)]
     status = selections.select("selection_id").join(shapes, "selection_id", "left")
     builders = {t.name: partial(t.build, scope.where(t.is_called_for())) for t in tables}
     builders[STATUS_TABLE] = lambda: status.withColumn("matched", F.isnotnull("by_region"))
-    with output.revise(keep_tables=False) as revision:
+    with output.revise() as revision:
+        revision.drop(*(table.name for table in all_tables))
         run_each(output.spark, lambda name: revision.write(name, builders[name]()), builders)
 
     unmatched = selections.count() - sum(shape["count"] for shape in wanted)

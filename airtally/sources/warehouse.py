@@ -98,16 +98,22 @@ class Snapshot:
 class Revision:
     """Changes on top of a snapshot, which no reader sees until they are published."""
 
-    def __init__(self, base: Snapshot, keep_tables: bool):
+    def __init__(self, base: Snapshot):
         self.base = base
         self.name = f"{base.version + 1:08d}-{uuid.uuid4().hex}"
-        self.tables = dict(base.tables) if keep_tables else {}
-        self.notes = dict(base.notes) if keep_tables else {}
+        self.tables = dict(base.tables)
+        self.notes = dict(base.notes)
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data a table without copying it. Its files are only ever read."""
-        location = str(StoragePath(self.base.spark, path))
-        self.tables[name] = Table(schema.jsonValue(), [Part(location)])
+        location = StoragePath(self.base.spark, path)
+        if not location.exists():
+            raise MissingTableError(f"Nothing to adopt at {location}")
+        self.tables[name] = Table(schema.jsonValue(), [Part(str(location))])
+
+    def drop(self, *names: str) -> None:
+        """Stop listing these tables, if they are listed. Their files stay."""
+        self.tables = {name: table for name, table in self.tables.items() if name not in names}
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a table, or create it."""
@@ -176,12 +182,9 @@ class Warehouse:
         return self.snapshot().read(name)
 
     @contextmanager
-    def revise(self, *, keep_tables: bool = True) -> Iterator[Revision]:
-        """Publish the changes made in the block together, unless it raises.
-
-        Tables that the block does not write stay as they are, or go if `keep_tables` is off.
-        """
-        revision = Revision(self.snapshot(), keep_tables)
+    def revise(self) -> Iterator[Revision]:
+        """Publish the changes made in the block together, unless it raises. Other tables stay."""
+        revision = Revision(self.snapshot())
         yield revision
         manifest = {
             "published_at": time.time(),

@@ -55,13 +55,14 @@ def test_empty_tables_are_delivered_but_statistics_of_nothing_are_not(golden_sta
     }
 
 
-def test_a_selection_that_matches_nothing_is_reported_and_leaves_no_old_tables(
+def test_a_selection_that_matches_nothing_is_reported_and_leaves_no_old_report(
     golden_star, warehouse, caplog
 ):
-    warehouse.store("region_totals", golden_star.facts)
+    for name in ("region_totals", "not_a_report"):
+        warehouse.store(name, golden_star.facts)
     with caplog.at_level(logging.WARNING):
         run = write_report(golden_star, Selection(years=[1999]), warehouse)
-    assert (delivered(run), list(run.output.tables)) == ({}, [STATUS_TABLE])
+    assert (delivered(run), list(run.output.tables)) == ({}, ["not_a_report", STATUS_TABLE])
     assert rows_of(run.unmatched()) == [(0,)]
     assert "1 selection(s) match no data" in caplog.text
 

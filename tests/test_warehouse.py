@@ -60,11 +60,18 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
     assert warehouse.read("a").count() == 1
 
 
-def test_a_revision_may_drop_the_other_tables(spark, warehouse):
-    warehouse.store("old", by_year(spark, 1.0, 2020))
-    with warehouse.revise(keep_tables=False) as revision:
+def test_a_revision_keeps_the_tables_that_it_neither_writes_nor_drops(spark, warehouse):
+    for name in ("kept", "dropped"):
+        warehouse.declare(name, FACT_SCHEMA)
+    with warehouse.revise() as revision:
+        revision.drop("dropped", "absent")
         revision.write("new", by_year(spark, 1.0, 2020))
-    assert list(warehouse.snapshot().tables) == ["new"]
+    assert list(warehouse.snapshot().tables) == ["kept", "new"]
+
+
+def test_absent_data_cannot_be_adopted(warehouse, tmp_path):
+    with pytest.raises(MissingTableError), warehouse.revise() as revision:
+        revision.adopt("facts", str(tmp_path / "absent"), FACT_SCHEMA)
 
 
 def test_years_are_replaced_over_adopted_files_without_touching_them(spark, warehouse, tmp_path):
