@@ -16,13 +16,13 @@ from airtally.operators.selection import LEVELS, REGION, Selection
 from airtally.plans import update
 from airtally.plans.load import READ_RETRIES, Release, UnparseableValueError, load_release
 from airtally.plans.quarantine import quarantine_exports
-from airtally.plans.report import write_default_report, write_report, write_reports
+from airtally.plans.report import HEADLINE_TABLE, write_default_report, write_report, write_reports
 from airtally.plans.stored_view import StoredView
 from airtally.plans.validate import validate_folder
 from airtally.queries.directory import READY_MADE
 from airtally.schemas import LATE_SCHEMA, RECORD_FIELDS, RELEASE_SCHEMA, SELECTION_SCHEMA
 from airtally.session import build_session
-from airtally.sources.exports import SEPARATOR, ExportFormat
+from airtally.sources.exports import SEPARATOR, ExportFormat, write_delimited
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import MissingTableError, Warehouse
 from airtally.star import Star
@@ -111,6 +111,8 @@ def _report(spark: SparkSession, arguments: Arguments) -> None:
     else:
         selection, run = write_default_report(star, output)
         _print_json(asdict(selection))
+    if run.tables:
+        _print_table(run.output.read(HEADLINE_TABLE).orderBy("selection_id"))
     _print_table(run.contents().orderBy("selection_id", "result"))
 
 
@@ -137,6 +139,12 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
     _print_table(reports.with_headers(table) if arguments.headers else table, arguments.rows)
 
 
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a whole table to a new folder of delimited files, under its published headers."""
+    table = reports.with_headers(Warehouse(spark, arguments.warehouse).read(arguments.table))
+    write_delimited(table, arguments.output)
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
     """Run a Spark SQL statement on the tables of a warehouse."""
     Warehouse(spark, arguments.warehouse).snapshot().register_views()
@@ -256,6 +264,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="a warehouse to store the whole result in")
     for printing in (show, sql, query):
         printing.add_argument("--rows", type=int, default=20)
+    command(_export, "warehouse", "table", "output")
     command(_unused, "warehouse")
 
     for watching in (

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import GRAMS_PER_TONNE, exact_sum
 from airtally.functions.predicates import present
-from airtally.operators.joins import join_lookup
-from airtally.operators.ranking import with_position
 from airtally.operators.view import reportable
 from airtally.sources.scratch import materialize
 
@@ -30,29 +28,27 @@ def territory_profiles(facts: DataFrame) -> DataFrame:
     Shares are ratios of whole grams, so territories with the same mix get identical profiles.
     """
     located = reportable(facts).where(present("oktmo_code"))
-    substances = with_position(located.select("substance").distinct(), ["substance"])
-    substances = materialize(substances, "substances")
-    amounts = located.groupBy("oktmo_code", "substance").agg(exact_sum(F.col("value")).alias("own"))
+    substances = sorted(row.substance for row in located.select("substance").distinct().collect())
 
     own = F.col("own")
     grams = own * int(GRAMS_PER_TONNE)
-    territories = (
-        join_lookup(amounts, substances, ["substance"])
+    by_substance = F.map_from_entries(F.collect_list(F.struct("substance", grams.cast("double"))))
+    profile = F.transform(
+        F.lit(substances).cast("array<string>"),
+        lambda code: F.zeroifnull(F.try_divide(F.try_element_at("grams", code), "all_grams")),
+    )
+    return (
+        located.groupBy("oktmo_code", "substance")
+        .agg(exact_sum(F.col("value")).alias("own"))
         .groupBy("oktmo_code")
         .agg(
             F.sum(own).cast("double").alias("tonnes"),
             F.min_by("substance", F.struct(-own, "substance")).alias("top_substance"),
             F.sum(grams).cast("double").alias("all_grams"),
-            F.map_from_entries(F.collect_list(F.struct("position", grams.cast("double")))).alias(
-                "grams"
-            ),
+            by_substance.alias("grams"),
         )
+        .select("oktmo_code", "tonnes", "top_substance", profile.alias("profile"))
     )
-    profile = F.transform(
-        F.sequence(F.lit(1), F.lit(max(substances.count(), 1))),
-        lambda at: F.coalesce(F.try_divide(F.try_element_at("grams", at), "all_grams"), F.lit(0.0)),
-    )
-    return territories.select("oktmo_code", "tonnes", "top_substance", profile.alias("profile"))
 
 
 def profile_clusters(facts: DataFrame, group_count: int = GROUP_COUNT) -> DataFrame:

@@ -8,6 +8,7 @@ A record is estimated from the most specific `basis` that has any disclosed figu
 - `section_peers`: all series of the section.
 
 Peers give the geometric mean of their yearly figures, each counted once however many rows it has.
+Figures filed in kilograms are converted first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,15 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import sum_where
 from airtally.functions.predicates import present
+from airtally.functions.units import value_in_tonnes
 from airtally.models.history import TARGET_KEY, nearby_mean, with_evidence
-from airtally.operators.cleaning import INVALID_SUBSTANCES, SENTINEL, judge_records, typed_records
+from airtally.operators.cleaning import (
+    INVALID_SUBSTANCES,
+    SENTINEL,
+    clean_records,
+    judge_records,
+    typed_records,
+)
 from airtally.operators.joins import join_lookup
 from airtally.operators.view import reportable
 from airtally.schemas import MEASUREMENT_KEY, SERIES_KEY
@@ -45,7 +53,7 @@ def estimate_withheld_values(raw: DataFrame) -> DataFrame:
     disclosed = (
         reportable(typed_records(judged))
         .groupBy(*MEASUREMENT_KEY, "region")
-        .agg(F.log(F.avg("value")).alias("log_tonnes"))
+        .agg(F.log(F.avg(value_in_tonnes())).alias("log_tonnes"))
     )
     records, figures = run_each(
         raw.sparkSession,
@@ -73,10 +81,10 @@ def estimate_withheld_values(raw: DataFrame) -> DataFrame:
 def withheld_share(raw: DataFrame) -> DataFrame:
     """Per section, substance and year: the disclosed tonnes, and the estimated part they miss."""
     group = ["section", "substance", "year"]
-    disclosed = reportable(typed_records(judge_records(raw)))
-    rows = disclosed.select(*group, "value", F.lit(False).alias("is_withheld")).union(
-        estimate_withheld_values(raw).select(*group, "estimate_t", F.lit(True))
+    disclosed = reportable(clean_records(raw)).select(
+        *group, value_in_tonnes().alias("value"), F.lit(False).alias("is_withheld")
     )
+    rows = disclosed.union(estimate_withheld_values(raw).select(*group, "estimate_t", F.lit(True)))
     is_withheld, value = F.col("is_withheld"), F.col("value")
     return rows.groupBy(*group).agg(
         F.count_if(is_withheld).alias("withheld_records"),

@@ -7,15 +7,11 @@ from pyspark.sql import functions as F
 
 from airtally.functions.measures import exact_sum, sum_where
 from airtally.functions.predicates import is_finite, present
+from airtally.functions.units import KILOGRAM_UNITS, TONNE_UNITS, is_filed_in, value_in_tonnes
 from airtally.operators.view import reportable
 from airtally.schemas import FACT_COLUMNS, MEASUREMENT_KEY, RECORD_FIELDS
 from airtally.sources.exports import STANDARD_FORMAT, ExportFormat
 
-# The spellings of the two units in use, in lower case.
-TONNE_UNITS = ("т", "тонн", "t")
-KILOGRAM_UNITS = ("кг", "kg")
-KILOGRAMS_PER_TONNE = 1000
-
 
 def line_problems(lines: DataFrame, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
     """The lines that have the wrong number of fields, each with its `problem`."""
@@ -106,17 +102,14 @@ def unit_corrected_totals(clean: DataFrame) -> DataFrame:
 
     Rows with a missing or unknown unit are counted, and taken as tonnes in both figures.
     """
-    unit, value = F.lower(F.trim(F.coalesce("unit", F.lit("")))), F.col("value")
-    in_kilograms = unit.isin(*KILOGRAM_UNITS)
-    converted = F.when(in_kilograms, value / KILOGRAMS_PER_TONNE).otherwise(value)
     return (
         reportable(clean)
         .groupBy("section", "substance", "year")
         .agg(
-            F.count_if(in_kilograms).alias("kilogram_rows"),
-            F.count_if(~unit.isin(*TONNE_UNITS, *KILOGRAM_UNITS)).alias("unknown_unit_rows"),
-            F.sum(value).alias("loaded_t"),
-            F.sum(converted).alias("corrected_t"),
+            F.count_if(is_filed_in(*KILOGRAM_UNITS)).alias("kilogram_rows"),
+            F.count_if(~is_filed_in(*TONNE_UNITS, *KILOGRAM_UNITS)).alias("unknown_unit_rows"),
+            F.sum("value").alias("loaded_t"),
+            F.sum(value_in_tonnes()).alias("corrected_t"),
         )
     )
 

@@ -63,6 +63,7 @@ class LoadSummary:
     input_path: str
     target_path: str
     outcomes: Counter[str]
+    years: list[int]
     row_counts: dict[str, int]
     validation: Validation | None
     status: str = COMPLETED
@@ -79,6 +80,7 @@ class LoadSummary:
             "input_path": self.input_path,
             "target_path": self.target_path,
             "outcomes": dict(self.outcomes),
+            "years": self.years,
             "row_counts": self.row_counts,
             "total_records": self.total_records,
             "validation": self.validation.as_dict() if self.validation else {},
@@ -132,6 +134,7 @@ def load_release(
         input_path=release.path,
         target_path=str(warehouse.root),
         outcomes=outcomes,
+        years=warehouse.snapshot().years(FACTS),
         row_counts=dict(zip(names, counts)),
         validation=validation,
     )

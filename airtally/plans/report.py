@@ -25,6 +25,7 @@ from airtally.star import Star
 
 log = logging.getLogger(__name__)
 
+HEADLINE_TABLE = "selection_kpis"
 STATUS_TABLE = "selection_status"
 
 
@@ -55,7 +56,7 @@ def report_tables(labels: DataFrame) -> list[ReportTable]:
     one_year, years = {"several_years": False}, {"several_years": True}
     codes = {"with_codes": True}
     return [
-        ReportTable("selection_kpis", reports.headline_figures),
+        ReportTable(HEADLINE_TABLE, reports.headline_figures),
         ReportTable(
             "stats_by_substance", partial(_statistics, key="substance_display"), needs_rows=True
         ),

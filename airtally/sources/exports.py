@@ -139,6 +139,12 @@ def find_export_lines(spark: SparkSession, path: str, is_wanted: Column) -> Data
     return wanted.select(line_no, "file_name", "found.line_text")
 
 
+def write_delimited(table: DataFrame, folder: str) -> None:
+    """Write a table to a new folder in the style of the export files. Text keeps its padding."""
+    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.write.csv(folder, sep=SEPARATOR, header=True, escape='"', **keep_padding)
+
+
 def _fields() -> list[Column]:
     tokens = [F.lit(token) for token in MISSING_TOKENS]
     return [F.when(~F.col(name).isin(tokens), F.col(name)).alias(name) for name in RECORD_FIELDS]

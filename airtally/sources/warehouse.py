@@ -82,6 +82,10 @@ class Snapshot:
             return empty_table(self.spark, schema)
         return reduce(DataFrame.union, [self._read_part(part, schema) for part in table.parts])
 
+    def years(self, name: str) -> list[int]:
+        """The years of a table that was written by year, without reading it."""
+        return sorted({year for part in self.tables[name].parts for year in part.years} - {None})
+
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its name."""
         for name in self.tables:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally.operators.cleaning import judge_records
 from airtally.sources.warehouse import Warehouse
-from airtally.streaming.runner import start, state_on_disk
+from airtally.streaming.runner import large_state, start
 from airtally.streaming.running_totals import RunningTotals
 
 TABLE = "daily_intake"
@@ -16,7 +16,11 @@ _SECONDS_PER_DAY = 86400
 
 
 def start_daily_intake(
-    late: DataFrame, target: Warehouse, *, interval: str | None = None
+    late: DataFrame,
+    target: Warehouse,
+    *,
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Count each `record_id` once, by the UTC date of `filed_at` and by outcome.
 
@@ -30,7 +34,7 @@ def start_daily_intake(
     target.declare(TABLE, counts.schema)
     totals = RunningTotals(target, TABLE, _KEYS)
     writer = counts.writeStream.outputMode("update").foreachBatch(totals.add)
-    with state_on_disk(late.sparkSession):
+    with large_state(late.sparkSession, state_partitions):
         return start(writer, str(target.root), TABLE, interval)
 
 

@@ -39,16 +39,23 @@ def start(writer: DataStreamWriter, target: str, job: str, interval: str | None)
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def large_state(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Let jobs started in the block keep their state in RocksDB, where it may outgrow the heap.
 
-    Settings that the session has made itself are left alone.
+    A state store that the session names itself is respected. `partitions` defaults to the session's
+    shuffle partitions, and is fixed for good by a job's first start.
     """
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    originals = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -41,6 +41,13 @@ def test_a_report_for_chosen_labels(run, golden_load, tmp_path):
     shown = run("show", tmp_path, "stats_by_code", "--headers")
     assert "Сумма, т" in shown and "30.0" in shown
 
+    run("export", tmp_path, "stats_by_code", tmp_path / "csv")
+    (exported,) = (tmp_path / "csv").glob("*.csv")
+    assert exported.read_text(encoding="utf-8").splitlines() == [
+        "selection_id;level;Код показателя;Сумма, т;Среднее, т;Медиана, т;Максимум, т",
+        "0;region;201;30.0;15.0;15.0;20.0",
+    ]
+
 
 def test_ready_made_queries_run_on_a_loaded_warehouse(run, golden_load, tmp_path):
     assert "location_codes" in run("query", golden_load.target_path, "join_fanout_audit")

@@ -152,7 +152,7 @@ def test_a_withheld_value_is_estimated_from_the_closest_evidence(spark):
         record(value=WITHHELD, section="silent"),
         record(value=WITHHELD, substance="CD"),
         record(value="4", year="2019"),
-        record(value="9", year="2021"),
+        record(value="9000", year="2021", unit="КГ"),
         record(value="48", oktmo_code="far", region="South"),
         record(value="0", year="2018"),
     )

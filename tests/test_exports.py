@@ -1,7 +1,9 @@
 """Reading export files. The damaged lines here are made up for the tests."""
 
 import gzip
+from itertools import product
 
+import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -41,6 +43,15 @@ def test_quotes_protect_separators_and_nothing_is_trimmed(spark, tmp_path):
     assert in_file_order(read_exports(spark, path), "section") == list(fields.values())
 
 
+@pytest.mark.parametrize("name", ["section", "region", "value"])
+def test_every_short_text_survives_quoting(spark, tmp_path, name):
+    texts = ["".join(letters) for size in range(1, 6) for letters in product(';" \\я', repeat=size)]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = [line(**{name: field}) + end for field in quoted for end in ("", ";")]
+    records = read_exports(spark, write_export(tmp_path / "a.csv", *lines))
+    assert in_file_order(records, name) == texts
+
+
 def test_exactly_the_missing_value_tokens_are_null(spark, tmp_path):
     near_misses = ["na", " NA", "Null", "-"]
     fields = [*MISSING_TOKENS, '"NA"', '""', *near_misses]

@@ -37,7 +37,7 @@ def test_the_summary_counts_records_and_tables(golden_load, golden_file):
     }
     assert list(summary["row_counts"].values()) == [13, 4, 3, 7]
     assert (summary["total_records"], summary["status"]) == (27, "COMPLETED")
-    assert summary["input_path"] == golden_file
+    assert (summary["input_path"], summary["years"]) == (golden_file, [2019, 2020, 2021, 2022])
 
 
 def test_a_fresh_load_validates_without_warnings(golden_load):

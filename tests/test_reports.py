@@ -10,6 +10,7 @@ from airtally.operators.dimensions import without_fanout
 from airtally.operators.scopes import StarScope, SummaryScope, report_summary
 from airtally.operators.selection import DISTRICT, REGION, Selection, apply_selection
 from airtally.operators.view import enriched_view
+from airtally.sources.scratch import materialize
 from airtally.sources.star_store import open_star
 from tests.builders import fact, star_of
 from tests.comparison import assert_rows, rows_of
@@ -105,10 +106,16 @@ def test_the_detail_table_under_its_published_headers(first_section):
     ]
 
 
+@pytest.fixture(scope="module")
+def whole_view(spark, awkward_folder):
+    return materialize(enriched_view(open_star(spark, awkward_folder)), "view")
+
+
 @pytest.mark.parametrize("selection", SELECTIONS)
-def test_filtering_early_equals_filtering_the_view(spark, awkward_folder, either_join, selection):
-    star = open_star(spark, awkward_folder)
-    kept = apply_selection(enriched_view(star), selection)
+def test_filtering_early_equals_filtering_the_view(
+    spark, awkward_folder, whole_view, either_join, selection
+):
+    star, kept = open_star(spark, awkward_folder), apply_selection(whole_view, selection)
     assert rows_of(enriched_view(star, selection)) == rows_of(kept) != []
     for keys in (["year"], ["indicator", "substance_display", DISTRICT]):
         expected = kept.groupBy("section", *keys).sum("value").collect()

@@ -88,7 +88,7 @@ def test_intake_counts_a_record_once_under_its_utc_date(spark, setting, inbox, w
     def arrive(name, *records):
         write_parquet(inbox / name, records, LATE_SCHEMA)
         stream = watch_records(spark, str(inbox), LATE_SCHEMA)
-        intake.start_daily_intake(stream, warehouse).awaitTermination()
+        intake.start_daily_intake(stream, warehouse, state_partitions=2).awaitTermination()
         return rows_of(warehouse.read(intake.TABLE))
 
     evening = filing(1, 30, hour=23)
@@ -99,3 +99,18 @@ def test_intake_counts_a_record_once_under_its_utc_date(spark, setting, inbox, w
         (date(2025, 3, 1), "bad_value", 1),
         (date(2025, 3, 30), "clean", 1),
     ]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_running_job_takes_up_files_as_they_arrive(spark, inbox, warehouse, tmp_path):
+    stream = watch_records(spark, str(inbox), LATE_SCHEMA)
+    job = intake.start_daily_intake(stream, warehouse, interval="100 milliseconds")
+    try:
+        for count in (1, 2):
+            records = [filing(number, 1) for number in range(count)]
+            write_parquet(tmp_path / "upload", records, LATE_SCHEMA)
+            (tmp_path / "upload").rename(inbox / str(count))
+            job.processAllAvailable()
+            assert rows_of(warehouse.read(intake.TABLE), "record_count") == [(count,)]
+    finally:
+        job.stop()
