@@ -178,6 +178,11 @@ def _watch_corrections(spark: SparkSession, arguments: Arguments) -> None:
     latest_values.start_latest_values(late, target, interval=arguments.every).awaitTermination()
 
 
+def _corrections(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the first of the latest values that watch-corrections keeps."""
+    _print_table(latest_values.latest_values(Warehouse(spark, arguments.warehouse)), arguments.rows)
+
+
 def _watch_intake(spark: SparkSession, arguments: Arguments) -> None:
     """Count late returns per day and cleaning outcome as they arrive."""
     late = watch_records(spark, arguments.input, LATE_SCHEMA)
@@ -262,7 +267,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query, "tables")
     query.add_argument("name", choices=sorted(READY_MADE), metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a warehouse to store the whole result in")
-    for printing in (show, sql, query):
+    for printing in (show, sql, query, command(_corrections, "warehouse")):
         printing.add_argument("--rows", type=int, default=20)
     command(_export, "warehouse", "table", "output")
     command(_unused, "warehouse")

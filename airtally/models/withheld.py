@@ -97,6 +97,7 @@ def withheld_share(raw: DataFrame) -> DataFrame:
 def _own_levels(records: DataFrame, figures: DataFrame) -> DataFrame:
     """Both sides have about one row per series and year, so the join stays small for any series."""
     targets = records.where(present("year")).select(*MEASUREMENT_KEY).distinct().toDF(*TARGET_KEY)
+    # A sort-merge join is faster when its first key has many values.
     territory_first = list(reversed(SERIES_KEY))
     observations = figures.where(present("year")).join(
         materialize(targets, "withheld"), territory_first

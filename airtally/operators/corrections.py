@@ -36,15 +36,15 @@ def years_of(rows: DataFrame) -> list[int]:
 def apply_filings(facts: DataFrame, winners: DataFrame) -> DataFrame:
     """Replace all facts of each winner's key by the winner, or insert it.
 
-    Facts that came from earlier corrections compete with the winners by the same rule.
+    Facts that came from earlier corrections compete with the winners by the same rule. If the
+    winners are few enough to broadcast, the facts are not shuffled.
     """
-    if "record_id" not in facts.columns:
-        originals, corrected = facts, winners
-    else:
-        originals = facts.where(F.isnull("record_id"))
-        corrected = latest_filings(facts.where(F.isnotnull("record_id")).unionByName(winners))
-    untouched = join_lookup(originals, winners.select(*MEASUREMENT_KEY), MEASUREMENT_KEY, "anti")
-    return untouched.unionByName(corrected, allowMissingColumns=True).select(*FILING_COLUMNS)
+    keys = winners.select(*MEASUREMENT_KEY)
+    if "record_id" in facts.columns:
+        rivals = join_lookup(facts.where(present("record_id")), keys, MEASUREMENT_KEY, "semi")
+        winners = latest_filings(winners.unionByName(rivals))
+    untouched = join_lookup(facts, keys, MEASUREMENT_KEY, "anti")
+    return winners.unionByName(untouched, allowMissingColumns=True)
 
 
 def restate_annual_totals(facts: DataFrame, winners: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""Emissions by place, and the ways in which place names distort them."""
+"""Emissions by place, and the ways in which the location dimension distorts them."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from airtally.functions.measures import GRAM, exact_sum, sum_where
 from airtally.functions.predicates import all_of, present
 from airtally.operators.dimensions import territory_regions
 from airtally.operators.ranking import crossing_values, top_per_group
-from airtally.operators.scopes import Scope
+from airtally.operators.scopes import Scope, StarScope
 from airtally.operators.view import dated_facts, reportable
 from airtally.schemas import PLACE_COLUMNS
 from airtally.star import Star
@@ -102,7 +104,7 @@ def region_totals_without_fanout(star: Star) -> DataFrame:
     )
 
 
-def unattributed_tonnes(scope: Scope) -> DataFrame:
+def unattributed_tonnes(star: Star) -> DataFrame:
     """Why breakdowns fall short of the total: the tonnes that lack each key, and those left."""
     in_region_detail = present("region", "indicator", "year")
     figures = {
@@ -114,9 +116,16 @@ def unattributed_tonnes(scope: Scope) -> DataFrame:
         "region_detail_t": in_region_detail,
         "district_detail_t": in_region_detail & F.isnotnull("municipal_district"),
     }
+    # Only whether a year or a place is known matters, so the view collapses to a few groups.
+    masked = replace(
+        star,
+        facts=_presence_only(star.facts, "year"),
+        locations=_presence_only(star.locations, "region", "municipal_district"),
+    )
     return (
-        scope.totals("year", "region", "municipal_district", "code", "indicator")
-        .groupBy(scope.by)
+        StarScope(masked)
+        .sums("year", "region", "municipal_district", "code", "indicator")
+        .groupBy("section")
         .agg(*(sum_where(rows, F.col("tonnes")).alias(name) for name, rows in figures.items()))
     )
 
@@ -165,3 +174,7 @@ def emission_concentration(facts: DataFrame) -> DataFrame:
             *counts,
         )
     )
+
+
+def _presence_only(table: DataFrame, *columns: str) -> DataFrame:
+    return table.withColumns({column: F.when(F.isnotnull(column), True) for column in columns})

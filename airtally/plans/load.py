@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -162,27 +163,39 @@ def _replace_tables(
 ) -> Counter[str]:
     """Scan the input twice, for the dimensions and for the facts. Nothing of its size is cached."""
     raw = release.read()
-    census = Census.take(raw, release.order)
-    outcomes = census.outcomes()
-    log.info("Read %d records from %s: %s", outcomes.total(), release.path, dict(outcomes))
-    if strict and outcomes[BAD_VALUE]:
-        example = rejected_records(raw).where(F.col("reason") == BAD_VALUE).first()
-        raise UnparseableValueError(
-            f"{outcomes[BAD_VALUE]} unparseable value(s) in {release.path}, like {example.value!r}"
-        )
-
-    dimensions = {
-        INDICATORS: census.indicators(),
-        SUBSTANCES: census.substances(),
-        LOCATIONS: census.locations(),
-    }
     with warehouse.revise() as revision:
+        scans = [
+            partial(_checked_census, raw, release, strict),
+            partial(star_store.write_facts, revision, fact_table(clean_records(raw))),
+        ]
+        if strict:
+            (census, outcomes), _ = [scan() for scan in scans]
+        else:
+            # No finding can stop a lenient load, so its facts need not wait for the census.
+            (census, outcomes), _ = run_each(warehouse.spark, lambda scan: scan(), scans)
+        on_written(FACTS)
+
+        dimensions = {
+            INDICATORS: census.indicators(),
+            SUBSTANCES: census.substances(),
+            LOCATIONS: census.locations(),
+        }
 
         def write_dimension(name: str) -> None:
             star_store.write_dimension(revision, name, dimensions[name])
             on_written(name)
 
-        star_store.write_facts(revision, fact_table(clean_records(raw)))
-        on_written(FACTS)
         run_each(warehouse.spark, write_dimension, dimensions)
     return outcomes
+
+
+def _checked_census(raw: DataFrame, release: Release, strict: bool) -> tuple[Census, Counter[str]]:
+    census = Census.take(raw, release.order)
+    outcomes = census.outcomes()
+    log.info("Read %d records from %s: %s", outcomes.total(), release.path, dict(outcomes))
+    if strict and outcomes[BAD_VALUE]:
+        example = rejected_records(raw).where(F.col("reason") == BAD_VALUE).first()
+        raise UnparseableValueError(
+            f"{outcomes[BAD_VALUE]} unparseable value(s) in {release.path}, like {example.value!r}"
+        )
+    return census, outcomes

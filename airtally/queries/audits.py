@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators import geography, integrity, place_names
-from airtally.operators.scopes import StarScope
 from airtally.plans.validate import validate_folder
+from airtally.queries.inputs import section_scope
 from airtally.queries.sql_parts import POSITIVE_FACTS, REPORT_VIEW, TERRITORY_REGIONS
 from airtally.sources.star_store import open_star, open_table
 from airtally.star import LOCATIONS
@@ -100,7 +100,7 @@ GROUP BY ALL
 
 def unattributed_tonnes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tonnes that lack a region, district, description or year, and so miss a breakdown."""
-    return geography.unattributed_tonnes(StarScope(open_star(spark, sf_dir)))
+    return geography.unattributed_tonnes(open_star(spark, sf_dir))
 
 
 UNATTRIBUTED_TONNES_SQL = f"""
@@ -120,7 +120,7 @@ GROUP BY section
 
 def namesake_districts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The district names that district figures merge across regions, and each region's part."""
-    return geography.namesake_districts(StarScope(open_star(spark, sf_dir)))
+    return geography.namesake_districts(section_scope(spark, sf_dir))
 
 
 NAMESAKE_DISTRICTS_SQL = f"""

@@ -115,6 +115,10 @@ class Revision:
             raise MissingTableError(f"Nothing to adopt at {location}")
         self.tables[name] = Table(schema.jsonValue(), [Part(str(location))])
 
+    def empty(self, name: str, schema: StructType) -> None:
+        """Replace a table, or create it, without rows."""
+        self.tables[name] = Table(schema.jsonValue(), [])
+
     def drop(self, *names: str) -> None:
         """Stop listing these tables, if they are listed. Their files stay."""
         self.tables = {name: table for name, table in self.tables.items() if name not in names}
@@ -203,7 +207,7 @@ class Warehouse:
         """Create an empty table, unless the table exists."""
         if name not in self.snapshot().tables:
             with self.revise() as revision:
-                revision.tables[name] = Table(schema.jsonValue(), [])
+                revision.empty(name, schema)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as read back."""

@@ -1,7 +1,11 @@
 """Keep the current value of every corrected measurement as returns stream in.
 
-No return is ever too late, so no watermark could bound a state store. The stored table is the state
-instead: it keeps each winner's filing time, and an upsert is unaffected by order and replays.
+No return is ever too late, so no watermark could bound a state store. The stored winners are the
+state instead: each keeps its filing time, so an upsert is unaffected by order and replays.
+
+Rewriting all winners for every delivery would cost more the longer the job has run. Batches are
+therefore upserted into a small table of recent winners, which is merged into the large, settled one
+only when it outgrows a broadcast. Readers lay the first over the second.
 """
 
 from functools import partial
@@ -10,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.operators.corrections import latest_filings, usable_filings, years_of
+from airtally.operators.corrections import apply_filings, latest_filings, usable_filings, years_of
+from airtally.operators.joins import fits_broadcast
 from airtally.schemas import MEASUREMENT_KEY
 from airtally.sources.star_store import replace_fact_years
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start
 
-TABLE = "latest_values"
+RECENT = "recent_values"
+SETTLED = "settled_values"
 
 
 def start_latest_values(
@@ -24,19 +30,24 @@ def start_latest_values(
 ) -> StreamingQuery:
     """Upsert the winners of a stream of late records into the target."""
     filings = usable_filings(late)
-    target.declare(TABLE, filings.schema)
-    writer = filings.writeStream.foreachBatch(partial(upsert_batch, target))
-    return start(writer, str(target.root), TABLE, interval)
-
-
-def upsert_batch(target: Warehouse, filings: DataFrame, _batch_id: int) -> None:
-    """Let a batch compete with the stored winners, rewriting only the years that it touches."""
-    is_touched = F.col("year").isin(years_of(filings))
-    with target.revise() as revision:
-        contenders = filings.unionByName(revision.base.read(TABLE).where(is_touched))
-        replace_fact_years(revision, latest_filings(contenders), TABLE)
+    for table in (RECENT, SETTLED):
+        target.declare(table, filings.schema)
+    writer = filings.writeStream.foreachBatch(partial(_upsert, target))
+    return start(writer, str(target.root), "latest_values", interval)
 
 
 def latest_values(target: Warehouse) -> DataFrame:
     """Each measurement key with its current value and the record that set it."""
-    return target.read(TABLE).select(*MEASUREMENT_KEY, "value", "record_id")
+    snapshot = target.snapshot()
+    winners = apply_filings(snapshot.read(SETTLED), snapshot.read(RECENT))
+    return winners.select(*MEASUREMENT_KEY, "value", "record_id")
+
+
+def _upsert(target: Warehouse, filings: DataFrame, _batch_id: int) -> None:
+    recent = target.store(RECENT, latest_filings(target.read(RECENT).unionByName(filings)))
+    if fits_broadcast(recent):
+        return
+    with target.revise() as revision:
+        touched = revision.base.read(SETTLED).where(F.col("year").isin(years_of(recent)))
+        replace_fact_years(revision, latest_filings(touched.unionByName(recent)), SETTLED)
+        revision.empty(RECENT, recent.schema)

@@ -7,6 +7,7 @@ import pytest
 from airtally.cli import main
 from airtally.schemas import LATE_SCHEMA, RELEASE_SCHEMA
 from airtally.sources.tables import table_path
+from airtally.streaming.ingest import ingested_facts
 from tests.builders import line, record, write_export, write_parquet
 
 
@@ -63,13 +64,21 @@ def test_a_flat_folder_is_adopted_and_reported(run, small_folder, tmp_path):
     assert "trend_tally" in run("report", small_folder, tmp_path / "reports", "--saved", saved)
 
 
-@pytest.mark.parametrize(
-    "command, table", [("watch-corrections", "latest_values"), ("watch-intake", "daily_intake")]
-)
-def test_watching_late_returns(run, tmp_path, command, table):
-    write_parquet(tmp_path / "inbox" / "a", [record(record_id=1)], LATE_SCHEMA)
-    run(command, tmp_path / "inbox", tmp_path / "out")
-    assert "true" in run("sql", tmp_path / "out", f"SELECT count(*) = 1 FROM {table}")
+def test_watching_late_returns(run, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    write_parquet(inbox / "a", [record(record_id=1, value="77")], LATE_SCHEMA)
+    run("watch-corrections", inbox, output)
+    assert "77.0" in run("corrections", output)
+    run("watch-intake", inbox, output)
+    assert "clean" in run("show", output, "daily_intake")
+
+
+def test_watching_and_quarantining_exports(spark, run, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_export(inbox / "a.csv", line(), line(value="junk"))
+    run("watch-exports", inbox, tmp_path / "out")
+    assert ingested_facts(spark, str(tmp_path / "out")).count() == 1
+    assert json.loads(run("quarantine", inbox, tmp_path / "held")) == {"bad_value": 1}
 
 
 def test_watching_a_release(run, golden_load, tmp_path):

@@ -19,6 +19,7 @@ def on_filled_tables(request, spark, sample_folder, awkward_folder):
     session = spark.newSession()
     if request.param.endswith("nothing broadcast"):
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        session.conf.set("spark.sql.shuffle.partitions", 3)
     folder = sample_folder if request.param == "sample" else awkward_folder
     return compare_all(session, folder, CASES)
 

@@ -66,7 +66,9 @@ def test_region_totals_stay_current_and_a_replayed_batch_counts_once(
     assert arrive("b", record(), record(oktmo_code=None)) == [(None, 1, 1.0), ("East", 3, 3.0)]
 
 
-def test_an_older_or_unclean_filing_never_displaces_the_latest(spark, inbox, warehouse, tmp_path):
+def test_an_older_or_unclean_filing_never_displaces_the_latest(
+    spark, either_join, inbox, warehouse, tmp_path
+):
     def arrive(name, *records):
         write_parquet(inbox / name, records, LATE_SCHEMA)
         stream = watch_records(spark, str(inbox), LATE_SCHEMA)
@@ -82,6 +84,23 @@ def test_an_older_or_unclean_filing_never_displaces_the_latest(spark, inbox, war
     assert arrive("d", tie, repeat) == [(2019, 1.0, 2), (2020, 0.0, 6)]
 
 
+def test_small_batches_compete_with_settled_values_without_rewriting_them(
+    spark, setting, inbox, warehouse
+):
+    def arrive(name, broadcast_limit, *records):
+        setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+        write_parquet(inbox / name, records, LATE_SCHEMA)
+        stream = watch_records(spark, str(inbox), LATE_SCHEMA)
+        latest_values.start_latest_values(stream, warehouse).awaitTermination()
+        return sorted(warehouse.read(latest_values.SETTLED).inputFiles())
+
+    settled = arrive("a", -1, *(filing(number, 5, code=str(number)) for number in (1, 2, 3)))
+    older, newer, new_key = filing(4, 4, code="1"), filing(5, 6, code="2"), filing(6, 1, code="4")
+    assert arrive("b", "10m", older, newer, new_key) == settled != []
+    current = rows_of(latest_values.latest_values(warehouse), "code", "record_id")
+    assert current == [("1", 1), ("2", 5), ("3", 3), ("4", 6)]
+
+
 def test_intake_counts_a_record_once_under_its_utc_date(spark, setting, inbox, warehouse, tmp_path):
     setting("spark.sql.session.timeZone", "Asia/Vladivostok")
 
