@@ -21,8 +21,8 @@ from airtally.models.history import TARGET_KEY, nearby_mean, with_evidence
 from airtally.operators.cleaning import (
     INVALID_SUBSTANCES,
     SENTINEL,
+    classify_records,
     clean_records,
-    judge_records,
     typed_records,
 )
 from airtally.operators.joins import join_lookup
@@ -47,11 +47,12 @@ def estimate_withheld_values(raw: DataFrame) -> DataFrame:
     `basis_figures` counts the yearly figures behind an estimate. It is 0, and the estimate is null,
     only if the record's whole section discloses nothing.
     """
-    judged = judge_records(raw)
-    withheld = typed_records(judged, SENTINEL).where(~F.col("substance").isin(*INVALID_SUBSTANCES))
+    classified = classify_records(raw)
+    is_valid = ~F.col("substance").isin(*INVALID_SUBSTANCES)
+    withheld = typed_records(classified, SENTINEL).where(is_valid)
     # The mean per row, not the sum: a withheld row of a city stands for one of its plants.
     disclosed = (
-        reportable(typed_records(judged))
+        reportable(typed_records(classified))
         .groupBy(*MEASUREMENT_KEY, "region")
         .agg(F.log(F.avg(value_in_tonnes())).alias("log_tonnes"))
     )

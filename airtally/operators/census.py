@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators import dimensions
-from airtally.operators.cleaning import CLEAN, has_outcome, judge_records
+from airtally.operators.cleaning import CLEAN, classify_records, has_outcome
 from airtally.schemas import INDICATOR_COLUMNS, LOCATION_COLUMNS, SUBSTANCE_COLUMNS
 from airtally.sources.scratch import materialize
 
@@ -27,7 +27,7 @@ class Census:
         groups = [INDICATOR_COLUMNS, (*SUBSTANCE_COLUMNS, *coarse), LOCATION_COLUMNS]
         subject = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key, *_ in groups))
         counted = (
-            judge_records(raw)
+            classify_records(raw)
             .groupingSets(
                 [["outcome", *group] for group in groups],
                 "outcome",

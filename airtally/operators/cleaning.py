@@ -20,7 +20,7 @@ EXCLUDED_SUBSTANCE = "excluded_substance"
 CLEAN = "clean"
 
 
-def judge_records(raw: DataFrame, *, strict: bool = False) -> DataFrame:
+def classify_records(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """Add `amount`, the value as a number, and `outcome`. Works on streams too.
 
     If `strict`, a complete record whose value is no number fails the action that reads it.
@@ -40,14 +40,14 @@ def judge_records(raw: DataFrame, *, strict: bool = False) -> DataFrame:
 
 
 def has_outcome(outcome: str) -> Column:
-    """True for judged records with this outcome."""
+    """True for classified records with this outcome."""
     return F.col("outcome") == outcome
 
 
-def typed_records(judged: DataFrame, outcome: str = CLEAN) -> DataFrame:
-    """The judged records with one outcome, with `year` and `value` as numbers."""
+def typed_records(classified: DataFrame, outcome: str = CLEAN) -> DataFrame:
+    """The classified records with one outcome, with `year` and `value` as numbers."""
     numbers = {"year": parse_year(F.col("year")), "value": F.col("amount")}
-    return judged.where(has_outcome(outcome)).withColumns(numbers).drop("amount", "outcome")
+    return classified.where(has_outcome(outcome)).withColumns(numbers).drop("amount", "outcome")
 
 
 def clean_records(
@@ -58,20 +58,20 @@ def clean_records(
     Zero and negative values, junk years (as null) and repeats all stay, and other columns pass
     unchanged. `report` receives the `stage_counts` from the action that reads the result.
     """
-    judged = judge_records(raw, strict=strict)
+    classified = classify_records(raw, strict=strict)
     if report is not None:
-        judged = judged.observe(report, *stage_counts())
-    return typed_records(judged)
+        classified = classified.observe(report, *stage_counts())
+    return typed_records(classified)
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The records that cleaning drops, unchanged, with the `reason`."""
-    judged = judge_records(raw).where(~has_outcome(CLEAN))
-    return judged.select(*raw.columns, F.col("outcome").alias("reason"))
+    classified = classify_records(raw).where(~has_outcome(CLEAN))
+    return classified.select(*raw.columns, F.col("outcome").alias("reason"))
 
 
 def stage_counts() -> list[Column]:
-    """Aggregates that count judged records before, between and after the rules."""
+    """Aggregates that count classified records before, between and after the rules."""
     return [
         F.count("*").alias("raw_rows"),
         F.count_if(~has_outcome(MISSING_REQUIRED)).alias("complete_rows"),
@@ -85,7 +85,7 @@ def cleaning_profile(fields: DataFrame) -> DataFrame:
     clean_year = F.when(has_outcome(CLEAN), parse_year(F.col("year")))
     raw_rows, *later_counts = stage_counts()
     return (
-        judge_records(fields)
+        classify_records(fields)
         .withColumn("year", clean_year)
         .agg(
             raw_rows,
@@ -100,10 +100,10 @@ def cleaning_profile(fields: DataFrame) -> DataFrame:
     )
 
 
-def delivery_verdicts(late: DataFrame) -> DataFrame:
+def delivery_acceptance(late: DataFrame) -> DataFrame:
     """For each delivery, whether a strict load would accept it and which record would stop it."""
     bad_value = F.when(has_outcome(BAD_VALUE), F.col("value")).alias("bad_value")
-    records = judge_records(late).select("delivery_id", "record_id", bad_value).distinct()
+    records = classify_records(late).select("delivery_id", "record_id", bad_value).distinct()
     bad_record_id = F.when(F.isnotnull("bad_value"), F.col("record_id"))
     return records.groupBy("delivery_id").agg(
         F.count("*").alias("record_count"),

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.sources.scratch import materialize
+
 # Salting this many of the most frequent keys leaves no other key with much over 1% of the rows.
 HOT_KEY_COUNT = 100
 HOT_KEY_SAMPLE = 0.01
@@ -12,9 +14,18 @@ HOT_KEY_SAMPLE = 0.01
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     size = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return int(str(size)) <= _broadcast_limit(frame.sparkSession)
+
+
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """Store a lookup that seems too large to broadcast, so that its real size decides.
+
+    The planner's estimate knows nothing of the rows that filters and aggregates remove.
+    """
+    if fits_broadcast(lookup) or _broadcast_limit(lookup.sparkSession) < 0:
+        return lookup
+    return materialize(lookup, "lookup")
 
 
 def join_lookup(
@@ -49,3 +60,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         .join(lookup.withColumn("salt", every_salt), ["key_hash", "salt", *keys], how)
         .drop("key_hash", "salt")
     )
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtally.functions.labels import substance_label_full
 from airtally.functions.measures import split_tonnes
 from airtally.functions.predicates import is_filled, is_reportable, present
-from airtally.operators.joins import fits_broadcast, join_lookup
+from airtally.operators.joins import fits_broadcast, join_lookup, with_true_size
 from airtally.operators.selection import EVERYTHING, FILTERED_COLUMNS, Selection, report_rows
 from airtally.schemas import FACT_COLUMNS, PLACE_COLUMNS
 from airtally.star import Star
@@ -93,8 +93,9 @@ def _weighted_facts(
     """The view's `columns` and `MEASURES`. Facts are weighted rather than repeated."""
     places = _copies(_places(star, selection), "oktmo_code", columns)
     if not selection.regions and set(PLACE_COLUMNS).isdisjoint(columns):
+        # Without place columns, only the few territories with several rows change any sum.
         places = places.where(F.col("copies") > 1)
-    weights = {"oktmo_code": (places, _place_join(selection))}
+    weights = {"oktmo_code": (with_true_size(places), _place_join(selection))}
     if count_descriptions:
         weights["code"] = (_copies(star.indicators, "code", columns), "left")
 

@@ -40,7 +40,7 @@ def rejected_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 REJECTED_RECORDS_SQL = f"""
 WITH {CLEAN_RELEASE}
 SELECT record_no, outcome AS reason, section, code, substance, oktmo_code, year, value
-FROM judged
+FROM classified
 WHERE outcome <> 'clean'
 """
 
@@ -74,10 +74,10 @@ def cleaning_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CLEANING_PROFILE_SQL = f"""
 WITH {CLEAN_RELEASE}
-SELECT (SELECT count(*) FROM judged) AS raw_rows,
+SELECT (SELECT count(*) FROM classified) AS raw_rows,
        14 AS field_count,
-       (SELECT count(*) FROM judged WHERE outcome <> 'missing_required') AS complete_rows,
-       (SELECT count(*) FROM judged WHERE outcome = 'bad_value') AS bad_value_rows,
+       (SELECT count(*) FROM classified WHERE outcome <> 'missing_required') AS complete_rows,
+       (SELECT count(*) FROM classified WHERE outcome = 'bad_value') AS bad_value_rows,
        count(*) AS clean_rows,
        min(year) AS min_year,
        max(year) AS max_year,
@@ -88,7 +88,7 @@ FROM clean
 
 def strict_value_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether a strict load would accept each late delivery, and which record would stop it."""
-    return cleaning.delivery_verdicts(read_table(spark, sf_dir, "late_records"))
+    return cleaning.delivery_acceptance(read_table(spark, sf_dir, "late_records"))
 
 
 STRICT_VALUE_GATE_SQL = f"""
@@ -99,7 +99,7 @@ SELECT delivery_id,
        min(record_id) FILTER (outcome = 'bad_value') AS first_bad_record_id,
        arg_min(value, record_id) FILTER (outcome = 'bad_value') AS first_bad_value,
        bool_and(outcome <> 'bad_value') AS accepted
-FROM judged
+FROM classified
 GROUP BY delivery_id
 """
 

@@ -18,9 +18,9 @@ def rounded(amount: str, digits: int) -> str:
 
 
 def cleaned(table: str) -> str:
-    """`judged`, the raw records of a table with their outcome, and `clean`, the typed survivors."""
+    """`classified`, a table's raw records with their outcome, and `clean`, the typed survivors."""
     return f"""
-judged AS (
+classified AS (
     SELECT *,
            CASE WHEN section IS NULL OR code IS NULL OR substance IS NULL OR value IS NULL
                 THEN 'missing_required'
@@ -33,7 +33,7 @@ judged AS (
 clean AS (
     SELECT * EXCLUDE (amount, outcome)
              REPLACE (try_cast(trunc({number("year")}) AS INTEGER) AS year, amount AS value)
-    FROM judged
+    FROM classified
     WHERE outcome = 'clean'
 )"""
 

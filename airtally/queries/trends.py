@@ -144,7 +144,7 @@ def series_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 SERIES_OUTLIERS_SQL = f"""
 WITH {POSITIVE_FACTS},
-judged AS (
+yearly AS (
     SELECT section, code, substance, oktmo_code, year, sum(exact) AS total,
            median(sum(exact)::DECIMAL(30, 7)) OVER series AS usual,
            (count(*) OVER series)::INTEGER AS year_count
@@ -154,6 +154,6 @@ judged AS (
 )
 SELECT section, code, substance, oktmo_code, year, total::DOUBLE AS tonnes,
        usual::DOUBLE AS median_t, year_count, if(total > usual, 'high', 'low') AS direction
-FROM judged
+FROM yearly
 WHERE year_count >= 5 AND (total > 10 * usual OR 10 * total < usual)
 """

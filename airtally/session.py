@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A shuffled join need not sort the facts once the dimension's partitions prove this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One report job compiles more classes than the default of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building it.

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from airtally.functions.parsing import parse_year
-from airtally.operators.cleaning import BAD_VALUE, CLEAN, has_outcome, judge_records
+from airtally.operators.cleaning import BAD_VALUE, CLEAN, classify_records, has_outcome
 from airtally.schemas import EXPORT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RECORD_FIELDS
 from airtally.sources.exports import watch_exports
 from airtally.sources.filesystem import StoragePath
@@ -33,8 +33,8 @@ def start_file_ingest(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the clean facts of each new file in `inbox` to `target`."""
-    judged = judge_records(watch_exports(spark, inbox, files_per_batch))
-    rows = judged.where(has_outcome(CLEAN) | has_outcome(BAD_VALUE)).withColumns(
+    classified = classify_records(watch_exports(spark, inbox, files_per_batch))
+    rows = classified.where(has_outcome(CLEAN) | has_outcome(BAD_VALUE)).withColumns(
         {
             "record": F.when(has_outcome(BAD_VALUE), F.struct(*RECORD_FIELDS)),
             "year": parse_year(F.col("year")),

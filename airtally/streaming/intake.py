@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airtally.operators.cleaning import judge_records
+from airtally.operators.cleaning import classify_records
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import large_state, start
 from airtally.streaming.running_totals import RunningTotals
@@ -27,7 +27,7 @@ def start_daily_intake(
     A repeat may come at any time, so there is no watermark and the state keeps every id seen.
     """
     day_number = F.floor(F.unix_seconds("filed_at") / _SECONDS_PER_DAY).cast("int")
-    records = judge_records(late).withColumn("filed_on", F.date_from_unix_date(day_number))
+    records = classify_records(late).withColumn("filed_on", F.date_from_unix_date(day_number))
     first_arrivals = _never_seen_before(records.select("record_id", *_KEYS))
     counts = first_arrivals.select(*_KEYS, F.lit(1).cast("long").alias("record_count"))
 

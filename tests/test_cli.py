@@ -5,6 +5,7 @@ import json
 import pytest
 
 from airtally.cli import main
+from airtally.queries.directory import READY_MADE
 from airtally.schemas import LATE_SCHEMA, RELEASE_SCHEMA
 from airtally.sources.tables import table_path
 from airtally.streaming.ingest import ingested_facts
@@ -93,3 +94,8 @@ def test_expected_failures_end_with_a_message(spark, capsys, tmp_path):
     assert "unparseable" in capsys.readouterr().err
     assert main(["validate", str(tmp_path / "star")]) == 1
     assert "neither a warehouse" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_ready_made_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in READY_MADE if f"`{name}`" not in readme] == []

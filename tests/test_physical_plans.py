@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.operators.scopes import StarScope
 from airtally.operators.selection import Selection
 from airtally.queries import audits, inputs, releases, reports, selections, territories, trends
+from tests.builders import fact, write_source_folder
 
 ONE_SCAN_OF_THE_FACTS = [
     audits.orphan_keys,
@@ -86,6 +87,21 @@ def test_facts_are_added_up_before_a_shuffled_join(spark, small_folder, no_broad
     assert not matching(plan, "Broadcast")
 
 
+def test_a_large_dimension_is_still_broadcast_if_little_of_it_matters(
+    spark, setting, plan_of, tmp_path
+):
+    locations = [(f"{code:05d}", "Name", None, None) for code in range(20_000)]
+    folder = write_source_folder(
+        tmp_path,
+        stored_emissions=[fact()],
+        stored_locations=[*locations, ("01001", "New name", None, None)],
+    )
+    setting("spark.sql.autoBroadcastJoinThreshold", "10k")
+    totals = reports.annual_substance_totals(spark, folder)
+    assert matching(plan_of(totals), r"BroadcastHashJoin \[oktmo_code")
+    assert totals.first().tonnes == 2.0
+
+
 @pytest.mark.parametrize(
     "query",
     [
