@@ -18,6 +18,7 @@ from airtally.operators import reports
 from airtally.operators.catalogs import default_selection, substance_labels
 from airtally.operators.scopes import SUMMARY_KEYS, Scope, StarScope, SummaryScope
 from airtally.operators.selection import DISTRICT, REGION, SHAPE_FLAGS, Selection
+from airtally.operators.view import MEASURES
 from airtally.session import run_each
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Snapshot, Warehouse
@@ -62,9 +63,9 @@ def report_tables(labels: DataFrame) -> list[ReportTable]:
         ),
         ReportTable("stats_by_code", partial(_statistics, key="code"), codes, needs_rows=True),
         ReportTable("region_totals", reports.region_totals, regions),
-        ReportTable("detail_by_region", partial(reports.detail_table, level=REGION), regions),
+        ReportTable("detail_by_region", partial(_detail, level=REGION), regions),
         ReportTable("top_districts", reports.top_districts, districts),
-        ReportTable("detail_by_district", partial(reports.detail_table, level=DISTRICT), districts),
+        ReportTable("detail_by_district", partial(_detail, level=DISTRICT), districts),
         ReportTable(
             "top_regions_by_substance", reports.top_regions_by_substance, regions | one_year
         ),
@@ -136,18 +137,21 @@ def write_reports(
     cells = (source or StarScope(star)).per_selection(selections).sums(*SHAPE_FLAGS, *SUMMARY_KEYS)
     scope = SummaryScope(materialize(cells, "cells"), "selection_id")
     shapes = scope.summary.select("selection_id", *SHAPE_FLAGS).distinct()
-    wanted = shapes.groupBy(*SHAPE_FLAGS).count().collect()
-    all_tables = report_tables(substance_labels(star.substances))
-    tables = [table for table in all_tables if any(table.suits(shape) for shape in wanted)]
     status = selections.select("selection_id").join(shapes, "selection_id", "left")
-    builders = {t.name: partial(t.build, scope.where(t.is_called_for())) for t in tables}
-    builders[STATUS_TABLE] = lambda: status.withColumn("matched", F.isnotnull("by_region"))
+    all_tables = report_tables(substance_labels(star.substances))
+
     with output.revise() as revision:
         revision.drop(*(table.name for table in all_tables))
-        run_each(output.spark, lambda name: revision.write(name, builders[name]()), builders)
+        revision.write(STATUS_TABLE, status.withColumn("matched", F.isnotnull("by_region")))
+        kinds = revision.read(STATUS_TABLE).groupBy("matched", *SHAPE_FLAGS).count().collect()
+        tables = [t for t in all_tables if any(kind.matched and t.suits(kind) for kind in kinds)]
+
+        def write(table: ReportTable) -> None:
+            revision.write(table.name, table.build(scope.where(table.is_called_for())))
+
+        run_each(output.spark, write, tables)
 
-    unmatched = selections.count() - sum(shape["count"] for shape in wanted)
-    if unmatched:
+    if unmatched := sum(kind["count"] for kind in kinds if not kind.matched):
         log.warning("%d selection(s) match no data; see the table %s", unmatched, STATUS_TABLE)
     return ReportRun(output.snapshot(), tables, scope)
 
@@ -166,7 +170,18 @@ def write_default_report(star: Star, output: Warehouse) -> tuple[Selection, Repo
     return selection, write_report(first_section, selection, output)
 
 
+class _DetailCells(SummaryScope):
+    """A report's cells are the rows of its detail table already, and need no adding up for it."""
+
+    def sums(self, *keys: str) -> DataFrame:
+        return self.summary.select(self.by, *keys, *MEASURES)
+
+
+def _detail(scope: SummaryScope, level: str) -> DataFrame:
+    return reports.detail_table(_DetailCells(scope.summary, scope.by), level)
+
+
 def _statistics(scope: SummaryScope, key: str) -> DataFrame:
-    by_region = F.col("by_region")
-    scopes = {REGION: scope.where(by_region), DISTRICT: scope.where(~by_region)}
+    cells, by_region = _DetailCells(scope.summary, scope.by), F.col("by_region")
+    scopes = {REGION: cells.where(by_region), DISTRICT: cells.where(~by_region)}
     return reports.detail_statistics(scopes, key)

@@ -42,7 +42,7 @@ def reload_recent_years(warehouse: Warehouse, release: Release, since: int | Non
 def merge_facts(revision: Revision, late: DataFrame) -> list[int]:
     """Let the latest clean filing of each key replace its stored facts, or be inserted."""
     winners = materialize(latest_filings(usable_filings(late)), "winners")
-    touched = revision.base.read(FACTS).where(F.col("year").isin(years_of(winners)))
+    touched = revision.read(FACTS).where(F.col("year").isin(years_of(winners)))
     return replace_fact_years(revision, apply_filings(touched, winners))
 
 
@@ -59,7 +59,7 @@ def replace_years(revision: Revision, raw: DataFrame) -> list[int]:
 
 def extend_dimensions(revision: Revision, census: Census) -> None:
     """Add the descriptions, places and substances that are new. Existing rows never change."""
-    indicators, substances, locations = map(revision.base.read, (INDICATORS, SUBSTANCES, LOCATIONS))
+    indicators, substances, locations = map(revision.read, (INDICATORS, SUBSTANCES, LOCATIONS))
     extended = {
         INDICATORS: indicators.union(census.indicators().subtract(indicators)),
         SUBSTANCES: substances.union(census.substances().join(substances, "substance", "anti")),

@@ -108,6 +108,10 @@ class Revision:
         self.tables = dict(base.tables)
         self.notes = dict(base.notes)
 
+    def read(self, name: str) -> DataFrame:
+        """Read a table as this revision has it so far."""
+        return replace(self.base, tables=self.tables).read(name)
+
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Make existing Parquet data a table without copying it. Its files are only ever read."""
         location = StoragePath(self.base.spark, path)

@@ -48,6 +48,6 @@ def _upsert(target: Warehouse, filings: DataFrame, _batch_id: int) -> None:
     if fits_broadcast(recent):
         return
     with target.revise() as revision:
-        touched = revision.base.read(SETTLED).where(F.col("year").isin(years_of(recent)))
+        touched = revision.read(SETTLED).where(F.col("year").isin(years_of(recent)))
         replace_fact_years(revision, latest_filings(touched.unionByName(recent)), SETTLED)
         revision.empty(RECENT, recent.schema)

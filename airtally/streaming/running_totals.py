@@ -25,7 +25,7 @@ class RunningTotals:
             batch.write.format("noop").mode("append").save()
             return
         with self.target.revise() as revision:
-            rows = revision.base.read(self.name).unionByName(batch)
+            rows = revision.read(self.name).unionByName(batch)
             revision.write(self.name, sum_by(rows, self.keys))
             revision.notes[last_batch] = batch_id
 
