@@ -27,7 +27,7 @@ def split_tonnes(value: Column) -> tuple[Column, Column]:
     grams, have room for nine trillion rows per group.
     """
     whole = value.cast("long")
-    rest = value * GRAMS_PER_TONNE - whole * GRAMS_PER_TONNE
+    rest = (value - whole) * GRAMS_PER_TONNE
     return whole, (rest + F.signum(value) * 0.5).cast("long")
 
 

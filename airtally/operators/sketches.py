@@ -26,12 +26,15 @@ def approx_territory_counts(facts: DataFrame, relative_error: float = COUNT_ERRO
 def approx_value_quantiles(facts: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimate the `QUANTILES` of single measurements. A rank is off by at most n / `accuracy`."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), accuracy)
+    group = ["section", "substance"]
+    # Spark sorts the input of this aggregate, which goes faster behind a hash (see `window_by`).
     return (
         reportable(facts)
-        .groupBy("section", "substance")
+        .groupBy(F.xxhash64(*group).alias("key_hash"), *group)
         .agg(
             F.count("*").alias("row_count"),
             *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
             F.max("value").alias("max_t"),
         )
+        .drop("key_hash")
     )

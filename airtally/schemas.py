@@ -47,7 +47,6 @@ def text_schema(*names: str, **types: DataType) -> StructType:
     return StructType([StructField(name, types.get(name, StringType())) for name in names])
 
 
-EXPORT_SCHEMA = text_schema(*RECORD_FIELDS)
 LINE_SCHEMA = text_schema("line_no", "file_name", "line_text", line_no=LongType())
 RELEASE_SCHEMA = text_schema("record_no", *RECORD_FIELDS, record_no=LongType())
 LATE_SCHEMA = text_schema(

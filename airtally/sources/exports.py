@@ -92,9 +92,9 @@ def read_exports(spark: SparkSession, path: str, form: ExportFormat = STANDARD_F
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int, form: ExportFormat = STANDARD_FORMAT
 ) -> DataFrame:
-    """Stream the records of files as they arrive in a folder, by the rules of `read_exports`."""
+    """Stream the `file_name` and fields of arriving records, by the rules of `read_exports`."""
     reader = spark.readStream.options(**arrival_options(files_per_batch))
-    return form.read(reader, folder).select(*_fields())
+    return form.read(reader, folder).select(_file_name(), *_fields())
 
 
 def arrival_options(files_per_batch: int) -> dict:
@@ -150,11 +150,15 @@ def _fields() -> list[Column]:
     return [F.when(~F.col(name).isin(tokens), F.col(name)).alias(name) for name in RECORD_FIELDS]
 
 
-def _file_order() -> list[Column]:
+def _file_name() -> Column:
     uri = F.col("_metadata.file_path")
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_name")
+
+
+def _file_order() -> list[Column]:
     return [
-        F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_name"),
+        _file_name(),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
     ]

@@ -7,21 +7,20 @@ once, and the sink's log commits both kinds of row in a single step.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from airtally.functions.parsing import parse_year
 from airtally.operators.cleaning import BAD_VALUE, CLEAN, classify_records, has_outcome
-from airtally.schemas import EXPORT_SCHEMA, FACT_COLUMNS, FACT_SCHEMA, RECORD_FIELDS
-from airtally.sources.exports import watch_exports
+from airtally.schemas import FACT_COLUMNS, FACT_SCHEMA, RECORD_FIELDS, text_schema
+from airtally.sources.exports import STANDARD_FORMAT, ExportFormat, watch_exports
 from airtally.sources.filesystem import StoragePath
 from airtally.sources.tables import empty_table
 from airtally.streaming.runner import FILES_PER_BATCH, start
 
 TABLE = "ingested"
 
-_STORED_SCHEMA = StructType(
-    [*FACT_SCHEMA, StructField("record", EXPORT_SCHEMA), StructField("outcome", StringType())]
-)
+_RECORD = text_schema("file_name", *RECORD_FIELDS)
+_STORED_SCHEMA = StructType([*FACT_SCHEMA, *text_schema("record", "outcome", record=_RECORD)])
 
 
 def start_file_ingest(
@@ -29,14 +28,15 @@ def start_file_ingest(
     inbox: str,
     target: str,
     *,
+    form: ExportFormat = STANDARD_FORMAT,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append the clean facts of each new file in `inbox` to `target`."""
-    classified = classify_records(watch_exports(spark, inbox, files_per_batch))
+    classified = classify_records(watch_exports(spark, inbox, files_per_batch, form))
     rows = classified.where(has_outcome(CLEAN) | has_outcome(BAD_VALUE)).withColumns(
         {
-            "record": F.when(has_outcome(BAD_VALUE), F.struct(*RECORD_FIELDS)),
+            "record": F.when(has_outcome(BAD_VALUE), F.struct(*_RECORD.names)),
             "year": parse_year(F.col("year")),
             "value": F.col("amount"),
         }
@@ -56,7 +56,7 @@ def ingested_facts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, target: str) -> DataFrame:
-    """The fourteen raw fields of each record whose value was no number."""
+    """The file and the fourteen raw fields of each record whose value was no number."""
     return _stored(spark, target, BAD_VALUE).select("record.*")
 
 

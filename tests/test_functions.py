@@ -72,8 +72,8 @@ def test_exact_sums_equal_integer_arithmetic(spark, grams):
 
 
 def test_exact_sums_outgrow_a_64_bit_count_of_grams(spark):
-    total = evaluate(spark, measures.exact_sum, [4e15, 4e15, 0.000001], "double")
-    assert total == [Decimal("8000000000000000.000001")]
+    total = evaluate(spark, measures.exact_sum, [4e15, 4e15 + 0.5, 0.000001], "double")
+    assert total == [Decimal("8000000000000000.500001")]
 
 
 def test_a_value_too_large_to_sum_exactly_fails_rather_than_vanishes(spark):

@@ -45,7 +45,8 @@ def test_each_file_is_ingested_once_and_junk_is_quarantined(spark, inbox, tmp_pa
     forget_last_commit(tmp_path)
     write_export(inbox / "c.csv", line(value="3"))
     assert run() == [1.0, 1.0, 2.5, 3.0]
-    assert rows_of(ingest.quarantined_records(spark, target)) == [(*line(value="12d").split(";"),)]
+    ((file_name, *fields),) = rows_of(ingest.quarantined_records(spark, target))
+    assert file_name.endswith("/a.csv") and fields == line(value="12d").split(";")
 
 
 def test_region_totals_stay_current_and_a_replayed_batch_counts_once(
