@@ -1,5 +1,7 @@
 """Small file operations on whatever storage Spark is configured for: local, HDFS or cloud."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,14 +38,18 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_with_text(self, text: str, draft_name: str) -> None:
-        """Create a new file that appears complete or not at all, by renaming a sibling draft."""
-        draft = StoragePath(self._spark, f"{self._path.getParent().toString()}/{draft_name}")
-        stream = self._files.create(draft._path, False)
+    def create(self, content: bytes) -> None:
+        """Write a small file, which must be new."""
+        stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
+
+    def create_with_text(self, text: str, draft_name: str) -> None:
+        """Create a new file that appears complete or not at all, by renaming a sibling draft."""
+        draft = StoragePath(self._spark, f"{self._path.getParent().toString()}/{draft_name}")
+        draft.create(text.encode())
         draft.rename_to(self)
 
     def rename_to(self, target: "StoragePath") -> None:
@@ -51,10 +57,17 @@ class StoragePath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(str(target))
 
-    def new_temporary_folder(self, name: str) -> "StoragePath":
-        """Make a new subfolder, which is removed again when the application ends."""
-        folder = self / name
-        if folder.exists() or not self._files.mkdirs(folder._path):
-            raise FileExistsError(str(folder))
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(StoragePath):
+    """A folder that is made new here, and removed on request or when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        if self.exists() or not self._files.mkdirs(self._path):
+            raise FileExistsError(str(self))
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that was stored in it."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -2,14 +2,16 @@
 
 import re
 import tempfile
-import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.sources.filesystem import StoragePath
+from airtally.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The checkpoint folder of the session. Only a local session may go without naming one."""
@@ -25,8 +27,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a fresh shared folder that lasts until the application ends."""
-    root = StoragePath(spark, shared_root(spark))
-    return str(root.new_temporary_folder(f"airtally-{purpose}-{uuid.uuid4().hex}"))
+    return str(_new_folder(spark, purpose))
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -34,6 +35,19 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
     The copy has no lineage, outlives any executor, and has a size that the planner knows.
     """
-    path = f"{scratch_folder(frame.sparkSession, purpose)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    folder = _new_folder(frame.sparkSession, purpose)
+    frame.write.parquet(f"{folder}/rows")
+    stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the copies made by `materialize` that nothing will read again; ignore other frames."""
+    for frame in frames:
+        if folder := _folders.pop(frame, None):
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, shared_root(spark), f"airtally-{purpose}")
