@@ -20,9 +20,9 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every `node` of the edges (`a`, `b`) a `component` that just the connected nodes share.
 
-    Each round cuts the edges into pieces of about `edges_per_task` and solves every piece in its
+    Each pass cuts the edges into pieces of about `edges_per_task` and solves every piece in its
     task. A node then merges into the lowest-ranked node that any piece connects it with, and the
-    edges between the merged nodes go to the next round. Ranks are drawn anew in each round, so
+    edges between the merged nodes go to the next pass. Ranks are drawn anew in each pass, so
     even a chain shrinks by a constant factor, and a hub's edges are spread like any others.
     """
     merges = []

@@ -29,7 +29,7 @@ from airtally.llm.sampling import is_drawn
 PRIOR_WEIGHTS = {
     "constant": -1.0,
     "length": 0.8,
-    "link_share": -7.0,
+    "link_share": -8.0,
     "ends_sentence": 0.5,
     "paragraph": 0.5,
     "headline": 2.5,
@@ -43,7 +43,7 @@ ADJACENT, SIBLINGS = 1.5, 1.0
 
 FIT_PAGES = 2000
 FIT_BLOCKS = 100_000
-_PENALTY_PER_BLOCK = 0.1
+_PENALTY = 0.5
 _CAPACITY_UNITS = 100
 _LONGEST_NOTICE = 300
 _NOTICE = re.compile(
@@ -80,15 +80,14 @@ def fit_block_classifier(
     labelled block the result is `PRIOR_WEIGHTS`.
     """
     drawn = pages.where(is_drawn(pages, sample_pages, "html")).select(plain_text("html"))
-    labelled = map_slices(drawn.distinct(), _labelled_blocks, "shape array<double>, content double")
+    labelled = map_slices(drawn.distinct(), _labelled_blocks, "shape array<double>, content int")
     sample = labelled.orderBy(F.xxhash64("shape"), "content").limit(max_blocks).toArrow()
     shapes = sample["shape"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_WEIGHTS))
-    weights = fit_logistic(
-        SparseRows.of(shapes),
-        sample["content"].to_numpy(),
-        np.array(list(PRIOR_WEIGHTS.values())),
-        _PENALTY_PER_BLOCK * len(shapes),
-    )
+    content = sample["content"].to_numpy()
+    # How much of each class authors happen to mark says nothing, so the two weigh the same.
+    shares = 1 / np.bincount(content)[content]
+    prior = np.array(list(PRIOR_WEIGHTS.values()))
+    weights = fit_logistic(SparseRows.of(shapes), content, prior, _PENALTY, shares)
     return dict(zip(PRIOR_WEIGHTS, weights.tolist()))
 
 
@@ -110,7 +109,7 @@ def _labelled_blocks(rows: pa.RecordBatch) -> Columns:
     labelled = [(shape, markup) for shape, markup in evidence if markup in (IN_CONTENT, IN_FURNITURE)]
     return {
         "shape": [shape for shape, _ in labelled],
-        "content": [float(markup == IN_CONTENT) for _, markup in labelled],
+        "content": [int(markup == IN_CONTENT) for _, markup in labelled],
     }
 
 

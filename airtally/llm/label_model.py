@@ -11,7 +11,10 @@ import numpy as np
 
 from airtally.llm.logistic import sigmoid
 
-_ROUNDS = 50
+_ITERATIONS = 100
+# A dependency must explain this many nats per row at first, and less with every iteration. Weak ones
+# thus cannot stand in for the class while that is still being found.
+_FIRST_PRICE, _PRICE_DECAY = 0.05, 0.9
 # Without evidence, a voter is taken to fire on so many negatives and positives. The belief has the
 # weight of _PRIOR_ROWS rows.
 _PRIOR_RATES = np.array([0.01, 0.3])
@@ -54,14 +57,15 @@ def fit_label_model(
     boost = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
     weights = counts * np.where(known, boost, 1)
     belief = np.where(votes[:, trusted].any(axis=1), 0.9, 0.001)
-    for _ in range(_ROUNDS):
+    for number in range(_ITERATIONS):
         belief = np.where(known, labels, belief)
-        model = _most_likely(votes, np.stack([1 - belief, belief]) * weights)
+        price = np.log1p(weights.sum()) + weights.sum() * _FIRST_PRICE * _PRICE_DECAY**number
+        model = _most_likely(votes, np.stack([1 - belief, belief]) * weights, price)
         belief = model.posterior(votes)
     return model
 
 
-def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
+def _most_likely(votes: np.ndarray, mass: np.ndarray, price: float) -> LabelModel:
     """The best model if `mass[y, i]` rows of class `y` have pattern `i`."""
     fired, totals = votes.astype(float), mass.sum(axis=1)
     information = covariance = 0
@@ -73,7 +77,7 @@ def _most_likely(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
         information += total * (joint * np.log(joint / apart)).sum(axis=0)
         covariance += total * (both - a * b)
 
-    parents = _strongest_forest(information, np.log1p(totals.sum()))
+    parents = _strongest_forest(information, price)
     follows = _parent_votes(votes, parents)
     rates = [
         (mass @ (votes & case) + _PRIOR_ROWS * _PRIOR_RATES[:, None]) / (mass @ case + _PRIOR_ROWS)

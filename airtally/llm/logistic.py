@@ -32,7 +32,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    features: SparseRows, targets: np.ndarray, prior: np.ndarray, penalty: float | np.ndarray
+    features: SparseRows,
+    targets: np.ndarray,
+    prior: np.ndarray,
+    penalty: float,
+    row_weights: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """Minimise the summed cross entropy plus `penalty / 2` times the squared distance to `prior`.
 
@@ -42,9 +46,9 @@ def fit_logistic(
     weights = prior.astype(float)
     steps, previous = np.full(len(prior), 0.1), np.zeros(len(prior))
     for _ in range(_STEPS):
-        errors = sigmoid(features.times(weights)) - targets
-        loss_slope = np.bincount(features.columns, features.values * errors[features.rows], len(prior))
-        direction = np.sign(loss_slope + penalty * (weights - prior))
+        errors = row_weights * (sigmoid(features.times(weights)) - targets)
+        slope = np.bincount(features.columns, features.values * errors[features.rows], len(prior))
+        direction = np.sign(slope + penalty * (weights - prior))
         agreement = direction * previous
         steps = np.minimum(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1), 1)
         previous = np.where(agreement < 0, 0, direction)
