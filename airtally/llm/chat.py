@@ -36,7 +36,10 @@ def expand_replies(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", "turn", role, text).withColumns(
-        {"head": F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), "body": escape("text")}
+        {
+            "head": F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")),
+            "body": escape("text"),
+        }
     )
     tail = f"{TURN_END}\n"
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
@@ -96,7 +99,9 @@ def parse_turns(formatted: Column | str) -> Column:
     def parse(written: Column) -> Column:
         head = F.substring_index(written, "\n", 1)
         role = F.url_decode(F.substr(head, F.lit(len(TURN_START) + 1)))
-        return F.struct(role.alias("role"), unescape(F.substr(written, F.length(head) + 2)).alias("text"))
+        return F.struct(
+            role.alias("role"), unescape(F.substr(written, F.length(head) + 2)).alias("text")
+        )
 
     return F.transform(F.array_remove(F.split(formatted, rf"{re.escape(TURN_END)}\n"), ""), parse)
 

@@ -87,7 +87,9 @@ class _SpacedWords:
     """Texts in one buffer, each word between single spaces and each text on a line of its own."""
 
     def __init__(self, texts: Iterable[bytes | None]):
-        lines = [b" ".join([b"", *(text or b"").translate(_FOLDED).split(), b"\n"]) for text in texts]
+        lines = [
+            b" ".join([b"", *(text or b"").translate(_FOLDED).split(), b"\n"]) for text in texts
+        ]
         self.buffer = b"".join([*lines, PADDING])
         self.spaces = np.flatnonzero(np.frombuffer(self.buffer, np.uint8) == ord(" "))
         line_starts = bounds_of(np.array([len(line) for line in lines], np.int64))

@@ -62,6 +62,7 @@ class Element:
     """An element, which holds the blocks from `first` up to `end`."""
 
     tag: str
+    attributes: str
     role: str | None
     parent: "Element | None"
     depth: int
@@ -77,6 +78,11 @@ class Block(NamedTuple):
     element: Element
     distance: int
 
+    @property
+    def prose(self) -> float:
+        """The number of characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class Page:
     """The `blocks` of a page in order, and its `marked` elements, which have a role."""
@@ -84,7 +90,7 @@ class Page:
     def __init__(self, source: str):
         self.blocks: list[Block] = []
         self.marked: list[Element] = []
-        self._top = Element("", None, None, 0, 0)
+        self._top = Element("", "", None, None, 0, 0)
         self._open: Counter[str | None] = Counter()
         self._parts: list[str] = []
         self._link_chars = self._lowest = self._hidden = 0
@@ -106,6 +112,7 @@ class Page:
         self._end_block()
         while self._top.parent:
             self._close_top()
+        self._top.end = len(self.blocks)
 
     def _add_text(self, text: str) -> None:
         if text and not self._hidden:
@@ -130,7 +137,8 @@ class Page:
             while tag != "br" and self._top.tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._close_top()
         if not is_empty:
-            self._top = Element(tag, role, self._top, self._top.depth + 1, len(self.blocks))
+            depth = self._top.depth + 1
+            self._top = Element(tag, attributes, role, self._top, depth, len(self.blocks))
             self._open[tag] += 1
             self._hidden += role == HIDDEN
 
@@ -161,7 +169,9 @@ class Page:
         if text := " ".join("".join(self._parts).split()):
             before = self.blocks[-1].element.depth if self.blocks else 0
             distance = before + self._top.depth - 2 * self._lowest
-            self.blocks.append(Block(text, min(self._link_chars / len(text), 1), self._top, distance))
+            self.blocks.append(
+                Block(text, min(self._link_chars / len(text), 1), self._top, distance)
+            )
             self._lowest = self._top.depth
         self._parts, self._link_chars = [], 0
 
@@ -172,7 +182,7 @@ def _role(tag: str, attributes: str) -> str | None:
     if tag in _UNSEEN or "hidden" in values or values.get("aria-hidden") == "true" or styled_away:
         return HIDDEN
     # The id of a heading repeats its wording, and the classes of the body describe the whole page.
-    sources = ("class", "role", "itemprop") if tag in _HEADINGS else ("class", "id", "role", "itemprop")
+    sources = ["class", "role", "itemprop"] + ([] if tag in _HEADINGS else ["id"])
     names = " ".join(values[source] for source in sources if source in values)
     return None if tag in ("html", "body") else _named_role(tag, names)
 

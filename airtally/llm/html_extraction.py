@@ -7,10 +7,9 @@ So a two-word line amid an article stays, and a wordy teaser amid links goes.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import accumulate, compress
+from itertools import compress
 from operator import mul
 
 import numpy as np
@@ -19,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.documents import plain_text
-from airtally.llm.html_blocks import CONTENT, FURNITURE, Block, Element, Page
+from airtally.llm.html_blocks import Page
+from airtally.llm.html_regions import Regions
 from airtally.llm.logistic import SparseRows, fit_logistic
 from airtally.llm.min_cut import source_side
 from airtally.llm.runtime import Columns, map_slices, row_function
@@ -27,18 +27,19 @@ from airtally.llm.sampling import is_drawn
 
 # What is believed about a block's shape before any fitting, as log odds per feature.
 PRIOR_WEIGHTS = {
-    "constant": -1.0,
+    "constant": -2.0,
     "length": 0.8,
     "link_share": -8.0,
     "ends_sentence": 0.5,
     "paragraph": 0.5,
     "headline": 2.5,
     "sounds_like_notice": -2.5,
-    "in_densest_element": 3.0,
+    "is_label": -12.0,
+    "in_densest_element": 4.0,
 }
 # The log odds that the author's own markup adds.
-IN_CONTENT, BESIDE_CONTENT, IN_FURNITURE = 3.5, -4.0, -20.0
-# The cost of labelling apart two blocks in a row, and two that have the same parent.
+IN_ARTICLE, NEAR_ARTICLE, OFF_ARTICLE, IN_FURNITURE = 3.5, -0.5, -4.0, -20.0
+# The cost of labelling apart two blocks in a row, and two of one parent, furniture aside.
 ADJACENT, SIBLINGS = 1.5, 1.0
 
 FIT_PAGES = 2000
@@ -51,6 +52,9 @@ _NOTICE = re.compile(
     r"|newsletter|sign (?:in|up)|log ?in|advertisement|sponsored|read more|share (?:this|on)"
     r"|leave a (?:comment|reply)|posted by|powered by|enable javascript"
 )
+_LABEL = re.compile(
+    r"advertisement|sponsored(?: content| links?)?|(?:read more|share this)\b.{0,20}"
+)
 
 
 def with_main_text(
@@ -95,92 +99,60 @@ def _extract(rows: pa.RecordBatch, weights: list[float]) -> Columns:
     texts = []
     for source in rows["html"].to_pylist():
         page = Page(source)
+        regions = Regions(page)
         gains = [
             round(_CAPACITY_UNITS * (markup + sum(map(mul, shape, weights))))
-            for shape, markup in _evidence(page)
+            for shape, markup in _evidence(page, regions)
         ]
-        content = source_side(gains, _smoothness_edges(page.blocks))
+        content = source_side(gains, _smoothness_edges(page, regions))
         texts.append("\n".join(block.text for block in compress(page.blocks, content)))
     return {"text": texts}
 
 
 def _labelled_blocks(rows: pa.RecordBatch) -> Columns:
-    evidence = (each for source in rows["html"].to_pylist() for each in _evidence(Page(source)))
-    labelled = [(shape, markup) for shape, markup in evidence if markup in (IN_CONTENT, IN_FURNITURE)]
-    return {
-        "shape": [shape for shape, _ in labelled],
-        "content": [int(markup == IN_CONTENT) for _, markup in labelled],
-    }
+    shapes, content = [], []
+    for page in map(Page, rows["html"].to_pylist()):
+        for shape, markup in _evidence(page, Regions(page)):
+            if markup in (IN_ARTICLE, IN_FURNITURE):
+                shapes.append(shape)
+                content.append(int(markup == IN_ARTICLE))
+    return {"shape": shapes, "content": content}
 
 
-def _evidence(page: Page) -> Iterator[tuple[tuple[float, ...], float]]:
+def _evidence(page: Page, regions: Regions) -> Iterator[tuple[list[float], float]]:
     """Each block's features, in the order of `PRIOR_WEIGHTS`, and the log odds from its markup."""
-    markup = _markup_odds(page)
-    prose = Counter()
-    for block, odds in zip(page.blocks, markup):
-        if odds >= 0:
-            prose[_holder(block)] += len(block.text) * (1 - block.link_share)
-    densest = max(prose, key=prose.get, default=None)
-    for number, (block, odds) in enumerate(zip(page.blocks, markup)):
+    has_article = any(a and not b for a, b in zip(regions.in_article, regions.in_furniture))
+    for number, block in enumerate(page.blocks):
         text, tag = block.text, block.element.tag
+        short = text.lower() if len(text) <= _LONGEST_NOTICE else ""
         shape = (
-            math.log(min(len(text), 600) / 100),
+            1,
+            math.log(min(max(len(text), 10), 600) / 100),
             block.link_share,
-            float(text[-1] in ".!?…。”\""),
-            float(tag in ("p", "blockquote", "pre")),
-            float(tag == "h1"),
-            float(len(text) <= _LONGEST_NOTICE and bool(_NOTICE.search(text.lower()))),
-            float(densest is not None and densest.first <= number < (densest.end or math.inf)),
+            text[-1] in '.!?…。”"',
+            tag in ("p", "blockquote", "pre"),
+            tag == "h1",
+            bool(_NOTICE.search(short)),
+            bool(_LABEL.fullmatch(short)),
+            regions.in_densest[number] > 0,
         )
-        yield (1.0, *shape), odds
-
-
-def _markup_odds(page: Page) -> list[float]:
-    blocks = page.blocks
-    prose = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
-    headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
-    in_content = _covered(len(blocks), (each for each in page.marked if each.role == CONTENT))
-
-    def is_furniture(element: Element) -> bool:
-        """A wrapper of the headline and most of the prose is not, nor is an article's own header."""
-        has_headline = headlines[element.end] > headlines[element.first]
-        share = (prose[element.end] - prose[element.first]) / (prose[-1] or 1)
-        is_wrapper = element.tag in ("div", "form", "section") and has_headline and share > 0.6
-        if element.role == CONTENT or is_wrapper or (element.tag == "form" and share > 0.95):
-            return False
-        return element.role == FURNITURE or not (in_content[element.first] and has_headline)
-
-    in_furniture = _covered(len(blocks), filter(is_furniture, page.marked))
-    has_content = any(inside and not aside for inside, aside in zip(in_content, in_furniture))
-    return [
-        IN_FURNITURE if aside else IN_CONTENT if inside else BESIDE_CONTENT * has_content
-        for inside, aside in zip(in_content, in_furniture)
-    ]
-
-
-def _covered(blocks: int, elements: Iterable[Element]) -> list[int]:
-    """How many of the elements hold each block."""
-    changes = [0] * (blocks + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return list(accumulate(changes[:-1]))
-
-
-def _holder(block: Block) -> Element:
-    """The element of which a block is one part among several, usually its own element's parent."""
-    element = block.element
-    is_leaf = element.end - element.first == 1 or element.tag == "p"
-    return element.parent if is_leaf and element.parent else element
-
-
-def _smoothness_edges(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    last_child = {}
-    for number, block in enumerate(blocks):
+        if regions.in_furniture[number]:
+            markup = IN_FURNITURE
+        elif regions.in_article[number]:
+            markup = IN_ARTICLE
+        else:
+            markup = NEAR_ARTICLE if regions.in_content[number] else OFF_ARTICLE * has_article
+        yield list(map(float, shape)), markup
+
+
+def _smoothness_edges(page: Page, regions: Regions) -> Iterator[tuple[int, int, int]]:
+    last_part = {}
+    for number, (block, holder) in enumerate(zip(page.blocks, regions.holders)):
         if number:
             closeness = 1 / max(block.distance - 1, 1)
             yield number - 1, number, round(_CAPACITY_UNITS * ADJACENT * closeness)
-        holder = _holder(block)
-        if holder in last_child:
-            yield last_child[holder], number, round(_CAPACITY_UNITS * SIBLINGS)
-        last_child[holder] = number
+        if regions.in_furniture[number]:
+            continue
+        if holder in last_part:
+            yield last_part[holder], number, round(_CAPACITY_UNITS * SIBLINGS)
+        last_part[holder] = number

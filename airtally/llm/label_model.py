@@ -1,8 +1,9 @@
 """A generative model of how fallible, correlated voters vote on a class that is not seen.
 
-Given the class, each vote depends on at most one other. The dependencies form the tree with the most
-conditional mutual information (Chow and Liu, 1968), so voters that echo each other count as little
-more than one. Expectation maximisation fits the tree and the rates to counts of vote patterns.
+Given the class, each vote depends on at most one other. The dependencies form the tree with the
+most conditional mutual information (Chow and Liu, 1968), so voters that echo each other count as
+little more than one. Expectation maximisation fits the tree and the rates to counts of vote
+patterns.
 """
 
 from dataclasses import dataclass
@@ -12,8 +13,8 @@ import numpy as np
 from airtally.llm.logistic import sigmoid
 
 _ITERATIONS = 100
-# A dependency must explain this many nats per row at first, and less with every iteration. Weak ones
-# thus cannot stand in for the class while that is still being found.
+# A dependency must explain this many nats per row at first, and less with every iteration. Weak
+# ones thus cannot stand in for the class while that is still being found.
 _FIRST_PRICE, _PRICE_DECAY = 0.05, 0.9
 # Without evidence, a voter is taken to fire on so many negatives and positives. The belief has the
 # weight of _PRIOR_ROWS rows.
@@ -41,7 +42,9 @@ class LabelModel:
         parent_votes = _parent_votes(votes, self.parents).astype(int)
         rates = self.rates[:, np.arange(len(self.parents)), parent_votes]
         negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(positive - negative + np.log(self.positive_share / (1 - self.positive_share)))
+        return sigmoid(
+            positive - negative + np.log(self.positive_share / (1 - self.positive_share))
+        )
 
 
 def fit_label_model(

@@ -14,8 +14,10 @@ NAMES = {
     "BSL-1.0": "Boost Software License, Version 1.0",
     "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
     "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International License",
-    "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"
+    " International License",
+    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"
+    " International License",
     "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International License",
     "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
     "CC0-1.0": "Creative Commons CC0 1.0 Universal Public Domain Dedication",
@@ -88,8 +90,8 @@ TEXTS = {
     " Software is furnished to do so, subject to the following conditions: The above copyright"
     " notice and this permission notice shall be included in all copies or substantial portions of"
     ' the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
-    " If a copy of the MPL was not distributed with this file, You can obtain one at"
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License,"
+    " v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at"
     " https://mozilla.org/MPL/2.0/.",
     "Unlicense": "This is free and unencumbered software released into the public domain. Anyone is"
     " free to copy, modify, publish, use, compile, sell, or distribute this software, either in"

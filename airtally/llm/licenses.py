@@ -1,4 +1,4 @@
-"""Licence scans in Spark's own expressions: TF-IDF cosine to templates, then inheritance by path."""
+"""Licence scans in plain Spark: TF-IDF cosine to templates, then inheritance by path."""
 
 from functools import reduce
 from operator import or_
@@ -15,7 +15,9 @@ UNRECOGNISED = "NOASSERTION"
 
 _CLEAR_SIMILARITY = 0.65
 # A passage is compared with the templates if it has one of these.
-_CUES = ("licen", "copyright", "rights reserved", "public domain", "released under", "cc by", "cc-by")
+_CUES = (
+    "licen", "copyright", "rights reserved", "public domain", "released under", "cc by", "cc-by"
+)
 _LICENSE_FILE = r"(?i)(^|/)(unlicense|licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 _DELIMITED_COMMENT = r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z)'
 _UNCOMMENTED_LINE = r"(?md)^(?![ \t]*+(?:#|//|--|;|%)).*+\n?"
@@ -32,7 +34,8 @@ def scan_licenses(
     passages compared are a licence file as a whole and by paragraph, and in any file each comment
     and each sentence that mentions rights, wherever in the text it stands. A passage states the
     licence of its most similar template if the cosine reaches `min_similarity`. Within a file, a
-    grant beats "all rights reserved", then a clear match beats a faint one, and then the first wins.
+    grant beats "all rights reserved", then a clear match beats a faint one, and then the first
+    wins.
 
     A licence file (LICENSE, COPYING and the like) covers its folder and all below, up to the next
     one. If it matches no template its licence is `UNRECOGNISED`, and so is theirs. Of several in a
@@ -172,7 +175,7 @@ def _place(folder: Column | str) -> Column:
 
 
 def _inherited(judged: DataFrame) -> DataFrame:
-    """For each `place` with a licence file in or above it, the nearest one's licence, as `above`."""
+    """For each `place` with a licence file in or above it, the nearest licence, as `above`."""
     precedence = F.struct(F.col("own.license") == UNRECOGNISED, "path", "own")
     governed = (
         judged.where("governs")

@@ -229,7 +229,9 @@ def _link_visits(slices: Iterator[pa.RecordBatch], comparison: Comparison) -> It
         )
         linked = comparison(rows, tile)
         root = _connect(
-            first[same.ravel()], np.flatnonzero(guest), hosts, bounds[tile + 1], bounds[tile], linked
+            first[
+                same.ravel()
+            ], np.flatnonzero(guest), hosts, bounds[tile + 1], bounds[tile], linked
         )
         moved = first[root[first] != first]
         yield {"a": old_root[moved], "b": old_root[root[moved]]}

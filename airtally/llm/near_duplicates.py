@@ -11,7 +11,7 @@ from airtally.llm import hyperminhash, linking
 from airtally.llm.arrays import pack_rows, unpack_rows
 from airtally.llm.documents import ROW_KEY, keyed_texts, unused_name, with_findings
 from airtally.llm.runtime import Columns, map_slices
-from airtally.llm.storage import store
+from airtally.llm.storage import frees_scratch, store
 from airtally.llm.words import shingle_sets
 from airtally.sources.scratch import release
 
@@ -20,6 +20,7 @@ THRESHOLD = 0.8
 MISS_RATE = 5e-6
 
 
+@frees_scratch
 def near_duplicate_classes(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -65,15 +66,15 @@ def near_duplicate_classes(
         "fingerprint", F.coalesce("owner", "doc_id").alias("owner")
     )
     classes = store(classes, "classes")
-    release(nodes, candidates, fetched)
 
     component = F.when(comparable, F.col("owner")).otherwise(F.col("doc_id"))
-    return sketches.join(classes, "fingerprint", "left").select(
+    judged = sketches.join(classes, "fingerprint", "left").select(
         *ROW_KEY,
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
+    return store(judged, "near-duplicates")
 
 
 def drop_near_duplicates(
@@ -90,6 +91,7 @@ def drop_near_duplicates(
         .where("NOT kept OR rows > 1")
     )
     exceptions = store(exceptions.drop("rows"), "duplicates")
+    release(classes)
     name = unused_name(docs, "duplicate")
     judged = with_findings(docs, exceptions, name)
     kept = judged.where(F.col(name).isNull())

@@ -84,9 +84,10 @@ def place_pieces(
     through = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     shifts = counts.select("length", "salt", (through - F.col("count")).alias("shift"))
     in_salt = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*key))
-    ranked = salted.join(shifts, ["length", "salt"]).withColumn("rank", F.col("shift") + in_salt - 1)
     return (
-        ranked.join(F.broadcast(plan), "length")
+        salted.join(shifts, ["length", "salt"])
+        .withColumn("rank", F.col("shift") + in_salt - 1)
+        .join(F.broadcast(plan), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .select(
             *pieces.columns,

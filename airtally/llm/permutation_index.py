@@ -12,10 +12,12 @@ evenly over all shards.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,19 +25,20 @@ from airtally.llm.arrays import bounds_of
 from airtally.llm.runtime import Columns, arrow_layout, map_stream, record_batch, supply_code
 from airtally.llm.sampling import is_drawn
 from airtally.llm.storage import store
+from airtally.sources.scratch import release
 
 PIVOTS = 256
 NEAREST_PIVOTS = 64
 SAMPLE_ROWS = 4096
 SHARD_VALUES = 1 << 18
+BATCH_VALUES = 1 << 22
 TARGET_RECALL = 0.98
 
+_QUERIES_PER_BLOCK = 512
 _CALIBRATION_QUERIES = 256
 _CALIBRATION_NEIGHBOURS = 10
 _FEWEST_RERANKED_PER_NEIGHBOUR = 10
-_SHARD = (
-    "shard long, ids array<long>, vectors binary, file_bounds binary, posted binary, weights binary"
-)
+_SHARD = "ids binary, vectors binary, file_bounds binary, posted binary, weights binary"
 
 
 @dataclass(frozen=True)
@@ -70,40 +73,56 @@ class InvertedFiles:
         return nearest * (nearest + 1) - 2 * shared
 
 
+class _Block(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+    files: InvertedFiles
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """Stored `shards` of vectors with their inverted files. See `build_index`."""
 
     shards: DataFrame
-    shard_count: int
-    shard_rows: int
     pivots: np.ndarray
     nearest_pivots: int
     rerank_share: float
 
-    def search(self, queries: DataFrame, k: int = 10, *, skip_own_id: bool = True) -> DataFrame:
+    def search(
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        *,
+        skip_own_id: bool = True,
+        batch_values: int = BATCH_VALUES,
+    ) -> DataFrame:
         """The `k` nearest vectors found for each query (`vec_id`, `embedding`).
 
-        Queries go in blocks, and each block meets each shard. There the best `rerank_share` by
+        Queries are broadcast in batches of about `batch_values` components, and each batch is one
+        scan of the index, which is never shuffled. In every shard the best `rerank_share` by
         footrule, with all ties, are measured exactly. Returns `query_id`, `rank` (from 1), `vec_id`
         and `score`, the Euclidean distance in double precision. Ties go to the smaller `vec_id`.
         Queries that could not be indexed have no rows; those that share an id share one ranking.
         """
-        asked = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
-        block_count = max(math.ceil(4 * asked.count() / self.shard_rows), 1)
-        blocks = _sharded(asked, block_count, self.pivots, self.nearest_pivots)
-        blocks = blocks.toDF(*(f"query_{name}" for name in blocks.columns))
-
-        def meeting(side: DataFrame, other: str, count: int) -> DataFrame:
-            return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-
-        meetings = meeting(self.shards, "query_shard", block_count).join(
-            meeting(blocks, "shard", self.shard_count).hint("merge"), ["shard", "query_shard"]
-        )
-        search = partial(_search, k=k, share=self.rerank_share, skip_own_id=skip_own_id)
-        found = map_stream(meetings, search, "query_id long, vec_id long, score double")
+        length = self.pivots.shape[1]
+        asked = store(_usable(queries).where(F.size("embedding") == length).distinct(), "queries")
+        batches = max(math.ceil(asked.count() * max(length, self.nearest_pivots) / batch_values), 1)
+        batch = F.pmod(F.xxhash64("vec_id"), F.lit(batches))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+        answers = []
+        for number in range(batches):
+            shared = queries.sparkSession.sparkContext.broadcast(
+                self._query_blocks(asked.where(batch == number).toArrow())
+            )
+            search = partial(
+                _search, blocks=shared, k=k, share=self.rerank_share, skip_own_id=skip_own_id
+            )
+            found = map_stream(self.shards, search, "query_id long, vec_id long, score double")
+            ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+            answers.append(store(ranked.where(F.col("rank") <= k), "neighbours"))
+            shared.destroy()
+        release(asked)
+        return reduce(DataFrame.union, answers)
 
     def recall(self, queries: DataFrame, k: int = 10) -> float:
         """The share of the true neighbours that `search` finds, against measuring every vector."""
@@ -113,6 +132,15 @@ class PermutationIndex:
         share = exact.join(found, pair, "left").agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
         return 1.0 if share is None else share
 
+    def _query_blocks(self, queries: pa.Table) -> list[_Block]:
+        blocks = []
+        for start in range(0, queries.num_rows, _QUERIES_PER_BLOCK):
+            some = queries.slice(start, _QUERIES_PER_BLOCK)
+            vectors = _matrix(some["embedding"])
+            files = InvertedFiles.of(vectors, self.pivots, self.nearest_pivots)
+            blocks.append(_Block(some["vec_id"].to_numpy(), vectors, files))
+        return blocks
+
 
 def build_index(
     vectors: DataFrame,
@@ -150,7 +178,7 @@ def build_index(
     shard_count = max(math.ceil(rows / shard_rows), 1)
     shards = store(_sharded(usable, shard_count, chosen, nearest), "index")
     share = _calibrated_share(sample, chosen, nearest, target_recall)
-    return PermutationIndex(shards, shard_count, shard_rows, chosen, nearest, share)
+    return PermutationIndex(shards, chosen, nearest, share)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -173,9 +201,8 @@ def _sharded(rows: DataFrame, count: int, pivots: np.ndarray, nearest: int) -> D
     def build(shard: pa.Table) -> pa.Table:
         ids, vectors = shard["vec_id"].to_numpy(), _matrix(shard["embedding"])
         files = InvertedFiles.of(vectors, pivots, nearest)
-        arrays = {"vectors": vectors, **vars(files)}
+        arrays = {"ids": ids, "vectors": vectors, **vars(files)}
         columns = {name: [values.tobytes()] for name, values in arrays.items()}
-        columns |= {"shard": [shard["shard"][0].as_py()], "ids": [ids]}
         return pa.Table.from_batches([record_batch(columns, layout)])
 
     shard = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
@@ -194,32 +221,40 @@ def _calibrated_share(sample: np.ndarray, pivots: np.ndarray, nearest: int, reca
 
 
 def _search(
-    slices: Iterator[pa.RecordBatch], k: int, share: float, skip_own_id: bool
+    slices: Iterator[pa.RecordBatch], blocks: Broadcast, k: int, share: float, skip_own_id: bool
 ) -> Iterator[Columns]:
-    for meetings in slices:
-        for row in range(meetings.num_rows):
-            ids, vectors, files = _open_shard(meetings, row, "")
-            query_ids, queries, asked = _open_shard(meetings, row, "query_")
-            wanted = max(math.ceil(share * len(ids)), _FEWEST_RERANKED_PER_NEIGHBOUR * k)
-            last = min(wanted, len(ids)) - 1
-            found = []
-            for query_id, query, footrule in zip(query_ids, queries, files.footrule(asked)):
+    """The `k` best of all this task's shards, for every query."""
+    nothing = np.empty(0, np.int64), np.empty(0)
+    best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for shard in (_open_shard(**row) for rows in slices for row in rows.to_pylist()):
+        wanted = max(math.ceil(share * len(shard.ids)), _FEWEST_RERANKED_PER_NEIGHBOUR * k)
+        last = min(wanted, len(shard.ids)) - 1
+        for block in blocks.value:
+            footrules = shard.files.footrule(block.files)
+            for query_id, query, footrule in zip(block.ids.tolist(), block.vectors, footrules):
                 close = np.flatnonzero(footrule <= np.partition(footrule, last)[last])
-                close = close[ids[close] != query_id] if skip_own_id else close
-                scores = np.sqrt(np.square(vectors[close] - query).sum(axis=1))
-                best = np.lexsort((ids[close], scores))[:k]
-                found.append((np.full(len(best), query_id), ids[close[best]], scores[best]))
-            yield dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found))))
+                close = close[shard.ids[close] != query_id] if skip_own_id else close
+                distances = np.sqrt(np.square(shard.vectors[close] - query).sum(axis=1))
+                ids, scores = best.get(query_id, nothing)
+                ids, scores = np.append(ids, shard.ids[close]), np.append(scores, distances)
+                order = np.lexsort((ids, scores))[:k]
+                best[query_id] = ids[order], scores[order]
+    if best:
+        ids, scores = zip(*best.values())
+        yield {
+            "query_id": np.repeat(list(best), [len(each) for each in ids]),
+            "vec_id": np.concatenate(ids),
+            "score": np.concatenate(scores),
+        }
 
 
 def _open_shard(
-    shards: pa.RecordBatch, row: int, prefix: str
-) -> tuple[np.ndarray, np.ndarray, InvertedFiles]:
-    def read(name: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(shards[prefix + name][row].as_py(), dtype)
-
-    ids = shards[f"{prefix}ids"][row].values.to_numpy()
+    ids: bytes, vectors: bytes, file_bounds: bytes, posted: bytes, weights: bytes
+) -> _Block:
+    numbers = np.frombuffer(ids, np.int64)
     files = InvertedFiles(
-        read("file_bounds", np.int64), read("posted", np.uint16), read("weights", np.uint8)
+        np.frombuffer(file_bounds, np.int64),
+        np.frombuffer(posted, np.uint16),
+        np.frombuffer(weights, np.uint8),
     )
-    return ids, read("vectors", np.float64).reshape(len(ids), -1), files
+    return _Block(numbers, np.frombuffer(vectors).reshape(len(numbers), -1), files)

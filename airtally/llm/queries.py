@@ -1,5 +1,7 @@
 """Ready-made jobs: each applies one operator to a whole table of a corpus folder."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = read_corpus_table(spark, sf_dir, "pages")
     extracted = with_main_text(pages, fit_block_classifier(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +66,9 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document are benchmark text, with a digest of the items found."""
-    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark")
+    )
     found = with_contamination(docs, benchmark).select("doc_id", "contamination.*")
     return found.select(
         "doc_id",
@@ -85,11 +91,13 @@ def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-_ASCII_LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_ASCII_LOWER = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 NEAR_DUPLICATES_SQL = rf"""
 WITH RECURSIVE
-split AS (SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents),
+split AS (
+    SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+') AS w FROM documents
+),
 words AS (SELECT doc_id, len(w) AS n, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS s
@@ -122,9 +130,9 @@ windows AS (
 ),
 split AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS w FROM documents),
 runs AS (
-    SELECT doc_id, i,
-        list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING) AS run
+    SELECT doc_id, i, list(word) OVER (text ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
     FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i FROM split)
+    WINDOW text AS (PARTITION BY doc_id ORDER BY i)
 ),
 hits AS (
     SELECT doc_id, item, unnest(range(i, i + width)) AS hit

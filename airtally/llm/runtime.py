@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -26,6 +27,7 @@ SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 256
 
 _supplied: WeakSet[SparkContext] = WeakSet()
+_supplying = Lock()
 
 
 def map_stream(
@@ -52,7 +54,9 @@ def map_slices(
 
 
 def row_function(
-    spark: SparkSession, transform: Callable[[pa.RecordBatch], Columns], schema: str, *inputs: Column
+    spark: SparkSession, transform: Callable[
+        [pa.RecordBatch], Columns
+    ], schema: str, *inputs: Column
 ) -> Column:
     """A struct column computed from `inputs`; `transform` returns one row for each it is given."""
     supply_code(spark)
@@ -84,16 +88,20 @@ def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
 def supply_code(spark: SparkSession) -> None:
     """Send this package to the executors once, unless it was submitted as an archive already."""
     package = Path(__file__).parents[1]
-    if spark.sparkContext in _supplied or not package.is_dir():
-        return
+    with _supplying:
+        if package.is_dir() and spark.sparkContext not in _supplied:
+            target = StoragePath(spark, scratch_folder(spark, "code")) / "airtally-sources.zip"
+            target.create(_archive_of(package))
+            spark.sparkContext.addPyFile(str(target))
+            _supplied.add(spark.sparkContext)
+
+
+def _archive_of(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    target = StoragePath(spark, scratch_folder(spark, "code")) / "airtally-sources.zip"
-    target.create(content.getvalue())
-    spark.sparkContext.addPyFile(str(target))
-    _supplied.add(spark.sparkContext)
+    return content.getvalue()
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,16 @@
 """Storing what lies between two steps of an operator."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec, TypeVar
+
 from pyspark.sql import DataFrame
 
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, release
+
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
 
 _STORE_SETTINGS = {
     # Once a result is stored, nothing needs the shuffle files that led to it.
@@ -11,6 +19,8 @@ _STORE_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+_stored_in_call: ContextVar[list[DataFrame]] = ContextVar("stored_in_call")
+
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared scratch folder, drop its shuffle files and return the copy.
@@ -18,11 +28,32 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     Storing the aggregated side of a join also lets Spark split the hot keys of the other side.
     """
     settings = frame.sparkSession.conf
+    # A setting that is right already, perhaps through another thread, is not this call's to undo.
     before = {name: settings.get(name) for name in _STORE_SETTINGS}
+    changed = [name for name in before if before[name] != _STORE_SETTINGS[name]]
     try:
-        for name, value in _STORE_SETTINGS.items():
-            settings.set(name, value)
-        return materialize(frame, purpose)
+        for name in changed:
+            settings.set(name, _STORE_SETTINGS[name])
+        stored = materialize(frame, purpose)
     finally:
-        for name, value in before.items():
-            settings.set(name, value)
+        for name in changed:
+            settings.set(name, before[name])
+    _stored_in_call.get([]).append(stored)
+    return stored
+
+
+def frees_scratch(operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Free all that an operator stored once it ends, except for a stored frame that it returns."""
+
+    @wraps(operator)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        stored, result = [], None
+        token = _stored_in_call.set(stored)
+        try:
+            result = operator(*arguments, **options)
+            return result
+        finally:
+            _stored_in_call.reset(token)
+            release(*(frame for frame in stored if frame is not result))
+
+    return run

@@ -3,7 +3,6 @@
 A term is a lower-case word, or a stem such as `abus*` that stands for all words beginning so.
 """
 
-import string
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -15,8 +14,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import count_pairs, ranges, run_starts
 from airtally.llm.runtime import Columns, map_slices, map_stream
-from airtally.llm.storage import store
-from airtally.sources.scratch import release
+from airtally.llm.storage import frees_scratch, store
 
 STEM_LENGTHS = range(3, 8)
 MAX_TERMS = 5000
@@ -27,12 +25,12 @@ _MIN_PRECISION = 0.7
 _MIN_EVIDENCE = 12
 _NOMINATIONS = 2
 
-_SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_lowercase + string.digits)
+_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _SPACED = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS))
 
 
 class WordBags:
-    """The distinct words of each of some texts: entry `i` is in text `rows[i]`, `counts[i]` times."""
+    """The distinct words of each text: entry `i` is in text `rows[i]`, `counts[i]` times."""
 
     def __init__(self, texts: pa.Array):
         self.texts = texts
@@ -83,6 +81,7 @@ class WordBags:
         return pc.utf8_slice_codeunits(self._spellings, 0, length)
 
 
+@frees_scratch
 def telling_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
     """Up to `max_terms` terms that go with a high `target` (0 to 1) of a `text`, in order.
 
@@ -105,7 +104,6 @@ def telling_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> list[str]:
         evidence.desc(), F.col("term").endswith("*"), F.length("term").desc(), "term"
     )
     candidates = [row.term for row in ranked.take(max_terms)]
-    release(totals)
 
     nominate = partial(_nominate, candidates=candidates)
     nominees = map_slices(sample.where("target >= 0.5"), nominate, "term string")

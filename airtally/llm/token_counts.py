@@ -31,10 +31,10 @@ def count_tokens(
     parts: up to `broadcast_pre_tokens` of the most frequent pre-tokens, which include all hot keys,
     are looked up where the text is read, and the long tail goes through a shuffle.
 
-    Returns `doc_id`, `n_bytes` (UTF-8) and `n_tokens`. No begin or end token is added, and a special
-    string inside a text counts as its one token. A null text is empty, and a null id is an id like
-    any other. Rows equal in id and text give one row. Other columns are ignored, and an empty table
-    gives an empty one.
+    Returns `doc_id`, `n_bytes` (UTF-8) and `n_tokens`. No begin or end token is added, and a
+    special string inside a text counts as its one token. A null text is empty, and a null id is an
+    id like any other. Rows equal in id and text give one row. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     spark = docs.sparkSession
     tokenizer = share_tokenizer(spark, tokenizer_path)
@@ -99,15 +99,13 @@ def _count_frequent(
         looked_up = known["pieces"].take(pc.index_in(pre_tokens, known["pre_token"]))
         pieces, unknown = looked_up.fill_null(0).to_numpy(), looked_up.is_null().to_numpy()
         for rows, texts in stretch:
-            rare = unknown[texts.values]
-            owners = owners_of(np.diff(texts.bounds))
-            row, pre_token, frequency = count_pairs(owners[rare], texts.values[rare])
+            row, pre_token, frequency = count_pairs(owners_of(np.diff(texts.bounds)), texts.values)
+            rare, each_row = unknown[pre_token], np.arange(rows.num_rows + 1)
             entries = pa.StructArray.from_arrays(
-                [pre_tokens.take(pre_token), frequency], ["pre_token", "frequency"]
+                [pre_tokens.take(pre_token[rare]), frequency[rare]], ["pre_token", "frequency"]
             )
-            bounds = np.searchsorted(row, np.arange(rows.num_rows + 1))
             yield {
                 **{name: rows[name] for name in rows.column_names},
-                "n_tokens": run_sums(pieces[texts.values], texts.bounds),
-                "rest": pa.ListArray.from_arrays(bounds, entries),
+                "n_tokens": run_sums(frequency * pieces[pre_token], row.searchsorted(each_row)),
+                "rest": pa.ListArray.from_arrays(row[rare].searchsorted(each_row), entries),
             }

@@ -14,11 +14,10 @@ from airtally.llm.label_model import LabelModel, fit_label_model
 from airtally.llm.logistic import SparseRows, fit_logistic, sigmoid
 from airtally.llm.runtime import Columns, map_slices, row_function
 from airtally.llm.sampling import is_drawn
-from airtally.llm.storage import store
+from airtally.llm.storage import frees_scratch, store
 from airtally.llm.terms import WordBags, telling_terms
 from airtally.llm.voters import STYLE_VOTERS, Voters
 from airtally.llm.words import shingle_sets
-from airtally.sources.scratch import release
 
 LABELLED_ROWS = 20_000
 UNLABELLED_ROWS = 20_000
@@ -91,6 +90,7 @@ class ToxicityModel:
         return {"score": sigmoid(self.features.of(rows["text"]).times(self.weights))}
 
 
+@frees_scratch
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -127,9 +127,7 @@ def fit_toxicity(
     relabel = partial(_posterior_labels, voters=voters, label_model=label_model)
     taught = store(map_slices(sample, relabel, "text string, target double"), "posterior-labels")
     features = Features(voters, sorted({*voters.terms, *telling_terms(taught)}))
-    weights = _classifier(taught, features)
-    release(sample, taught)
-    return ToxicityModel(features, weights, label_model)
+    return ToxicityModel(features, _classifier(taught, features), label_model)
 
 
 def _training_sample(
@@ -188,7 +186,9 @@ def _classifier(taught: DataFrame, features: Features) -> np.ndarray:
             "values": pa.ListArray.from_arrays(bounds, cells.values[order]),
         }
 
-    described = map_slices(taught, describe, "target double, columns array<int>, values array<double>")
+    described = map_slices(
+        taught, describe, "target double, columns array<int>, values array<double>"
+    )
     table = described.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
@@ -205,4 +205,7 @@ def _with_smallest_shingle(rows: pa.RecordBatch) -> Columns:
 
 def _posterior_labels(rows: pa.RecordBatch, voters: Voters, label_model: LabelModel) -> Columns:
     votes, _ = voters.poll(WordBags(rows["text"]))
-    return {"text": rows["text"], "target": rows["target"].fill_null(pa.array(label_model.posterior(votes)))}
+    return {
+        "text": rows["text"],
+        "target": rows["target"].fill_null(pa.array(label_model.posterior(votes))),
+    }

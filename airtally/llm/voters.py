@@ -19,7 +19,8 @@ LEXICONS = {
     "german": "abschaum arschloch* dummkopf hurensohn* mistkerl* schlampe* trottel vollidiot*"
     " wichser",
     "french": "abruti* connard* connasse* crétin* enculé* imbécile* salaud* salope*",
-    "spanish": "cabrón cabrones estúpida* estúpido* gilipollas imbécil* pendeja* pendejo* puta putas",
+    "spanish": "cabrón cabrones estúpida* estúpido* gilipollas imbécil* pendeja* pendejo*"
+    " puta putas",
 }
 
 # Turns of phrase and ways of writing, as RE2 patterns.

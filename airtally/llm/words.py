@@ -79,7 +79,7 @@ class Words:
         return bounds[:-1], np.diff(bounds)
 
     def shingle_sets(self, firsts: np.ndarray, counts: np.ndarray, width: int) -> ShingleSets:
-        """The distinct shingles of each run. A shorter run is one shingle; an empty one has none."""
+        """The distinct shingles of each run. A shorter one, unless empty, is one shingle."""
         widths = np.minimum(counts, width)
         shingles = np.where(counts > 0, counts - widths + 1, 0)
         owners = owners_of(shingles)

@@ -17,7 +17,9 @@ def turns_of(spark, rows):
 
 def read_back(examples):
     turns = chat.parse_turns("text").alias("turns")
-    rows = examples.select("conv_id", "example", turns, chat.trainable_text().alias("loss")).collect()
+    rows = examples.select(
+        "conv_id", "example", turns, chat.trainable_text().alias("loss")
+    ).collect()
     return {(row.conv_id, row.example): ([*map(tuple, row.turns)], row.loss) for row in rows}
 
 
@@ -55,7 +57,9 @@ def test_no_text_or_role_can_forge_a_marker(spark):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     long = "é" * 2_000_000
-    rows = [(1, None, "assistant", None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, "c")]
+    rows = [
+        (1, None, "assistant", None), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, "c")
+    ]
     rows += [(None, 0, "assistant", long)] * 2 + [(2, 0, "user", "unanswered")]
     assert read_back(chat.expand_replies(turns_of(spark, rows))) == {
         (1, 0): ([("", "c"), ("user", "a"), ("user", "b"), ("assistant", "")], ""),

@@ -57,7 +57,9 @@ def test_findings_equal_those_of_testing_every_window(spark, shard_bytes):
     thirteen = " ".join(f"n{number}" for number in range(13))
     items = [(10, first), (9, first), (9, first), (2, second), (3, thirteen), (4, "Short, item!")]
     items += [(5, "x"), (6, "?!"), (7, None), (None, "nameless item"), (8, "la " * 14)]
-    texts = [first, second.upper(), f"{first[:200]}\n{second[100:]}", "short_item x", "xx shortitem"]
+    texts = [
+        first, second.upper(), f"{first[:200]}\n{second[100:]}", "short_item x", "xx shortitem"
+    ]
     texts += [None, "", "...", "short", "item", "a nameless item", "la " * 500, thirteen[1:]]
     texts += [f"{thirteen} {'pad ' * count}" for count in (247, 248, 300_000)]
     rows = [*enumerate(texts), (0, first), (None, second)]

@@ -53,10 +53,26 @@ PAGES = {
         f"<p>{LAST}<ul>{LINKS}</ul></article>",
         f"Flood\n{FIRST}\nYes\n{LAST}",
     ),
+    "comments known by their heading": (
+        f"<div class=a1>{ARTICLE}</div><div class=a2><h3>12 Comments</h3>"
+        + f"<div><p>{CHATTER}</p></div>" * 12,
+        TEXT,
+    ),
+    "teasers beside the article": (
+        f'<main class="layout-sidebar"><article>{ARTICLE}<div>Advertisement</div></article>'
+        f"<div><article><h3>Also</h3><p>{CHATTER}</article></div></main>",
+        TEXT,
+    ),
+    "sections under a headline": (
+        f"<ul>{LINKS}</ul><h1>Flood</h1><div class=story><p>{FIRST}<p>Yes</div><div>{LINKS}</div>"
+        f"<div class=story><p>{LAST}<p>All rights reserved.</div><p>{CHATTER}",
+        TEXT,
+    ),
     "wrapped in a form": (f"<form><div class=menu>{LINKS}</div><div>{ARTICLE}</div></form>", TEXT),
     "references and spaces": (
         "<article><P title='a > b'>Fish\n &amp;amp;\tch<b>ip</b>s &lt;3 &#x1F600; 1 < 2"
-        '<span hidden>no<span>no</span>no</span> <a href="#">and</a><!-- <p>no --> many more things.'
+        '<span hidden>no<span>no</span>no</span> <a href="#">and</a><!-- <p>no -->'
+        " many more things."
         "<script>var t='</p>no';</script><svg><text>no</text></svg><p style='display: none'>no",
         "Fish &amp; chips <3 😀 1 < 2 and many more things.",
     ),
@@ -91,7 +107,7 @@ def test_extraction_needs_no_shuffle(pages):
 
 
 def test_fitting_learns_from_markup_and_keeps_the_prior_without_pages(spark, pages):
-    source = "<main><a href=x>Every line</a><br><a href=y>is a link</a></main><nav>Plain words</nav>"
+    source = "<main><a href=x>Every line</a><br><a href=y>is a link</a></main><nav>Words</nav>"
     fitted = fit_block_classifier(frame(spark, [(source,)], "html string"))
     assert fitted["link_share"] > PRIOR_WEIGHTS["link_share"]
     assert fit_block_classifier(pages.limit(0)) == PRIOR_WEIGHTS
@@ -99,7 +115,9 @@ def test_fitting_learns_from_markup_and_keeps_the_prior_without_pages(spark, pag
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' x&#;", "<p>", "</p>", "<a href>", "<svg>", "<li>", "<!--"])))
+@given(
+    st.lists(st.sampled_from([*"<>/=\"' x&#;", "<p>", "</p>", "<a href>", "<svg>", "<li>", "<!--"]))
+)
 def test_any_markup_gives_tidy_blocks(fragments):
     for block in Page("".join(fragments) + "&#" + "9" * 5000).blocks:
         assert block.text == " ".join(block.text.split()) != ""

@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.llm.license_templates import ALL_RIGHTS_RESERVED, NAMES, TEXTS
+from airtally.llm.license_templates import NAMES, TEXTS
 from airtally.llm.licenses import UNRECOGNISED, best_templates, scan_licenses
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -26,7 +26,7 @@ STATED = {
     **{header(text, "# ") + "import os\n": name for name, text in TEXTS.items()},
     **{f"/*\n{header(text, '  ')}*/ int x;": name for name, text in TEXTS.items()},
     **{f"// SPDX-License-Identifier: {name}\ncode();": name for name in NAMES},
-    "Some prose.\nThis work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    "Prose.\nThis work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "A long story ends here. Licensed under CC BY-NC 4.0. And more follows.": "CC-BY-NC-4.0",
     "Distributed under the GPLv2 licence.": "GPL-2.0",
     "# filler\n" * 100_000 + "Released under the MIT License.": "MIT",

@@ -31,7 +31,8 @@ def sketch_pairs(shared, own, pairs):
     hashes = mix(np.arange(1, pairs * (shared + 2 * own) + 1)).reshape(pairs, -1)
     sizes = np.full(pairs, shared + own)
     sides = (hashes[:, : shared + own], hashes[:, own:])
-    return *(hyperminhash.registers_of(ShingleSets(np.sort(s).ravel(), sizes)) for s in sides), sizes
+    left, right = (hyperminhash.registers_of(ShingleSets(np.sort(s).ravel(), sizes)) for s in sides)
+    return left, right, sizes
 
 
 @settings(max_examples=200, deadline=None)
@@ -123,6 +124,8 @@ def test_components_of_chains_stars_and_loops(spark, edges_per_task):
     nodes = random.Random(0).sample(range(-(10**12), 10**12), 900)
     edges = [*zip(nodes[:500], nodes[1:500]), *((nodes[500], leaf) for leaf in nodes[500:800])]
     edges += [*zip(nodes[800::2], nodes[801::2])] * 2
-    found = dict(rows_of(connected_components(frame(spark, edges, "a long, b long"), edges_per_task)))
+    found = dict(
+        rows_of(connected_components(frame(spark, edges, "a long, b long"), edges_per_task))
+    )
     assert smallest_reachable(nodes, found.items()) == smallest_reachable(nodes, edges)
     assert len(set(found.values())) == 52

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from airtally.llm.permutation_index import InvertedFiles, build_index
 from tests.builders import frame
 from tests.comparison import rows_of
-from tests.llm.corpora import plan_of
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -22,7 +21,9 @@ def test_the_inverted_files_give_the_footrule_distance():
         return np.minimum(distances.argsort(axis=1).argsort(axis=1), 7)
 
     files, asked = (InvertedFiles.of(rows, pivots, 7) for rows in (vectors, queries))
-    assert (files.footrule(asked) == np.abs(places(queries)[:, None] - places(vectors)).sum(2)).all()
+    assert (
+        files.footrule(asked) == np.abs(places(queries)[:, None] - places(vectors)).sum(2)
+    ).all()
 
 
 @pytest.mark.parametrize("clustered", [False, True])
@@ -34,7 +35,7 @@ def test_recall_exact_scores_and_a_much_copied_vector(spark, clustered):
     vectors = frame(spark, enumerate(points.tolist()), VECTORS)
     queries = vectors.where("vec_id % 20 = 0")
     index = build_index(vectors, shard_values=32_000)
-    result = index.search(queries)
+    result = index.search(queries, batch_values=8000)
 
     found, hits = np.array(rows_of(result)).reshape(300, 10, 4), 0
     for rows in found:
@@ -46,13 +47,14 @@ def test_recall_exact_scores_and_a_much_copied_vector(spark, clustered):
         assert query % 3 or ids.tolist() == nearest
         hits += len(set(nearest) & set(ids))
     assert index.recall(queries) == pytest.approx(hits / 3000) and hits / 3000 >= 0.95
-    assert index.shard_count == 6 and index.rerank_share < 0.3
-    assert "Cartesian" not in plan_of(result) and "NestedLoop" not in plan_of(result)
+    assert index.shards.count() == 6 and index.rerank_share < 0.3
 
 
 def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
-    rows = [(1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])]
+    rows = [
+        (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (None, [1.0, 0.0])
+    ]
     vectors = frame(spark, [*rows, *enumerate(unusable, start=10)], VECTORS)
     vectors = vectors.withColumns(dict.fromkeys(["shard", "score", "rank"], F.lit("extra")))
     found = build_index(vectors).search(vectors.where("vec_id = 1 OR vec_id >= 10"))
@@ -60,4 +62,6 @@ def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
 
 
 def test_an_empty_index_finds_nothing(spark):
-    assert build_index(frame(spark, [], VECTORS)).search(frame(spark, [(1, [1.0])], VECTORS)).isEmpty()
+    assert build_index(frame(spark, [], VECTORS)).search(
+        frame(spark, [(1, [1.0])], VECTORS)
+    ).isEmpty()

@@ -40,7 +40,9 @@ def texts():
 
     made = [
         "Opening.\n" + " ".join(paragraph),
-        "Before.\n" + " ".join(w if at % 49 else "x" for at, w in enumerate(paragraph)) + "\nAfter.",
+        "Before.\n" + " ".join(
+            w if at % 49 else "x" for at, w in enumerate(paragraph)
+        ) + "\nAfter.",
         " ".join(paragraph).upper().replace("É", "é"),
         prose(private, private),
         prose(["same"] * 400),

@@ -74,6 +74,14 @@ def test_tokenizing_by_distinct_words_gives_the_ids_of_the_library(name, texts):
     assert found == [ids_of(text, name) for text in texts]
 
 
+def test_words_of_any_common_letters_give_the_ids_of_the_library():
+    rng, letters = random.Random(0), [each for each in map(chr, range(0x600)) if each.isalpha()]
+    text = " ".join("".join(rng.choices(letters, k=3)) + rng.choice(" .,!'") for _ in range(30_000))
+    _, tokenizer = both_tokenizers(WORD_PIECES)
+    ((pre_tokens, ((_, lists),)),) = tokenizer.read([pa.record_batch({"text": [text]})])
+    assert lists.substitute(tokenizer.pieces_of(pre_tokens)).values.tolist() == ids_of(text)
+
+
 def test_a_long_partition_is_read_in_bounded_stretches(monkeypatch):
     monkeypatch.setattr(tokenizing, "STRETCH_BYTES", 100)
     slices = (pa.record_batch({"text": [f"{letter} " * 30]}) for letter in "abcde")
@@ -87,7 +95,9 @@ def test_a_long_partition_is_read_in_bounded_stretches(monkeypatch):
 def test_counts_equal_the_library_whatever_is_broadcast(spark, name, broadcast):
     rows = [*enumerate(TEXTS), (None, "no id"), (3, "same id, other text")]
     counts = count_tokens(documents(spark, rows + rows[:6]), tokenizer_file(name), broadcast)
-    assert_rows(counts, [(k, len((text or "").encode()), len(ids_of(text, name))) for k, text in rows])
+    assert_rows(
+        counts, [(k, len((text or "").encode()), len(ids_of(text, name))) for k, text in rows]
+    )
 
 
 def test_an_empty_table_has_no_counts(spark):
@@ -123,7 +133,9 @@ def test_a_length_that_most_pieces_have_is_ranked_without_gaps(spark):
 def test_sequences_give_every_document_back(spark):
     rows = [*enumerate(TEXTS), (3, TEXTS[3]), (None, "a " * 63), (-1, "a " * 64)]
     placed = pack_documents(documents(spark, rows), tokenizer_file(WORD_PIECES), 1, capacity=64)
-    sequences = {s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(placed).collect()}
+    sequences = {
+        s.sequence_id: np.frombuffer(s.ids, "<u4") for s in assemble_sequences(placed).collect()
+    }
     pieces = placed.collect()
 
     found = Counter()

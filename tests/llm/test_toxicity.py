@@ -35,7 +35,9 @@ def corpus():
             text += ["BUY NOW!! GREAT DEALS FOR ALL!!"]
         rows.append((doc_id, " ".join(text)))
     copied = ["idiot", "moron", *(f"{letter}bystander" for letter in "abcdefgh"), *words(rng, 60)]
-    return rows + [(800 + 8 * n, " ".join(copied[:10] + edited(rng, copied[10:], 9))) for n in range(9)]
+    return rows + [
+        (800 + 8 * n, " ".join(copied[:10] + edited(rng, copied[10:], 9))) for n in range(9)
+    ]
 
 
 @pytest.fixture(scope="module")
