@@ -39,7 +39,9 @@ def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     was_cut = F.col(report)["words"] > 0
     cut = remove_spans(docs, repeated_spans(docs), report).where(~was_cut | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+        cut = cut.withColumn(
+            "n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars"))
+        )
     return cut.drop(report)
 
 
@@ -63,7 +65,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents. Each result is written as Parquet and read again."""
+    """Apply all stages to a folder's documents. Each result is stored as Parquet and reread."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         spent, docs = docs, store(stage(spark, docs, sf_dir), name)
