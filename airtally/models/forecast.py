@@ -7,8 +7,7 @@ figure. It learns from forecasting the last year before the one that is asked fo
 
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,34 +20,35 @@ from airtally.schemas import SERIES_KEY
 from airtally.sources.scratch import materialize
 
 MIN_HISTORY_YEARS = 3
-MIN_TRAINING_SERIES = 100
 SIGNALS = ("own_trend", "peer_trend", "long_run_gap", "last_gap")
 
-_RIDGE = 0.001
+# Fixed penalties hold back what a few series suggest, and fade as their number grows.
+_INTERCEPT_RIDGE, _WEIGHT_RIDGE = 9.0, 0.2
 # Distributed sums differ in their last bits between runs; rounded weights do not.
 _WEIGHT_DIGITS = 4
 
 
 @dataclass(frozen=True)
 class Correction:
-    """A learned weight for each of the `SIGNALS`. The default corrects nothing."""
+    """A learned weight for each of the `SIGNALS`."""
 
-    intercept: float = 0.0
-    weights: tuple[float, ...] = (0.0,) * len(SIGNALS)
+    intercept: float
+    weights: tuple[float, ...]
 
     @classmethod
     def learn(cls, examples: DataFrame) -> "Correction":
-        """Fit to series whose target year is known, unless there are too few to learn from."""
-        miss = F.log("actual_t") - F.col("level")
-        training = examples.select(
-            array_to_vector(F.array(*SIGNALS)).alias("features"), damped(miss).alias("label")
-        )
-        size, spread = training.agg(F.count("*"), F.stddev_pop("label")).first()
-        if size < MIN_TRAINING_SERIES or spread < 10**-_WEIGHT_DIGITS:
-            return cls()
-        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-        weights = tuple(round(float(weight), _WEIGHT_DIGITS) for weight in model.coefficients)
-        return cls(round(model.intercept, _WEIGHT_DIGITS), weights)
+        """Fit to the series whose target year is known. Without any, nothing is corrected.
+
+        One aggregate gives the normal equations, whose size depends on the signals alone.
+        """
+        inputs = [F.lit(1.0), *map(F.col, SIGNALS)]
+        miss = damped(F.log("actual_t") - F.col("level"))
+        products = [F.zeroifnull(F.sum(a * b)) for a in inputs for b in (*inputs, miss)]
+        sums = np.reshape(examples.agg(F.array(*products)).first()[0], (len(inputs), -1))
+        ridge = np.diag([_INTERCEPT_RIDGE, *[_WEIGHT_RIDGE] * len(SIGNALS)])
+        solution = np.linalg.solve(sums[:, :-1] + ridge, sums[:, -1])
+        intercept, *weights = solution.round(_WEIGHT_DIGITS).tolist()
+        return cls(intercept, tuple(weights))
 
     def forecast(self) -> Column:
         """The forecast in tonnes for a row of `series_signals`."""

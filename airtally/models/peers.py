@@ -1,17 +1,23 @@
 """Peer groups: territories clustered by the mix of substances they emit."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.functions.measures import GRAMS_PER_TONNE, exact_sum
 from airtally.functions.predicates import present
+from airtally.operators.joins import join_lookup
+from airtally.operators.ranking import with_position
 from airtally.operators.view import reportable
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, release
+
+log = logging.getLogger(__name__)
 
 GROUP_COUNT = 8
 
@@ -23,32 +29,41 @@ _PROFILES_PER_TASK = 100_000
 
 
 def territory_profiles(facts: DataFrame) -> DataFrame:
-    """Each territory's `tonnes`, `top_substance` and `profile`: one share per known substance.
+    """Each territory's `tonnes`, `top_substance` and `profile`, a sparse vector of shares as JSON.
 
     Shares are ratios of whole grams, so territories with the same mix get identical profiles.
     """
+    own = F.col("own")
     located = reportable(facts).where(present("oktmo_code"))
-    substances = sorted(row.substance for row in located.select("substance").distinct().collect())
+    sums = located.groupBy("oktmo_code", "substance").agg(exact_sum(F.col("value")).alias("own"))
+    sums = materialize(sums, "mixes")
+    numbers = materialize(
+        with_position(sums.select("substance").distinct(), ["substance"]), "codes"
+    )
 
-    own = F.col("own")
     grams = own * int(GRAMS_PER_TONNE)
-    by_substance = F.map_from_entries(F.collect_list(F.struct("substance", grams.cast("double"))))
-    profile = F.transform(
-        F.lit(substances).cast("array<string>"),
-        lambda code: F.zeroifnull(F.try_divide(F.try_element_at("grams", code), "all_grams")),
+    entry = F.struct((F.col("position") - 1).alias("index"), grams.cast("double").alias("grams"))
+    vector = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(numbers.count()).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.transform("entries.grams", lambda part: part / F.col("all_grams")).alias("values"),
     )
-    return (
-        located.groupBy("oktmo_code", "substance")
-        .agg(exact_sum(F.col("value")).alias("own"))
+    profile = F.to_json(F.struct(vector.alias("features"))).alias("profile")
+    profiles = (
+        join_lookup(sums, numbers, ["substance"], "inner")
         .groupBy("oktmo_code")
         .agg(
             F.sum(own).cast("double").alias("tonnes"),
             F.min_by("substance", F.struct(-own, "substance")).alias("top_substance"),
             F.sum(grams).cast("double").alias("all_grams"),
-            by_substance.alias("grams"),
+            F.sort_array(F.collect_list(F.when(own > 0, entry))).alias("entries"),
         )
-        .select("oktmo_code", "tonnes", "top_substance", profile.alias("profile"))
+        .select("oktmo_code", "tonnes", "top_substance", profile)
     )
+    profiles = materialize(profiles, "profiles")
+    release(sums, numbers)
+    return profiles
 
 
 def profile_clusters(facts: DataFrame, group_count: int = GROUP_COUNT) -> DataFrame:
@@ -57,7 +72,7 @@ def profile_clusters(facts: DataFrame, group_count: int = GROUP_COUNT) -> DataFr
     There are fewer groups only if there are fewer distinct profiles. The result depends on the
     facts alone, not on how they are stored or on the size of the cluster.
     """
-    territories = materialize(territory_profiles(facts), "profiles")
+    territories = territory_profiles(facts)
     profiles = _with_features(territories.groupBy("profile").agg(F.count("*").alias("territories")))
     profile_count = profiles.count()
     group_count = min(group_count, profile_count)
@@ -65,6 +80,8 @@ def profile_clusters(facts: DataFrame, group_count: int = GROUP_COUNT) -> DataFr
         grouped = territories.withColumn("cluster_id", F.lit(0))
     else:
         model = _fit(profiles, profile_count, group_count)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            log.warning("The groups had not settled after %d iterations", _MAX_ITERATIONS)
         grouped = model.transform(_with_features(territories))
         sizes = dict(enumerate(model.summary.clusterSizes))
         for cluster_id in range(group_count):
@@ -98,4 +115,5 @@ def _fit(profiles: DataFrame, profile_count: int, group_count: int) -> KMeansMod
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("profile")))
+    parsed = F.from_json("profile", StructType().add("features", VectorUDT()))
+    return rows.withColumn("features", parsed["features"])

@@ -15,20 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import sum_where
-from airtally.functions.predicates import present
+from airtally.functions.parsing import parse_year
+from airtally.functions.predicates import is_reportable, present
 from airtally.functions.units import value_in_tonnes
 from airtally.models.history import TARGET_KEY, nearby_mean, with_evidence
 from airtally.operators.cleaning import (
+    CLEAN,
     INVALID_SUBSTANCES,
     SENTINEL,
     classify_records,
-    clean_records,
-    typed_records,
+    has_outcome,
 )
 from airtally.operators.joins import join_lookup
-from airtally.operators.view import reportable
 from airtally.schemas import MEASUREMENT_KEY, SERIES_KEY
-from airtally.session import run_each
 from airtally.sources.scratch import materialize
 
 OWN_SERIES = "own_series"
@@ -47,21 +46,45 @@ def estimate_withheld_values(raw: DataFrame) -> DataFrame:
     `basis_figures` counts the yearly figures behind an estimate. It is 0, and the estimate is null,
     only if the record's whole section discloses nothing.
     """
-    classified = classify_records(raw)
-    is_valid = ~F.col("substance").isin(*INVALID_SUBSTANCES)
-    withheld = typed_records(classified, SENTINEL).where(is_valid)
-    # The mean per row, not the sum: a withheld row of a city stands for one of its plants.
-    disclosed = (
-        reportable(typed_records(classified))
-        .groupBy(*MEASUREMENT_KEY, "region")
-        .agg(F.log(F.avg(value_in_tonnes())).alias("log_tonnes"))
+    return _estimates(_condensed(raw))
+
+
+def withheld_share(raw: DataFrame) -> DataFrame:
+    """Per section, substance and year: the disclosed tonnes, and the estimated part they miss."""
+    group = ["section", "substance", "year"]
+    condensed = _condensed(raw)
+    disclosed = condensed.where("NOT is_withheld").select(*group, "value", "is_withheld")
+    rows = disclosed.union(_estimates(condensed).select(*group, "estimate_t", F.lit(True)))
+    is_withheld, value = F.col("is_withheld"), F.col("value")
+    return rows.groupBy(*group).agg(
+        F.count_if(is_withheld).alias("withheld_records"),
+        sum_where(~is_withheld, value).alias("disclosed_t"),
+        sum_where(is_withheld, value).alias("estimated_t"),
+        F.try_divide(sum_where(is_withheld, value), F.sum(value)).alias("missing_share"),
     )
-    records, figures = run_each(
-        raw.sparkSession,
-        lambda frame: materialize(frame, "withheld"),
-        [withheld.select(*_RECORD_COLUMNS), disclosed],
+
+
+def _condensed(raw: DataFrame) -> DataFrame:
+    """The only pass over the release: each withheld record, and the disclosed sums of each key."""
+    is_withheld = has_outcome(SENTINEL) & ~F.col("substance").isin(*INVALID_SUBSTANCES)
+    typed = classify_records(raw).withColumns(
+        {"year": parse_year(F.col("year")), "value": F.col("amount"), "is_withheld": is_withheld}
     )
+    return materialize(
+        typed.where(is_withheld | (has_outcome(CLEAN) & is_reportable(F.col("value"))))
+        .withColumn("record_no", F.when(is_withheld, F.col("record_no")))
+        .groupBy("is_withheld", *_RECORD_COLUMNS)
+        .agg(F.sum(value_in_tonnes()).alias("value"), F.count("*").alias("rows")),
+        "withheld",
+    )
+
 
+def _estimates(condensed: DataFrame) -> DataFrame:
+    records = materialize(condensed.where("is_withheld").select(*_RECORD_COLUMNS), "withheld")
+    # The mean per row, not the sum: a withheld row of a city stands for one of its plants.
+    figures = condensed.where("NOT is_withheld").select(
+        *MEASUREMENT_KEY, "region", F.log(F.col("value") / F.col("rows")).alias("log_tonnes")
+    )
     estimates = join_lookup(records, _own_levels(records, figures), MEASUREMENT_KEY)
     finest, *_ = PEER_GROUPS.values()
     sums = figures.groupBy(*finest).agg(F.sum("log_tonnes").alias("logs"), F.count("*").alias("n"))
@@ -79,22 +102,6 @@ def estimate_withheld_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def withheld_share(raw: DataFrame) -> DataFrame:
-    """Per section, substance and year: the disclosed tonnes, and the estimated part they miss."""
-    group = ["section", "substance", "year"]
-    disclosed = reportable(clean_records(raw)).select(
-        *group, value_in_tonnes().alias("value"), F.lit(False).alias("is_withheld")
-    )
-    rows = disclosed.union(estimate_withheld_values(raw).select(*group, "estimate_t", F.lit(True)))
-    is_withheld, value = F.col("is_withheld"), F.col("value")
-    return rows.groupBy(*group).agg(
-        F.count_if(is_withheld).alias("withheld_records"),
-        sum_where(~is_withheld, value).alias("disclosed_t"),
-        sum_where(is_withheld, value).alias("estimated_t"),
-        F.try_divide(sum_where(is_withheld, value), F.sum(value)).alias("missing_share"),
-    )
-
-
 def _own_levels(records: DataFrame, figures: DataFrame) -> DataFrame:
     """Both sides have about one row per series and year, so the join stays small for any series."""
     targets = records.where(present("year")).select(*MEASUREMENT_KEY).distinct().toDF(*TARGET_KEY)

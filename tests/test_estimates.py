@@ -94,6 +94,17 @@ def test_forecasts_depend_on_neither_the_held_out_year_nor_the_partitioning(fact
     assert rows_of(again.drop("actual_t")) == rows_of(backtest.drop("actual_t"))
 
 
+def test_one_more_series_hardly_changes_a_forecast(spark):
+    def forecast_among(count):
+        growing = [(2016 + step, 10 * 1.15**step) for step in range(8)]
+        rows = [fact(oktmo_code=str(n), year=y, value=v) for n in range(count) for y, v in growing]
+        return forecast.backtest(facts_of(spark, rows)).first()
+
+    few, more = forecast_among(99), forecast_among(100)
+    assert few.forecast_t == pytest.approx(more.forecast_t, rel=0.001)
+    assert few.forecast_t == pytest.approx(few.actual_t, rel=0.01)
+
+
 def test_next_year_is_forecast_for_active_series_and_shrugs_off_a_unit_slip(spark):
     slipped = {2018: 2.0, 2019: 2.0, 2020: 2.0, 2021: 2000.0}
     rows = [fact(year=year, value=value) for year, value in slipped.items()]
