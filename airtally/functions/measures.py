@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 GRAM = Decimal("0.000001")
 GRAMS_PER_TONNE = 1e6
 TONNES_PER_KILOTONNE = 1000
+# From here on, every double is a whole number.
+_WHOLE_FROM = 2.0**53
 
 # How reports word a rising, a falling and a level trend.
 GROWTH = "Рост"
@@ -21,19 +23,22 @@ UNCHANGED = "Без изменений"
 
 
 def split_tonnes(value: Column) -> tuple[Column, Column]:
-    """Split finite tonnes into whole tonnes and remaining grams, both 64-bit integers.
+    """Split finite tonnes into whole tonnes, a double, and remaining grams, a 64-bit integer.
 
-    Two integer sums take less than half the time of one decimal sum and, unlike a single count of
-    grams, have room for nine trillion rows per group.
+    Two such sums take less than half the time of one decimal sum, and neither can overflow. Whole
+    numbers add up exactly as doubles up to 9e15 tonnes, and to sixteen digits beyond that.
     """
-    whole = value.cast("long")
+    whole = F.when(F.abs(value) < _WHOLE_FROM, value.cast("long").cast("double")).otherwise(value)
     rest = (value - whole) * GRAMS_PER_TONNE
     return whole, (rest + F.signum(value) * 0.5).cast("long")
 
 
 def join_tonnes(whole: Column, grams: Column) -> Column:
-    """Turn sums of the two parts from `split_tonnes` into decimal tonnes."""
-    return whole.cast("decimal(19,0)") + grams.cast("decimal(19,0)") * GRAM
+    """Turn sums of the two parts from `split_tonnes` into decimal tonnes, of under 1e30."""
+    wide = "decimal(30,0)"
+    # The way through an integer is several times faster.
+    tonnes = F.when(F.abs(whole) < _WHOLE_FROM, whole.cast("long").cast(wide))
+    return tonnes.otherwise(whole.cast(wide)) + grams.cast("decimal(19,0)") * GRAM
 
 
 def exact_sum(value: Column) -> Column:

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from airtally.sources.scratch import materialize
 
-# Salting this many of the most frequent keys leaves no other key with much over 1% of the rows.
-HOT_KEY_COUNT = 100
-HOT_KEY_SAMPLE = 0.01
-
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -31,35 +27,18 @@ def with_true_size(lookup: DataFrame) -> DataFrame:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Broadcast the lookup if it is small enough; otherwise shuffle, with the hot keys salted.
+    """Broadcast the lookup if it is small enough; otherwise shuffle, and let Spark split hot keys.
+
+    Adaptive execution splits an oversized partition only if both sides come straight from a
+    shuffle. Joining on a hash of the keys as well sees to that even for a lookup that was just
+    aggregated by them, and it gives the sort a first key with few ties. Filters pass through.
 
     `how` is an inner, left, semi or anti join. The keys have the same types on both sides.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread the most frequent keys of `rows` over all tasks, copying their lookup rows to each.
-
-    A sample picks the keys to spread, so it affects the balance of the join but never its result.
-    """
     rows, lookup = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    sampled = rows.select("key_hash").sample(HOT_KEY_SAMPLE, seed=0).groupBy("key_hash").count()
-    frequent = sampled.orderBy(F.desc("count")).take(HOT_KEY_COUNT)
-    is_hot = F.col("key_hash").isin([row.key_hash for row in frequent])
-
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Unlike a random salt, this one is the same when a lost task is run again. The partition
-    # number spreads even identical rows.
-    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
-        .join(lookup.withColumn("salt", every_salt), ["key_hash", "salt", *keys], how)
-        .drop("key_hash", "salt")
-    )
+    return rows.join(lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from airtally.functions.predicates import present
 from airtally.operators.joins import join_lookup
 from airtally.operators.view import dated_facts
 from airtally.schemas import PLACE_COLUMNS
-from airtally.sources.scratch import materialize
+from airtally.sources.scratch import materialize, release
 from airtally.star import Star
 
 
@@ -67,9 +67,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         merged = materialize(_smallest_neighbours(edges, step), "merges")
         merges.append(merged)
-        edges = materialize(_contracted(edges, merged), "links")
+        spent, edges = edges, materialize(_contracted(edges, merged), "links")
+        release(spent)
         if edges.isEmpty():
             break
+    release(edges)
 
     # Going from the last and smallest step backwards joins each step's table only once.
     labels = merges.pop()
@@ -78,7 +80,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         resolved = join_lookup(merged, later, ["component"]).select(
             "node", F.coalesce("final", "component").alias("component")
         )
-        labels = materialize(resolved, "components")
+        spent, labels = labels, materialize(resolved, "components")
+        release(spent, merged)
     return labels
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.predicates import present
+from airtally.functions.predicates import is_reportable, present
 from airtally.operators.ranking import window_by
-from airtally.operators.view import dated_facts
 from airtally.schemas import LOCATION_COLUMNS, PLACE_COLUMNS
+from airtally.sources.scratch import materialize
 
 
 def territory_name_history(clean: DataFrame) -> DataFrame:
@@ -47,13 +47,24 @@ def with_dated_names(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def dated_district_totals(clean: DataFrame) -> DataFrame:
     """Yearly tonnes per district, each record counted once, under the names of its year."""
+    # One pass condenses the records to what both the totals and the names need.
+    value = F.col("value")
+    condensed = materialize(
+        clean.where(present("oktmo_code", "year"))
+        .groupBy("section", "year", *LOCATION_COLUMNS)
+        .agg(
+            F.min("record_no").alias("record_no"),
+            F.sum(F.when(is_reportable(value), value)).alias("value"),
+        ),
+        "territory-years",
+    )
     territories = (
-        dated_facts(clean)
+        condensed.where(present("value"))
         .groupBy("section", "year", "oktmo_code")
         .agg(F.sum("value").alias("tonnes"))
     )
     return (
-        with_dated_names(territories, territory_name_history(clean))
+        with_dated_names(territories, territory_name_history(condensed))
         .groupBy("section", "year", "region", "municipal_district")
         .agg(F.count("*").alias("territory_count"), F.sum("tonnes").alias("tonnes"))
     )

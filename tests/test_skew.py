@@ -2,13 +2,17 @@
 
 import random
 import statistics
+from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from airtally.operators.dimensions import without_fanout
 from airtally.operators.joins import fits_broadcast, join_lookup
 from airtally.operators.ranking import crossing_values
-from tests.builders import frame
+from airtally.operators.view import joined_facts
+from tests.builders import fact, frame, star_of
 from tests.comparison import rows_of
 
 
@@ -26,17 +30,40 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_salted_join_equals_a_plain_one(no_broadcast, skewed, lookup, how):
+def test_a_shuffled_lookup_equals_a_plain_join(no_broadcast, skewed, lookup, how):
     assert rows_of(join_lookup(skewed, lookup, ["key"], how)) == rows_of(
         skewed.join(lookup, "key", how)
     )
 
 
-def test_a_salted_join_spreads_identical_rows_and_null_keys(no_broadcast, setting, skewed, lookup):
-    setting("spark.sql.adaptive.enabled", False)
-    joined = join_lookup(skewed, lookup, ["key"])
-    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 2 * sum(sizes) / 8
+@pytest.fixture
+def small_partitions(no_broadcast, setting):
+    """Scale Spark's notion of a large partition down to the size of the test data."""
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        setting(f"spark.sql.adaptive.{name}", "1k")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    setting("spark.sql.shuffle.partitions", 40)
+
+
+def largest_share(rows):
+    """The part of the rows in the fullest task. All columns are read, so all are shuffled."""
+    tasks = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def test_hot_and_null_keys_are_spread_even_against_an_aggregate(small_partitions, skewed, lookup):
+    rows = skewed.withColumn("payload", F.sha2(F.rand(0).cast("string"), 256))
+    assert largest_share(join_lookup(rows, lookup.groupBy("key").count(), ["key"])) < 0.1
+
+
+@pytest.mark.parametrize("prepare", [lambda star: star, without_fanout], ids=["as is", "once"])
+def test_the_view_spreads_a_busy_territory(spark, small_partitions, skewed, prepare):
+    columns = {name: F.lit(value) for name, value in fact().items()}
+    columns |= {"oktmo_code": F.col("key").cast("string"), "value": F.rand(0) + 1}
+    columns["section"] = F.sha2(F.rand(1).cast("string"), 256)
+    star = star_of(spark, locations=[(str(code), "A", "B", "C") for code in range(500)])
+    star = replace(star, facts=skewed.withColumns(columns).drop("key"))
+    assert largest_share(joined_facts(prepare(star))) < 0.1
 
 
 def test_only_what_fits_the_session_limit_is_broadcast(spark, setting):
