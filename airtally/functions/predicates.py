@@ -2,7 +2,7 @@
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -32,3 +32,10 @@ def is_finite(number: Column) -> Column:
 def is_reportable(value: Column) -> Column:
     """True for the measurements that reports count: finite and above zero."""
     return (value > 0) & (value < math.inf)
+
+
+def in_years(years: Collection[int | None]) -> Column:
+    """Whether `year` is one of these, None standing for a missing year. Never null itself."""
+    year = F.col("year")
+    listed = year.isNotNull() & year.isin([each for each in years if each is not None])
+    return listed | year.isNull() if None in years else listed

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(_new_folder(spark, purpose))
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once, store it in a scratch folder and return the stored copy.
 
-    The copy has no lineage, outlives any executor, and has a size that the planner knows.
+    The copy has no lineage, outlives any executor, and has a size that the planner knows. A filter
+    on the `partition_by` columns skips the files of all other values.
     """
     folder = _new_folder(frame.sparkSession, purpose)
-    frame.write.parquet(f"{folder}/rows")
+    frame.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
     _folders[stored] = folder
     return stored

@@ -13,15 +13,15 @@ Nothing is ever overwritten or deleted. One job at a time may write to a warehou
 import json
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airtally.functions.predicates import in_years
 from airtally.sources.filesystem import StoragePath
 from airtally.sources.scratch import scratch_folder
 from airtally.sources.tables import empty_table
@@ -45,13 +45,18 @@ class Part:
 
     path: str
     years: list[int | None] | None = None
-    replaced_years: list[int] = field(default_factory=list)
+    replaced_years: list[int | None] = field(default_factory=list)
 
     @property
     def is_spent(self) -> bool:
         """Whether later revisions have replaced every year that this folder holds."""
         return self.years is not None and set(self.years) <= set(self.replaced_years)
 
+    def spent_folders(self) -> list[str]:
+        """The subfolders of the years that later revisions have replaced."""
+        spent = (year for year in self.years or () if year in self.replaced_years)
+        return [f"{self.path}/{_YEAR_FOLDER}{_NULL_PARTITION if y is None else y}" for y in spent]
+
 
 @dataclass(frozen=True)
 class Table:
@@ -95,7 +100,7 @@ class Snapshot:
         path = f"{self.root}/{part.path}" if part.path.startswith(_DATA) else part.path
         rows = self.spark.read.schema(schema).parquet(path)
         if part.replaced_years:
-            rows = rows.where(F.isnull("year") | ~F.col("year").isin(part.replaced_years))
+            rows = rows.where(~in_years(part.replaced_years))
         return rows.select(*schema.names)
 
 
@@ -138,19 +143,30 @@ class Revision:
         self.tables[name] = Table(rows.schema.jsonValue(), [self._by_year(name, rows, options)])
 
     def replace_years(
-        self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        options: Mapping[str, str] | None = None,
+        years: Iterable[int | None] = (),
     ) -> list[int]:
-        """Replace the years that occur in `rows` and return them. Other years keep their files."""
+        """Replace the given `years` and those that occur in `rows`, and return the latter.
+
+        Other years keep their files and all their columns. A column that only the table or only
+        the new rows have is null in the other.
+        """
         written = self._by_year(name, rows, options)
-        if None in written.years:
+        replaced = set(years)
+        if None in set(written.years) - replaced:
             raise ValueError("Rows without a year cannot replace a year")
+        replaced.update(written.years)
         earlier = [
-            replace(part, replaced_years=sorted({*part.replaced_years, *written.years}))
+            replace(part, replaced_years=sorted({*part.replaced_years, *replaced}, key=str))
             for part in self.tables[name].parts
         ]
+        schema = self.read(name).unionByName(rows, allowMissingColumns=True).schema
         parts = [part for part in (*earlier, written) if not part.is_spent]
-        self.tables[name] = Table(rows.schema.jsonValue(), parts)
-        return sorted(written.years)
+        self.tables[name] = Table(schema.jsonValue(), parts)
+        return sorted(set(written.years) - {None})
 
     def _by_year(self, name: str, rows: DataFrame, options: Mapping[str, str] | None) -> Part:
         path = self._save(name, rows.write.options(**(options or {})).partitionBy("year"))
@@ -220,14 +236,15 @@ class Warehouse:
         return self.read(name)
 
     def unused_folders(self) -> list[str]:
-        """Table folders that the latest version does not need, for the owner's retention policy.
+        """Table and year folders that the latest version does not need, for the owner to remove.
 
         Those of a revision that may still be under way are not listed.
         """
         latest, data = self.snapshot(), self.root / _DATA
-        used = {part.path for table in latest.tables.values() for part in table.parts}
+        used = {part.path: part for table in latest.tables.values() for part in table.parts}
         runs = [run for run in data.names() if int(run.partition("-")[0]) <= latest.version]
         paths = [f"{_DATA}{run}/{name}" for run in runs for name in (data / run).names()]
+        paths += [folder for part in used.values() for folder in part.spent_folders()]
         return [f"{self.root}/{path}" for path in paths if path not in used]
 
     def _manifest(self, version: int) -> StoragePath:

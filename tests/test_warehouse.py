@@ -1,5 +1,6 @@
 """Publishing tables, and working storage."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 
 from airtally.schemas import FACT_SCHEMA
 from airtally.sources.filesystem import StoragePath
-from airtally.sources.scratch import materialize, shared_root
+from airtally.sources.scratch import materialize, release, shared_root
 from airtally.sources.warehouse import MissingTableError, Warehouse
 from tests.builders import fact, facts_of, write_parquet
 from tests.comparison import rows_of
@@ -90,6 +91,18 @@ def test_years_are_replaced_over_adopted_files_without_touching_them(spark, ware
     assert len(warehouse.unused_folders()) == 1
 
 
+def test_replaced_years_are_listed_while_their_neighbours_are_in_use(spark, warehouse):
+    with warehouse.revise() as revision:
+        revision.write_by_year("facts", by_year(spark, 1.0, None, 2019, 2020, 2021))
+    with warehouse.revise() as revision:
+        revision.replace_years("facts", by_year(spark, 2.0, 2020), years=[None, 2021])
+    unused = warehouse.unused_folders()
+    assert [folder.rpartition("=")[2][:6] for folder in unused] == ["2020", "2021", "__HIVE"]
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(warehouse.read("facts"), "year", "value") == [(2019, 1.0), (2020, 2.0)]
+
+
 def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
     warehouse.store("a", by_year(spark, 1.0, 2020))
     moved = (tmp_path / "warehouse").rename(tmp_path / "other name")
@@ -111,6 +124,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(str(StoragePath(spark, path)).startswith(root) for path in stored.inputFiles())
 
 
+def test_only_scratch_copies_are_released(spark, tmp_path):
+    given = spark.read.parquet(write_parquet(tmp_path / "facts", [fact()], FACT_SCHEMA))
+    stored = materialize(given, "test")
+    files = [StoragePath(spark, frame.inputFiles()[0]) for frame in (given, stored)]
+    release(given, stored, stored)
+    assert [path.exists() for path in files] == [True, False]
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     assert shared_root(session_like("yarn", "hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
