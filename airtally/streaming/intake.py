@@ -28,25 +28,11 @@ def start_daily_intake(
     """
     day_number = F.floor(F.unix_seconds("filed_at") / _SECONDS_PER_DAY).cast("int")
     records = classify_records(late).withColumn("filed_on", F.date_from_unix_date(day_number))
-    first_arrivals = _never_seen_before(records.select("record_id", *_KEYS))
+    first_arrivals = records.select("record_id", *_KEYS).dropDuplicates(["record_id"])
     counts = first_arrivals.select(*_KEYS, F.lit(1).cast("long").alias("record_count"))
 
     target.declare(TABLE, counts.schema)
     totals = RunningTotals(target, TABLE, _KEYS)
-    writer = counts.writeStream.outputMode("update").foreachBatch(totals.add)
+    writer = counts.writeStream.foreachBatch(totals.add)
     with large_state(late.sparkSession, state_partitions):
         return start(writer, str(target.root), TABLE, interval)
-
-
-def _never_seen_before(stream: DataFrame) -> DataFrame:
-    """The distinct rows of each batch that no earlier batch held, for a stream in update mode.
-
-    `dropDuplicates` would send all copies of a row to one task, where an aggregate combines them
-    before the shuffle. In a stream, the current time is one fixed value per batch.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-        .where("first_seen = last_seen")
-    )

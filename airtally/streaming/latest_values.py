@@ -3,51 +3,89 @@
 No return is ever too late, so no watermark could bound a state store. The stored winners are the
 state instead: each keeps its filing time, so an upsert is unaffected by order and replays.
 
-Rewriting all winners for every delivery would cost more the longer the job has run. Batches are
-therefore upserted into a small table of recent winners, which is merged into the large, settled one
-only when it outgrows a broadcast. Readers lay the first over the second.
+The table is merged on reading. A batch stores only its own winners, and so costs the same however
+long the job has run. Readers lay the recent batches over the settled values, and `settle_values`
+folds them in, as often as the reading load calls for.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airtally.functions.predicates import in_years
 from airtally.operators.corrections import apply_filings, latest_filings, usable_filings, years_of
-from airtally.operators.joins import fits_broadcast
 from airtally.schemas import MEASUREMENT_KEY
 from airtally.sources.star_store import replace_fact_years
-from airtally.sources.warehouse import Warehouse
+from airtally.sources.warehouse import Snapshot, Warehouse
 from airtally.streaming.runner import start
 
 RECENT = "recent_values"
 SETTLED = "settled_values"
 
+_LAST_SETTLED = "last_settled_batch"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def start_latest_values(
     late: DataFrame, target: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
     """Upsert the winners of a stream of late records into the target."""
     filings = usable_filings(late)
-    for table in (RECENT, SETTLED):
-        target.declare(table, filings.schema)
-    writer = filings.writeStream.foreachBatch(partial(_upsert, target))
+    target.declare(SETTLED, filings.schema)
+    writer = filings.writeStream.foreachBatch(partial(upsert_batch, target))
     return start(writer, str(target.root), "latest_values", interval)
 
 
+def upsert_batch(target: Warehouse, filings: DataFrame, batch_id: int) -> None:
+    """Store a batch's winners. A replay stores them again, which changes no maximum."""
+    writer = latest_filings(filings).write.mode("append").option(_MARK_SUCCESS, True)
+    writer.parquet(f"{target.root}/{RECENT}/{batch_id}")
+
+
 def latest_values(target: Warehouse) -> DataFrame:
     """Each measurement key with its current value and the record that set it."""
     snapshot = target.snapshot()
-    winners = apply_filings(snapshot.read(SETTLED), snapshot.read(RECENT))
+    winners = snapshot.read(SETTLED)
+    if batches := _unsettled_batches(target, snapshot):
+        winners = apply_filings(winners, _winners_of(snapshot, batches))
     return winners.select(*MEASUREMENT_KEY, "value", "record_id")
 
 
-def _upsert(target: Warehouse, filings: DataFrame, _batch_id: int) -> None:
-    recent = target.store(RECENT, latest_filings(target.read(RECENT).unionByName(filings)))
-    if fits_broadcast(recent):
-        return
+def settle_values(target: Warehouse) -> list[int]:
+    """Fold the recent batches into the settled values, and return the years rewritten.
+
+    The stream may go on running meanwhile.
+    """
     with target.revise() as revision:
-        touched = revision.read(SETTLED).where(F.col("year").isin(years_of(recent)))
-        replace_fact_years(revision, latest_filings(touched.unionByName(recent)), SETTLED)
-        revision.empty(RECENT, recent.schema)
+        batches = _unsettled_batches(target, revision.base)
+        if not batches:
+            return []
+        recent = _winners_of(revision.base, batches)
+        touched = revision.read(SETTLED).where(in_years(years_of(recent)))
+        revision.notes[_LAST_SETTLED] = batches[-1]
+        return replace_fact_years(revision, latest_filings(touched.unionByName(recent)), SETTLED)
+
+
+def settled_folders(target: Warehouse) -> list[str]:
+    """The folders of the batches that have been settled, which no reader needs any more."""
+    last = target.snapshot().notes.get(_LAST_SETTLED, -1)
+    return [f"{target.root}/{RECENT}/{batch}" for batch in _batches(target) if batch <= last]
+
+
+def _batches(target: Warehouse) -> list[int]:
+    return sorted(int(name) for name in (target.root / RECENT).names() if name.isdigit())
+
+
+def _unsettled_batches(target: Warehouse, snapshot: Snapshot) -> list[int]:
+    """Batches are written in order, so only the last one can be unfinished."""
+    batches = [batch for batch in _batches(target) if batch > snapshot.notes.get(_LAST_SETTLED, -1)]
+    if batches and not (target.root / f"{RECENT}/{batches[-1]}/_SUCCESS").exists():
+        batches.pop()
+    return batches
+
+
+def _winners_of(snapshot: Snapshot, batches: list[int]) -> DataFrame:
+    folders = [f"{snapshot.root}/{RECENT}/{batch}" for batch in batches]
+    reader = snapshot.spark.read.schema(snapshot.read(SETTLED).schema)
+    return latest_filings(reader.parquet(*folders))
