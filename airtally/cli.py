@@ -1,6 +1,7 @@
 """Load, check and report annual air-pollutant returns."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -10,29 +11,43 @@ from dataclasses import asdict
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.operators import catalogs, reports
+from airtally.operators import catalogs, display
 from airtally.operators.dimensions import without_fanout
 from airtally.operators.selection import LEVELS, REGION, Selection
 from airtally.plans import update
+from airtally.plans.export import export_run
 from airtally.plans.load import READ_RETRIES, Release, UnparseableValueError, load_release
 from airtally.plans.quarantine import quarantine_exports
-from airtally.plans.report import HEADLINE_TABLE, write_default_report, write_report, write_reports
-from airtally.plans.stored_view import StoredView
+from airtally.plans.report import (
+    HEADLINE_TABLE,
+    write_default_report,
+    write_report,
+    write_reports,
+    write_stored_reports,
+)
+from airtally.plans.stored_view import StoredView, stored_label_lookup
+from airtally.plans.summary import store_summary
 from airtally.plans.validate import validate_folder
 from airtally.queries.directory import READY_MADE
 from airtally.schemas import LATE_SCHEMA, RECORD_FIELDS, RELEASE_SCHEMA, SELECTION_SCHEMA
 from airtally.session import build_session
-from airtally.sources.exports import SEPARATOR, ExportFormat, write_delimited
+from airtally.sources.delimited import write_delimited
+from airtally.sources.exports import SEPARATOR, ExportFormat
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import MissingTableError, Warehouse
-from airtally.star import Star
 from airtally.streaming import ingest, intake, latest_values, region_totals
 from airtally.streaming.runner import watch_records
 
 Arguments = argparse.Namespace
 
 _TABLES_HELP = "a warehouse, or a flat folder of stored tables"
-_LISTED_ROWS = 1000
+
+
+class UnknownLabelsError(LookupError):
+    """None of the labels chosen for a filter exists, so the filter would keep everything."""
+
+
+_EXPECTED_ERRORS = (AnalysisException, MissingTableError, UnknownLabelsError, UnparseableValueError)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("airtally").setLevel(logging.INFO)
     try:
         arguments.run(build_session(arguments.master), arguments)
-    except (AnalysisException, MissingTableError, UnparseableValueError) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -73,6 +88,13 @@ def _merge(spark: SparkSession, arguments: Arguments) -> None:
     _print_json({"rewritten_years": years})
 
 
+def _publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply late returns to a warehouse and its report summary, and validate the result."""
+    late = spark.read.schema(LATE_SCHEMA).parquet(arguments.input)
+    done = update.publish_late_returns(Warehouse(spark, arguments.warehouse), late)
+    _print_json({"rewritten_years": done.years, "validation": done.validation.as_dict()})
+
+
 def _adopt(spark: SparkSession, arguments: Arguments) -> None:
     """Start a warehouse from a flat folder of stored tables, without copying them."""
     adopt_source_star(Warehouse(spark, arguments.warehouse), arguments.input)
@@ -99,18 +121,24 @@ def _options(spark: SparkSession, arguments: Arguments) -> None:
 
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Write the report for the given filters, for saved selections, or else for the defaults."""
-    star, output = open_star(spark, arguments.tables), Warehouse(spark, arguments.output)
-    selection = _selection(star, arguments)
-    if arguments.count_once:
-        star = without_fanout(star)
-    if arguments.saved:
-        saved = spark.read.schema(SELECTION_SCHEMA).parquet(arguments.saved)
-        run = write_reports(star, saved, output)
-    elif selection:
-        run = write_report(star, selection, output)
+    output = Warehouse(spark, arguments.output)
+    saved = arguments.saved and spark.read.schema(SELECTION_SCHEMA).parquet(arguments.saved)
+    if arguments.stored:
+        stored = Warehouse(spark, arguments.tables)
+        selection = _selection(arguments, lambda: stored_label_lookup(stored.snapshot()))
+        run = write_stored_reports(stored, saved or selection or Selection(), output)
     else:
-        selection, run = write_default_report(star, output)
-        _print_json(asdict(selection))
+        whole = open_star(spark, arguments.tables)
+        star = without_fanout(whole) if arguments.count_once else whole
+        if saved:
+            run = write_reports(star, saved, output)
+        elif selection := _selection(arguments, lambda: catalogs.label_lookup(whole)):
+            run = write_report(star, selection, output)
+        else:
+            selection, run = write_default_report(star, output)
+            _print_json(asdict(selection))
+    if arguments.export:
+        export_run(run, arguments.export)
     if run.tables:
         _print_table(run.output.read(HEADLINE_TABLE).orderBy("selection_id"))
     _print_table(run.contents().orderBy("selection_id", "result"))
@@ -121,9 +149,18 @@ def _refresh_view(spark: SparkSession, arguments: Arguments) -> None:
     StoredView(arguments.tables, Warehouse(spark, arguments.output)).refresh()
 
 
+def _summarize(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the summary from which reports are answered without reading the facts."""
+    store_summary(open_star(spark, arguments.tables), Warehouse(spark, arguments.output))
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query and print its first rows."""
-    result = READY_MADE[arguments.name](spark, arguments.tables)
+    query = READY_MADE[arguments.name]
+    takes_target = "target" in inspect.signature(query).parameters
+    result = query(
+        spark, arguments.tables, **({"target": arguments.output} if takes_target else {})
+    )
     if arguments.output:
         result = Warehouse(spark, arguments.output).store(arguments.name, result)
     _print_table(result, arguments.rows)
@@ -135,14 +172,14 @@ def _show(spark: SparkSession, arguments: Arguments) -> None:
     if not arguments.table:
         _print_json({"version": snapshot.version, "tables": sorted(snapshot.tables)})
         return
-    table = snapshot.read(arguments.table)
-    _print_table(reports.with_headers(table) if arguments.headers else table, arguments.rows)
+    arrange = display.as_published if arguments.headers else display.in_display_order
+    _print_table(arrange(arguments.table, snapshot.read(arguments.table)), arguments.rows)
 
 
 def _export(spark: SparkSession, arguments: Arguments) -> None:
-    """Write a whole table to a new folder of delimited files, under its published headers."""
-    table = reports.with_headers(Warehouse(spark, arguments.warehouse).read(arguments.table))
-    write_delimited(table, arguments.output)
+    """Write a whole table to a new folder of delimited files, in display order and form."""
+    table = Warehouse(spark, arguments.warehouse).read(arguments.table)
+    write_delimited(display.as_published(arguments.table, table), arguments.output)
 
 
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
@@ -153,7 +190,8 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def _unused(spark: SparkSession, arguments: Arguments) -> None:
     """List the folders of a warehouse that its latest version does not need."""
-    _print_json(Warehouse(spark, arguments.warehouse).unused_folders())
+    warehouse = Warehouse(spark, arguments.warehouse)
+    _print_json([*warehouse.unused_folders(), *latest_values.settled_folders(warehouse)])
 
 
 def _watch_exports(spark: SparkSession, arguments: Arguments) -> None:
@@ -183,6 +221,12 @@ def _corrections(spark: SparkSession, arguments: Arguments) -> None:
     _print_table(latest_values.latest_values(Warehouse(spark, arguments.warehouse)), arguments.rows)
 
 
+def _settle_corrections(spark: SparkSession, arguments: Arguments) -> None:
+    """Fold the batches that watch-corrections has stored into one table, for faster reads."""
+    years = latest_values.settle_values(Warehouse(spark, arguments.warehouse))
+    _print_json({"rewritten_years": years})
+
+
 def _watch_intake(spark: SparkSession, arguments: Arguments) -> None:
     """Count late returns per day and cleaning outcome as they arrive."""
     late = watch_records(spark, arguments.input, LATE_SCHEMA)
@@ -197,13 +241,20 @@ def _release(spark: SparkSession, arguments: Arguments) -> Release:
     return Release.from_exports(spark, arguments.input, form)
 
 
-def _selection(star: Star, arguments: Arguments) -> Selection | None:
+def _selection(arguments: Arguments, label_lookup: Callable[[], DataFrame]) -> Selection | None:
     """The selection that the filter options spell, or None if none was given."""
     lists = ("years", "regions", "substances", "codes", "substance_labels", "code_labels")
     if not any(getattr(arguments, name) for name in ("section", "level", *lists)):
         return None
-    substances = catalogs.resolve_labels(star, "substance", arguments.substance_labels)
-    codes = catalogs.resolve_labels(star, "code", arguments.code_labels)
+
+    def keys_of(kind: str, labels: Sequence[str]) -> list[str]:
+        keys = catalogs.keys_of_labels(label_lookup(), kind, labels) if labels else []
+        if labels and not keys:
+            raise UnknownLabelsError(f"No {kind} has any of the labels {list(labels)}")
+        return keys
+
+    substances = keys_of("substance", arguments.substance_labels)
+    codes = keys_of("code", arguments.code_labels)
     return Selection(
         section=arguments.section,
         years=arguments.years,
@@ -218,8 +269,15 @@ def _print_json(content: object) -> None:
     print(json.dumps(content, indent=2, ensure_ascii=False))
 
 
-def _print_table(table: DataFrame, rows: int = _LISTED_ROWS) -> None:
-    table.show(rows, truncate=80)
+def _print_table(table: DataFrame, rows: int | None = None) -> None:
+    """Print the first `rows` rows as a grid, or else all rows with tabs between. No text is cut."""
+    if rows is not None:
+        table.show(rows, truncate=False)
+        return
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*("" if cell is None else cell for cell in row), sep="\t")
+    print()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -247,6 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--retries", type=int, default=READ_RETRIES)
     reload.add_argument("--since", type=int, required=True, help="the first year to replace")
     command(_merge, "input", "warehouse")
+    command(_publish, "input", "warehouse")
     command(_adopt, "input", "warehouse")
     command(_validate, "tables")
     command(_options, "tables")
@@ -258,8 +317,12 @@ def _parser() -> argparse.ArgumentParser:
     for option in ("--regions", "--substances", "--codes", "--substance-labels", "--code-labels"):
         report.add_argument(option, nargs="+", default=())
     report.add_argument("--saved", metavar="PATH", help="a Parquet table of selections")
-    report.add_argument("--count-once", action="store_true", help="let no join repeat a fact")
+    report.add_argument("--export", metavar="FOLDER", help="also deliver the tables as text files")
+    source = report.add_mutually_exclusive_group()
+    source.add_argument("--count-once", action="store_true", help="let no join repeat a fact")
+    source.add_argument("--stored", action="store_true", help="read only a stored summary or view")
     command(_refresh_view, "tables", "output")
+    command(_summarize, "tables", "output")
 
     show, sql = command(_show, "warehouse"), command(_sql, "warehouse", "statement")
     show.add_argument("table", nargs="?")
@@ -271,6 +334,7 @@ def _parser() -> argparse.ArgumentParser:
         printing.add_argument("--rows", type=int, default=20)
     command(_export, "warehouse", "table", "output")
     command(_unused, "warehouse")
+    command(_settle_corrections, "warehouse")
 
     for watching in (
         command(_watch_exports, "input", "output"),

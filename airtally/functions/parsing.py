@@ -32,3 +32,16 @@ def count_fields(line: Column, separator: str) -> Column:
     all_but_separators = f'"[^"]*+"?|[^"{re.escape(separator)}]++'
     separators = F.length(F.regexp_replace(line, all_but_separators, ""))
     return F.when(F.trim(line) == "", 0).otherwise(separators + 1)
+
+
+def split_fields(line: Column, separator: str) -> Column:
+    """A line's fields, however many, as an array of texts without their quotes."""
+    mark = re.escape(separator)
+    pattern = f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}'
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(pattern), 1)
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    return F.transform(fields, unquoted)

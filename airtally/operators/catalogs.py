@@ -97,16 +97,19 @@ def code_options(star: Star) -> DataFrame:
 
     Filtering by code is not offered at all if the indicator dimension lists no code.
     """
-    options = with_position(_labelled_codes(star), ["label", "code"])
-    return options.limit(0) if star.indicators.where(is_filled("code")).isEmpty() else options
+    return with_position(_labelled_codes(star), ["label", "code"])
 
 
 def label_lookup(star: Star) -> DataFrame:
     """The key that each label selects: the greatest, where several keys share the label."""
-    substances = _labelled_substances(star).select(F.lit("substance"), "label", "substance")
-    codes = _labelled_codes(star).select(F.lit("code"), "label", "code")
+    return lookup_of(_labelled_substances(star), _labelled_codes(star))
+
+
+def lookup_of(substances: DataFrame, codes: DataFrame) -> DataFrame:
+    """The `label_lookup` for tables of the substances and the codes on offer, with their labels."""
     return (
-        substances.union(codes)
+        substances.select(F.lit("substance"), "label", "substance")
+        .union(codes.select(F.lit("code"), "label", "code"))
         .toDF("kind", "label", "key")
         .groupBy("kind", "label")
         .agg(F.max("key").alias("selected_key"), F.count("*").cast("int").alias("key_count"))
@@ -115,9 +118,12 @@ def label_lookup(star: Star) -> DataFrame:
 
 def resolve_labels(star: Star, kind: str, labels: Sequence[str]) -> list[str]:
     """The keys that chosen 'substance' or 'code' labels select. Unknown labels are ignored."""
-    if not labels:
-        return []
-    chosen = label_lookup(star).where((F.col("kind") == kind) & F.col("label").isin(list(labels)))
+    return keys_of_labels(label_lookup(star), kind, labels) if labels else []
+
+
+def keys_of_labels(lookup: DataFrame, kind: str, labels: Sequence[str]) -> list[str]:
+    """Like `resolve_labels`, for a `label_lookup` that is at hand."""
+    chosen = lookup.where((F.col("kind") == kind) & F.col("label").isin(list(labels)))
     key_of = dict(chosen.select("label", "selected_key").collect())
     if unknown := [label for label in labels if label not in key_of]:
         log.warning("Ignoring unknown %s labels: %s", kind, unknown)
@@ -182,20 +188,24 @@ def _labelled_substances(star: Star) -> DataFrame:
 
 def _labelled_codes(star: Star) -> DataFrame:
     used = reportable(star.facts).select("code").distinct()
+    if star.indicators.where(is_filled("code")).isEmpty():
+        used = used.limit(0)
     described = used.join(code_description_lists(star.indicators), "code", "left")
     return described.select("code", code_label(F.col("code"), F.col("descriptions")).alias("label"))
 
 
 def _facets(star: Star) -> DataFrame:
     """Distinct `facet` and `facet_value`. Joins only repeat view rows, so the view is not built."""
-    facts = reportable(star.facts)
-    of_facts = (
-        facts.select(*_FACT_FACETS)
-        .distinct()
+    used = (
+        reportable(star.facts)
+        .groupingSets([_FACT_FACETS, ["oktmo_code"]], *_FACT_FACETS, "oktmo_code")
+        .count()
+    )
+    places = star.locations.select("oktmo_code", "region")
+    return (
+        used.join(places, "oktmo_code", "left")
         .withColumn("year", F.col("year").cast("string"))
-        .unpivot([], list(_FACT_FACETS), "facet", "facet_value")
+        .unpivot([], [*_FACT_FACETS, "region"], "facet", "facet_value")
+        .where(F.isnotnull("facet_value"))
+        .distinct()
     )
-    places = star.locations.select("oktmo_code", "region").distinct()
-    reporting = places.join(facts.select("oktmo_code").distinct(), "oktmo_code", "semi")
-    regions = reporting.select(F.lit("region"), "region")
-    return of_facts.union(regions).where(F.isnotnull("facet_value")).distinct()

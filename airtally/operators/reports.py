@@ -1,47 +1,29 @@
 """The tables of an emissions report. Each has the scope's `by` column first."""
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.labels import kilotonnes_text, signed_percent_text
-from airtally.functions.measures import kilotonnes, percent_change, round_scaled, trend_label
+from airtally.functions.measures import (
+    join_tonnes,
+    kilotonnes,
+    percent_change,
+    round_scaled,
+    trend_label,
+)
+from airtally.functions.predicates import present
+from airtally.operators.joins import join_lookup
 from airtally.operators.ranking import crossing_values, top_per_group, with_position
 from airtally.operators.scopes import Scope
 from airtally.operators.selection import DISTRICT, REGION
+from airtally.operators.view import add_up
 
 TOP_LOCATIONS = 15
 TOP_DISTRICTS = 20
 
-# The Russian column headers of the published tables.
-DETAIL_HEADERS = {
-    "code": "Код показателя",
-    "indicator": "Расшифровка кода",
-    "substance": "Код вещества",
-    "substance_display": "Вещество",
-    "tonnes": "Выбросы (т)",
-    "kilotonnes": "Выбросы (тыс. т)",
-}
-CHANGE_HEADERS = {
-    "label": "Вещество",
-    "year": "Год",
-    "change_pct": "Изменение %",
-    "tonnes": "Выбросы, т",
-    "trend": "Тренд",
-}
-STATISTICS_HEADERS = {
-    "code": "Код показателя",
-    "substance_display": "Вещество",
-    "sum_t": "Сумма, т",
-    "mean_t": "Среднее, т",
-    "median_t": "Медиана, т",
-    "max_t": "Максимум, т",
-}
-
 _RANK_COLUMN = {REGION: "region_rank", DISTRICT: "district_rank"}
 _DETAIL_PLACES = {REGION: (REGION,), DISTRICT: (REGION, DISTRICT)}
+_DETAIL_SUBJECTS = ("code", "indicator", "substance", "substance_display", "year")
 
 
 def headline_figures(scope: Scope) -> DataFrame:
@@ -74,19 +56,11 @@ def tonnes_by(scope: Scope, *keys: str) -> DataFrame:
 def top_locations_by_substance(scope: Scope, level: str, count: int = TOP_LOCATIONS) -> DataFrame:
     """The highest-emitting regions or district names, each broken down by substance label.
 
-    Ties go to the smaller name. A location's rows share one dense rank, which Spark limits in each
-    task before it brings a report's rows together.
+    Ties go to the smaller name.
     """
-    rank = _RANK_COLUMN[level]
-    location_total = F.sum("exact_tonnes").over(Window.partitionBy(scope.by, level))
-    ranking = Window.partitionBy(scope.by).orderBy(F.desc("location_total"), level)
-    return (
-        scope.breakdown(level, "substance_display")
-        .withColumn("location_total", location_total)
-        .withColumn(rank, F.dense_rank().over(ranking))
-        .where(F.col(rank) <= count)
-        .select(scope.by, level, rank, "substance_display", _exact_as_tonnes())
-    )
+    top = _top_names(scope.breakdown(level, "substance_display"), scope.by, level, count)
+    rank = F.col("rank").alias(_RANK_COLUMN[level])
+    return top.select(scope.by, level, rank, "substance_display", _exact_as_tonnes())
 
 
 def top_regions_by_substance(scope: Scope, count: int = TOP_LOCATIONS) -> DataFrame:
@@ -94,6 +68,36 @@ def top_regions_by_substance(scope: Scope, count: int = TOP_LOCATIONS) -> DataFr
     return with_series_count(top_locations_by_substance(scope, REGION, count), scope.by)
 
 
+def main_charts(scope: Scope, count: int = TOP_LOCATIONS) -> DataFrame:
+    """The main chart of each selection of a `per_selection` scope, beside the selection's total.
+
+    Its `axis` is the year if the selection lists several, and then all are shown. Otherwise it is
+    the selection's level, and the highest-emitting names are shown, ties going to the smaller.
+    """
+    by_year, by_region = F.col("several_years"), F.col("by_region")
+    years = scope.totals("several_years", "year", "substance_display").where(by_year)
+    places = scope.totals("several_years", "by_region", REGION, DISTRICT, "substance_display")
+    axes = (
+        (years, F.lit("year"), F.col("year").cast("string")),
+        (
+            places.where(~by_year),
+            F.when(by_region, REGION).otherwise(DISTRICT),
+            F.when(by_region, F.col(REGION)).otherwise(F.col(DISTRICT)),
+        ),
+    )
+    years, places = (
+        cells.groupBy(scope.by, axis.alias("axis"), value.alias("axis_value"), "substance_display")
+        .agg(F.sum("exact_tonnes").alias("exact_tonnes"))
+        .where(present("axis_value"))
+        for cells, axis, value in axes
+    )
+    shown = years.union(_top_names(places, scope.by, "axis_value", count).select(years.columns))
+    totals = scope.totals().select(scope.by, kilotonnes(F.col("exact_tonnes")).alias("total_kt"))
+    return join_lookup(shown, totals, [scope.by]).select(
+        scope.by, "axis", "axis_value", "substance_display", _exact_as_tonnes(), "total_kt"
+    )
+
+
 def with_series_count(table: DataFrame, by: str) -> DataFrame:
     """Add the number of substance labels in each report of a chart-sized table."""
     labels = F.collect_set("substance_display").over(Window.partitionBy(by))
@@ -181,7 +185,7 @@ def trend_tally(scope: Scope) -> DataFrame:
 
 def detail_table(scope: Scope, level: str) -> DataFrame:
     """Tonnes to two decimals and kilotonnes to three, per place, indicator, substance and year."""
-    keys = (*_DETAIL_PLACES[level], "code", "indicator", "substance", "substance_display", "year")
+    keys = (*_DETAIL_PLACES[level], *_DETAIL_SUBJECTS)
     exact = F.col("exact_tonnes")
     return scope.breakdown(*keys).select(
         scope.by,
@@ -191,21 +195,36 @@ def detail_table(scope: Scope, level: str) -> DataFrame:
     )
 
 
-def detail_statistics(scopes: Mapping[str, Scope], key: str) -> DataFrame:
-    """Sum, mean, exact median and maximum of the detail rows per `key`, to one decimal.
+def detail_statistics(scope: Scope, key: str) -> DataFrame:
+    """The `cell_statistics` of the detail tables of both levels.
 
-    `scopes` gives the scope for each level wanted. The rows are taken as the detail table shows
-    them, in whole hundredths of a tonne, so every statistic is exact before it is rounded.
+    The view is added up once, per district, and those sums are added up again for the regions.
     """
-    (by,) = {scope.by for scope in scopes.values()}
-    group = [by, "level", key]
-    hundredths = F.rint(F.col("tonnes") * 100).cast("long").alias("hundredths")
-    details = reduce(
-        DataFrame.union,
-        [
-            detail_table(scope, level).select(by, F.lit(level).alias("level"), key, hundredths)
-            for level, scope in scopes.items()
-        ],
+    keys = [REGION, *_DETAIL_SUBJECTS]
+    # Descriptions only tell rows apart here, so a hash takes the place of their long texts.
+    districts = (
+        scope.sums(DISTRICT, *keys)
+        .where(present(*keys))
+        .withColumns({"indicator": F.xxhash64("indicator"), "by_region": F.lit(False)})
+    )
+    regions = add_up(districts, [scope.by, *keys]).withColumn("by_region", F.lit(True))
+    return cell_statistics(districts.unionByName(regions, allowMissingColumns=True), scope.by, key)
+
+
+def cell_statistics(cells: DataFrame, by: str, key: str) -> DataFrame:
+    """Sum, mean, exact median and maximum of the detail rows per level and `key`, to one decimal.
+
+    `cells` has the sums behind the detail rows, and `by_region`. They are taken as the detail table
+    shows them, in whole hundredths of a tonne, so every statistic is exact before it is rounded.
+    """
+    group, by_region = [by, "level", key], F.col("by_region")
+    is_shown = present(REGION, *_DETAIL_SUBJECTS) & (by_region | present(DISTRICT))
+    tonnes = join_tonnes(F.col("whole_tonnes"), F.col("grams")).cast("double")
+    details = cells.select(
+        by,
+        F.when(by_region, REGION).otherwise(DISTRICT).alias("level"),
+        key,
+        F.when(is_shown, F.rint(tonnes * 100)).alias("hundredths"),
     )
     holds_middle = F.expr("2 * rows_before <= group_rows AND 2 * rows_through >= group_rows")
     holds_last = F.expr("rows_through = group_rows")
@@ -223,13 +242,16 @@ def detail_statistics(scopes: Mapping[str, Scope], key: str) -> DataFrame:
     )
 
 
-def with_headers(table: DataFrame) -> DataFrame:
-    """Give a detail, change or statistics table its published headers. Others stay as they are."""
-    by_mark = {"kilotonnes": DETAIL_HEADERS, "trend": CHANGE_HEADERS, "sum_t": STATISTICS_HEADERS}
-    for mark, headers in by_mark.items():
-        if mark in table.columns:
-            return table.withColumnsRenamed(headers)
-    return table
+def _top_names(cells: DataFrame, by: str, name: str, count: int) -> DataFrame:
+    """The cells of the names with the largest totals, with the name's `rank`.
+
+    A name's rows share one dense rank, which Spark limits in each task before it brings a report's
+    rows together.
+    """
+    name_total = F.sum("exact_tonnes").over(Window.partitionBy(by, name))
+    rank = F.dense_rank().over(Window.partitionBy(by).orderBy(F.desc("name_total"), name))
+    ranked = cells.withColumn("name_total", name_total).withColumn("rank", rank)
+    return ranked.where(F.col("rank") <= count)
 
 
 def _exact_as_tonnes() -> Column:

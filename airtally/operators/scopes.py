@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.measures import join_tonnes
-from airtally.functions.predicates import present
-from airtally.operators.selection import EVERYTHING, Selection, report_rows
-from airtally.operators.view import add_up, view_totals
+from airtally.functions.predicates import all_of, present
+from airtally.operators.selection import EVERYTHING, SHAPE_FLAGS, Selection, report_rows
+from airtally.operators.view import MEASURES, add_up, view_totals
+from airtally.sources.scratch import materialize
 from airtally.star import Star
 
 # Within one report, the finest grain that any table is filtered or grouped by.
@@ -26,6 +27,11 @@ SUMMARY_KEYS = (
     "substance",
     "substance_display",
 )
+ROLL_UPS = (
+    ("year", "code", "indicator", "substance", "substance_display"),
+    ("region", "municipal_district", "year"),
+    ("region", "municipal_district", "substance_display"),
+)
 
 
 class Scope(ABC):
@@ -80,9 +86,50 @@ class SummaryScope(Scope):
     def per_selection(self, saved: DataFrame) -> "SummaryScope":
         return SummaryScope(report_rows(self.summary, saved), "selection_id")
 
-    def where(self, condition: Column) -> "SummaryScope":
-        """The same scope over fewer rows."""
-        return replace(self, summary=self.summary.where(condition))
+
+@dataclass(frozen=True)
+class CellScope(Scope):
+    """The stored sums of some selections: `cells` at the grain of `SUMMARY_KEYS`, and `roll_ups`.
+
+    The cells can be as many as the facts. Only the detail tables need them; every other table is
+    answered from the smallest of the `ROLL_UPS` that has its keys.
+    """
+
+    cells: DataFrame
+    roll_ups: DataFrame
+    by: str = "selection_id"
+
+    @classmethod
+    def store(cls, source: Scope, saved: DataFrame) -> "CellScope":
+        """Read the source once for the cells, and the cells once for all the roll-ups."""
+        cells = source.per_selection(saved).sums(*SUMMARY_KEYS, *SHAPE_FLAGS)
+        cells = materialize(cells, "cells", partition_by=["by_region", "with_codes"])
+        report = [cls.by, *SHAPE_FLAGS]
+        number = F.coalesce(
+            *(
+                F.when(all_of(F.grouping(key) == 0 for key in keys), at)
+                for at, keys in enumerate(ROLL_UPS)
+            )
+        )
+        grouped = cells.groupingSets(
+            [[*report, *keys] for keys in ROLL_UPS], *report, *SUMMARY_KEYS
+        )
+        sums = grouped.agg(*(F.sum(name).alias(name) for name in MEASURES), number.alias("roll_up"))
+        return cls(cells, materialize(sums, "roll-ups", partition_by=["roll_up"]))
+
+    def sums(self, *keys: str) -> DataFrame:
+        wanted = set(keys) - set(SHAPE_FLAGS)
+        for at, offered in enumerate(ROLL_UPS):
+            if wanted <= set(offered):
+                return add_up(self.roll_ups.where(F.col("roll_up") == at), [self.by, *keys])
+        return add_up(self.cells, [self.by, *keys])
+
+    def per_selection(self, saved: DataFrame) -> Scope:
+        raise TypeError("Stored cells are split by selection already")
+
+    def where(self, shape: Column) -> "CellScope":
+        """The same scope over the selections whose `SHAPE_FLAGS` meet a condition."""
+        return replace(self, cells=self.cells.where(shape), roll_ups=self.roll_ups.where(shape))
 
 
 def report_summary(star: Star) -> DataFrame:

@@ -57,6 +57,12 @@ def enriched_view(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
     return named.select(*rows.columns, first_name.alias("substance_name"), _substance_display())
 
 
+def with_measures(rows: DataFrame) -> DataFrame:
+    """Add the `MEASURES` of single facts or view rows."""
+    value = F.col("value")
+    return rows.withColumns(dict(zip(MEASURES, (F.lit(1), value, *split_tonnes(value)))))
+
+
 def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum the `MEASURES` per `keys`, with null as a value of its own."""
     return rows.groupBy(*keys).agg(*(F.sum(measure).alias(measure) for measure in MEASURES))
@@ -99,9 +105,7 @@ def _weighted_facts(
     if count_descriptions:
         weights["code"] = (_copies(star.indicators, "code", columns), "left")
 
-    value = F.col("value")
-    measures = dict(zip(MEASURES, (F.lit(1), value, *split_tonnes(value))))
-    rows = reportable(star.facts).where(selection.fact_filter()).withColumns(measures)
+    rows = with_measures(reportable(star.facts).where(selection.fact_filter()))
     shuffled = [key for key, (lookup, _) in weights.items() if not fits_broadcast(lookup)]
     for key, (lookup, how) in weights.items():
         if key not in shuffled:

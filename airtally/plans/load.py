@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -16,16 +17,20 @@ from pyspark.sql import functions as F
 from airtally.operators.census import Census
 from airtally.operators.cleaning import BAD_VALUE, clean_records, rejected_records
 from airtally.operators.dimensions import fact_table
+from airtally.operators.headers import distinct_headers
+from airtally.plans.summary import SUMMARY, write_summary
 from airtally.plans.validate import Validation, validate_folder
 from airtally.schemas import RELEASE_SCHEMA
 from airtally.session import run_each
 from airtally.sources import star_store
-from airtally.sources.exports import FILE_ORDER, STANDARD_FORMAT, ExportFormat, read_exports
+from airtally.sources.exports import FILE_ORDER, STANDARD_FORMAT, ExportFormat, open_exports
 from airtally.sources.warehouse import Warehouse
 from airtally.star import FACTS, INDICATORS, LOCATIONS, SUBSTANCES, WAREHOUSE_NAMES
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 READ_RETRIES = 2
 RETRY_DELAY_SECONDS = 30
 COMPLETED = "COMPLETED"
@@ -37,10 +42,13 @@ class UnparseableValueError(ValueError):
 
 @dataclass(frozen=True)
 class Release:
-    """Raw records to load: where they are, how to read them, and the columns that order them."""
+    """Raw records to load: where they are, how to read them, and the columns that order them.
+
+    `read` gives the records and, if they come from text files, the headers of those.
+    """
 
     path: str
-    read: Callable[[], DataFrame]
+    read: Callable[[], tuple[DataFrame, DataFrame | None]]
     order: Sequence[str]
 
     @classmethod
@@ -48,21 +56,27 @@ class Release:
         cls, spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT
     ) -> "Release":
         """Delimited export files, in the order of their paths and lines."""
-        return cls(path, lambda: read_exports(spark, path, form), FILE_ORDER)
+        return cls(path, lambda: open_exports(spark, path, form), FILE_ORDER)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, path: str) -> "Release":
         """Records that are already split into fields and numbered by `record_no`."""
-        return cls(path, lambda: spark.read.schema(RELEASE_SCHEMA).parquet(path), ("record_no",))
+        reader = spark.read.schema(RELEASE_SCHEMA)
+        return cls(path, lambda: (reader.parquet(path), None), ("record_no",))
 
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What a finished load did. `outcomes` counts the input records by cleaning outcome."""
+    """What a finished load did.
+
+    `headers` has the `distinct_headers` of its files, and `outcomes` counts the input records by
+    cleaning outcome.
+    """
 
     finished_at: datetime
     input_path: str
     target_path: str
+    headers: list[dict]
     outcomes: Counter[str]
     years: list[int]
     row_counts: dict[str, int]
@@ -80,6 +94,7 @@ class LoadSummary:
             "finished_at": self.finished_at.isoformat(),
             "input_path": self.input_path,
             "target_path": self.target_path,
+            "headers": self.headers,
             "outcomes": dict(self.outcomes),
             "years": self.years,
             "row_counts": self.row_counts,
@@ -110,19 +125,19 @@ def load_release(
     """Replace the warehouse's star tables by those of a release.
 
     The four tables are published together, so a load that stops at any point changes nothing and
-    can simply be started again. If Spark fails to read the input, the load does that itself up to
-    `retries` times. If `strict`, an unparseable value raises before any table is written; otherwise
-    its record is left out. `on_written` is told of each table as it is finished.
+    can simply be started again. Opening the input and its first scan are retried up to `retries`
+    times, but no write is. If `strict`, an unparseable value raises before any table is written;
+    otherwise its record is left out. `on_written` is told of each table as it is finished.
     """
-    for retries_left in range(retries, -1, -1):
-        try:
-            outcomes = _replace_tables(release, warehouse, strict, on_written)
-            break
-        except (OSError, Py4JJavaError, PySparkException) as error:
-            if not retries_left:
-                raise
-            log.warning("Loading %s failed; retrying in %s s: %s", release.path, retry_delay, error)
-            time.sleep(retry_delay)
+    raw, headers = _retrying(release.read, retries, retry_delay)
+    # There are no more headers than files, and Spark holds the list of those here already.
+    seen = [] if headers is None else [row.asDict() for row in distinct_headers(headers).collect()]
+    if len(seen) > 1:
+        log.warning("The files have %d different headers; fields are taken by position", len(seen))
+    census = partial(
+        _retrying, partial(_checked_census, raw, release, strict), retries, retry_delay
+    )
+    outcomes = _replace_tables(raw, census, warehouse, strict, on_written)
 
     names = WAREHOUSE_NAMES
     validation = validate_folder(warehouse.spark, str(warehouse.root)) if validate else None
@@ -134,6 +149,7 @@ def load_release(
         finished_at=datetime.now(timezone.utc),
         input_path=release.path,
         target_path=str(warehouse.root),
+        headers=seen,
         outcomes=outcomes,
         years=warehouse.snapshot().years(FACTS),
         row_counts=dict(zip(names, counts)),
@@ -158,16 +174,27 @@ def run_report(summary: LoadSummary) -> DataFrame:
     )
 
 
+def _retrying(read: Callable[[], Result], retries: int, delay: float) -> Result:
+    for _ in range(retries):
+        try:
+            return read()
+        except (OSError, Py4JJavaError, PySparkException) as error:
+            log.warning("Reading failed; retrying in %s s: %s", delay, error)
+            time.sleep(delay)
+    return read()
+
+
 def _replace_tables(
-    release: Release, warehouse: Warehouse, strict: bool, on_written: Callable[[str], None]
+    raw: DataFrame,
+    take_census: Callable[[], tuple[Census, Counter[str]]],
+    warehouse: Warehouse,
+    strict: bool,
+    on_written: Callable[[str], None],
 ) -> Counter[str]:
     """Scan the input twice, for the dimensions and for the facts. Nothing of its size is cached."""
-    raw = release.read()
     with warehouse.revise() as revision:
-        scans = [
-            partial(_checked_census, raw, release, strict),
-            partial(star_store.write_facts, revision, fact_table(clean_records(raw))),
-        ]
+        facts = fact_table(clean_records(raw))
+        scans = [take_census, partial(star_store.write_facts, revision, facts)]
         if strict:
             (census, outcomes), _ = [scan() for scan in scans]
         else:
@@ -186,6 +213,8 @@ def _replace_tables(
             on_written(name)
 
         run_each(warehouse.spark, write_dimension, dimensions)
+        if SUMMARY in revision.tables:
+            write_summary(revision, star_store.star_of(revision))
     return outcomes
 
 

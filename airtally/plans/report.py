@@ -16,11 +16,12 @@ from airtally.functions.measures import exact_sum
 from airtally.functions.predicates import all_of
 from airtally.operators import reports
 from airtally.operators.catalogs import default_selection, substance_labels
-from airtally.operators.scopes import SUMMARY_KEYS, Scope, StarScope, SummaryScope
-from airtally.operators.selection import DISTRICT, REGION, SHAPE_FLAGS, Selection
+from airtally.operators.scopes import CellScope, Scope, StarScope, SummaryScope
+from airtally.operators.selection import DISTRICT, REGION, SHAPE_FLAGS, Selection, apply_selection
 from airtally.operators.view import MEASURES
+from airtally.plans.stored_view import stored_rows
+from airtally.plans.summary import SUBSTANCE_LABELS
 from airtally.session import run_each
-from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Snapshot, Warehouse
 from airtally.star import Star
 
@@ -38,7 +39,7 @@ class ReportTable:
     """
 
     name: str
-    build: Callable[[SummaryScope], DataFrame]
+    build: Callable[[CellScope], DataFrame]
     flags: dict[str, bool] = field(default_factory=dict)
     needs_rows: bool = False
 
@@ -93,7 +94,7 @@ class ReportRun:
 
     output: Snapshot
     tables: list[ReportTable]
-    scope: SummaryScope
+    scope: CellScope
 
     def unmatched(self) -> DataFrame:
         """The selections that keep no row, and so have no tables."""
@@ -127,18 +128,44 @@ class ReportRun:
         return table.select("selection_id", F.lit(name), F.lit(1), amount)
 
 
-def write_reports(
-    star: Star, selections: DataFrame, output: Warehouse, *, source: Scope | None = None
+def write_reports(star: Star, selections: DataFrame, output: Warehouse) -> ReportRun:
+    """Answer a table of saved selections, replacing any earlier report in `output`."""
+    return _write(StarScope(star), substance_labels(star.substances), selections, output)
+
+
+def write_report(star: Star, selection: Selection, output: Warehouse) -> ReportRun:
+    """Answer one selection. Its filters reach the scan, so only the facts it keeps are read."""
+    labels = substance_labels(star.substances)
+    return _write(StarScope(star, selection), labels, selection.as_table(output.spark), output)
+
+
+def write_default_report(star: Star, output: Warehouse) -> tuple[Selection, ReportRun]:
+    """Derive the default filters from the data and write the opening report."""
+    selection = default_selection(star)
+    return selection, write_report(star, selection, output)
+
+
+def write_stored_reports(
+    stored: Warehouse, selections: DataFrame | Selection, output: Warehouse | None = None
 ) -> ReportRun:
-    """Answer a table of saved selections, replacing any earlier report in `output`.
+    """Answer one or many selections from a stored summary, or else a stored view, alone.
 
-    Pass the `SummaryScope` of a stored summary as `source` to answer without reading the facts.
+    Neither the facts nor the dimensions are read, and nothing is refreshed. The report goes to
+    `output`, or next to the stored copy.
     """
-    cells = (source or StarScope(star)).per_selection(selections).sums(*SHAPE_FLAGS, *SUMMARY_KEYS)
-    scope = SummaryScope(materialize(cells, "cells"), "selection_id")
-    shapes = scope.summary.select("selection_id", *SHAPE_FLAGS).distinct()
+    snapshot = stored.snapshot()
+    rows = stored_rows(snapshot)
+    if isinstance(selections, Selection):
+        rows, selections = apply_selection(rows, selections), selections.as_table(stored.spark)
+    labels = snapshot.read(SUBSTANCE_LABELS).select("substance", "label")
+    return _write(SummaryScope(rows), labels, selections, output or stored)
+
+
+def _write(source: Scope, labels: DataFrame, selections: DataFrame, output: Warehouse) -> ReportRun:
+    scope = CellScope.store(source, selections)
+    shapes = scope.sums(*SHAPE_FLAGS).drop(*MEASURES)
     status = selections.select("selection_id").join(shapes, "selection_id", "left")
-    all_tables = report_tables(substance_labels(star.substances))
+    all_tables = report_tables(labels)
 
     with output.revise() as revision:
         revision.drop(*(table.name for table in all_tables))
@@ -156,20 +183,6 @@ def write_reports(
     return ReportRun(output.snapshot(), tables, scope)
 
 
-def write_report(star: Star, selection: Selection, output: Warehouse) -> ReportRun:
-    """Answer one selection. Its filters reach the scan, so only the facts it keeps are read."""
-    source = StarScope(star, selection)
-    return write_reports(star, selection.as_table(output.spark), output, source=source)
-
-
-def write_default_report(star: Star, output: Warehouse) -> tuple[Selection, ReportRun]:
-    """Derive the default filters from the data and write the opening report."""
-    selection = default_selection(star)
-    # A selection reads an empty section as no filter, but here it is a section's real name.
-    first_section = star.with_facts_of(section=selection.section)
-    return selection, write_report(first_section, selection, output)
-
-
 class _DetailCells(SummaryScope):
     """A report's cells are the rows of its detail table already, and need no adding up for it."""
 
@@ -177,11 +190,9 @@ class _DetailCells(SummaryScope):
         return self.summary.select(self.by, *keys, *MEASURES)
 
 
-def _detail(scope: SummaryScope, level: str) -> DataFrame:
-    return reports.detail_table(_DetailCells(scope.summary, scope.by), level)
+def _detail(scope: CellScope, level: str) -> DataFrame:
+    return reports.detail_table(_DetailCells(scope.cells, scope.by), level)
 
 
-def _statistics(scope: SummaryScope, key: str) -> DataFrame:
-    cells, by_region = _DetailCells(scope.summary, scope.by), F.col("by_region")
-    scopes = {REGION: cells.where(by_region), DISTRICT: cells.where(~by_region)}
-    return reports.detail_statistics(scopes, key)
+def _statistics(scope: CellScope, key: str) -> DataFrame:
+    return reports.cell_statistics(scope.cells, scope.by, key)

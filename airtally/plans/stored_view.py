@@ -5,16 +5,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from airtally.operators.catalogs import code_catalog, substance_catalog
-from airtally.operators.view import enriched_view
-from airtally.session import run_each
-from airtally.sources.star_store import open_star
+from airtally.functions.labels import code_label
+from airtally.operators.catalogs import lookup_of
+from airtally.operators.view import enriched_view, with_measures
+from airtally.plans.summary import CODE_LABELS, SUBSTANCE_LABELS, SUMMARY, write_labels
+from airtally.sources.star_store import open_star, write_facts
 from airtally.sources.warehouse import Snapshot, Warehouse
 
 VIEW = "enriched_view"
-SUBSTANCE_LABELS = "substance_labels"
-CODE_LABELS = "code_labels"
 MAX_AGE_SECONDS = 3600
 
 
@@ -22,7 +22,8 @@ MAX_AGE_SECONDS = 3600
 class StoredView:
     """Serves the three tables from `store`, and builds them from the star tables in `source`.
 
-    A new load does not show until `refresh` is called or the copies are `max_age` seconds old.
+    A new load does not show until `refresh` is called or `max_age` seconds have passed since the
+    copies were published. Reading `store` itself never rebuilds anything.
     """
 
     source: str
@@ -40,14 +41,24 @@ class StoredView:
 
     def refresh(self) -> Snapshot:
         """Rebuild all three from one version of the star tables, and publish them together."""
-        started_at = self.clock()
         star = open_star(self.store.spark, self.source)
-        tables = {
-            VIEW: enriched_view(star),
-            SUBSTANCE_LABELS: substance_catalog(star),
-            CODE_LABELS: code_catalog(star.indicators),
-        }
         with self.store.revise() as revision:
-            run_each(self.store.spark, lambda item: revision.write(*item), tables.items())
-            revision.notes["view_built_at"] = started_at
+            write_facts(revision, enriched_view(star), VIEW)
+            write_labels(revision, star)
+            revision.notes["view_built_at"] = self.clock()
         return self.store.snapshot()
+
+
+def stored_rows(stored: Snapshot) -> DataFrame:
+    """The rows to report from, with their measures: a stored summary, or else a stored view."""
+    return stored.read(SUMMARY) if SUMMARY in stored.tables else with_measures(stored.read(VIEW))
+
+
+def stored_label_lookup(stored: Snapshot) -> DataFrame:
+    """The `label_lookup` of the star tables that a stored view or summary was made from."""
+    substances, codes = (
+        stored_rows(stored).select(key).distinct().join(stored.read(labels), key, "left")
+        for key, labels in (("substance", SUBSTANCE_LABELS), ("code", CODE_LABELS))
+    )
+    undescribed = code_label(F.col("code"), F.array().cast("array<string>"))
+    return lookup_of(substances, codes.withColumn("label", F.coalesce("label", undescribed)))

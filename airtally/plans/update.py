@@ -1,9 +1,11 @@
 """Updating a warehouse without a full reload.
 
 Each job rewrites only the years it touches, publishes in one step, and changes nothing if it is run
-again.
+again. A report summary in the same warehouse changes in the same step.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,29 +15,55 @@ from airtally.operators.cleaning import clean_records
 from airtally.operators.corrections import apply_filings, latest_filings, usable_filings, years_of
 from airtally.operators.dimensions import fact_table
 from airtally.plans.load import Release
+from airtally.plans.summary import SUMMARY, store_summary, update_summary
+from airtally.plans.validate import Validation, validate_tables
 from airtally.session import run_each
-from airtally.sources.scratch import materialize
-from airtally.sources.star_store import replace_fact_years, write_dimension
+from airtally.sources.scratch import materialize, release
+from airtally.sources.star_store import replace_fact_years, star_of, write_dimension
 from airtally.sources.warehouse import Revision, Warehouse
 from airtally.star import FACTS, INDICATORS, LOCATIONS, SUBSTANCES
 
 LATE_ORDER = ("record_id",)
 
 
+@dataclass(frozen=True)
+class Publication:
+    """The years whose facts a batch of late returns changed, and the findings after it."""
+
+    years: list[int]
+    validation: Validation
+
+
+def publish_late_returns(warehouse: Warehouse, late: DataFrame) -> Publication:
+    """Carry a batch of late returns through to the stored summary, which is made if it is missing.
+
+    The merged tables are validated. Missing keys are warned of and fail nothing.
+    """
+    years = apply_late_records(warehouse, late)
+    snapshot = warehouse.snapshot()
+    star = star_of(snapshot)
+    if SUMMARY not in snapshot.tables:
+        store_summary(star, warehouse)
+    return Publication(years, validate_tables(star.tables(), star.names))
+
+
 def apply_late_records(warehouse: Warehouse, late: DataFrame) -> list[int]:
     """Merge late returns into the facts and the dimensions together. Returns the years touched."""
     with warehouse.revise() as revision:
         years = merge_facts(revision, late)
         extend_dimensions(revision, Census.take(late, LATE_ORDER))
+        update_summary(revision, years)
     return years
 
 
-def reload_recent_years(warehouse: Warehouse, release: Release, since: int | None) -> list[int]:
+def reload_recent_years(warehouse: Warehouse, source: Release, since: int | None) -> list[int]:
     """Take the years from `since` on from a new release, with their new names. Returns them."""
-    recent = records_since(release.read(), since)
+    records, _ = source.read()
+    recent = records_since(records, since)
     with warehouse.revise() as revision:
         years = replace_years(revision, recent)
-        extend_dimensions(revision, Census.take(recent, release.order))
+        extend_dimensions(revision, Census.take(recent, source.order))
+        update_summary(revision, years)
     return years
 
 
@@ -43,7 +71,9 @@ def merge_facts(revision: Revision, late: DataFrame) -> list[int]:
     """Let the latest clean filing of each key replace its stored facts, or be inserted."""
     winners = materialize(latest_filings(usable_filings(late)), "winners")
     touched = revision.read(FACTS).where(F.col("year").isin(years_of(winners)))
-    return replace_fact_years(revision, apply_filings(touched, winners))
+    years = replace_fact_years(revision, apply_filings(touched, winners))
+    release(winners)
+    return years
 
 
 def records_since(raw: DataFrame, since: int | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The inputs that several queries start from."""
+"""What several queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +8,7 @@ from airtally.operators.selection import EVERYTHING, Selection
 from airtally.plans.load import Release
 from airtally.sources.star_store import open_star
 from airtally.sources.tables import read_table, table_path
+from airtally.sources.warehouse import Warehouse
 
 
 def source_release(spark: SparkSession, sf_dir: str) -> Release:
@@ -23,3 +24,8 @@ def clean_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 def section_scope(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> StarScope:
     """One report per section of the folder's star tables."""
     return StarScope(open_star(spark, sf_dir), selection)
+
+
+def output_warehouse(spark: SparkSession, target: str | None, purpose: str) -> Warehouse:
+    """The warehouse in the folder `target`, or else one that lasts until the application ends."""
+    return Warehouse(spark, target) if target else Warehouse.in_scratch(spark, purpose)

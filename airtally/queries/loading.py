@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators import dimensions, place_names
 from airtally.plans.load import load_release
-from airtally.plans.stored_view import StoredView
+from airtally.plans.stored_view import VIEW, StoredView
 from airtally.queries.inputs import clean_release, source_release
 from airtally.queries.releases import CLEAN_RELEASE
 from airtally.queries.sql_parts import LOADED_STAR, LOADED_VIEW, REPORT_VIEW
@@ -144,11 +144,10 @@ def refresh_enriched_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     warehouse = star_store.adopt_source_star(Warehouse.in_scratch(spark, "star"), sf_dir)
     view = StoredView(str(warehouse.root), Warehouse.in_scratch(spark, "view"))
-    stages = {"first": view.read()}
+    stages = {"first": view.refresh().read(VIEW)}
     load_release(source_release(spark, sf_dir), warehouse, strict=False, validate=False)
-    stages["stale"] = view.read()
-    view.refresh()
-    stages["refreshed"] = view.read()
+    stages["stale"] = view.store.read(VIEW)
+    stages["refreshed"] = view.refresh().read(VIEW)
     sizes = [
         rows.groupBy("section")
         .agg(F.count("*").alias("row_count"), F.sum("value").alias("tonnes"))

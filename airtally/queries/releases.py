@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from airtally.operators import catalogs, cleaning, profiling
+from airtally.operators import catalogs, cleaning, headers, profiling
 from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS
 from airtally.queries.inputs import clean_release
 from airtally.queries.sql_parts import EXPORT_RECORDS, cleaned
@@ -54,7 +54,8 @@ def malformed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 MALFORMED_LINES_SQL = f"""
 WITH {EXPORT_RECORDS},
 counted AS (
-    SELECT *, if(trim(line_text, ' ') = '', 0, len(tokens))::INTEGER AS field_count FROM split_lines
+    SELECT *, if(trim(line_text, ' ') = '', 0, len(tokens))::INTEGER AS field_count
+    FROM split_lines WHERE NOT opens_file
 )
 SELECT line_no, file_name,
        CASE WHEN field_count = 0 THEN 'blank'
@@ -66,6 +67,30 @@ WHERE field_count <> 14
 """
 
 
+def file_headers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each export file's header names beside the fields that a load assigns by position."""
+    return headers.header_fields(headers.header_lines(read_table(spark, sf_dir, "emission_lines")))
+
+
+FILE_HEADERS_SQL = f"""
+WITH {EXPORT_RECORDS},
+named AS (
+    SELECT file_name, place::INTEGER AS position, tokens[place] AS header_name,
+           {list(RECORD_FIELDS)}[place] AS field_name
+    FROM (
+        SELECT *, unnest(range(1, greatest(len(tokens), 14) + 1)) AS place
+        FROM filled_lines WHERE is_header
+    )
+)
+SELECT named.*, first_file_position
+FROM named
+LEFT JOIN (
+    SELECT header_name, min(position) AS first_file_position
+    FROM named WHERE file_name = (SELECT min(file_name) FROM named) GROUP BY ALL
+) USING (header_name)
+"""
+
+
 def cleaning_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records survive each cleaning stage, and the years and substances that remain."""
     fields = read_as_stored(spark, sf_dir, "emission_records").drop("record_no")

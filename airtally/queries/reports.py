@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators import reports, view
 from airtally.operators.catalogs import substance_labels
 from airtally.operators.dimensions import without_fanout
-from airtally.operators.scopes import report_summary
-from airtally.operators.selection import DISTRICT, EVERYTHING, LEVELS, REGION, Selection
-from airtally.queries.inputs import section_scope
+from airtally.operators.display import with_headers
+from airtally.operators.selection import DISTRICT, EVERYTHING, REGION, Selection
+from airtally.plans.summary import store_summary
+from airtally.queries.inputs import output_warehouse, section_scope
 from airtally.queries.sql_parts import REPORT_VIEW, SUBSTANCE_LABELS, rounded, view_of
 from airtally.sources.star_store import open_star
-from airtally.sources.warehouse import Warehouse
 
 
 def enriched_view(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
@@ -44,10 +44,13 @@ SELECT * EXCLUDE (exact) FROM once
 """
 
 
-def report_summary_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the summary from which any selection can be answered without reading the facts."""
-    summary = report_summary(open_star(spark, sf_dir))
-    stored = Warehouse.in_scratch(spark, "summary").store("report_summary", summary)
+def report_summary_table(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Store the summary from which any selection can be answered without reading the facts.
+
+    It goes to the warehouse folder `target`, where `write_stored_reports` can use it. The rows are
+    returned without the two parts of their exact sums.
+    """
+    stored = store_summary(open_star(spark, sf_dir), output_warehouse(spark, target, "summary"))
     return stored.drop("whole_tonnes", "grams")
 
 
@@ -279,7 +282,7 @@ def detail_by_region(
 ) -> DataFrame:
     """Tonnes per region, indicator, substance and year; with `headers`, named as published."""
     detail = reports.detail_table(section_scope(spark, sf_dir, selection), REGION)
-    return reports.with_headers(detail) if headers else detail
+    return with_headers(detail) if headers else detail
 
 
 def detail_by_district(
@@ -287,7 +290,7 @@ def detail_by_district(
 ) -> DataFrame:
     """Tonnes per district, indicator, substance and year; with `headers`, named as published."""
     detail = reports.detail_table(section_scope(spark, sf_dir, selection), DISTRICT)
-    return reports.with_headers(detail) if headers else detail
+    return with_headers(detail) if headers else detail
 
 
 def detail_sql(rows: str, by: str, *places: str) -> str:
@@ -313,14 +316,12 @@ def stats_by_substance(
     spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING
 ) -> DataFrame:
     """Sum, mean, median and maximum of the detail rows per substance label, at both levels."""
-    scopes = dict.fromkeys(LEVELS, section_scope(spark, sf_dir, selection))
-    return reports.detail_statistics(scopes, "substance_display")
+    return reports.detail_statistics(section_scope(spark, sf_dir, selection), "substance_display")
 
 
 def stats_by_code(spark: SparkSession, sf_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """Sum, mean, median and maximum of the detail rows per indicator code, at both levels."""
-    scopes = dict.fromkeys(LEVELS, section_scope(spark, sf_dir, selection))
-    return reports.detail_statistics(scopes, "code")
+    return reports.detail_statistics(section_scope(spark, sf_dir, selection), "code")
 
 
 def _statistics_sql(key: str) -> str:

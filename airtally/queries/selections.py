@@ -1,19 +1,27 @@
 """Queries that answer the saved selections, or the default one."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airtally.functions.measures import kilotonnes
 from airtally.operators import reports
-from airtally.operators.selection import DISTRICT, lists_several_years, match_selections
+from airtally.operators.display import DISPLAY_ORDER
+from airtally.operators.selection import DISTRICT, REGION, lists_several_years, match_selections
 from airtally.operators.view import joined_facts
-from airtally.plans.report import write_default_report, write_reports
+from airtally.plans.export import export_reports, read_exported
+from airtally.plans.report import write_default_report, write_reports, write_stored_reports
+from airtally.plans.stored_view import StoredView
 from airtally.queries.choices import DEFAULT_SELECTION_SQL
-from airtally.queries.inputs import section_scope
+from airtally.queries.inputs import output_warehouse, section_scope
 from airtally.queries.reports import changes_sql, detail_sql
-from airtally.queries.sql_parts import REPORT_VIEW, SELECTED, rounded
+from airtally.queries.sql_parts import REPORT_VIEW, SELECTED, SUBSTANCE_LABELS, rounded
+from airtally.session import run_each
+from airtally.sources.scratch import scratch_folder
 from airtally.sources.star_store import open_star
-from airtally.sources.tables import read_table
+from airtally.sources.tables import empty_table, read_table
 from airtally.sources.warehouse import Warehouse
 
 
@@ -123,15 +131,17 @@ def _one_row_each(rows: str) -> str:
     return f"SELECT DISTINCT selection_id, NULL::DOUBLE AS tonnes FROM {rows}"
 
 
-SELECTION_REPORTS_SQL = f"""
-WITH {REPORT_VIEW}, {SELECTED},
+_REPORT_PARTS = f"""
+{REPORT_VIEW}, {SELECTED},
 changes AS (SELECT *, {rounded("total", 1)} AS tonnes FROM ({_CHANGES})),
 details AS (
     {detail_sql("(SELECT * FROM selected WHERE by_region)", "selection_id", "region")}
     UNION ALL BY NAME
     {detail_sql("(SELECT * FROM selected WHERE NOT by_region)", "selection_id", "region", DISTRICT)}
 )
-""" + "UNION ALL".join(
+"""
+
+SELECTION_REPORTS_SQL = f"WITH {_REPORT_PARTS}" + "UNION ALL".join(
     [
         _delivered("selection_kpis", "true", _one_row_each("selected")),
         _delivered("region_totals", "by_region", _breakdown("region")),
@@ -165,6 +175,111 @@ details AS (
 )
 
 
+def reports_from_stored_view(
+    spark: SparkSession, sf_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the view in the warehouse folder `target`, and answer all selections from that alone.
+
+    Returns each selection's main chart. All its other tables are stored beside the view.
+    """
+    store = output_warehouse(spark, target, "view")
+    StoredView(sf_dir, store).refresh()
+    run = write_stored_reports(store, read_table(spark, sf_dir, "report_selections"))
+    return reports.main_charts(run.scope)
+
+
+REPORTS_FROM_STORED_VIEW_SQL = f"""
+WITH {REPORT_VIEW}, {SELECTED},
+charted AS (
+    SELECT selection_id, substance_display, exact,
+           CASE WHEN several_years THEN 'year' WHEN by_region THEN 'region'
+                ELSE 'municipal_district' END AS axis,
+           CASE WHEN several_years THEN year::VARCHAR WHEN by_region THEN region
+                ELSE municipal_district END AS axis_value,
+           (sum(exact) OVER (PARTITION BY selection_id))::DOUBLE / 1000 AS total_kt
+    FROM selected
+),
+shown AS (
+    SELECT selection_id, axis_value FROM charted WHERE axis_value IS NOT NULL
+    GROUP BY selection_id, axis, axis_value
+    QUALIFY axis = 'year'
+         OR row_number() OVER (PARTITION BY selection_id ORDER BY sum(exact) DESC, axis_value) <= 15
+)
+SELECT selection_id, axis, axis_value, substance_display, sum(exact)::DOUBLE AS tonnes, total_kt
+FROM charted JOIN shown USING (selection_id, axis_value)
+GROUP BY ALL
+"""
+
+# The columns that name a row of each listed table.
+_ROW_NAMES = {
+    "region_totals": (REGION,),
+    "top_districts": (REGION, DISTRICT),
+    "totals_by_code": ("code", "indicator"),
+    "detail_by_region": DISPLAY_ORDER["detail_by_region"],
+    "detail_by_district": DISPLAY_ORDER["detail_by_district"],
+    "year_over_year": ("substance", "label", "year"),
+    "stats_by_substance": ("substance_display",),
+    "stats_by_code": ("code",),
+}
+_LISTING = (
+    "selection_id long, result string, position long, row_name string, tonnes double,"
+    " change_text string"
+)
+
+
+def export_report_tables(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Deliver every saved selection's report as files, and list the main tables as read back."""
+    folder = folder or scratch_folder(spark, "delivery")
+    selections = read_table(spark, sf_dir, "report_selections")
+    run = export_reports(open_star(spark, sf_dir), selections, folder)
+
+    def listed(name: str) -> DataFrame:
+        rows = read_exported(run, folder, name)
+        return rows.select(
+            "selection_id",
+            F.lit(name),
+            "line_position",
+            F.concat_ws(" | ", *(F.col(column).cast("string") for column in _ROW_NAMES[name])),
+            "tonnes" if "tonnes" in rows.columns else "sum_t",
+            "change_pct" if "change_pct" in rows.columns else F.lit(None),
+        )
+
+    listings = run_each(spark, listed, [t.name for t in run.tables if t.name in _ROW_NAMES])
+    return reduce(DataFrame.union, listings, empty_table(spark, StructType.fromDDL(_LISTING)))
+
+
+def _exported(
+    result: str, condition: str, table: str, order: str = "", change: str = "NULL"
+) -> str:
+    names = ", ".join(_ROW_NAMES[result])
+    return f"""
+SELECT selection_id, '{result}' AS result,
+       row_number() OVER (PARTITION BY selection_id ORDER BY {order} {names}) AS position,
+       concat_ws(' | ', {names}) AS row_name, tonnes::DOUBLE AS tonnes,
+       {change}::VARCHAR AS change_text
+FROM ({table}) SEMI JOIN (FROM selected WHERE {condition}) USING (selection_id)
+"""
+
+
+_LABELLED_CHANGES = """
+    SELECT changes.*, coalesce(label, substance) AS label
+    FROM changes LEFT JOIN substance_labels USING (substance)"""
+_SIGNED_CHANGE = f"printf('%+.1f%%', {rounded('change', 1)})"
+
+EXPORT_REPORT_TABLES_SQL = f"WITH {SUBSTANCE_LABELS}, {_REPORT_PARTS}" + "UNION ALL".join(
+    [
+        _exported("region_totals", "by_region", _breakdown(REGION), "tonnes,"),
+        _exported("top_districts", "NOT by_region", _largest(20, REGION, DISTRICT), "-tonnes,"),
+        _exported("totals_by_code", "with_codes", _breakdown("code", "indicator"), "-tonnes,"),
+        _exported("detail_by_region", "by_region", "FROM details"),
+        _exported("detail_by_district", "NOT by_region", "FROM details"),
+        _exported("year_over_year", "true", _LABELLED_CHANGES, change=_SIGNED_CHANGE),
+        _exported("stats_by_substance", "true", _statistics("substance_display")),
+        _exported("stats_by_code", "with_codes", _statistics("code")),
+    ]
+)
+
+
 def default_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the opening report under the default filters, and return its main chart."""
     star = open_star(spark, sf_dir)
@@ -193,7 +308,7 @@ defaults AS (
 SELECT d.section, d.year, region, substance_display, sum(value) AS tonnes,
        sum(sum(value)) OVER (PARTITION BY region) AS region_tonnes,
        sum(sum(value)) OVER () / 1000 AS total_kt
-FROM report_view v JOIN defaults d ON v.section = d.section
+FROM report_view v JOIN defaults d ON d.section IN ('', v.section)
 WHERE (d.year IS NULL OR v.year = d.year)
   AND (d.regions IS NULL OR list_contains(d.regions, v.region))
   AND list_contains(d.substances, v.substance)

@@ -41,22 +41,30 @@ clean AS (
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _FIELDS = ", ".join(f"fields[{at}] AS {name}" for at, name in enumerate(RECORD_FIELDS, start=1))
 
-# `split_lines`: the lines below the headers, cut into tokens. `extracted`: the records among them.
+# `split_lines`: all lines, cut into unquoted tokens. `filled_lines`: those that are not blank.
+# `extracted`: the records among them.
 EXPORT_RECORDS = f"""
 split_lines AS (
-    SELECT *, regexp_extract_all(line_text || ';', '("(?:[^"]|"")*"|[^;]*);', 1) AS tokens
-    FROM emission_lines
-    QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name)
+    SELECT *, [
+        if(t LIKE '"%', replace(t[2:-2], '""', '"'), t)
+        FOR t IN regexp_extract_all(unmarked || ';', '("(?:[^"]|"")*"|[^;]*);', 1)
+    ] AS tokens
+    FROM (
+        SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS opens_file,
+               if(opens_file AND starts_with(line_text, chr(65279)), line_text[2:], line_text)
+                   AS unmarked
+        FROM emission_lines
+    )
+),
+filled_lines AS (
+    SELECT *, line_no = min(line_no) OVER (PARTITION BY file_name) AS is_header
+    FROM split_lines WHERE trim(unmarked, ' ') <> ''
 ),
 extracted AS (
     SELECT row_number() OVER (ORDER BY file_name, line_no) AS record_no, {_FIELDS}
     FROM (
-        SELECT *, [if(t IN ({_TOKENS}), NULL, t) FOR t IN unquoted] AS fields
-        FROM (
-            SELECT *, [if(t LIKE '"%', replace(t[2:-2], '""', '"'), t) FOR t IN tokens] AS unquoted
-            FROM split_lines
-            WHERE trim(line_text, ' ') <> '' AND len(tokens) <= 14
-        )
+        SELECT *, [if(t IN ({_TOKENS}), NULL, t) FOR t IN tokens] AS fields
+        FROM filled_lines WHERE NOT is_header AND len(tokens) <= 14
     )
 )"""
 

@@ -1,6 +1,7 @@
 """Queries that update a copy of the stored tables without a full reload."""
 
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from airtally.operators import corrections
 from airtally.operators.census import Census
 from airtally.plans import update
-from airtally.queries.sql_parts import LATE_WINNERS, cleaned
+from airtally.plans.summary import SUMMARY, store_summary
+from airtally.queries.inputs import output_warehouse
+from airtally.queries.sql_parts import LATE_WINNERS, cleaned, view_of
 from airtally.schemas import FACT_COLUMNS
 from airtally.sources.scratch import materialize
-from airtally.sources.star_store import adopt_source_star
+from airtally.sources.star_store import adopt_source_star, star_of
 from airtally.sources.tables import read_table
 from airtally.sources.warehouse import Warehouse
 from airtally.star import FACTS, SOURCE_NAMES, WAREHOUSE_NAMES
 
+PUBLICATIONS = 3
+
 
 def merge_late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The facts after the late returns are merged in. `record_id` marks the corrected ones."""
@@ -68,6 +73,46 @@ GROUP BY substance
 """
 
 
+def publish_late_returns(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Publish all late returns in batches of rising id, and return the summary after the last.
+
+    The warehouse folder `target` starts as a copy of the stored tables, with their summary.
+    """
+    warehouse = adopt_source_star(output_warehouse(spark, target, "publication"), sf_dir)
+    store_summary(star_of(warehouse.snapshot()), warehouse)
+    late = read_table(spark, sf_dir, "late_records")
+    first, last = late.agg(F.min("record_id"), F.max("record_id")).first()
+    if first is not None:
+        edges = {first + (last + 1 - first) * n // PUBLICATIONS for n in range(PUBLICATIONS + 1)}
+        for start, end in pairwise(sorted(edges)):
+            batch = late.where(F.col("record_id").between(start, end - 1))
+            update.publish_late_returns(warehouse, batch)
+    return warehouse.read(SUMMARY).drop("whole_tonnes", "grams")
+
+
+PUBLISH_LATE_RETURNS_SQL = f"""
+WITH {cleaned("late_records")},
+facts AS ({MERGE_LATE_RECORDS_SQL}),
+indicators AS (FROM stored_indicators UNION SELECT code, indicator FROM clean),
+substances AS (
+    FROM stored_substances
+    UNION ALL
+    SELECT substance, arg_min_null(source_type, record_id)
+    FROM clean ANTI JOIN stored_substances USING (substance)
+    GROUP BY substance
+),
+locations AS (
+    FROM stored_locations
+    UNION SELECT oktmo_code, municipal_formation, municipal_district, region FROM clean
+),
+{view_of("merged_view", "facts", "indicators", "substances", "locations")}
+SELECT section, year, region, municipal_district, code, indicator, substance, substance_display,
+       count(*) AS row_count, sum(value) AS tonnes
+FROM merged_view
+GROUP BY ALL
+"""
+
+
 def restate_annual_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the late returns change each substance's published yearly total."""
     filings = corrections.usable_filings(read_table(spark, sf_dir, "late_records"))

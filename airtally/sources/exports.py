@@ -1,12 +1,13 @@
 """Export files: UTF-8 text with a header line and fourteen semicolon-separated fields."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from airtally.functions.parsing import count_fields
+from airtally.functions.parsing import count_fields, split_fields
 from airtally.schemas import RECORD_FIELDS, text_schema
 from airtally.sources.scratch import materialize
 
@@ -53,48 +54,97 @@ class ExportFormat:
     field_count: int = len(RECORD_FIELDS)
     multi_line: bool = False
 
-    def read(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        """Parse all but the over-long lines. Spark flags both those and the short ones."""
-        extras = [f"extra_{at}" for at in range(len(RECORD_FIELDS), self.field_count)]
-        fields = [*RECORD_FIELDS, *extras]
+    def read(
+        self, reader: DataFrameReader | DataStreamReader, path: str, *origin: Column
+    ) -> DataFrame:
+        """The fourteen fields and the `origin` columns of all records that are not over-long."""
+        reader = reader.options(header=True, encoding="UTF-8", recursiveFileLookup=True)
+        if self.multi_line:
+            return self._read_multi_line(reader, path).select(*_fields(), *origin)
+        # Spark only skips the header here. No line holds this separator, so each arrives whole.
+        lines = reader.csv(path, schema=text_schema("line_text"), sep="\r", quote="")
+        return self.parse(lines.select("line_text", *origin))
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Replace `line_text` by its fields. An over-long line never reaches the parser."""
+        line, others = F.col("line_text"), lines.drop("line_text").columns
+        separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(self.separator)))
+        fits = (separators < self.field_count) | (self.fields_in("line_text") <= self.field_count)
+        schema = text_schema(*self._field_names()).toDDL()
+        record = F.from_csv(line, schema, {"sep": self.separator, "escape": '"'})
+        # As a plain column, the parse would be repeated for every field that a filter tests.
+        parsed = lines.where(fits).select(F.inline(F.array(record)), *others)
+        return parsed.select(*_fields(), *others)
+
+    def fields_in(self, line: str) -> Column:
+        """The number of fields in a column of unparsed lines."""
+        return count_fields(F.col(line), self.separator)
+
+    def _field_names(self) -> list[str]:
+        extras = (f"extra_{at}" for at in range(len(RECORD_FIELDS), self.field_count))
+        return [*RECORD_FIELDS, *extras]
+
+    def _read_multi_line(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        """Spark flags both the over-long records and the short ones."""
+        fields = self._field_names()
         # With pruning on, which lines are flagged would depend on the columns that a query uses.
-        parsed = reader.options(columnPruning=False, recursiveFileLookup=True).csv(
+        parsed = reader.option("columnPruning", False).csv(
             path,
             schema=text_schema(*fields, _MISFIT),
             sep=self.separator,
-            header=True,
-            encoding="UTF-8",
             escape='"',
-            multiLine=self.multi_line,
+            multiLine=True,
             mode="PERMISSIVE",
             columnNameOfCorruptRecord=_MISFIT,
         )
         is_short = F.isnull(fields[-1]) & (self.fields_in(_MISFIT) < len(fields))
         return parsed.where(F.isnull(_MISFIT) | is_short)
 
-    def fields_in(self, line: str) -> Column:
-        """The number of fields in a column of unparsed lines."""
-        return count_fields(F.col(line), self.separator)
-
 
 STANDARD_FORMAT = ExportFormat()
 
 
-def read_exports(spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
+class Exports(NamedTuple):
+    """The `records` of some files, and their `headers`: each `file_name` with its `names`."""
+
+    records: DataFrame
+    headers: DataFrame
+
+
+def open_exports(spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT) -> Exports:
     """Read a file or a folder tree into the fourteen text fields and the `FILE_ORDER` columns.
 
-    Fields are named by position, whatever the header says. Blank and over-long lines are skipped,
-    short ones are padded with nulls, and `MISSING_TOKENS` become null.
+    A file's header is its first line that is not blank. Fields are named by position, whatever the
+    header says. Blank and over-long lines are skipped, short ones are padded with nulls, and
+    `MISSING_TOKENS` become null.
+
+    Spark's reader passes over each file's first visible line and over lines of nothing but tabs or
+    other control characters. A scan that parses nothing sets those few aside. The earliest of them
+    in a file is its header, and the others are records.
     """
-    return form.read(spark.read, path).select(*_fields(), *_file_order())
+    records = form.read(spark.read, path, *_file_order())
+    passed_over = _passed_over(spark, path)
+    if not form.multi_line:
+        restored = passed_over.where("NOT is_header").select("line_text", *FILE_ORDER)
+        records = records.union(form.parse(restored.withColumn("row_id", F.lit(-1))))
+    names = split_fields(F.col("line_text"), form.separator).alias("names")
+    return Exports(records, passed_over.where("is_header").select("file_name", names))
+
+
+def read_exports(spark: SparkSession, path: str, form: ExportFormat = STANDARD_FORMAT) -> DataFrame:
+    """Just the records of `open_exports`."""
+    return open_exports(spark, path, form).records
 
 
 def watch_exports(
     spark: SparkSession, folder: str, files_per_batch: int, form: ExportFormat = STANDARD_FORMAT
 ) -> DataFrame:
-    """Stream the `file_name` and fields of arriving records, by the rules of `read_exports`."""
+    """Stream the fields and `file_name` of arriving records, by the rules of `open_exports`.
+
+    A line of nothing but control characters, which cannot be a clean record, counts as blank here.
+    """
     reader = spark.readStream.options(**arrival_options(files_per_batch))
-    return form.read(reader, folder).select(_file_name(), *_fields())
+    return form.read(reader, folder, _file_name())
 
 
 def arrival_options(files_per_batch: int) -> dict:
@@ -139,10 +189,20 @@ def find_export_lines(spark: SparkSession, path: str, is_wanted: Column) -> Data
     return wanted.select(line_no, "file_name", "found.line_text")
 
 
-def write_delimited(table: DataFrame, folder: str) -> None:
-    """Write a table to a new folder in the style of the export files. Text keeps its padding."""
-    keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    table.write.csv(folder, sep=SEPARATOR, header=True, escape='"', **keep_padding)
+def _passed_over(spark: SparkSession, path: str) -> DataFrame:
+    line, position = F.col("line_text"), ["split_start", "row_id"]
+    is_visible = (F.ascii(line) > ord(" ")) | line.rlike(r"[^\x00-\x20]")
+    of_file = Window.partitionBy("file_name").orderBy(*position)
+    firsts = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .select(F.col("value").alias("line_text"), *_file_order())
+        .where(F.trim(line) != "")
+        .groupBy("file_name", F.when(~is_visible, F.col("row_id")).alias("unseen"))
+        .agg(F.min(F.struct(*position, line)).alias("first"))
+        .select("file_name", "first.*")
+        .withColumn("is_header", F.row_number().over(of_file) == 1)
+    )
+    return materialize(firsts, "headers")
 
 
 def _fields() -> list[Column]:

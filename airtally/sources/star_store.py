@@ -35,7 +35,12 @@ def open_star(spark: SparkSession, folder: str) -> Star:
     snapshot = locate_star(spark, folder)
     if not snapshot:
         return Star(*(read_table(spark, folder, name) for name in SOURCE_NAMES), SOURCE_NAMES)
-    facts, *dimensions = (snapshot.read(name) for name in WAREHOUSE_NAMES)
+    return star_of(snapshot)
+
+
+def star_of(version: Snapshot | Revision) -> Star:
+    """The star tables of one version of a warehouse, published or not."""
+    facts, *dimensions = (version.read(name) for name in WAREHOUSE_NAMES)
     return Star(facts.select(*FACT_COLUMNS), *dimensions)
 
 

@@ -3,12 +3,11 @@
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.sources.tables import SOURCE_SCHEMAS, table_path
-
 SQL_TYPES = {
     "bigint": "BIGINT",
     "boolean": "BOOLEAN",
@@ -35,8 +34,8 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a source folder."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 

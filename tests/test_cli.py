@@ -9,7 +9,7 @@ from airtally.queries.directory import READY_MADE
 from airtally.schemas import LATE_SCHEMA, RELEASE_SCHEMA
 from airtally.sources.tables import table_path
 from airtally.streaming.ingest import ingested_facts
-from tests.builders import line, record, write_export, write_parquet
+from tests.builders import fact, line, record, write_export, write_parquet, write_source_folder
 
 
 @pytest.fixture
@@ -34,6 +34,8 @@ def test_load_update_and_query(run, golden_file, tmp_path):
     assert json.loads(run("validate", star))["warnings"] == []
     assert json.loads(run("show", star))["version"] == 3
     assert len(json.loads(run("unused", star))) == 7
+    assert json.loads(run("publish", late, star))["validation"]["warnings"] == []
+    assert "report_summary" in run("show", star)
 
 
 def test_a_report_for_chosen_labels(run, golden_load, tmp_path):
@@ -51,6 +53,27 @@ def test_a_report_for_chosen_labels(run, golden_load, tmp_path):
     ]
 
 
+def test_a_long_label_is_printed_whole_and_selects_just_its_code(run, capsys, tmp_path):
+    folder = write_source_folder(
+        tmp_path / "tables",
+        stored_emissions=[fact(code=f"{code:04d}", value=1000.0 * code) for code in range(1, 1201)],
+        stored_indicators=[("1200", "long " * 40)],
+    )
+    _, label, position = run("options", folder).splitlines()[-2].split("\t")
+    assert (len(label), position) == (207, "1200")
+    run("summarize", folder, tmp_path / "summary")
+    for source in ([folder], ["--stored", tmp_path / "summary"]):
+        assert "1,200.0 тыс." in run("report", *source, tmp_path / "out", "--code-labels", label)
+    assert main(["report", folder, str(tmp_path / "out"), "--code-labels", label[:80]]) == 1
+    assert "No code has" in capsys.readouterr().err
+
+
+def test_shown_tables_are_sorted(spark, run, warehouse):
+    totals = spark.range(50).selectExpr("0 AS selection_id", "id AS region", "50 - id AS position")
+    warehouse.store("region_totals", totals)
+    assert "|49 " in run("show", warehouse.root, "region_totals", "--rows", 1)
+
+
 def test_ready_made_queries_run_on_a_loaded_warehouse(run, golden_load, tmp_path):
     assert "location_codes" in run("query", golden_load.target_path, "join_fanout_audit")
     run("query", golden_load.target_path, "reporting_gaps", "--output", tmp_path)
@@ -69,6 +92,7 @@ def test_watching_late_returns(run, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
     write_parquet(inbox / "a", [record(record_id=1, value="77")], LATE_SCHEMA)
     run("watch-corrections", inbox, output)
+    assert json.loads(run("settle-corrections", output)) == {"rewritten_years": [2020]}
     assert "77.0" in run("corrections", output)
     run("watch-intake", inbox, output)
     assert "clean" in run("show", output, "daily_intake")

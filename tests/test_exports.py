@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from airtally.operators.headers import header_fields
 from airtally.plans.quarantine import MALFORMED_LINES, REJECTED_RECORDS, quarantine_exports
 from airtally.schemas import RECORD_FIELDS
 from airtally.sources.exports import (
@@ -14,6 +15,7 @@ from airtally.sources.exports import (
     MISSING_TOKENS,
     ExportFormat,
     find_export_lines,
+    open_exports,
     read_exports,
     with_size_report,
 )
@@ -37,6 +39,40 @@ def test_long_and_blank_lines_are_skipped_and_short_ones_padded(spark, tmp_path)
     assert records.count() == records.select("unit").count() == 2
 
 
+def test_a_huge_line_is_skipped_and_a_line_of_tabs_is_a_record(spark, tmp_path, warehouse):
+    lines = [";" * 30_000, "\t", line(indicator=f'"{";" * 30_000}"'), "\t", "", HEADER]
+    path = write_export(tmp_path / "a.csv", *lines)
+    records = read_exports(spark, path)
+    assert rows_of(records, "section") == [("\t",), ("\t",), ("1",), ("c1",)]
+    problems = quarantine_exports(path, warehouse)
+    assert len(lines) - problems["blank"] - problems["too_many_fields"] == records.count()
+
+
+def test_the_header_is_the_first_line_that_is_not_blank(spark, tmp_path):
+    write_export(tmp_path / "a.csv", "  ", 'x;"y;""z""";;NA;x', line(value="1"), header="\ufeff")
+    write_export(tmp_path / "b.csv", line(value="2"), line(value="3"), header="\t")
+    write_export(tmp_path / "c.csv", header="\ufeffNA" + ";x" * 14)
+    write_export(tmp_path / "d.csv", header=" ")
+    records, headers = open_exports(spark, str(tmp_path))
+    assert in_file_order(records, "value") == ["1", "2", "3"]
+
+    fields = [(name[-5], *rest) for name, *rest in rows_of(header_fields(headers))]
+    assert len(fields) == 14 + 14 + 15
+    assert fields[:6] == [
+        ("a", 1, "x", "section", 1),
+        ("a", 2, 'y;"z"', "indicator", 2),
+        ("a", 3, "", "unit", 3),
+        ("a", 4, "NA", "code", 4),
+        ("a", 5, "x", "substance", 1),
+        ("a", 6, None, "source_type", None),
+    ]
+    assert fields[14::14] == [
+        ("b", 1, "\t", "section", None),
+        ("c", 1, "NA", "section", 4),
+        ("c", 15, "x", None, 1),
+    ]
+
+
 def test_quotes_protect_separators_and_nothing_is_trimmed(spark, tmp_path):
     fields = {'"a;b"': "a;b", '"say ""x"""': 'say "x"', " a ": " a ", "a\\": "a\\", "#1": "#1"}
     path = write_export(tmp_path / "a.csv", *(line(section=field) for field in fields))

@@ -3,19 +3,24 @@
 import json
 import logging
 from dataclasses import replace
+from functools import partial
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
+from airtally.plans import stored_view
 from airtally.plans.load import Release, UnparseableValueError, load_exports, load_release
 from airtally.plans.main_chart import main_chart_from_exports
-from airtally.plans.stored_view import CODE_LABELS, SUBSTANCE_LABELS, StoredView
+from airtally.plans.stored_view import StoredView
+from airtally.plans.summary import CODE_LABELS, SUBSTANCE_LABELS
+from airtally.queries import loading
 from airtally.sources.star_store import open_star
 from airtally.sources.warehouse import Warehouse
 from airtally.star import FACTS
 from tests.builders import line, write_export
-from tests.comparison import rows_of
+from tests.comparison import assert_rows, rows_of
 
 
 def contents(star):
@@ -109,6 +114,31 @@ def test_a_failed_read_is_retried_twice(spark, warehouse, tmp_path, golden_file)
     assert summary.total_records == 27
 
 
+def test_a_failed_write_is_not_retried(spark, warehouse, golden_file):
+    written = []
+
+    def fail(table):
+        written.append(table)
+        raise OSError("The disk is full")
+
+    with pytest.raises(OSError):
+        load_release(
+            Release.from_exports(spark, golden_file), warehouse, retry_delay=0, on_written=fail
+        )
+    assert written == [FACTS]
+
+
+def test_a_load_reports_the_headers_it_saw_and_survives_odd_lines(spark, warehouse, tmp_path):
+    for name, header in (("a", "year;value"), ("b", "value;year"), ("c", "value;year")):
+        write_export(tmp_path / "in" / name, line(), ";" * 30_000, "\t", header=header)
+    summary = load_exports(spark, str(tmp_path / "in"), str(warehouse.root), validate=False)
+    assert [(each["names"], each["files"], each["first_file"][-1]) for each in summary.headers] == [
+        (["value", "year"], 2, "b"),
+        (["year", "value"], 1, "a"),
+    ]
+    assert summary.outcomes == {"clean": 3, "missing_required": 3}
+
+
 def test_an_export_without_records_loads_with_warnings(warehouse, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         summary = load_lines(warehouse, tmp_path / "a.csv", validate=True)
@@ -142,3 +172,26 @@ def test_a_stored_view_is_rebuilt_on_request_or_after_an_hour(spark, warehouse,
     assert served() == ["b", "b", "101 - b"]
     now = 3601
     assert served() == ["c", "c", "101 - c"]
+
+
+def test_a_view_that_took_hours_to_build_is_served_without_a_rebuild(
+    golden_load, warehouse, monkeypatch
+):
+    builds = []
+
+    def slow_labels(revision, star):
+        builds.append(revision)
+
+    monkeypatch.setattr(stored_view, "write_labels", slow_labels)
+    view = StoredView(golden_load.target_path, warehouse, clock=lambda: 7200 * len(builds))
+    for _ in range(3):
+        view.read()
+    assert len(builds) == 1
+
+
+def test_a_stale_view_stays_as_it_was_however_long_the_load_takes(spark, small_folder, monkeypatch):
+    hours_apart = partial(next, count(step=7200))
+    monkeypatch.setattr(loading, "StoredView", partial(StoredView, clock=hours_apart))
+    sizes = loading.refresh_enriched_view(spark, small_folder)
+    first, stale = (sizes.where(sizes.stage == stage).drop("stage") for stage in ("first", "stale"))
+    assert_rows(stale, first.collect())

@@ -1,13 +1,26 @@
 """Properties of the physical plans that decide whether a query scales."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.operators.scopes import StarScope
+from airtally.operators.scopes import SUMMARY_KEYS, StarScope
 from airtally.operators.selection import Selection
-from airtally.queries import audits, inputs, releases, reports, selections, territories, trends
+from airtally.queries import (
+    audits,
+    choices,
+    estimates,
+    inputs,
+    loading,
+    releases,
+    reports,
+    selections,
+    territories,
+    trends,
+)
+from airtally.sources.tables import read_table
 from tests.builders import fact, write_source_folder
 
 ONE_SCAN_OF_THE_FACTS = [
@@ -43,6 +56,33 @@ def plan_of(setting, capsys):
     return explain
 
 
+@pytest.fixture
+def rows_scanned(spark, setting):
+    """Give the rows that all jobs of an action read from the files whose path has some text."""
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    history = spark._jsparkSession.sharedState().statusStore()
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def count(action, path=""):
+        name = uuid.uuid4().hex
+        spark.sparkContext.setJobDescription(name)
+        action()
+        spark.sparkContext.setJobDescription(None)
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        rows = {}
+        for run in listed(history.executionsList(max(history.executionsCount() - 100, 0), 100)):
+            if run.description() == name:
+                values = str(history.executionMetrics(run.executionId()))
+                for node in listed(history.planGraph(run.executionId()).allNodes()):
+                    if node.name().startswith("Scan parquet") and path in node.desc():
+                        metric = re.search(r"number of output rows,(\d+)", str(node.metrics()))[1]
+                        found = re.search(rf"\b{metric} -> ([\d,]+)", values)
+                        rows[metric] = int(found[1].replace(",", "")) if found else 0
+        return sum(rows.values())
+
+    return count
+
+
 def matching(plan, pattern):
     return [step for step in plan if re.search(pattern, step)]
 
@@ -56,6 +96,37 @@ def test_one_scan_no_python_and_no_join_of_all_pairs(
     assert not matching(plan, "Python|Pandas|Cartesian|NestedLoop|SinglePartition")
 
 
+@pytest.mark.parametrize(
+    ("query", "table"),
+    [
+        (choices.facet_values, "stored_emissions"),
+        (reports.enriched_view, "stored_emissions"),
+        (reports.stats_by_code, "stored_emissions"),
+        (reports.stats_by_substance, "stored_emissions"),
+        (estimates.withheld_share, "emission_records"),
+        (loading.dated_district_totals, "emission_records"),
+    ],
+)
+def test_one_scan_over_all_jobs(spark, small_folder, either_join, rows_scanned, query, table):
+    scanned = rows_scanned(lambda: query(spark, small_folder).collect(), table)
+    assert scanned == read_table(spark, small_folder, table).count()
+
+
+def test_reports_read_their_cells_only_for_the_roll_ups_details_and_statistics(
+    spark, small_folder, rows_scanned
+):
+    saved = read_table(spark, small_folder, "report_selections")
+    cells = inputs.section_scope(spark, small_folder).per_selection(saved).sums(*SUMMARY_KEYS)
+    scanned = rows_scanned(lambda: selections.selection_reports(spark, small_folder), "-cells-")
+    assert cells.count() < scanned <= 4 * cells.count()
+
+
+def test_a_filter_on_the_view_reaches_the_scan(spark, small_folder, either_join, plan_of):
+    view = reports.enriched_view(spark, small_folder).where("year = 2020 AND section = '1'")
+    (scan,) = matching(plan_of(view), "FileScan.*stored_emissions")
+    assert "EqualTo(year,2020)" in scan and "EqualTo(section,1)" in scan
+
+
 def test_cleaning_needs_no_shuffle_and_checks_each_field_once(spark, small_folder, plan_of):
     plan = plan_of(inputs.clean_release(spark, small_folder))
     assert not matching(plan, "Exchange")

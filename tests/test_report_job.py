@@ -1,11 +1,26 @@
 """Which tables a report delivers."""
 
+import csv
 import logging
+import shutil
+from itertools import product
 
-from airtally.operators.scopes import SummaryScope, report_summary
+import pytest
+
+from airtally.operators.reports import main_charts
 from airtally.operators.selection import DISTRICT, Selection
-from airtally.plans.report import STATUS_TABLE, write_default_report, write_report, write_reports
-from tests.builders import star_of
+from airtally.plans.export import export_run, read_exported
+from airtally.plans.report import (
+    STATUS_TABLE,
+    write_default_report,
+    write_report,
+    write_stored_reports,
+)
+from airtally.plans.stored_view import StoredView
+from airtally.queries.reports import report_summary_table
+from airtally.sources.delimited import read_delimited, write_delimited
+from airtally.star import SOURCE_NAMES
+from tests.builders import fact, frame, star_of, write_source_folder
 from tests.comparison import rows_of
 
 
@@ -67,9 +82,69 @@ def test_a_selection_that_matches_nothing_is_reported_and_leaves_no_old_report(
     assert "1 selection(s) match no data" in caplog.text
 
 
-def test_a_stored_summary_answers_without_the_facts(spark, golden_star, warehouse):
-    source = SummaryScope(report_summary(golden_star))
-    saved = Selection("2").as_table(spark, 7).union(Selection("1", [2022]).as_table(spark, 8))
-    run = write_reports(star_of(spark), saved, warehouse, source=source)
+@pytest.mark.parametrize("copy", ["summary", "view"])
+def test_a_stored_copy_answers_without_the_star_tables(
+    spark, golden_star, warehouse, tmp_path, copy
+):
+    tables = dict(zip(SOURCE_NAMES, map(rows_of, golden_star.tables().values())))
+    folder = write_source_folder(tmp_path / "source", **tables)
+    if copy == "summary":
+        report_summary_table(spark, folder, str(warehouse.root))
+    else:
+        StoredView(folder, warehouse).refresh()
+    shutil.rmtree(folder)
+
+    saved = Selection("2", [2020, 2021]).as_table(spark, 7)
+    saved = saved.union(Selection("1", [2022]).as_table(spark, 8))
+    run = write_stored_reports(warehouse, saved.union(Selection("none").as_table(spark, 9)))
     totals = run.output.read("region_totals")
     assert rows_of(totals) == [(7, "East", 120.0, 1), (8, "South", 50.0, 1)]
+    assert rows_of(run.unmatched()) == [(9,)]
+    assert rows_of(main_charts(run.scope)) == [
+        (7, "year", "2020", "SO2", 40.0, 0.12),
+        (7, "year", "2021", "SO2", 80.0, 0.12),
+        (8, "region", "South", "SO2", 50.0, 0.075),
+    ]
+
+
+def test_an_empty_first_section_does_not_filter_and_a_huge_value_fails_nothing(spark, warehouse):
+    star = star_of(
+        spark,
+        [fact(section="", value=1e19), fact(value=1e19)],
+        indicators=[("101", "Emitted")],
+        locations=[("01001", "Alpha", "Central", "North")],
+    )
+    _, run = write_default_report(star, warehouse)
+    assert rows_of(run.output.read("region_totals")) == [(0, "North", 2e19, 1)]
+    assert rows_of(run.output.read("stats_by_substance"), "sum_t", "median_t") == [(2e19, 2e19)]
+    assert delivered(run)["detail_by_region"] == 1
+
+
+def test_delivered_files_are_in_display_order_and_form(golden_star, warehouse, tmp_path):
+    def lines(name):
+        texts = [path.read_text("utf-8") for path in sorted((tmp_path / name).glob("*.csv"))]
+        files = [list(csv.DictReader(text.splitlines(), delimiter=";")) for text in texts]
+        return [row for rows in files for row in rows]
+
+    run = write_report(golden_star, Selection("1", [2019, 2020, 2022]), warehouse)
+    export_run(run, str(tmp_path))
+    changes = lines("year_over_year")
+    assert [(row["Вещество"], row["Год"], row["Изменение %"]) for row in changes] == [
+        ("SO2", "2020", "+100.0%"),
+        ("SO2", "2022", "-62.5%"),
+        ("CO", "2020", "+0.0%"),
+    ]
+    assert [row["region"] for row in lines("region_totals")] == ["South", "North"]
+    assert lines("selection_kpis")[0]["total_text"] == "20.4 тыс. тонн"
+    read_back = read_exported(run, str(tmp_path), "region_totals")
+    assert rows_of(read_back, "line_position", "region") == [(1, "South"), (2, "North")]
+
+
+def test_any_text_and_the_order_survive_delimited_files(spark, tmp_path):
+    letters = ';" \\\n\r\t\0\ufeff#я'
+    texts = [None, "NA", *("".join(each) for n in range(4) for each in product(letters, repeat=n))]
+    rows = [(at // 500, text, at, text) for at, text in enumerate(texts)]
+    table = frame(spark, rows, "report int, middle string, at int, last string")
+    write_delimited(table.repartitionByRange(7, "at").sortWithinPartitions("at"), f"{tmp_path}/t")
+    read_back = read_delimited(spark, f"{tmp_path}/t", table.schema, "report").orderBy("at")
+    assert read_back.collect() == [(*row, row[2] % 500 + 1) for row in rows]

@@ -7,6 +7,7 @@ import pytest
 from airtally.operators import reports
 from airtally.operators.catalogs import substance_labels
 from airtally.operators.dimensions import without_fanout
+from airtally.operators.display import with_headers
 from airtally.operators.scopes import StarScope, SummaryScope, report_summary
 from airtally.operators.selection import DISTRICT, REGION, Selection, apply_selection
 from airtally.operators.view import enriched_view
@@ -82,17 +83,18 @@ def test_detail_rows_are_rounded_half_to_even(first_section):
 
 
 def test_statistics_of_the_detail_rows(first_section):
-    statistics = reports.detail_statistics({REGION: first_section}, "substance_display")
+    statistics = reports.detail_statistics(first_section, "substance_display")
+    statistics = statistics.where(statistics.level == REGION)
     assert rows_of(statistics.drop("section", "level")) == [
         ("0301", 7.0, 7.0, 7.0, 7.0),
         ("CO", 20001.0, 10000.5, 10000.5, 10001.0),
         ("SO2", 350.0, 87.5, 75.0, 150.5),
     ]
-    assert reports.with_headers(statistics).columns[-2:] == ["Медиана, т", "Максимум, т"]
+    assert with_headers(statistics).columns[-2:] == ["Медиана, т", "Максимум, т"]
 
 
 def test_the_detail_table_under_its_published_headers(first_section):
-    assert reports.with_headers(reports.detail_table(first_section, DISTRICT)).columns == [
+    assert with_headers(reports.detail_table(first_section, DISTRICT)).columns == [
         "section",
         "region",
         "municipal_district",

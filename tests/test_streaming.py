@@ -1,7 +1,10 @@
 """The streaming jobs across batches, restarts and replays. The junk values are made up."""
 
+import shutil
+from collections import Counter
 from datetime import date, datetime, timezone
 
+import pyarrow.parquet as pq
 import pytest
 
 from airtally.schemas import LATE_SCHEMA, RELEASE_SCHEMA
@@ -40,7 +43,7 @@ def test_each_file_is_ingested_once_and_junk_is_quarantined(spark, inbox, tmp_pa
 
     assert run() == []
     write_export(inbox / "a.csv", line(), line(value="12d"), line(substance="CD"), line() + ";")
-    write_export(inbox / "b.csv", line(), line(value="2,5", year="junk"))
+    write_export(inbox / "b.csv", line(), ";" * 30_000, "\t", line(value="2,5", year="junk"))
     assert run() == [1.0, 1.0, 2.5]
     forget_last_commit(tmp_path)
     write_export(inbox / "c.csv", line(value="3"))
@@ -85,21 +88,40 @@ def test_an_older_or_unclean_filing_never_displaces_the_latest(
     assert arrive("d", tie, repeat) == [(2019, 1.0, 2), (2020, 0.0, 6)]
 
 
-def test_small_batches_compete_with_settled_values_without_rewriting_them(
-    spark, setting, inbox, warehouse
-):
-    def arrive(name, broadcast_limit, *records):
-        setting("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+def test_new_batches_compete_with_settled_values_without_rewriting_them(spark, inbox, warehouse):
+    def arrive(name, *records):
         write_parquet(inbox / name, records, LATE_SCHEMA)
         stream = watch_records(spark, str(inbox), LATE_SCHEMA)
         latest_values.start_latest_values(stream, warehouse).awaitTermination()
-        return sorted(warehouse.read(latest_values.SETTLED).inputFiles())
 
-    settled = arrive("a", -1, *(filing(number, 5, code=str(number)) for number in (1, 2, 3)))
+    def current():
+        return rows_of(latest_values.latest_values(warehouse), "code", "record_id")
+
+    arrive("a", *(filing(number, 5, code=str(number)) for number in (1, 2, 3)))
+    assert latest_values.settle_values(warehouse) == [2020]
+    settled = warehouse.read(latest_values.SETTLED).inputFiles()
     older, newer, new_key = filing(4, 4, code="1"), filing(5, 6, code="2"), filing(6, 1, code="4")
-    assert arrive("b", "10m", older, newer, new_key) == settled != []
-    current = rows_of(latest_values.latest_values(warehouse), "code", "record_id")
-    assert current == [("1", 1), ("2", 5), ("3", 3), ("4", 6)]
+    arrive("b", older, newer, new_key)
+    assert warehouse.read(latest_values.SETTLED).inputFiles() == settled != []
+    assert current() == [("1", 1), ("2", 5), ("3", 3), ("4", 6)]
+
+    assert [latest_values.settle_values(warehouse) for _ in range(2)] == [[2020], []]
+    for folder in latest_values.settled_folders(warehouse):
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert (warehouse.root / latest_values.RECENT).names() == []
+    assert current() == [("1", 1), ("2", 5), ("3", 3), ("4", 6)]
+
+
+def test_a_batch_writes_its_own_winners_only(spark, either_join, inbox, warehouse, tmp_path):
+    for batch in range(20):
+        records = [filing(n, 5, code=str(n // 2)) for n in range(10 * batch, 10 * batch + 10)]
+        write_parquet(inbox / str(batch), records, LATE_SCHEMA)
+    stream = watch_records(spark, str(inbox), LATE_SCHEMA, files_per_batch=1)
+    latest_values.start_latest_values(stream, warehouse).awaitTermination()
+    written = Counter()
+    for path in (tmp_path / "warehouse").rglob("*.parquet"):
+        written[path.parent] += pq.read_metadata(path).num_rows
+    assert list(written.values()) == [5] * 20
 
 
 def test_intake_counts_a_record_once_under_its_utc_date(spark, setting, inbox, warehouse, tmp_path):

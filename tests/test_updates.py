@@ -4,8 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from airtally.operators.scopes import report_summary
 from airtally.plans.load import Release, load_release
-from airtally.plans.update import apply_late_records, reload_recent_years
+from airtally.plans.summary import SUMMARY, store_summary
+from airtally.plans.update import apply_late_records, publish_late_returns, reload_recent_years
 from airtally.plans.validate import validate_folder
 from airtally.schemas import LATE_SCHEMA
 from airtally.sources.star_store import open_star
@@ -85,3 +87,37 @@ def test_a_reload_replaces_only_recent_years_that_have_clean_records(spark, load
         assert yearly_values(loaded) == [(None, 1.0), (2019, 1.0), (2020, 5.0), (2021, 1.0)]
     assert files_of(loaded, 2019) == untouched != []
     assert rows_of(open_star(spark, str(loaded.root)).indicators, "code") == [("101",), ("new",)]
+
+
+def test_a_reload_keeps_the_filing_history_of_older_years(spark, loaded, tmp_path):
+    apply_late_records(loaded, delivery(spark, (1, 20, {"year": "2019", "value": "10"})))
+    release = Release.from_exports(spark, write_export(tmp_path / "new.csv", line(year="2021")))
+    reload_recent_years(loaded, release, since=2021)
+    apply_late_records(loaded, delivery(spark, (2, 1, {"year": "2019", "value": "99"})))
+    assert yearly_values(loaded)[1] == (2019, 10.0)
+
+
+def test_every_change_keeps_the_summary_equal_to_a_rebuilt_one(spark, loaded, tmp_path):
+    def summary():
+        stored = loaded.read(SUMMARY)
+        assert rows_of(stored) == rows_of(report_summary(open_star(spark, str(loaded.root))))
+        return rows_of(stored, "year", "region", "tonnes")
+
+    def files_of_2019():
+        return [path for path in loaded.read(SUMMARY).inputFiles() if "year=2019" in path]
+
+    store_summary(open_star(spark, str(loaded.root)), loaded)
+    untouched = files_of_2019()
+    emptied = publish_late_returns(loaded, delivery(spark, (1, 1, {"value": "0"})))
+    assert (emptied.years, emptied.validation.warnings) == ([2020], [])
+    assert summary() == [(year, "North", 1.0) for year in (None, 2019, 2021)]
+    assert files_of_2019() == untouched != []
+
+    moved = delivery(spark, (2, 1, {"year": "2021", "region": "South"}))
+    for _ in range(2):
+        publish_late_returns(loaded, moved)
+        assert summary() == [(y, r, 1.0) for y in (None, 2019, 2021) for r in ("North", "South")]
+
+    release = Release.from_exports(spark, write_export(tmp_path / "new.csv", line(value="7")))
+    load_release(release, loaded, validate=False)
+    assert summary() == [(2020, "North", 7.0)]
