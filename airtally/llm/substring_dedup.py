@@ -93,9 +93,7 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     requests = store(requests, "requests")
     sources = texts.join(requests, ROW_KEY).dropDuplicates(ROW_KEY)
     schema = "doc_id long, text_hash long, start int, node long, text binary"
-    excerpts = store(map_slices(sources, _copy_out, schema), "excerpts")
-    release(requests)
-    return excerpts
+    return store(map_slices(sources, _copy_out, schema), "excerpts")
 
 
 def _copy_out(rows: pa.RecordBatch) -> Columns:
