@@ -17,11 +17,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airtally.llm.arrays import bounds_of, list_rows, mix, owners_of, ranges, run_starts
+from airtally.llm.arrays import (
+    bounds_of,
+    count_pairs,
+    list_rows,
+    mix,
+    owners_of,
+    ranges,
+    run_starts,
+    run_sums,
+)
 from airtally.llm.components import connected_components
 from airtally.llm.runtime import Columns, map_stream
 from airtally.llm.storage import store
-from airtally.llm.words import shingle_sets
+from airtally.llm.words import ShingleSets, shingle_sets
 from airtally.sources.scratch import release
 
 # Says which pairs of row numbers are linked. Within a call, each tile has one left row.
@@ -83,13 +92,11 @@ def candidate_groups(
     # A set of n shingles is at most n / (n + 1) similar to any other.
     open_to_links = F.col("size") / (F.col("size") + 1) >= math.nextafter(threshold, 0)
     buckets = nodes.where(open_to_links).select(
-        F.explode("bands").alias("group"), "node", F.lit(1).alias("load")
+        F.explode("bands").alias("group"), "node", F.lit(1).alias("load"), F.lit(0).alias("crowds")
     )
     groups = link_within_groups(buckets, nodes.select("node", "size", "sketch"), screen, block_load)
-    grouped = nodes.drop("sketch", "bands").join(groups.toDF("node", "group"), "node")
-    candidates = store(grouped, "candidates")
-    release(groups)
-    return candidates
+    grouped = nodes.drop("sketch", "bands").join(groups, "node")
+    return store(grouped.withColumnRenamed("component", "group"), "candidates")
 
 
 def cluster_owners(
@@ -101,14 +108,13 @@ def cluster_owners(
     """
     load = 1 + F.col("size") / SHINGLES_PER_LOAD
     clusters = link_within_groups(
-        candidates.select("group", "node", load.alias("load")),
+        candidates.select("group", "node", load.alias("load"), "crowds"),
         texts,
         partial(_exact_jaccard, width=width, threshold=Fraction(threshold).limit_denominator()),
         block_load,
     )
-    members = store(candidates.join(clusters, "node"), "clusters")
+    members = store(candidates.join(clusters.drop("crowds"), "node"), "clusters")
     firsts = store(members.groupBy("component").agg(F.min("doc_id").alias("owner")), "owners")
-    release(clusters)
     return members.join(firsts, "component").select("fingerprint", "owner")
 
 
@@ -117,54 +123,68 @@ def link_within_groups(
 ) -> DataFrame:
     """The components (`node`, `component`) of the graph of all linked pairs that share a group.
 
-    `members` has `group`, `node` and `load`; `payloads` has `node` and what the comparison reads.
+    `members` has `group`, `node`, `load` and `crowds`; `payloads` has `node` and what the
+    comparison reads. The result has `crowds` too: how many groups of several blocks the node is in.
 
-    A group is cut into blocks of about `block_load`, and a few probes from it join every block.
-    Members that their block connects with the leading probe are connected across blocks as well,
-    so a crowd of near copies takes linear work. Only the others, the strays, then visit the other
-    blocks. No pair is left out, and no task holds more than about two blocks at a time.
+    A group is cut into blocks of about `block_load`, and a few probes from it join every block:
+    some drawn by hash, and the one that was in most crowds before, as the original of many variants
+    is. Members that their block connects with the leading probe are connected across blocks as
+    well, so a crowd of near copies takes linear work. Only the others, the strays, then visit the
+    other blocks. No pair is left out, and no task holds more than about two blocks at a time.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("members"), _parts(block_load))
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("members"), _parts(block_load), F.max_by("node", "crowds").alias("hub")
+    )
     sizes = store(sizes.where("members > 1").withColumnRenamed("parts", "blocks"), "group-sizes")
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     probes = F.least(F.lit(PROBES), F.col("members") / F.col("blocks"))
-    is_probe = (F.col("blocks") > 1) & (_draw("probe", "members") < probes)
-    homes = F.when(is_probe, every_block).otherwise(F.array(_draw("block", "blocks")))
+    is_chosen = (_draw("probe", "members") < probes) | (F.col("node") == F.col("hub"))
+    is_probe = (F.col("blocks") > 1) & is_chosen
+    homes = F.when(is_probe, _each("blocks")).otherwise(F.array(_draw("block", "blocks")))
     seats = members.join(sizes, "group").select(
-        "*", is_probe.alias("guest"), F.explode(homes).alias("tile")
+        "group", "blocks", "node", "load", is_probe.alias("guest"), F.explode(homes).alias("tile")
     )
     forest = map_stream(
-        _tiles(seats.drop("members"), payloads),
+        _tiles(seats, payloads),
         partial(_link_blocks, comparison=comparison),
         "group long, blocks long, block long, node long, load double, root long, stray boolean",
     )
     forest = store(forest, "forest")
-    links = forest.select("node", "root")
-
-    strays = forest.where("stray")
-    if not strays.isEmpty():
-        parties = store(strays.groupBy("group").agg(_parts(block_load)), "stray-parties")
-        crowd = forest.where(F.col("stray").isNotNull()).join(parties, "group")
-        hosts = crowd.withColumn("party", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        guests = (
-            crowd.where("stray")
-            .withColumn("party", _draw("party", "parts"))
-            .withColumn("block", F.explode(F.array_remove(every_block, F.col("block"))))
-        )
-        tile = (F.col("block") * F.col("parts") + F.col("party")).alias("tile")
-        hosts, guests = (
-            side.select("group", tile, "node", "root", F.lit(side is guests).alias("guest"))
-            for side in (hosts, guests)
-        )
-        visits = _tiles(hosts.union(guests), payloads)
-        found = map_stream(visits, partial(_link_visits, comparison=comparison), "a long, b long")
-        links = links.union(found)
-
-    components = connected_components(links.toDF("a", "b").where("a != b").distinct())
+    links = forest.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    crowded = forest.where(F.col("stray").isNotNull())
+    (has_strays,) = crowded.agg(F.max("stray")).first()
+    if has_strays:
+        visits = _tiles(_visits(crowded, block_load), payloads)
+        link = partial(_link_visits, comparison=comparison)
+        links = links.union(map_stream(visits, link, "a long, b long"))
+
+    components = connected_components(links.where("a != b").distinct())
+    if has_strays is None:
+        components = components.withColumn("crowds", F.lit(0))
+    else:
+        crowds = store(crowded.groupBy("node").agg(F.count("*").alias("crowds")), "crowds")
+        components = components.join(crowds, "node", "left").fillna(0, "crowds")
     release(sizes, forest)
     return components
 
 
+def _visits(crowded: DataFrame, block_load: int) -> DataFrame:
+    """Seats for parties of strays, of about one block each, in all blocks but their own."""
+    parties = store(crowded.where("stray").groupBy("group").agg(_parts(block_load)), "parties")
+    crowd = crowded.join(parties, "group")
+    hosts = crowd.withColumns({"party": F.explode(_each("parts")), "guest": F.lit(False)})
+    guests = (
+        crowd.where("stray")
+        .withColumns({"party": _draw("party", "parts"), "guest": F.lit(True)})
+        .withColumn("block", F.explode(F.array_remove(_each("blocks"), F.col("block"))))
+    )
+    tile = (F.col("block") * F.col("parts") + F.col("party")).alias("tile")
+    return hosts.unionByName(guests).select("group", tile, "node", "root", "guest")
+
+
+def _each(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
 def _parts(block_load: int) -> Column:
     return F.least(F.count("*"), F.ceil(F.sum("load") / block_load)).alias("parts")
 
@@ -268,23 +288,50 @@ def _exact_jaccard(
     rows: pa.RecordBatch, tile: np.ndarray, width: int, threshold: Fraction
 ) -> PairTest:
     sets = shingle_sets(rows["text"], width)
-    sizes, starts = sets.sizes, bounds_of(sets.sizes)
-    # Numbering shingles tile by tile lets all tiles mark their left rows in one array.
-    numbered = pa.array(sets.hashes + np.repeat(mix(tile), sizes)).dictionary_encode()
-    shingles, marked = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), bool)
+    owners, shingles = _departures(sets, tile)
+    departures = np.bincount(owners, minlength=len(tile))
+    # A departure of one row alone needs no listing, only counting.
+    is_shared = np.bincount(shingles)[shingles] > 1
+    shingles, listed = shingles[is_shared], np.bincount(owners[is_shared], minlength=len(tile))
+    starts, marked = bounds_of(listed), np.zeros(len(sets.hashes), bool)
 
     def linked(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         each_left = left[run_starts(left)]
-        own = shingles[ranges(starts[each_left], sizes[each_left])]
+        own = shingles[ranges(starts[each_left], listed[each_left])]
         marked[own] = True
-        hits = marked[shingles[ranges(starts[right], sizes[right])]]
+        hits = marked[shingles[ranges(starts[right], listed[right])]]
         marked[own] = False
-        shared = np.add.reduceat(hits, bounds_of(sizes[right])[:-1], dtype=np.int64)
-        union = sizes[left] + sizes[right] - shared
-        return threshold.denominator * shared >= threshold.numerator * union
+        apart = departures[left] + departures[right] - 2 * run_sums(hits, bounds_of(listed[right]))
+        both = sets.sizes[left] + sets.sizes[right]
+        return threshold.denominator * (both - apart) >= threshold.numerator * (both + apart)
 
     return linked
 
 
+def _departures(sets: ShingleSets, tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows, in order, and the numbered shingles in which they differ from most of their tile.
+
+    Two sets differ exactly where their departures do, and near copies have few of those. Shingles
+    are numbered tile by tile, so that all tiles can be worked on in one array.
+    """
+    owners = owners_of(sets.sizes)
+    numbered = pa.array(sets.hashes + mix(tile)[owners]).dictionary_encode()
+    shingles = numbered.indices.to_numpy()
+    tile_of = np.zeros(len(numbered.dictionary), np.int64)
+    tile_of[shingles] = tile[owners]
+    is_usual = 2 * np.bincount(shingles) > np.bincount(tile)[tile_of]
+
+    usual = np.flatnonzero(is_usual)
+    first, end = (np.searchsorted(tile_of[usual], tile, side) for side in ("left", "right"))
+    lacking, held = np.ones((end - first).sum(), bool), is_usual[shingles]
+    origins = bounds_of(end - first)[:-1] - first
+    lacking[origins[owners[held]] + (np.cumsum(is_usual) - 1)[shingles[held]]] = False
+    rows, departures, _ = count_pairs(
+        np.append(owners[~held], owners_of(end - first)[lacking]),
+        np.append(shingles[~held], usual[ranges(first, end - first)[lacking]]),
+    )
+    return rows, departures
+
+
 def _flags(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)

@@ -102,21 +102,23 @@ def test_dropping_keeps_one_row_of_a_class_and_all_columns(spark):
     ]
 
 
-def test_a_crowd_that_is_all_linked_takes_linear_work(spark):
+@pytest.mark.parametrize("only_to_original", [False, True])
+def test_a_crowd_of_variants_takes_linear_work(spark, only_to_original):
     tested = spark.sparkContext.accumulator(0)
 
-    def always(rows, tile):
+    def comparison(rows, tile):
         def linked(left, right):
             tested.add(len(left))
-            return np.ones(len(left), bool)
+            return (node[left] == 77) | (node[right] == 77) | (not only_to_original)
 
         assert np.bincount(tile).max() < 200
+        node = rows["node"].to_numpy()
         return linked
 
-    members = spark.range(5000).selectExpr("0L AS group", "id AS node", "1 AS load")
-    found = link_within_groups(members, members.select("node"), always, block_load=100)
+    members = spark.range(5000).selectExpr("0L group", "id node", "1 load", "int(id = 77) crowds")
+    found = link_within_groups(members, members.select("node"), comparison, block_load=100)
     assert rows_of(found.groupBy("component").count(), "count") == [(5000,)]
-    assert tested.value < 2 * 5000
+    assert tested.value < (30 if only_to_original else 2) * 5000
 
 
 @pytest.mark.parametrize("edges_per_task", [10**6, 150])
