@@ -1,7 +1,7 @@
 """A tokenizer's two halves, applied once per distinct word rather than once per occurrence.
 
 A tokenizer first cuts text into pre-tokens and then cuts each pre-token into pieces, without a look
-at its neighbours. Both steps are left to the `tokenizers` library, so the results are its own.
+at its neighbours. All rules for both come from the `tokenizers` library, so the ids are its own.
 """
 
 import os
@@ -10,6 +10,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +25,11 @@ from airtally.sources.filesystem import StoragePath
 
 # Words are told apart within this much text. More would save work but take more memory.
 STRETCH_BYTES = 32 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_STEP = 512
+
+# Latin, Greek and Cyrillic, and the punctuation that most often ends a word.
+_COMMON_LETTERS = [letter for letter in map(chr, range(0x500)) if letter.isalpha()]
+_COMMON_MARKS = ".,;:!?"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -72,11 +77,13 @@ class SplitTokenizer:
         longest_first = sorted((token.content for token in added.values()), key=len, reverse=True)
         choice = "|".join(map(re.escape, longest_first)) or "(?!)"
         self._added_pattern = re.compile(f"({choice})")
-        self._needs_care = re.compile(rf"[^\S ]|{choice}")
 
         probe = f" It's  2 words,{string.whitespace}!? " + "x".join(string.whitespace)
         by_word = [part for word in probe.split() for part in self.pre_tokens(word)]
         self._ignores_spaces = by_word == self.pre_tokens(probe) and not re.search(r"\s", choice)
+        self._spellings = self._simple_spellings() if self._ignores_spaces else {}
+        if any(set(token) <= set(self._spellings) for token in longest_first):
+            self._spellings = {}
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pre-tokens of one text."""
@@ -85,7 +92,7 @@ class SplitTokenizer:
             if number % 2:
                 found.append(f"\0 {part}")
             elif part:
-                found += [pre_token for pre_token, _ in self._split(self._normalized(part))]
+                found += self._split(part)
         return found
 
     def pieces(self, pre_token: str) -> list[int]:
@@ -97,9 +104,9 @@ class SplitTokenizer:
     def pieces_of(self, pre_tokens: pa.Array) -> Lists:
         """The ids of each pre-token."""
         ids, counts = [np.empty(0, np.uint32)], []
-        for start in range(0, len(pre_tokens), _WORDS_PER_CALL):
-            lists = [self.pieces(each) for each in _strings(pre_tokens, start)]
-            ids.append(np.array([piece for each in lists for piece in each], np.uint32))
+        for some in _in_steps(pre_tokens):
+            lists = list(map(self.pieces, some))
+            ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts += map(len, lists)
         return Lists(np.concatenate(ids), bounds_of(np.array(counts, np.int64)))
 
@@ -132,15 +139,9 @@ class SplitTokenizer:
             for chunk, each in zip(numbered, words, strict=True)
         ]
         words.clear()
-        distinct = numbered[0].dictionary
-        found, counts = zip(
-            *(
-                self._pre_tokens_of(_strings(distinct, start))
-                for start in range(0, len(distinct), _WORDS_PER_CALL)
-            )
-        )
-        pre_tokens = pa.concat_arrays(found).dictionary_encode()
-        parts = Lists(pre_tokens.indices.to_numpy(), bounds_of(np.concatenate(counts)))
+        found = self._pre_tokens_of(numbered[0].dictionary)
+        pre_tokens = found.flatten().dictionary_encode()
+        parts = Lists(pre_tokens.indices.to_numpy(), found.offsets.to_numpy())
         return pre_tokens.dictionary, zip(stretch, (each.substitute(parts) for each in texts))
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
@@ -149,29 +150,44 @@ class SplitTokenizer:
             return pc.ascii_split_whitespace(texts)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
 
-    def _pre_tokens_of(self, words: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The pre-tokens of some words and their number per word, if possible in a single call."""
-        joined = " ".join(words)
-        if self._ignores_spaces and all(words) and not self._needs_care.search(joined):
-            normalized = self._normalized(joined)
-            letters = np.frombuffer(normalized.encode("utf-32-le"), np.uint32)
-            spaces = np.flatnonzero(letters == ord(" "))
-            if len(spaces) == len(words) - 1:
-                found = self._split(normalized)
-                word = np.searchsorted(spaces, [start for _, (start, _) in found])
-                pre_tokens = pa.array([pre_token for pre_token, _ in found], pa.string())
-                return pre_tokens, np.bincount(word, minlength=len(words))
-        lists = [self.pre_tokens(word) for word in words]
-        pre_tokens = pa.array([pre_token for each in lists for pre_token in each], pa.string())
-        return pre_tokens, np.array([len(each) for each in lists])
-
-    def _normalized(self, text: str) -> str:
-        return text if self._normalizer is None else self._normalizer.normalize_str(text)
-
-    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+    def _pre_tokens_of(self, words: pa.Array) -> pa.ListArray:
+        """Each word's pre-tokens. Letters with at most a closing mark are simply spelled out."""
+        letters = "".join(filter(str.isalpha, self._spellings))
+        pattern = f"^[{letters}]+[{_COMMON_MARKS}]?$"
+        is_simple = np.zeros(len(words), bool)
+        if letters:
+            is_simple = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        table, lists = str.maketrans({**self._spellings, "\n": "\n"}), []
+        for some in _in_steps(words.filter(is_simple)):
+            spelled = pc.split_pattern(["\n".join(some).translate(table)], "\n").flatten()
+            lists.append(pc.split_pattern(spelled, " "))
+        for some in _in_steps(words.filter(~is_simple)):
+            lists.append(pa.array(map(self.pre_tokens, some), pa.list_(pa.string())))
+        simple_so_far = np.cumsum(is_simple)
+        place = np.where(is_simple, simple_so_far, simple_so_far[-1] + np.cumsum(~is_simple))
+        return pa.concat_arrays(lists).take(place - 1)
+
+    def _simple_spellings(self) -> dict[str, str]:
+        """How the tokenizer writes each letter that it treats alike anywhere in a word.
+
+        A closing mark comes after a space, as it is a pre-token of its own.
+        """
+        if any(self.pre_tokens(f"a{mark}") != ["a", mark] for mark in _COMMON_MARKS):
+            return {}
+        spellings = {mark: f" {mark}" for mark in _COMMON_MARKS}
+        for letter in _COMMON_LETTERS:
+            alone = "".join(self.pre_tokens(letter))
+            in_word = self.pre_tokens(f"{letter}a{letter}{letter}a{letter}")
+            if alone and in_word == [f"{alone}a{alone}{alone}a{alone}"]:
+                spellings[letter] = alone
+        return spellings
+
+    def _split(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
         if self._splitter is None:
-            return [(text, (0, len(text)))]
-        return self._splitter.pre_tokenize_str(text)
+            return [text]
+        return [pre_token for pre_token, _ in self._splitter.pre_tokenize_str(text)]
 
 
 @lru_cache(maxsize=1)
@@ -180,5 +196,6 @@ def load_tokenizer(definition: str) -> SplitTokenizer:
     return SplitTokenizer(definition)
 
 
-def _strings(values: pa.Array, start: int) -> list[str]:
-    return values.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+def _in_steps(strings: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(strings), _WORDS_PER_STEP):
+        yield strings.slice(start, _WORDS_PER_STEP).to_numpy(zero_copy_only=False).tolist()
