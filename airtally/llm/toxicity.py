@@ -107,7 +107,7 @@ def fit_toxicity(
     3. A logistic regression learns the posterior labels, from the votes and from further terms.
 
     Steps 1 and 3 use a sample of at most `labelled_rows` labelled and about `unlabelled_rows` other
-    documents, in which near copies mostly count once.
+    documents, in which near copies mostly count once. Step 3 never takes more than their sum.
 
     A label without an id, a value or a document is ignored, and conflicting ones are averaged. Null
     texts are empty. With no documents at all, a text scores as toxic if a content voter fires.
@@ -127,7 +127,8 @@ def fit_toxicity(
     relabel = partial(_posterior_labels, voters=voters, label_model=label_model)
     taught = store(map_slices(sample, relabel, "text string, target double"), "posterior-labels")
     features = Features(voters, sorted({*voters.terms, *telling_terms(taught)}))
-    return ToxicityModel(features, _classifier(taught, features), label_model)
+    weights = _classifier(taught, features, labelled_rows + unlabelled_rows)
+    return ToxicityModel(features, weights, label_model)
 
 
 def _training_sample(
@@ -175,7 +176,7 @@ def _label_model(voters: Voters, rows: DataFrame) -> LabelModel:
     )
 
 
-def _classifier(taught: DataFrame, features: Features) -> np.ndarray:
+def _classifier(taught: DataFrame, features: Features, max_rows: int) -> np.ndarray:
     def describe(rows: pa.RecordBatch) -> Columns:
         cells = features.of(rows["text"])
         order = np.argsort(cells.rows, kind="stable")
@@ -189,7 +190,7 @@ def _classifier(taught: DataFrame, features: Features) -> np.ndarray:
     described = map_slices(
         taught, describe, "target double, columns array<int>, values array<double>"
     )
-    table = described.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
+    table = described.orderBy(F.xxhash64(*described.columns)).limit(max_rows).toArrow()
     columns, values = (table[name].combine_chunks() for name in ("columns", "values"))
     parts = columns.value_parent_indices(), columns.flatten(), values.flatten()
     cells = SparseRows(table.num_rows, *(part.to_numpy() for part in parts))
