@@ -60,5 +60,7 @@ def stored_label_lookup(stored: Snapshot) -> DataFrame:
         stored_rows(stored).select(key).distinct().join(stored.read(labels), key, "left")
         for key, labels in (("substance", SUBSTANCE_LABELS), ("code", CODE_LABELS))
     )
+    if stored.read(CODE_LABELS).isEmpty():
+        codes = codes.limit(0)
     undescribed = code_label(F.col("code"), F.array().cast("array<string>"))
     return lookup_of(substances, codes.withColumn("label", F.coalesce("label", undescribed)))

@@ -190,16 +190,18 @@ def find_export_lines(spark: SparkSession, path: str, is_wanted: Column) -> Data
 
 
 def _passed_over(spark: SparkSession, path: str) -> DataFrame:
-    line, position = F.col("line_text"), ["split_start", "row_id"]
+    line = F.col("line_text")
     is_visible = (F.ascii(line) > ord(" ")) | line.rlike(r"[^\x00-\x20]")
-    of_file = Window.partitionBy("file_name").orderBy(*position)
+    of_file = Window.partitionBy("file_name").orderBy("split_start", "row_id")
+    # A group has one split. Taking its mode makes Spark hash the lines, where it would sort them.
+    split_start = F.mode("split_start").alias("split_start")
     firsts = (
         spark.read.text(path, recursiveFileLookup=True)
         .select(F.col("value").alias("line_text"), *_file_order())
-        .where(F.trim(line) != "")
+        .where(F.when(is_visible, F.col("split_start") == 0).otherwise(F.trim(line) != ""))
         .groupBy("file_name", F.when(~is_visible, F.col("row_id")).alias("unseen"))
-        .agg(F.min(F.struct(*position, line)).alias("first"))
-        .select("file_name", "first.*")
+        .agg(split_start, F.min(F.struct("row_id", line)).alias("first"))
+        .select("file_name", "split_start", "first.*")
         .withColumn("is_header", F.row_number().over(of_file) == 1)
     )
     return materialize(firsts, "headers")

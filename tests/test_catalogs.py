@@ -16,7 +16,10 @@ def test_the_most_used_names_come_first_in_a_label(spark):
 def test_a_shared_label_selects_the_greatest_code_and_unknown_labels_nothing(spark):
     codes = ("0009", "0010")
     star = star_of(
-        spark, [fact(substance=code) for code in codes], substances=[(c, "Dust") for c in codes]
+        spark,
+        [fact(substance=code) for code in codes],
+        indicators=[("102", "Captured")],
+        substances=[(code, "Dust") for code in codes],
     )
     assert catalogs.resolve_labels(star, "substance", ["Unknown", "Dust"]) == ["0010"]
     assert catalogs.resolve_labels(star, "code", ["Dust", "101 - (без расшифровки)"]) == ["101"]
