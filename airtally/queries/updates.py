@@ -93,7 +93,10 @@ def publish_late_returns(spark: SparkSession, sf_dir: str, target: str | None =
 PUBLISH_LATE_RETURNS_SQL = f"""
 WITH {cleaned("late_records")},
 facts AS ({MERGE_LATE_RECORDS_SQL}),
-indicators AS (FROM stored_indicators UNION SELECT code, indicator FROM clean),
+indicators AS (
+    FROM stored_indicators
+    UNION ALL (SELECT code, indicator FROM clean EXCEPT FROM stored_indicators)
+),
 substances AS (
     FROM stored_substances
     UNION ALL
@@ -103,7 +106,10 @@ substances AS (
 ),
 locations AS (
     FROM stored_locations
-    UNION SELECT oktmo_code, municipal_formation, municipal_district, region FROM clean
+    UNION ALL (
+        SELECT oktmo_code, municipal_formation, municipal_district, region FROM clean
+        EXCEPT FROM stored_locations
+    )
 ),
 {view_of("merged_view", "facts", "indicators", "substances", "locations")}
 SELECT section, year, region, municipal_district, code, indicator, substance, substance_display,
