@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.llm.arrays import bounds_of
-from airtally.llm.runtime import Columns, arrow_layout, map_stream, record_batch, supply_code
+from airtally.llm.runtime import Columns, arrow_layout, map_stream, prepare_workers, record_batch
 from airtally.llm.sampling import is_drawn
 from airtally.llm.storage import store
 from airtally.sources.scratch import release
@@ -195,7 +195,7 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _sharded(rows: DataFrame, count: int, pivots: np.ndarray, nearest: int) -> DataFrame:
-    supply_code(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = arrow_layout(_SHARD)
 
     def build(shard: pa.Table) -> pa.Table:

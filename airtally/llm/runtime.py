@@ -25,6 +25,8 @@ Columns = dict[str, object]
 # NumPy's working arrays are some twenty times the text, so this keeps them near the CPU cache.
 SLICE_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 256
+# Both the JVM and Python keep buffers of several times a batch, for every core.
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
@@ -36,12 +38,14 @@ def map_stream(
     schema: str,
 ) -> DataFrame:
     """Feed each partition to `transform` as slices of about `SLICE_BYTES`, rows never being cut."""
-    supply_code(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     layout = arrow_layout(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in transform(part for batch in batches for part in _slices(batch)):
             yield record_batch(columns, layout)
+        # The worker lives on, and would otherwise keep its peak memory through all later jobs.
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(run, schema)
 
@@ -59,7 +63,7 @@ def row_function(
     ], schema: str, *inputs: Column
 ) -> Column:
     """A struct column computed from `inputs`; `transform` returns one row for each it is given."""
-    supply_code(spark)
+    prepare_workers(spark)
     layout = arrow_layout(schema)
 
     def run(rows: pa.Array) -> pa.Array:
@@ -85,8 +89,13 @@ def record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=layout)
 
 
-def supply_code(spark: SparkSession) -> None:
-    """Send this package to the executors once, unless it was submitted as an archive already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code on its executors.
+
+    The package is sent once, unless it was submitted as an archive already. Arrow batches are kept
+    small, unless the session sets their size itself.
+    """
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_SIZE))
     package = Path(__file__).parents[1]
     with _supplying:
         if package.is_dir() and spark.sparkContext not in _supplied:

@@ -83,7 +83,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame, report: str = "removed") ->
         found["spans"].alias("spans"),
     )
     changes = {"text": F.coalesce(found["text"], "text"), report: found.dropFields("text")}
-    return with_findings(docs, spans, name).withColumn(name, cut).withColumns(changes).drop(name)
+    # As a plain column, the cut would be made once more for any filter on its result.
+    made_once = with_findings(docs, spans, name).withColumn(name, F.explode(F.array(cut)))
+    return made_once.withColumns(changes).drop(name)
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:

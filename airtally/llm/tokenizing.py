@@ -24,7 +24,7 @@ from airtally.llm.arrays import bounds_of, ranges, run_sums
 from airtally.sources.filesystem import StoragePath
 
 # Words are told apart within this much text. More would save work but take more memory.
-STRETCH_BYTES = 32 << 20
+STRETCH_BYTES = 16 << 20
 _WORDS_PER_STEP = 512
 
 # Latin, Greek and Cyrillic, and the punctuation that most often ends a word.

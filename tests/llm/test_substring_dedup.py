@@ -6,7 +6,8 @@ import re
 import pytest
 
 from airtally.llm.substring_dedup import remove_spans, repeated_spans
-from tests.llm.corpora import classes_of_all_pairs, documents, edited, shingles, words
+from tests.builders import frame
+from tests.llm.corpora import classes_of_all_pairs, documents, edited, plan_of, shingles, words
 
 
 def surviving_words(texts):
@@ -94,3 +95,9 @@ def test_odd_rows_and_other_columns_stay(texts, cleaned):
         -1: None,
     }
     assert {(row.repeats, row.start, row.node) for row in cleaned} == {("extra",) * 3}
+
+
+def test_a_filter_on_the_result_does_not_repeat_the_cut(spark):
+    schema = "doc_id long, text_hash long, spans array<struct<start: int, end: int>>"
+    cut = remove_spans(documents(spark, [(1, "text")]), frame(spark, [(2, 0, [])], schema))
+    assert plan_of(cut.where("text != ''")).count("ArrowEvalPython") == 1
