@@ -151,20 +151,15 @@ def link_within_groups(
     forest = store(forest, "forest")
     links = forest.select(F.col("node").alias("a"), F.col("root").alias("b"))
     crowded = forest.where(F.col("stray").isNotNull())
-    (has_strays,) = crowded.agg(F.max("stray")).first()
-    if has_strays:
+    if not crowded.where("stray").isEmpty():
         visits = _tiles(_visits(crowded, block_load), payloads)
         link = partial(_link_visits, comparison=comparison)
         links = links.union(map_stream(visits, link, "a long, b long"))
 
     components = connected_components(links.where("a != b").distinct())
-    if has_strays is None:
-        components = components.withColumn("crowds", F.lit(0))
-    else:
-        crowds = store(crowded.groupBy("node").agg(F.count("*").alias("crowds")), "crowds")
-        components = components.join(crowds, "node", "left").fillna(0, "crowds")
-    release(sizes, forest)
-    return components
+    release(sizes)
+    crowds = crowded.groupBy("node").agg(F.count("*").alias("crowds"))
+    return components.join(crowds, "node", "left").fillna(0, "crowds")
 
 
 def _visits(crowded: DataFrame, block_load: int) -> DataFrame:

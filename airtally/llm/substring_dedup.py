@@ -92,7 +92,6 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     requests = wanted.groupBy(*ROW_KEY).agg(
         F.collect_set(F.struct("start", "end", "node")).alias("requests")
     )
-    requests = store(requests, "requests")
     sources = texts.join(requests, ROW_KEY).dropDuplicates(ROW_KEY)
     schema = "doc_id long, text_hash long, start int, node long, text binary"
     return store(map_slices(sources, _copy_out, schema), "excerpts")
