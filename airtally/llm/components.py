@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import mix
 from airtally.llm.runtime import Columns, map_stream
-from airtally.llm.storage import store
+from airtally.llm.storage import store, store_grouped
 from airtally.sources.scratch import release
 
 EDGES_PER_TASK = 1_000_000
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     even a chain shrinks by a constant factor, and a hub's edges are spread like any others.
     """
     merges = []
-    edges = store(edges.select("a", "b"), "edges")
+    edges = store_grouped(edges.select("a", "b").distinct(), "edges")
     while True:
         pieces = math.ceil(edges.count() / edges_per_task)
         offers = map_stream(
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         lowest = offers.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
         merges.append(store(lowest, "merges"))
-        spent, edges = edges, store(_contracted(edges, merges[-1]), "edges")
+        spent, edges = edges, store_grouped(_contracted(edges, merges[-1]), "edges")
         release(spent)
 
     labels = store(offers.drop("rank"), "components")

@@ -29,7 +29,7 @@ from airtally.llm.arrays import (
 )
 from airtally.llm.components import connected_components
 from airtally.llm.runtime import Columns, map_stream
-from airtally.llm.storage import store
+from airtally.llm.storage import store, store_grouped
 from airtally.llm.words import ShingleSets, shingle_sets
 from airtally.sources.scratch import release
 
@@ -79,7 +79,7 @@ def distinct_sets(sketches: DataFrame) -> DataFrame:
     others = [name for name in sketches.columns if name not in ("fingerprint", "doc_id")]
     firsts = sketches.groupBy("fingerprint").agg(F.min(F.struct("doc_id", *others)).alias("first"))
     node = F.monotonically_increasing_id().alias("node")
-    return store(firsts.select("fingerprint", "first.*", node), "distinct-sets")
+    return store_grouped(firsts.select("fingerprint", "first.*", node), "distinct-sets")
 
 
 def candidate_groups(
@@ -114,7 +114,9 @@ def cluster_owners(
         block_load,
     )
     members = store(candidates.join(clusters.drop("crowds"), "node"), "clusters")
-    firsts = store(members.groupBy("component").agg(F.min("doc_id").alias("owner")), "owners")
+    firsts = store_grouped(
+        members.groupBy("component").agg(F.min("doc_id").alias("owner")), "owners"
+    )
     return members.join(firsts, "component").select("fingerprint", "owner")
 
 
@@ -135,7 +137,9 @@ def link_within_groups(
     sizes = members.groupBy("group").agg(
         F.count("*").alias("members"), _parts(block_load), F.max_by("node", "crowds").alias("hub")
     )
-    sizes = store(sizes.where("members > 1").withColumnRenamed("parts", "blocks"), "group-sizes")
+    sizes = store_grouped(
+        sizes.where("members > 1").withColumnRenamed("parts", "blocks"), "group-sizes"
+    )
     probes = F.least(F.lit(PROBES), F.col("members") / F.col("blocks"))
     is_chosen = (_draw("probe", "members") < probes) | (F.col("node") == F.col("hub"))
     is_probe = (F.col("blocks") > 1) & is_chosen
@@ -156,7 +160,7 @@ def link_within_groups(
         link = partial(_link_visits, comparison=comparison)
         links = links.union(map_stream(visits, link, "a long, b long"))
 
-    components = connected_components(links.where("a != b").distinct())
+    components = connected_components(links.where("a != b"))
     release(sizes)
     crowds = crowded.groupBy("node").agg(F.count("*").alias("crowds"))
     return components.join(crowds, "node", "left").fillna(0, "crowds")
@@ -164,7 +168,9 @@ def link_within_groups(
 
 def _visits(crowded: DataFrame, block_load: int) -> DataFrame:
     """Seats for parties of strays, of about one block each, in all blocks but their own."""
-    parties = store(crowded.where("stray").groupBy("group").agg(_parts(block_load)), "parties")
+    parties = store_grouped(
+        crowded.where("stray").groupBy("group").agg(_parts(block_load)), "parties"
+    )
     crowd = crowded.join(parties, "group")
     hosts = crowd.withColumns({"party": F.explode(_each("parts")), "guest": F.lit(False)})
     guests = (

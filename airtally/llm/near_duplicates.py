@@ -11,7 +11,7 @@ from airtally.llm import hyperminhash, linking
 from airtally.llm.arrays import pack_rows, unpack_rows
 from airtally.llm.documents import ROW_KEY, keyed_texts, unused_name, with_findings
 from airtally.llm.runtime import Columns, map_slices
-from airtally.llm.storage import frees_scratch, store
+from airtally.llm.storage import frees_scratch, store, store_grouped
 from airtally.llm.words import shingle_sets
 from airtally.sources.scratch import release
 
@@ -90,7 +90,7 @@ def drop_near_duplicates(
         .agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
         .where("NOT kept OR rows > 1")
     )
-    exceptions = store(exceptions.drop("rows"), "duplicates")
+    exceptions = store_grouped(exceptions.drop("rows"), "duplicates")
     release(classes)
     name = unused_name(docs, "duplicate")
     judged = with_findings(docs, exceptions, name)

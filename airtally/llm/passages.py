@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from airtally.llm.arrays import run_starts
 from airtally.llm.documents import ROW_KEY
 from airtally.llm.runtime import Columns, map_slices
-from airtally.llm.storage import store
+from airtally.llm.storage import store, store_grouped
 from airtally.llm.words import Words
 from airtally.sources.scratch import release
 
@@ -35,7 +35,7 @@ def shared_segments(texts: DataFrame, width: int) -> DataFrame:
     anchors = segments.groupBy("anchor").agg(
         _differs("doc_id").alias("shared"), _differs("digest").alias("varied")
     )
-    anchors = store(anchors.where("shared").drop("shared"), "anchors")
+    anchors = store_grouped(anchors.where("shared").drop("shared"), "anchors")
     suspects = store(segments.join(anchors, "anchor"), "suspects")
     release(segments, anchors)
     judged = _with_repeated(suspects).where("repeated OR varied")
@@ -54,7 +54,7 @@ def _with_repeated(spans: DataFrame) -> DataFrame:
     owners = spans.groupBy("digest").agg(
         F.min("doc_id").alias("owner"), _differs("doc_id").alias("shared")
     )
-    owners = store(owners.where("shared").drop("shared"), "span-owners")
+    owners = store_grouped(owners.where("shared").drop("shared"), "span-owners")
     repeated = F.col("doc_id") > F.coalesce("owner", "doc_id")
     return spans.join(owners, "digest", "left").withColumn("repeated", repeated)
 

@@ -18,6 +18,7 @@ _STORE_SETTINGS = {
     # Joins skip their sorts when every partition of one side proves to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_INPUT_BYTES_PER_FILE = 4 << 20
 
 _stored_in_call: ContextVar[list[DataFrame]] = ContextVar("stored_in_call")
 
@@ -42,6 +43,19 @@ def store(frame: DataFrame, purpose: str) -> DataFrame:
     return stored
 
 
+def store_grouped(frame: DataFrame, purpose: str) -> DataFrame:
+    """Store the result of an aggregate in no more files than its inputs' size calls for.
+
+    As a tiny file per shuffle partition it would be slow to write and to read, and the footers
+    alone could make it too large to broadcast. This does not suit a join, whose task keeps the hash
+    table of every partition until it ends.
+    """
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(at).stats().sizeInBytes())) for at in range(inputs.size()))
+    files = max(frame.sparkSession.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_FILE)
+    return store(frame.coalesce(min(files, 2**31 - 1)), purpose)
+
+
 def frees_scratch(operator: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
     """Free all that an operator stored once it ends, except for a stored frame that it returns."""
 

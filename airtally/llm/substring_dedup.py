@@ -8,7 +8,7 @@ from airtally.llm import linking, paragraphs, passages
 from airtally.llm.documents import ROW_KEY, keyed_texts, plain_text, unused_name, with_findings
 from airtally.llm.near_duplicates import SHINGLE_WORDS, THRESHOLD
 from airtally.llm.runtime import Columns, map_slices, row_function
-from airtally.llm.storage import frees_scratch, store
+from airtally.llm.storage import frees_scratch, store, store_grouped
 
 MIN_WORDS = 50
 MISS_RATE = 1e-3
@@ -62,7 +62,7 @@ def repeated_spans(
         .union(passages.repeated_windows(excerpts.where(~of_paragraph), min_words))
     )
     spans = repeats.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return store(spans, "repeats")
+    return store_grouped(spans, "repeats")
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, report: str = "removed") -> DataFrame:
