@@ -248,12 +248,8 @@ def _link_visits(slices: Iterator[pa.RecordBatch], comparison: Comparison) -> It
         _, first, same = np.unique(
             np.stack([tile, old_root], 1), axis=0, return_index=True, return_inverse=True
         )
-        linked = comparison(rows, tile)
-        root = _connect(
-            first[
-                same.ravel()
-            ], np.flatnonzero(guest), hosts, bounds[tile + 1], bounds[tile], linked
-        )
+        root, linked = first[same.ravel()], comparison(rows, tile)
+        root = _connect(root, np.flatnonzero(guest), hosts, bounds[tile + 1], bounds[tile], linked)
         moved = first[root[first] != first]
         yield {"a": old_root[moved], "b": old_root[root[moved]]}
 

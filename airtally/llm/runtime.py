@@ -58,9 +58,10 @@ def map_slices(
 
 
 def row_function(
-    spark: SparkSession, transform: Callable[
-        [pa.RecordBatch], Columns
-    ], schema: str, *inputs: Column
+    spark: SparkSession,
+    transform: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    *inputs: Column,
 ) -> Column:
     """A struct column computed from `inputs`; `transform` returns one row for each it is given."""
     prepare_workers(spark)
