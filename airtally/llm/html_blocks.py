@@ -8,6 +8,8 @@ from functools import lru_cache
 from typing import NamedTuple
 
 CONTENT, FURNITURE, HEADER, HIDDEN = "content", "furniture", "header", "hidden"
+# Marked both as content and as furniture, like `post-meta` or `post comments-open`.
+MIXED = "mixed"
 
 # Element names, by how they take part in the text.
 _INLINE = frozenset(
@@ -31,13 +33,15 @@ _IMPLIED_ENDS = {
 
 # Element names, and words in a class, id or role, by which authors mark the parts of a page.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
-    " breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright crumbs dialog discussion disqus foot footer gdpr legal login masthead menu"
-    " meta modal nav navbar navigation newsletter notice overlay pager pagination popular popup"
-    " promo rail recommended related replies reply respond responses search share sharing side"
-    " sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar trending"
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsor sponsored".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "alert aside banner breadcrumb breadcrumbs byline comment commentlist comments complementary"
+    " consent contentinfo cookie cookies copyright crumbs dialog discussion disqus foot footer gdpr"
+    " legal login masthead menu meta modal nav navbar navigation newsletter notice overlay pager"
+    " pagination popular popup promo rail recommended related replies reply respond responses"
+    " search share sharing side sidebar signup skip social subscribe tags toolbar topbar trending"
     " widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post prose story".split())
@@ -52,7 +56,10 @@ _END_TAGS = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A class such as `has-sidebar` or `tag-social` says something about an element, not what it is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without|tag|category)[-_]\S*")
+# A generated name such as `css-1ad2x` spells words only by chance.
+_GENERATED_NAME = re.compile(r"(?<![^\W_])[^\W_]*\d[a-z][^\W_]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MAY_HIDE = re.compile(r"hidden|none|ad|sponsor", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -123,13 +130,13 @@ class Page:
                 self._link_chars += len(text.strip())
 
     def _start_tag(self, tag: str, attributes: str) -> None:
-        """Open an element. Inline ones count only as links, or where they hide their text."""
+        """Open an element. Inline ones count only as links, or if they are hidden or adverts."""
         is_empty = tag in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/"))
         if tag in _INLINE:
             if tag == "a":
                 self._link_holder = self._top if "href" in attributes.lower() else None
-            may_hide = self._hidden or "hidden" in attributes or "none" in attributes
-            if not (may_hide and (self._hidden or _role(tag, attributes) == HIDDEN)):
+            hides = _MAY_HIDE.search(attributes) and _role(tag, attributes) == HIDDEN
+            if not (self._hidden or hides):
                 return
         role = HIDDEN if tag in _INLINE else _role(tag, attributes)
         if tag not in _INLINE and tag not in _UNSEEN:
@@ -189,9 +196,15 @@ def _role(tag: str, attributes: str) -> str | None:
 
 @lru_cache(maxsize=1024)
 def _named_role(tag: str, names: str) -> str | None:
-    words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
+    telling = _GENERATED_NAME.sub("", _DESCRIPTIVE_CLASS.sub("", names))
+    words = {word.lower() for word in _NAME_WORD.findall(telling)}
+    if tag in _INLINE:
+        return HIDDEN if words & _ADVERT_WORDS else None
+    if tag in _FURNITURE_TAGS:
         return FURNITURE
+    is_content = tag in ("article", "main") or words & _CONTENT_WORDS
+    if words & _FURNITURE_WORDS:
+        return MIXED if is_content else FURNITURE
     if tag == "header" or "header" in words:
         return HEADER
-    return CONTENT if tag in ("article", "main") or words & _CONTENT_WORDS else None
+    return CONTENT if is_content else None

@@ -63,8 +63,8 @@ def with_main_text(
     """Add the article in each page's `html`: its blocks in page order, one per line.
 
     Character references are decoded, and white space in a block becomes one space. `<br>` ends a
-    block. Scripts, styles, controls and hidden elements are never text. Broken markup is mended
-    much as a browser would, and long pages are read whole. Nothing is shuffled.
+    block. Scripts, styles, controls, hidden elements and inline adverts are never text. Broken
+    markup is mended much as a browser would, and long pages are read whole. Nothing is shuffled.
 
     A null page, or one without content, gives an empty text, and so does a block that is exactly
     as likely to be boilerplate. All rows and columns stay, but one named like `output` is replaced.
@@ -131,7 +131,7 @@ def _evidence(page: Page, regions: Regions) -> Iterator[tuple[list[float], float
             block.link_share,
             text[-1] in '.!?…。”"',
             tag in ("p", "blockquote", "pre"),
-            tag == "h1",
+            regions.is_headline[number],
             bool(_NOTICE.search(short)),
             bool(_LABEL.fullmatch(short)),
             regions.in_densest[number] > 0,

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
-from airtally.llm.html_blocks import CONTENT, FURNITURE, Block, Element, Page
+from airtally.llm.html_blocks import CONTENT, HEADER, MIXED, Block, Element, Page
 
 # Headings after which the rest of their element no longer belongs to the article.
 _AFTERWORD = re.compile(
@@ -24,13 +24,17 @@ class Regions:
     def __init__(self, page: Page):
         self._blocks = blocks = page.blocks
         self._prose = [0, *accumulate(block.prose for block in blocks)]
-        self._headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
+        self._paragraphs = [0, *accumulate(block.element.tag == "p" for block in blocks)]
+        self._top_headings = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
         self.holders = [_holder(block) for block in blocks]
 
-        contents = [element for element in page.marked if element.role == CONTENT]
+        contents = list(filter(self._is_content, page.marked))
         self.in_content = self._covered((each.first, each.end) for each in contents)
+        self.is_headline = self._find_headlines(page.marked, contents)
+        self._headlines = [0, *accumulate(self.is_headline)]
         furniture = ((each.first, each.end) for each in page.marked if self._is_furniture(each))
-        self.in_furniture = self._covered([*furniture, *self._afterwords()])
+        appendages = [*self._afterwords(), *self._replies(contents)]
+        self.in_furniture = self._covered([*furniture, *appendages])
 
         densest = self._densest()
         self.in_densest = self._covered(_with_twins(densest, self.holders))
@@ -45,14 +49,42 @@ class Regions:
             lead = self._headline_before(article)
             self.in_article = self._covered([*_with_twins(article, contents), *lead])
 
+    def _is_content(self, element: Element) -> bool:
+        """Where the markup says both, a top heading and a paragraph decide for content."""
+        if element.role == MIXED:
+            return bool(_within(element, self._top_headings) and _within(element, self._paragraphs))
+        return element.role == CONTENT
+
+    def _find_headlines(self, marked: list[Element], contents: list[Element]) -> list[bool]:
+        """The h1 blocks, and if those only name the site, the first h2 that opens any content."""
+        flags = [block.element.tag == "h1" for block in self._blocks]
+        in_header = self._covered((each.first, each.end) for each in marked if each.role == HEADER)
+        places = zip(flags, self.in_content, in_header)
+        if not any(flag and (content or not header) for flag, content, header in places):
+            starts = (each.first for each in contents)
+            if openings := [at for at in starts if self._blocks[at].element.tag == "h2"]:
+                flags[min(openings)] = True
+        return flags
+
     def _is_furniture(self, element: Element) -> bool:
         """A wrapper of the headline and most prose is not, nor is an article's own header."""
-        has_headline = self._headlines[element.end] > self._headlines[element.first]
-        share = (self._prose[element.end] - self._prose[element.first]) / (self._prose[-1] or 1)
+        has_headline = _within(element, self._headlines) > 0
+        share = _within(element, self._prose) / (self._prose[-1] or 1)
         is_wrapper = (has_headline and share > 0.6) or (element.tag == "form" and share > 0.95)
-        if element.role == CONTENT or element.tag == "main" or is_wrapper:
+        if self._is_content(element) or element.tag == "main" or is_wrapper:
             return False
-        return element.role == FURNITURE or not (self.in_content[element.first] and has_headline)
+        return element.role != HEADER or not (self.in_content[element.first] and has_headline)
+
+    def _replies(self, contents: list[Element]) -> Iterator[tuple[int, int]]:
+        """An article inside another, after that one's own paragraphs, is a comment or a teaser."""
+        articles, outer = (each for each in contents if each.tag == "article"), None
+        for article in sorted(articles, key=lambda each: (each.first, each.depth)):
+            is_nested = outer and article.end <= outer.end
+            follows = is_nested and self._paragraphs[article.first] > self._paragraphs[outer.first]
+            if follows and not _within(article, self._headlines):
+                yield article.first, article.end
+            else:
+                outer = article
 
     def _afterwords(self) -> Iterator[tuple[int, int]]:
         for number, block in enumerate(self._blocks):
@@ -72,10 +104,10 @@ class Regions:
         return max(prose, key=weight, default=None)
 
     def _headline_before(self, article: Element) -> list[tuple[int, int]]:
-        if self._headlines[article.end] > self._headlines[article.first]:
+        if _within(article, self._headlines):
             return []
         before = range(max(article.first - _HEADLINE_REACH, 0), article.first)
-        return [(at, at + 1) for at in before if self._blocks[at].element.tag == "h1"]
+        return [(at, at + 1) for at in before if self.is_headline[at]]
 
     def _covered(self, spans: Iterable[tuple[int, int]]) -> list[int]:
         """How many of the spans hold each block."""
@@ -86,6 +118,11 @@ class Regions:
         return list(accumulate(changes[:-1]))
 
 
+def _within(element: Element, running_totals: list[float]) -> float:
+    """What an element's blocks add to a running total over all blocks."""
+    return running_totals[element.end] - running_totals[element.first]
+
+
 def _holder(block: Block) -> Element:
     """The innermost element, other than a paragraph, of which a block is one part among several."""
     element = block.element

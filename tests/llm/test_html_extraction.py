@@ -68,6 +68,38 @@ PAGES = {
         f"<div class=story><p>{LAST}<p>All rights reserved.</div><p>{CHATTER}",
         TEXT,
     ),
+    "comments as nested articles": (
+        f"<article>{ARTICLE}<section><article><p>{CHATTER}</article>"
+        f"<article><p>{CHATTER * 20}<article><p>{CHATTER}</article></article></section></article>",
+        TEXT,
+    ),
+    "an article wrapped in another": (
+        f"<article><div class=notice><p>{CHATTER}</div><article>{ARTICLE}</article></article>",
+        TEXT,
+    ),
+    "inline adverts": (
+        f"<article><h1>Flood</h1><p>{FIRST} <span class=ad>Buy <b>boots</b></span></p>"
+        f"<ins class=adsbygoogle>{CHATTER}</ins><p><span class=lead>{LAST}</span></p></article>",
+        f"Flood\n{FIRST}\n{LAST}",
+    ),
+    "an article whose class speaks of comments": (
+        f'<article class="post comments-open">{ARTICLE}<p class=post-meta>{CHATTER}</p></article>'
+        f"<div class=comments><p>{CHATTER * 9}</div>",
+        TEXT,
+    ),
+    "a wrapper named after its sidebar": (
+        f'<div class="layout sidebar-left"><div class=post><h2>Flood</h2><p>{FIRST}<p>{LAST}</div>'
+        f"<div class=sidebar><p>{CHATTER}</div></div>",
+        f"Flood\n{FIRST}\n{LAST}",
+    ),
+    "a headline below the name of the site": (
+        f"<header><h1>Site</h1></header><article><header><h2>Flood</h2></header><p>{FIRST}",
+        f"Flood\n{FIRST}",
+    ),
+    "generated names": (
+        f"<article><h1>Flood</h1><p id=3ad9f>{FIRST}<p class=css-1ad2x>{LAST}</article>",
+        f"Flood\n{FIRST}\n{LAST}",
+    ),
     "wrapped in a form": (f"<form><div class=menu>{LINKS}</div><div>{ARTICLE}</div></form>", TEXT),
     "references and spaces": (
         "<article><P title='a > b'>Fish\n &amp;amp;\tch<b>ip</b>s &lt;3 &#x1F600; 1 < 2"
