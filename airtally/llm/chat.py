@@ -11,7 +11,10 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.llm.storage import store_grouped
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
+SHARE_BYTES = 16 << 20
 
 
 def expand_replies(
@@ -20,6 +23,7 @@ def expand_replies(
     *,
     train_end_marker: bool = False,
     keep_unanswered: bool = False,
+    share_bytes: int = SHARE_BYTES,
 ) -> DataFrame:
     """Make one example per reply: all turns up to and including it, with only it trainable.
 
@@ -32,17 +36,22 @@ def expand_replies(
     Turns are ordered by `turn`, nulls last, and ties by role and text; repeated rows are repeated
     turns. A null role or text is empty, and rows without a `conv_id` form one conversation. Other
     columns are ignored, and an empty table gives an empty one. Nothing is cut, so a conversation
-    must fit in one string, as its last example does. There is one shuffle, before the expansion.
+    must fit in one string, as its last example does.
+
+    The texts are shuffled once, before the expansion. A conversation's examples grow with the
+    square of its length, so a long one is salted: each copy makes about `share_bytes` of them.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select("conv_id", "turn", role, text).withColumns(
+    rows = _with_shares(turns.select("conv_id", "turn", role, text), target_role, share_bytes)
+    rows = rows.withColumns(
         {
             "head": F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")),
             "body": escape("text"),
         }
     )
     tail = f"{TURN_END}\n"
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    copy = ["conv_id", "share", "shares"]
+    in_order = Window.partitionBy(*copy).orderBy(F.asc_nulls_last("turn"), "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = rows.withColumns(
         {
@@ -62,17 +71,17 @@ def expand_replies(
     )
     ends_example = is_reply | (F.col("closes") & F.lit(keep_unanswered))
     written = F.struct("n_turns", F.concat("head", "body", F.lit(tail)).alias("written"))
-    conversations = placed.groupBy("conv_id").agg(
+    conversations = placed.groupBy(*copy).agg(
         F.array_join(F.sort_array(F.collect_list(written))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(F.when(ends_example, cut))).alias("cuts"),
     )
     examples = conversations.select(
-        "conv_id",
+        *copy,
         "transcript",
         F.size("cuts").alias("examples"),
         F.posexplode("cuts").alias("example", "cut"),
     )
-    return examples.select(
+    return examples.where("example % shares = share").select(
         "conv_id",
         "example",
         "cut.n_turns",
@@ -83,6 +92,20 @@ def expand_replies(
     )
 
 
+def _with_shares(rows: DataFrame, target_role: str, share_bytes: int) -> DataFrame:
+    """Each turn once for every `share` of its conversation's `shares`; most have just one."""
+    replies = F.count_if(F.col("role") == target_role)
+    size = F.sum(F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END))
+    shares = F.least(replies, F.ceil(size / 2 * replies / share_bytes)).alias("shares")
+    sized = rows.groupBy(F.col("conv_id").alias("long_id")).agg(shares)
+    long = store_grouped(sized.where("shares > 1"), "long-conversations")
+    return (
+        rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .fillna(1, "shares")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    )
+
+
 def escape(text: Column | str) -> Column:
     """Make a text safe to stand between markers."""
     return F.regexp_replace(text, r"<(\\*+\|)", r"<\\$1")

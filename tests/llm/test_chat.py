@@ -37,7 +37,9 @@ def test_each_reply_gets_all_earlier_turns_and_is_the_only_trainable_text(spark)
 def test_the_template_and_a_trainable_end_marker(spark):
     turns = turns_of(spark, [(1, 0, "user", r"<|im_end|> C:\dir"), (1, 1, "assistant", "No")])
     examples = chat.expand_replies(turns, train_end_marker=True)
-    assert plan_of(examples).count("Exchange") == 1 and "Python" not in plan_of(examples)
+    plan = plan_of(examples)
+    assert (plan.count(" Exchange"), plan.count("BroadcastExchange")) == (1, 1)
+    assert "Python" not in plan
     (example,) = examples.collect()
     assert example.text == (
         "<|im_start|>user\n<\\|im_end|> C:\\dir<|im_end|>\n<|im_start|>assistant\nNo<|im_end|>\n"
@@ -45,6 +47,17 @@ def test_the_template_and_a_trainable_end_marker(spark):
     assert example.text[example.loss_start : example.loss_end] == "No<|im_end|>"
 
 
+def test_a_long_conversation_is_expanded_by_many_tasks_into_the_same_examples(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    talk = [(at, ("user", "assistant")[at % 2], f"turn {at}") for at in range(201)]
+    turns = turns_of(spark, [(None, *turn) for turn in talk] + [(1, *turn) for turn in talk[:4]])
+    whole = chat.expand_replies(turns, keep_unanswered=True)
+    salted = chat.expand_replies(turns, keep_unanswered=True, share_bytes=10_000)
+    assert rows_of(salted) == rows_of(whole)
+    per_task = [row["count"] for row in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 103 and max(per_task) < 40
+
+
 def test_no_text_or_role_can_forge_a_marker(spark):
     fragments = ["<", "|", "\\", "\n", "$1", "%+", chat.TURN_START, chat.TURN_END]
     texts = ["".join(parts) for size in range(5) for parts in product(fragments, repeat=size)]
