@@ -5,30 +5,48 @@ from pyspark.sql import functions as F
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The terms of the Creative Commons licences, each of which exists in all these versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+_COMMONS_VERSIONS = {"2.0": "Generic", "3.0": "Unported", "4.0": "International"}
+
 # The full name of each licence. Its identifier serves as its short name.
 NAMES = {
     "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "Apache-1.1": "Apache Software License, Version 1.1",
     "Apache-2.0": "Apache License, Version 2.0",
+    "Artistic-1.0": "Artistic License",
+    "Artistic-2.0": "Artistic License 2.0",
     "BSD-2-Clause": "Simplified BSD 2-Clause License",
     "BSD-3-Clause": "New BSD 3-Clause License",
     "BSL-1.0": "Boost Software License, Version 1.0",
-    "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International License",
-    "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"
-    " International License",
-    "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"
-    " International License",
-    "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International License",
-    "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
+    **{
+        f"CC-{short}-{version}": f"Creative Commons {terms} {version} {reach} License"
+        for short, terms in _COMMONS_TERMS.items()
+        for version, reach in _COMMONS_VERSIONS.items()
+    },
     "CC0-1.0": "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+    "EPL-1.0": "Eclipse Public License, version 1.0",
     "EPL-2.0": "Eclipse Public License, version 2.0",
+    "GFDL-1.2": "GNU Free Documentation License, version 1.2",
+    "GFDL-1.3": "GNU Free Documentation License, version 1.3",
+    "GPL-1.0": "GNU General Public License, version 1",
     "GPL-2.0": "GNU General Public License, version 2",
     "GPL-3.0": "GNU General Public License, version 3",
     "ISC": "ISC License",
+    "LGPL-2.0": "GNU Library General Public License, version 2",
     "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
     "LGPL-3.0": "GNU Lesser General Public License, version 3",
     "MIT": "MIT License",
+    "MPL-1.1": "Mozilla Public License, version 1.1",
     "MPL-2.0": "Mozilla Public License, version 2.0",
+    "PSF-2.0": "Python Software Foundation License, version 2",
     "Unlicense": "Unlicense",
 }
 
@@ -40,6 +58,20 @@ NOTICES = (
     "SPDX-License-Identifier: {}",
 )
 
+# The titles of the long licences, whose files are far longer than any template.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+}
+
 _GNU_HEADER = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of the {}"
     " as published by the Free Software Foundation, either version {} of the License, or (at your"
@@ -73,6 +105,7 @@ TEXTS = {
         " endorse or promote products derived from this software without specific prior written"
         " permission. "
     ),
+    "GPL-1.0": _GNU_HEADER.format("program", "GNU General Public License", "1"),
     "GPL-2.0": _GNU_HEADER.format("program", "GNU General Public License", "2"),
     "GPL-3.0": _GNU_HEADER.format("program", "GNU General Public License", "3"),
     "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with"
@@ -80,6 +113,7 @@ TEXTS = {
     ' permission notice appear in all copies. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR'
     " DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF"
     " MERCHANTABILITY AND FITNESS.",
+    "LGPL-2.0": _GNU_HEADER.format("library", "GNU Library General Public License", "2"),
     "LGPL-2.1": _GNU_HEADER.format("library", "GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": _GNU_HEADER.format("library", "GNU Lesser General Public License", "3"),
     ALL_RIGHTS_RESERVED: "All rights reserved.",
@@ -113,4 +147,4 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         .withColumn("notice", F.explode(F.lit(list(NOTICES))))
         .select("license", F.replace("notice", F.lit("{}"), "name").alias("text"))
     )
-    return notices.union(table(TEXTS, "text"))
+    return notices.union(table(TITLES, "text")).union(table(TEXTS, "text"))

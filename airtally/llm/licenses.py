@@ -14,6 +14,9 @@ MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 _CLEAR_SIMILARITY = 0.65
+# A short licence runs from its title or owner to its disclaimer, in at most so many paragraphs.
+_SECTION_PARAGRAPHS = 12
+_UP_TO_DISCLAIMER = r"(?s)\A.*?\bas\s++is\b.*?(?:\n\n|\z)"
 # A passage is compared with the templates if it has one of these.
 _CUES = (
     "licen", "copyright", "rights reserved", "public domain", "released under", "cc by", "cc-by"
@@ -22,7 +25,7 @@ _LICENSE_FILE = r"(?i)(^|/)(unlicense|licen[cs]e|copying)([-_][^/]*|\.(txt|md|rs
 _DELIMITED_COMMENT = r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z)'
 _UNCOMMENTED_LINE = r"(?md)^(?![ \t]*+(?:#|//|--|;|%)).*+\n?"
 _BLANK_LINE = r"\n[ \t\r]*+\n"
-_SENTENCE_END = r"\n|[.!?][ \t]++(?!\d)"
+_SENTENCE_END = r"\n(?![ \t]*+version )|[.!?][ \t]++(?!\d)"
 
 
 def scan_licenses(
@@ -31,11 +34,11 @@ def scan_licenses(
     """Give each file the licence that it states, or else that of the nearest folder above it.
 
     `files` has `doc_id`, `repo`, `path` and `text`; `templates` has `license` and `text`. The
-    passages compared are a licence file as a whole and by paragraph, and in any file each comment
-    and each sentence that mentions rights, wherever in the text it stands. A passage states the
-    licence of its most similar template if the cosine reaches `min_similarity`. Within a file, a
-    grant beats "all rights reserved", then a clear match beats a faint one, and then the first
-    wins.
+    passages compared are a licence file as a whole, by section and by paragraph, and in any file
+    each comment and each sentence that mentions rights, wherever in the text it stands. A passage
+    states the licence of its most similar template if the cosine reaches `min_similarity`. Within a
+    file, a grant beats "all rights reserved", then a clear match beats a faint one, and then the
+    first wins.
 
     A licence file (LICENSE, COPYING and the like) covers its folder and all below, up to the next
     one. If it matches no template its licence is `UNRECOGNISED`, and so is theirs. Of several in a
@@ -51,7 +54,9 @@ def scan_licenses(
     scanned = files.select(
         "doc_id", "repo", "path", is_license_file.alias("governs"), F.lower("text").alias("text")
     )
-    scanned = store(scanned.withColumn("passages", _passages()).drop("text"), "passages")
+    paragraphs = F.when(F.col("governs"), F.split("text", _BLANK_LINE))
+    scanned = scanned.withColumn("paragraphs", paragraphs).withColumn("passages", _passages())
+    scanned = store(scanned.drop("text", "paragraphs"), "passages")
 
     # Headers are copied without end, so each distinct list of passages is judged only once.
     notice = F.when(F.size("passages") > 0, F.md5(F.to_json("passages"))).alias("notice")
@@ -128,18 +133,25 @@ def best_templates(passages: DataFrame, key: list[str], templates: DataFrame) ->
 
 
 def _passages() -> Column:
-    """The passages of a lower-case `text`, widest first."""
+    """The passages of a lower-case `text` and, in a licence file, of its `paragraphs`."""
     text = F.col("text")
     parts = F.concat(
         F.regexp_extract_all(text, F.lit(_DELIMITED_COMMENT), 0),
         F.split(text, _UNCOMMENTED_LINE),
         F.split(text, _SENTENCE_END),
     )
-    whole = F.when(F.col("governs"), F.array_prepend(F.split(text, _BLANK_LINE), text))
+    whole = F.array_prepend(F.flatten(F.transform("paragraphs", _with_section)), text)
     cued = F.when(_has_cue(text), F.filter(parts, _has_cue))
     return F.array_distinct(F.flatten(F.array_compact(F.array(whole, cued))))
 
 
+def _with_section(paragraph: Column, place: Column) -> Column:
+    """A paragraph that mentions rights may open one of several licences bundled in a file."""
+    following = F.array_join(F.slice("paragraphs", place + 1, _SECTION_PARAGRAPHS), "\n\n")
+    section = F.regexp_extract(following, _UP_TO_DISCLAIMER, 0)
+    return F.when(_has_cue(paragraph), F.array(section, paragraph)).otherwise(F.array(paragraph))
+
+
 def _has_cue(text: Column) -> Column:
     return reduce(or_, (text.contains(cue) for cue in _CUES))
 
@@ -147,6 +159,7 @@ def _has_cue(text: Column) -> Column:
 def _term_frequencies(passages: DataFrame, key: list[str]) -> DataFrame:
     """`term` and `tf` for each key. "GPLv3", "GPL-3.0" and "GPL version 3" give the same terms."""
     spelled = F.replace("text", F.lit("licence"), F.lit("license"))
+    spelled = F.replace(spelled, F.lit("noderivs"), F.lit("noderivatives"))
     plain = F.regexp_replace(spelled, r"(?:version|v\.?) ?(?=\d)|(?<=\d)\.0\b", " ")
     words = F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
     next_words = F.slice("words", 2, F.size("words"))

@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from airtally.llm.license_templates import NAMES, TEXTS
+from airtally.llm.license_templates import NAMES, TEXTS, TITLES
 from airtally.llm.licenses import UNRECOGNISED, best_templates, scan_licenses
 from tests.builders import frame
 from tests.comparison import rows_of
@@ -30,6 +30,10 @@ STATED = {
     "A long story ends here. Licensed under CC BY-NC 4.0. And more follows.": "CC-BY-NC-4.0",
     "Distributed under the GPLv2 licence.": "GPL-2.0",
     "# filler\n" * 100_000 + "Released under the MIT License.": "MIT",
+    "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+    "Licensed under a Creative Commons Attribution-NoDerivs 2.0 Generic License.": "CC-BY-ND-2.0",
+    "Released under the Mozilla Public License Version 1.1.": "MPL-1.1",
+    "GNU Free Documentation License\n  Version 1.3": "GFDL-1.3",
     "She lost her driving license in the rain.": None,
     "Licensed under the Frobnicator Community Agreement.": None,
     "Licensed under the Frob License.": None,
@@ -37,6 +41,11 @@ STATED = {
     "": None,
     None: None,
 }
+# A project's own licence, one sentence to a paragraph, and then those of the code that it bundles.
+BUNDLE = "\n\n".join(
+    [OWNER, *TEXTS["BSD-3-Clause"].split(". "), *map(TEXTS.get, ["MIT", "GPL-3.0", "Apache-2.0"])]
+)
+TERMS = "\n\n".join(f"Clause {number} applies." for number in range(500))
 # Repository, path and text, and then the licence expected and where it is stated.
 TREE = [
     ("r", "LICENSE", f"{OWNER}\n\n{TEXTS['MIT']}", "MIT", "LICENSE"),
@@ -52,6 +61,11 @@ TREE = [
     ("r", "odd/LICENSE.txt", "Ask us first.", UNRECOGNISED, "odd/LICENSE.txt"),
     ("r", "odd/f.py", "code", UNRECOGNISED, "odd/LICENSE.txt"),
     ("r", None, "code", None, None),
+    ("bundle", "LICENSE", BUNDLE, "BSD-3-Clause", "LICENSE"),
+    *(
+        (name, "COPYING", f"{title}\n\n{TERMS}\n\n{TEXTS['MIT']}", name, "COPYING")
+        for name, title in TITLES.items()
+    ),
     ("other", "lib/g.py", "code", None, None),
     (None, "licence", TEXTS["ISC"], "ISC", "licence"),
     (None, "x/h.py", "code", "ISC", "licence"),
