@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import join_tonnes
 from airtally.functions.predicates import all_of, present
 from airtally.operators.selection import EVERYTHING, SHAPE_FLAGS, Selection, report_rows
-from airtally.operators.view import MEASURES, add_up, view_totals
+from airtally.operators.view import MEASURES, add_up, district_totals, view_totals
 from airtally.sources.scratch import materialize
 from airtally.star import Star
 
@@ -134,4 +134,4 @@ class CellScope(Scope):
 
 def report_summary(star: Star) -> DataFrame:
     """The view condensed to section and `SUMMARY_KEYS`, from which any report can be answered."""
-    return StarScope(star).sums(*SUMMARY_KEYS)
+    return district_totals(star).select("section", *SUMMARY_KEYS, *MEASURES)

@@ -14,6 +14,7 @@ from airtally.functions.labels import substance_label_full
 from airtally.functions.measures import split_tonnes
 from airtally.functions.predicates import is_filled, is_reportable, present
 from airtally.operators.joins import fits_broadcast, join_lookup, with_true_size
+from airtally.operators.partitioning import task_count
 from airtally.operators.selection import EVERYTHING, FILTERED_COLUMNS, Selection, report_rows
 from airtally.schemas import FACT_COLUMNS, PLACE_COLUMNS
 from airtally.star import Star
@@ -23,6 +24,7 @@ from airtally.star import Star
 MEASURES = ("row_count", "tonnes", "whole_tonnes", "grams")
 
 _CODE_OF = {"indicator": "code", "substance_display": "substance"}
+_DISTRICT_GRAIN = ("year", "region", "municipal_district", "section", "code", "substance")
 
 
 def reportable(facts: DataFrame) -> DataFrame:
@@ -84,13 +86,37 @@ def view_totals(
     columns = grouped_by if saved is None else [*grouped_by, *FILTERED_COLUMNS]
     rows = _weighted_facts(star, columns, selection, count_descriptions="indicator" not in keys)
     totals = add_up(rows if saved is None else report_rows(rows, saved), grouped_by)
+    totals = with_texts(totals, star, keys)
+    # Codes that share a text merge, unless the code is a key as well.
+    return totals.select(*keys, *MEASURES) if set(grouped_by) <= set(keys) else add_up(totals, keys)
+
+
+def district_totals(star: Star) -> DataFrame:
+    """The `view_totals` per year, district, section, described code and labelled substance.
+
+    These groups are almost as many as the facts, so adding up before the shuffle would only widen
+    its rows. Bare values are shuffled instead, to ranges of years and districts. The result can be
+    written by year as it lies, and a busy district is spread over as many ranges as it needs.
+    """
+    places = with_true_size(_copies(_places(star, EVERYTHING), "oktmo_code", _DISTRICT_GRAIN))
+    rows = (
+        reportable(star.facts)
+        .join(places, "oktmo_code", "left")
+        .select(*_DISTRICT_GRAIN, "copies", "value")
+        .repartitionByRange(task_count(star.facts), *_DISTRICT_GRAIN)
+    )
+    totals = add_up(_weighted(with_measures(rows)), _DISTRICT_GRAIN)
+    return with_texts(totals, star, list(_CODE_OF))
+
+
+def with_texts(totals: DataFrame, star: Star, keys: Sequence[str]) -> DataFrame:
+    """Give totals per code and substance those descriptions and labels that `keys` names."""
     if "indicator" in keys:
         totals = totals.join(star.indicators, "code", "left")
     if "substance_display" in keys:
         totals = totals.join(substance_name_lists(star.substances), "substance", "left")
         totals = totals.select("*", _substance_display())
-    # Codes that share a text merge, unless the code is a key as well.
-    return totals.select(*keys, *MEASURES) if set(grouped_by) <= set(keys) else add_up(totals, keys)
+    return totals
 
 
 def _weighted_facts(

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from airtally.functions.predicates import in_years
 from airtally.operators.catalogs import code_catalog, substance_catalog
 from airtally.operators.joins import join_lookup, with_true_size
+from airtally.operators.renaming import Renaming
 from airtally.operators.scopes import report_summary
 from airtally.session import run_each
-from airtally.sources.star_store import star_of
+from airtally.sources.scratch import release
+from airtally.sources.star_store import REPEATED_NAMES, star_of
 from airtally.sources.warehouse import Revision, Warehouse
 from airtally.star import Star
 
@@ -32,7 +34,7 @@ def store_summary(star: Star, target: Warehouse) -> DataFrame:
 
 def write_summary(revision: Revision, star: Star) -> None:
     """Write the summary, with a folder per year, and the label tables."""
-    revision.write_by_year(SUMMARY, _arranged(report_summary(star)))
+    revision.write_by_year(SUMMARY, _arranged(report_summary(star)), REPEATED_NAMES)
     write_labels(revision, star)
 
 
@@ -45,17 +47,29 @@ def write_labels(revision: Revision, star: Star) -> None:
 def update_summary(revision: Revision, changed_years: Iterable[int]) -> None:
     """Bring the summary, if there is one, into line with a revision's facts and dimensions.
 
-    Only stale years are summed again: those whose facts changed, and those with a fact that a new
-    dimension row describes, places or names.
+    Years whose facts changed are summed again. Years with a fact that a new dimension row
+    describes, places or names are rewritten too, but keep the sums of unaffected districts.
     """
     if SUMMARY not in revision.tables:
         return
-    star = star_of(revision)
-    stale = set(changed_years)
-    unchanged = replace(star, facts=star.facts.where(~in_years(stale)))
-    stale |= _years_with_new_names(unchanged, star_of(revision.base))
-    sums = report_summary(replace(star, facts=star.facts.where(in_years(stale))))
-    revision.replace_years(SUMMARY, _arranged(sums), years=stale)
+    star, before = star_of(revision), star_of(revision.base)
+    changed = set(changed_years)
+    unchanged = replace(star, facts=star.facts.where(~in_years(changed)))
+    renamed = _years_with_new_names(unchanged, before)
+    stale = changed | renamed
+    facts = star.facts.where(in_years(stale))
+    renaming = Renaming.between(before, unchanged) if renamed else None
+    if renaming and renaming.spares_the_rest():
+        kept = renaming.kept_sums(revision.read(SUMMARY))
+        facts = renaming.stale_facts(facts, in_years(changed))
+        sums = renaming.stale_sums(report_summary(replace(star, facts=facts)), in_years(changed))
+        revision.replace_years(SUMMARY, _arranged(sums), REPEATED_NAMES, years=stale)
+        revision.add_to_years(SUMMARY, kept, REPEATED_NAMES, renamed)
+    else:
+        sums = report_summary(replace(star, facts=facts))
+        revision.replace_years(SUMMARY, _arranged(sums), REPEATED_NAMES, years=stale)
+    if renaming:
+        release(renaming.districts, renaming.territories)
     write_labels(revision, star)
 
 
@@ -71,4 +85,5 @@ def _years_with_new_names(star: Star, before: Star) -> set[int | None]:
 
 
 def _arranged(sums: DataFrame) -> DataFrame:
-    return sums.hint("rebalance", "year", "section").sortWithinPartitions("year", "section")
+    """The sums come in ranges of years already, so their long texts are never shuffled."""
+    return sums.sortWithinPartitions("year", "section", "region", "municipal_district")

@@ -18,6 +18,9 @@ _TERRITORY_FILTER = {
     "parquet.bloom.filter.enabled#oktmo_code": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
+# For tables that carry place names. Once these outgrow Parquet's dictionary, of 1 MB by default,
+# every row spells them out.
+REPEATED_NAMES = {"compression": "zstd", "parquet.dictionary.page.size": str(8 * 2**20)}
 
 
 def locate_star(spark: SparkSession, folder: str) -> Snapshot | None:

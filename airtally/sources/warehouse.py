@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from airtally.functions.predicates import in_years
+from airtally.session import run_each
 from airtally.sources.filesystem import StoragePath
 from airtally.sources.scratch import scratch_folder
 from airtally.sources.tables import empty_table
@@ -55,7 +56,7 @@ class Part:
     def spent_folders(self) -> list[str]:
         """The subfolders of the years that later revisions have replaced."""
         spent = (year for year in self.years or () if year in self.replaced_years)
-        return [f"{self.path}/{_YEAR_FOLDER}{_NULL_PARTITION if y is None else y}" for y in spent]
+        return [_year_folder(self.path, year) for year in spent]
 
 
 @dataclass(frozen=True)
@@ -168,17 +169,40 @@ class Revision:
         self.tables[name] = Table(schema.jsonValue(), parts)
         return sorted(set(written.years) - {None})
 
+    def add_to_years(
+        self, name: str, rows: DataFrame, options: Mapping[str, str], years: Iterable[int | None]
+    ) -> None:
+        """Add rows to `years` that this revision has replaced.
+
+        Each year is written on its own, which needs no sort. That suits rows read by year.
+        """
+        path, table = self._path(name), self.tables[name]
+
+        def add(year: int | None) -> None:
+            writer = rows.where(in_years([year])).drop("year").write.options(**options)
+            writer.parquet(_year_folder(f"{self.base.root}/{path}", year), mode="append")
+
+        run_each(self.base.spark, add, years)
+        earlier = [part for part in table.parts if part.path != path]
+        self.tables[name] = replace(table, parts=[*earlier, self._part_by_year(path)])
+
     def _by_year(self, name: str, rows: DataFrame, options: Mapping[str, str] | None) -> Part:
         path = self._save(name, rows.write.options(**(options or {})).partitionBy("year"))
+        return self._part_by_year(path)
+
+    def _part_by_year(self, path: str) -> Part:
         entries = StoragePath(self.base.spark, f"{self.base.root}/{path}").names()
         found = [e.removeprefix(_YEAR_FOLDER) for e in entries if e.startswith(_YEAR_FOLDER)]
         return Part(path, [None if year == _NULL_PARTITION else int(year) for year in found])
 
     def _save(self, name: str, writer: DataFrameWriter) -> str:
-        path = f"{_DATA}{self.name}/{name}"
+        path = self._path(name)
         writer.parquet(f"{self.base.root}/{path}")
         return path
 
+    def _path(self, name: str) -> str:
+        return f"{_DATA}{self.name}/{name}"
+
 
 class Warehouse:
     """Reads and publishes the tables under one root folder."""
@@ -260,3 +284,7 @@ class Warehouse:
             version += 1
         self._version_seen = version
         return version
+
+
+def _year_folder(path: str, year: int | None) -> str:
+    return f"{path}/{_YEAR_FOLDER}{_NULL_PARTITION if year is None else year}"
