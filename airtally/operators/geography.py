@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.measures import GRAM, exact_sum, sum_where
 from airtally.functions.predicates import all_of, present
 from airtally.operators.dimensions import territory_regions
+from airtally.operators.partitioning import task_count
 from airtally.operators.ranking import crossing_values, top_per_group
 from airtally.operators.scopes import Scope, StarScope
 from airtally.operators.view import dated_facts, reportable
@@ -150,8 +151,13 @@ def namesake_districts(scope: Scope) -> DataFrame:
 def emission_concentration(facts: DataFrame) -> DataFrame:
     """How few territories make up half and 90% of each substance's yearly emissions."""
     group = ["section", "substance", "year"]
+    # The sums are almost as many as the facts. Ranges bound a task's share of them, and keep each
+    # group in few files, so that a task later counts only a small part of the histogram.
     territories = (
-        dated_facts(facts).groupBy(*group, "oktmo_code").agg(exact_sum(F.col("value")).alias("own"))
+        dated_facts(facts)
+        .repartitionByRange(task_count(facts), *group, "oktmo_code")
+        .groupBy(*group, "oktmo_code")
+        .agg(exact_sum(F.col("value")).alias("own"))
     )
     own, is_first = F.col("own"), F.col("rows_before") == 0
     crosses, counts = is_first, []

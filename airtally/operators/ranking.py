@@ -56,14 +56,14 @@ def crossing_values(
     result has these columns for each distinct value that meets it. Values must not be negative,
     null ones are ignored, and the group keys may not be null.
 
-    No group is ever sorted, or even shuffled, whole. Equal values are counted first. The condition
-    is tested on their histogram, and then on the values of just the buckets that meet it.
+    No group is ever sorted, or even shuffled, whole. The condition is tested on a histogram, and
+    then on the distinct values of just the buckets that meet it.
     """
     direction = F.desc if descending else F.asc
     bucket = F.floor(F.log1p(F.col(value).cast("double") / _SMALLEST_STEP) * _BUCKETS_PER_E_FOLD)
-    counted = rows.groupBy(*group, value).agg(F.count("*").alias("rows"), F.sum(value).alias("sum"))
-    bucketed = materialize(counted.withColumn("bucket", bucket), "values").dropna(subset=value)
-    sizes = [F.sum("rows").alias("rows"), F.sum("sum").alias("sum")]
+    values = rows.select(*group, value, bucket.alias("bucket"))
+    bucketed = materialize(values, "values").dropna(subset=value)
+    sizes = [F.count("*").alias("rows"), F.sum(value).alias("sum")]
     bucket_key = [*group, "bucket"]
     context = ["rows_before", "sum_before", "group_rows", "group_sum"]
 
@@ -83,6 +83,8 @@ def crossing_values(
     in_bucket = Window.partitionBy(*bucket_key).orderBy(direction(value))
     return (
         join_lookup(bucketed, materialize(wanted, "buckets"), bucket_key, "inner")
+        .groupBy(*bucket_key, *context, value)
+        .agg(*sizes)
         .select(
             *group,
             value,

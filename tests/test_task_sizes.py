@@ -4,16 +4,18 @@ import re
 
 import pytest
 
-from airtally.operators import partitioning
+from airtally.operators import partitioning, ranking
+from airtally.operators.geography import emission_concentration
 from airtally.operators.scopes import SUMMARY_KEYS, StarScope, report_summary
 from airtally.plans import summary
 from airtally.plans.summary import SUMMARY, store_summary
 from airtally.plans.update import publish_late_returns
 from airtally.schemas import LATE_SCHEMA
+from airtally.sources.scratch import materialize
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import Revision
 from tests.builders import fact, frame, record, write_source_folder
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 
 TERRITORIES = 4000
 
@@ -141,3 +143,20 @@ def test_kept_sums_equal_rebuilt_ones_whatever_is_missing(spark, warehouse, tmp_
     publish_late_returns(warehouse, frame(spark, [late], LATE_SCHEMA))
     rebuilt = StarScope(open_star(spark, str(warehouse.root))).sums(*SUMMARY_KEYS)
     assert_rows(warehouse.read(SUMMARY), rebuilt.collect())
+
+
+def test_concentration_holds_its_territories_only_in_tasks_of_bounded_size(
+    spark, folder, tasks, shuffles_of, monkeypatch
+):
+    stored = {}
+
+    def remember(rows, purpose):
+        stored[purpose] = rows
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(ranking, "materialize", remember)
+    found = emission_concentration(open_star(spark, folder).facts)
+    counts = rows_of(found, "year", "territory_count", "territories_for_half", "territories_for_90")
+    assert counts == [(year, TERRITORIES, 1172, 2736) for year in (2019, 2020)]
+    ((columns, how),) = shuffles_of(stored["values"])
+    assert "sum" not in columns and f", {tasks})" in how
