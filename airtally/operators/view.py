@@ -43,17 +43,31 @@ def substance_name_lists(substances: DataFrame) -> DataFrame:
     return named.groupBy("substance").agg(F.sort_array(F.collect_set("source_type")).alias("names"))
 
 
-def joined_facts(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
+def joined_facts(
+    star: Star, selection: Selection = EVERYTHING, ranges: Sequence[str] = ()
+) -> DataFrame:
     """The view without its two substance labels."""
     rows = reportable(star.facts).where(selection.fact_filter())
+    places = _places(star, selection)
+    if fits_broadcast(places):
+        rows = _in_ranges(rows, star, ranges)
+        rows = join_lookup(rows, places, ["oktmo_code"], _place_join(selection))
+    else:
+        rows = join_lookup(rows, places, ["oktmo_code"], _place_join(selection))
+        rows = _in_ranges(rows, star, ranges)
     rows = join_lookup(rows, star.indicators, ["code"])
-    rows = join_lookup(rows, _places(star, selection), ["oktmo_code"], _place_join(selection))
     return rows.select(*FACT_COLUMNS, "indicator", *PLACE_COLUMNS)
 
 
-def enriched_view(star: Star, selection: Selection = EVERYTHING) -> DataFrame:
-    """The view's twelve columns, row by row."""
-    rows = joined_facts(star, selection)
+def enriched_view(
+    star: Star, selection: Selection = EVERYTHING, ranges: Sequence[str] = ()
+) -> DataFrame:
+    """The view's twelve columns, row by row.
+
+    If `ranges` names fact columns, each task gets a range of them. The facts are dealt out before
+    they meet any dimension that is broadcast, so the texts of those are never shuffled.
+    """
+    rows = joined_facts(star, selection, ranges)
     named = join_lookup(rows, substance_name_lists(star.substances), ["substance"])
     first_name = F.coalesce(F.get("names", 0), "substance")
     return named.select(*rows.columns, first_name.alias("substance_name"), _substance_display())
@@ -156,6 +170,10 @@ def _weighted(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.col(name) * copies for name in MEASURES}).drop("copies")
 
 
+def _in_ranges(rows: DataFrame, star: Star, ranges: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(task_count(star.facts), *ranges) if ranges else rows
+
+
 def _places(star: Star, selection: Selection) -> DataFrame:
     return star.locations.where(F.isnotnull("oktmo_code") & selection.place_filter())
 

@@ -11,12 +11,16 @@ from airtally.functions.labels import code_label
 from airtally.operators.catalogs import lookup_of
 from airtally.operators.view import enriched_view, with_measures
 from airtally.plans.summary import CODE_LABELS, SUBSTANCE_LABELS, SUMMARY, write_labels
-from airtally.sources.star_store import open_star, write_facts
+from airtally.sources.star_store import open_star, write_named_facts
 from airtally.sources.warehouse import Snapshot, Warehouse
 
 VIEW = "enriched_view"
 MAX_AGE_SECONDS = 3600
 
+# A territory's rows of one year share a file, which then holds its names once. The later columns
+# divide a territory that is too busy for one task.
+_FILE_RANGES = ("year", "oktmo_code", "section", "code", "substance", "value")
+
 
 @dataclass(frozen=True)
 class StoredView:
@@ -43,7 +47,7 @@ class StoredView:
         """Rebuild all three from one version of the star tables, and publish them together."""
         star = open_star(self.store.spark, self.source)
         with self.store.revise() as revision:
-            write_facts(revision, enriched_view(star), VIEW)
+            write_named_facts(revision, enriched_view(star, ranges=_FILE_RANGES), VIEW)
             write_labels(revision, star)
             revision.notes["view_built_at"] = self.clock()
         return self.store.snapshot()

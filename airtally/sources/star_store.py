@@ -69,6 +69,12 @@ def write_facts(revision: Revision, facts: DataFrame, name: str = FACTS) -> None
     revision.write_by_year(name, _arranged(facts), _TERRITORY_FILTER)
 
 
+def write_named_facts(revision: Revision, rows: DataFrame, name: str) -> None:
+    """Replace a table of facts with their names, which come in ranges of years and stay there."""
+    ordered = rows.sortWithinPartitions("year", *SERIES_KEY)
+    revision.write_by_year(name, ordered, _TERRITORY_FILTER | REPEATED_NAMES)
+
+
 def replace_fact_years(revision: Revision, facts: DataFrame, name: str = FACTS) -> list[int]:
     """Replace just the years that occur in `facts`, and return those years."""
     return revision.replace_years(name, _arranged(facts), _TERRITORY_FILTER)

@@ -7,10 +7,12 @@ import pytest
 from airtally.operators import partitioning, ranking
 from airtally.operators.geography import emission_concentration
 from airtally.operators.scopes import SUMMARY_KEYS, StarScope, report_summary
+from airtally.operators.view import enriched_view
 from airtally.plans import summary
+from airtally.plans.stored_view import VIEW, StoredView
 from airtally.plans.summary import SUMMARY, store_summary
 from airtally.plans.update import publish_late_returns
-from airtally.schemas import LATE_SCHEMA
+from airtally.schemas import FACT_COLUMNS, LATE_SCHEMA, PLACE_COLUMNS
 from airtally.sources.scratch import materialize
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import Revision
@@ -160,3 +162,17 @@ def test_concentration_holds_its_territories_only_in_tasks_of_bounded_size(
     assert counts == [(year, TERRITORIES, 1172, 2736) for year in (2019, 2020)]
     ((columns, how),) = shuffles_of(stored["values"])
     assert "sum" not in columns and f", {tasks})" in how
+
+
+@pytest.mark.parametrize(
+    ("limit", "beside_facts"), [("10m", [set()]), ("10k", [{"key_hash"}, set(PLACE_COLUMNS)])]
+)
+def test_a_stored_view_shuffles_no_text_that_can_be_broadcast(
+    spark, folder, warehouse, setting, tasks, written, shuffles_of, limit, beside_facts
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", limit)
+    stored = StoredView(folder, warehouse).read()
+    shuffles = shuffles_of(*written[VIEW])
+    assert [columns - set(FACT_COLUMNS) for columns, _ in shuffles] == beside_facts
+    assert tasks <= len(stored.inputFiles()) <= tasks + 1
+    assert rows_of(stored) == rows_of(enriched_view(open_star(spark, folder)))
