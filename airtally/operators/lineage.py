@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.predicates import present
 from airtally.operators.joins import join_lookup
+from airtally.operators.partitioning import task_count
 from airtally.operators.view import dated_facts
 from airtally.schemas import PLACE_COLUMNS
 from airtally.sources.scratch import materialize, release
@@ -45,12 +46,15 @@ def lineage_annual_totals(star: Star) -> DataFrame:
     keys = ["section", "substance", "year"]
     lineage = F.coalesce("lineage_code", "oktmo_code").alias("lineage_code")
     linked = territory_lineage(star.locations).where(F.col("code_count") > 1)
+    lineages = materialize(linked.drop("code_count"), "lineages")
+    # The totals are almost as many as the facts, so both sums follow one shuffle to small tasks.
     return (
-        dated_facts(star.facts)
-        .groupBy("oktmo_code", *keys)
+        join_lookup(dated_facts(star.facts), lineages, ["oktmo_code"])
+        .select(lineage, "oktmo_code", *keys, "value")
+        .repartition(task_count(star.facts), "lineage_code", *keys)
+        .groupBy("lineage_code", "oktmo_code", *keys)
         .agg(F.sum("value").alias("tonnes"))
-        .join(materialize(linked, "lineages"), "oktmo_code", "left")
-        .groupBy(lineage, *keys)
+        .groupBy("lineage_code", *keys)
         .agg(F.count("*").alias("reporting_codes"), F.sum("tonnes").alias("tonnes"))
     )
 

@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally.operators import partitioning, ranking
 from airtally.operators.geography import emission_concentration
+from airtally.operators.lineage import lineage_annual_totals
 from airtally.operators.scopes import SUMMARY_KEYS, StarScope, report_summary
 from airtally.operators.view import enriched_view
 from airtally.plans import summary
@@ -176,3 +178,14 @@ def test_a_stored_view_shuffles_no_text_that_can_be_broadcast(
     assert [columns - set(FACT_COLUMNS) for columns, _ in shuffles] == beside_facts
     assert tasks <= len(stored.inputFiles()) <= tasks + 1
     assert rows_of(stored) == rows_of(enriched_view(open_star(spark, folder)))
+
+
+def test_lineages_are_totalled_in_tasks_of_bounded_size(spark, folder, either_join, tasks):
+    totals = lineage_annual_totals(open_star(spark, folder))
+    assert rows_of(totals, "lineage_code", "year", "reporting_codes", "tonnes") == [
+        (f"{number:05d}", year, 2, 2.0 * number + 1)
+        for number in range(1, TERRITORIES, 2)
+        for year in (2019, 2020)
+    ]
+    sizes = totals.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert sizes.agg(F.max("count")).first()[0] < 2 * TERRITORIES / tasks
