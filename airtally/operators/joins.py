@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.partitioning import fits_shuffle_partitions
 from airtally.sources.scratch import materialize
 
 
@@ -41,5 +42,16 @@ def join_lookup(
     return rows.join(lookup, ["key_hash", *keys], how).drop("key_hash")
 
 
+def held_in_tasks(lookup: DataFrame) -> DataFrame:
+    """Have tasks hold a stored lookup with unique keys, so that joined rows only pass through.
+
+    Each task gets all of a small lookup, or its share of a larger one. A hash table cannot spill,
+    so if even the shares are too large, both sides are sorted and merged instead.
+    """
+    if fits_broadcast(lookup):
+        return F.broadcast(lookup)
+    return lookup.hint("shuffle_hash" if fits_shuffle_partitions(lookup) else "merge")
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -20,8 +20,18 @@ def task_count(rows: DataFrame) -> int:
     """
     spark = rows.sparkSession
     settings = spark._jsparkSession.sessionState().conf()
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))
+    size = _stored_bytes(rows)
     if size >= settings.defaultSizeInBytes():
         return settings.numShufflePartitions()
     return max(spark.sparkContext.defaultParallelism, math.ceil(size / STORED_BYTES_PER_TASK))
+
+
+def fits_shuffle_partitions(rows: DataFrame) -> bool:
+    """Whether an even shuffle of `rows` leaves a partition at most `STORED_BYTES_PER_TASK`."""
+    partitions = rows.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+    return _stored_bytes(rows) <= partitions * STORED_BYTES_PER_TASK
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(tables.apply(at).stats().sizeInBytes())) for at in range(tables.size()))

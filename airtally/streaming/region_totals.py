@@ -1,8 +1,8 @@
 """Keep yearly totals per region and substance current while a release streams in.
 
-The stored table is the only state. A stream cannot aggregate, join and aggregate again, so a
-stateful query would have to shuffle raw records by territory whenever the locations are too large
-to broadcast. Within a batch, a busy territory is added up before any shuffle.
+The stored table is the only state, so each batch is a plain job in which adaptive execution can
+split a busy territory. Records are added up only once they have their region. Sums per territory
+would be almost as many as the records, whereas those per region do not grow with the batch.
 """
 
 from pyspark.sql import DataFrame
@@ -13,13 +13,13 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 from airtally.functions.predicates import present
 from airtally.operators.cleaning import clean_records
 from airtally.operators.dimensions import territory_regions
-from airtally.operators.joins import fits_broadcast
+from airtally.operators.joins import held_in_tasks
 from airtally.operators.view import reportable
 from airtally.schemas import text_schema
 from airtally.sources.scratch import materialize
 from airtally.sources.warehouse import Warehouse
 from airtally.streaming.runner import start
-from airtally.streaming.running_totals import RunningTotals, sum_by
+from airtally.streaming.running_totals import RunningTotals
 
 TABLE = "region_totals"
 
@@ -49,8 +49,4 @@ def start_region_totals(
 
 
 def _by_region(batch: DataFrame, regions: DataFrame) -> DataFrame:
-    if fits_broadcast(regions):
-        regions = F.broadcast(regions)
-    else:
-        batch = sum_by(batch, _TERRITORY_KEYS)
-    return batch.join(regions, "oktmo_code", "left").drop("oktmo_code")
+    return batch.join(held_in_tasks(regions), "oktmo_code", "left").drop("oktmo_code")

@@ -12,7 +12,10 @@ from airtally.operators.dimensions import without_fanout
 from airtally.operators.joins import fits_broadcast, join_lookup
 from airtally.operators.ranking import crossing_values
 from airtally.operators.view import joined_facts
-from tests.builders import fact, frame, star_of
+from airtally.streaming.region_totals import start_region_totals
+from airtally.streaming.runner import watch_records
+from airtally.streaming.running_totals import RunningTotals
+from tests.builders import fact, frame, record, star_of
 from tests.comparison import rows_of
 
 
@@ -66,6 +69,26 @@ def test_the_view_spreads_a_busy_territory(spark, small_partitions, skewed, prep
     assert largest_share(joined_facts(prepare(star))) < 0.1
 
 
+def test_a_stream_spreads_a_busy_territory(
+    spark, small_partitions, skewed, warehouse, tmp_path, monkeypatch
+):
+    columns = {name: F.lit(value) for name, value in record().items()}
+    columns["oktmo_code"] = F.col("key").cast("string")
+    columns["section"] = F.sha2(F.rand(1).cast("string"), 256)
+    records, inbox = skewed.withColumns(columns).drop("key"), str(tmp_path / "inbox")
+    records.write.parquet(inbox)
+    star = star_of(spark, locations=[(str(code), "A", "B", "C") for code in range(500)])
+    shares = []
+
+    def note_share(totals, batch, batch_id):
+        shares.append(largest_share(batch))
+
+    monkeypatch.setattr(RunningTotals, "add", note_share)
+    stream = watch_records(spark, inbox, records.schema)
+    start_region_totals(stream, star.locations, warehouse).awaitTermination()
+    assert max(shares) < 0.1
+
+
 def test_only_what_fits_the_session_limit_is_broadcast(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "1k")
     assert fits_broadcast(spark.range(100))

@@ -14,11 +14,13 @@ from airtally.plans import summary
 from airtally.plans.stored_view import VIEW, StoredView
 from airtally.plans.summary import SUMMARY, store_summary
 from airtally.plans.update import publish_late_returns
-from airtally.schemas import FACT_COLUMNS, LATE_SCHEMA, PLACE_COLUMNS
+from airtally.schemas import FACT_COLUMNS, LATE_SCHEMA, PLACE_COLUMNS, RELEASE_SCHEMA
 from airtally.sources.scratch import materialize
 from airtally.sources.star_store import adopt_source_star, open_star
 from airtally.sources.warehouse import Revision
-from tests.builders import fact, frame, record, write_source_folder
+from airtally.streaming import region_totals
+from airtally.streaming.runner import watch_records
+from tests.builders import fact, frame, record, write_parquet, write_source_folder
 from tests.comparison import assert_rows, rows_of
 
 TERRITORIES = 4000
@@ -189,3 +191,29 @@ def test_lineages_are_totalled_in_tasks_of_bounded_size(spark, folder, either_jo
     ]
     sizes = totals.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert sizes.agg(F.max("count")).first()[0] < 2 * TERRITORIES / tasks
+
+
+@pytest.mark.parametrize(("bytes_per_task", "sorts"), [(1_000_000, 0), (100, 2)])
+def test_streamed_records_are_shuffled_once_and_sorted_only_if_their_regions_outgrow_the_tasks(
+    spark, folder, warehouse, tmp_path, no_broadcast, monkeypatch, capsys, bytes_per_task, sorts
+):
+    write = Revision.write
+
+    def explain(revision, name, rows):
+        rows.explain()
+        write(revision, name, rows)
+
+    monkeypatch.setattr(Revision, "write", explain)
+    monkeypatch.setattr(partitioning, "STORED_BYTES_PER_TASK", bytes_per_task)
+    records = [record(oktmo_code=code) for code in ("00001", "00001", "00002", "unknown", None)]
+    write_parquet(tmp_path / "inbox" / "a", records, RELEASE_SCHEMA)
+    stream = watch_records(spark, str(tmp_path / "inbox"), RELEASE_SCHEMA)
+    locations = open_star(spark, folder).locations
+    region_totals.start_region_totals(stream, locations, warehouse).awaitTermination()
+
+    totals = warehouse.read(region_totals.TABLE)
+    assert rows_of(totals, "region", "row_count", "tonnes") == [(None, 2, 2.0), ("North", 3, 3.0)]
+    plan = capsys.readouterr().out
+    assert not re.search(r"Aggregate\(keys=[^]]*oktmo_code", plan)
+    assert len(re.findall(r"Exchange .*oktmo_code", plan)) == 2
+    assert plan.count("Sort [") == sorts
